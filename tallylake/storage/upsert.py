@@ -1,0 +1,50 @@
+"""Keyed upserts on Parquet, which has no MERGE."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tallylake.operators.reshape import union_all
+from tallylake.operators.versions import latest_per_key
+from tallylake.storage.lakehouse import Lakehouse
+from tallylake.storage.table import Table
+
+
+class LatestWinsTable:
+    """A table with one row per primary key: the one that is last by `order`.
+
+    The outcome doesn't depend on the order of upserts or on repeating one. An upsert writes only
+    its own rows, and reading picks the winners. After `max_additions` such writes, the next one
+    folds everything into a whole version, so a small batch seldom pays for a rewrite.
+    """
+
+    def __init__(self, lake: Lakehouse, table: Table, order: Sequence[str], max_additions: int = 16):
+        self.lake = lake
+        self.table = table
+        self.order = order
+        self.max_additions = max_additions
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or update `rows`, creating the table if it is absent."""
+        if 0 < len(self.lake.live_versions(self.table)) <= self.max_additions:
+            self.lake.append(self.table, self._winners(rows), batch)
+        else:
+            self.rewrite(rows, batch)
+
+    def rewrite(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Upsert by writing a whole version, which SQL readers see at once."""
+        stored = [self.lake.read(self.table)] if self.lake.exists(self.table) else []
+        self.lake.replace(self.table, self._winners(union_all([*stored, rows])), batch)
+
+    def read(self) -> DataFrame:
+        stored = self.lake.read(self.table)
+        return self._winners(stored) if len(self.lake.live_versions(self.table)) > 1 else stored
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys in `wanted`; other keys never reach the ranking."""
+        key = list(self.table.primary_key)
+        keys = wanted.select(*key).distinct()
+        return self._winners(self.lake.read(self.table).join(keys, key, "left_semi"))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.table.primary_key, self.order)
