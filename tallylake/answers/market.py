@@ -19,6 +19,8 @@ def scenarios_sql(respondents: str, telework: str, occupation: str) -> str:
     Summed limits treat the territories' errors as fully correlated, which is the widest reading.
     """
     estimate = "base_k * rate_pct / 100"
+    of_telework = f"FILTER (WHERE mode_code = '{codebook.TELEWORK}')"
+    of_remote_work = f"FILTER (WHERE mode_code = '{codebook.REMOTE_WORK}')"
     return f"""
         WITH bases AS (
             SELECT place, sum(persons_k) AS base_k
@@ -29,12 +31,16 @@ def scenarios_sql(respondents: str, telework: str, occupation: str) -> str:
         ),
         official AS (
             SELECT territory_code AS place,
-                   max(figures) FILTER (WHERE mode_code = '{codebook.TELEWORK}') AS telework,
-                   max(figures) FILTER (WHERE mode_code = '{codebook.REMOTE_WORK}') AS remote
-            FROM (SELECT *, struct(share_pct, share_cv, persons_k) AS figures FROM {telework})
+                   count(*) {of_telework} > 0 AS has_telework,
+                   max(share_pct) {of_telework} AS telework_pct,
+                   max(share_cv) {of_telework} AS telework_cv,
+                   max(share_pct) {of_remote_work} AS remote_pct,
+                   max(share_cv) {of_remote_work} AS remote_cv,
+                   max(persons_k) {of_remote_work} AS ceiling_k
+            FROM {telework}
             WHERE mode_code IN ('{codebook.TELEWORK}', '{codebook.REMOTE_WORK}')
             GROUP BY territory_code
-            HAVING remote IS NOT NULL
+            HAVING count(*) {of_remote_work} > 0
         ),
         survey AS (
             SELECT {percent(f"count_if({NON_ONSITE})", "count(*)")} AS share_pct
@@ -49,9 +55,9 @@ def scenarios_sql(respondents: str, telework: str, occupation: str) -> str:
             WHERE bases.place IS NOT NULL OR official.place = {_NATION}
         ),
         rates AS (
-            SELECT place, is_nation, base_k, remote.persons_k AS ceiling_k, stack(3,
-                'A', telework IS NOT NULL, telework.share_pct, telework.share_cv,
-                'B', true, remote.share_pct, remote.share_cv,
+            SELECT place, is_nation, base_k, ceiling_k, stack(3,
+                'A', has_telework, telework_pct, telework_cv,
+                'B', true, remote_pct, remote_cv,
                 'C', is_nation, survey_pct, NULL
             ) AS (scenario, has_rate, rate_pct, cv)
             FROM places

@@ -21,6 +21,8 @@ VINTAGE_CONTRASTS = ((2023, 2022), (2024, 2023), (2025, 2024), (2024, 2022))
 MODEL_TABLE = Table("gold", "remote_logit_model", ("row_type", "factor", "category", "baseline"))
 TERM, CONTRAST = "term", "contrast"
 _EFFECT_SCHEMA = ", ".join(f"{name} double" for name in Effect._fields)
+_MODEL_SCHEMA = f"""row_type string, factor string, category string, baseline string,
+    {_EFFECT_SCHEMA}, cells bigint, respondents bigint, remote bigint, dispersion double"""
 
 
 def fit_remote_work(respondents: DataFrame) -> LogitFit:
@@ -40,9 +42,12 @@ def store_model(lake: Lakehouse, fit: LogitFit) -> DataFrame:
         (kind, factor, str(level), str(base), *fit.contrast(factor, level, base), *totals, fit.dispersion)
         for kind, factor, level, base in comparisons
     ]
-    schema = f"""row_type string, factor string, category string, baseline string, {_EFFECT_SCHEMA},
-                 cells bigint, respondents bigint, remote bigint, dispersion double"""
-    return lake.replace(MODEL_TABLE, small_frame(lake.spark, rows, schema))
+    return lake.replace(MODEL_TABLE, small_frame(lake.spark, rows, _MODEL_SCHEMA))
+
+
+def withdraw_model(lake: Lakehouse) -> None:
+    """Replace the model table by an empty one, so that no old fit passes for the new data's."""
+    lake.replace(MODEL_TABLE, small_frame(lake.spark, [], _MODEL_SCHEMA))
 
 
 def terms_of(model: DataFrame) -> DataFrame:

@@ -9,10 +9,17 @@ from tallylake.bronze.layout import find_layouts
 from tallylake.bronze.store import LANDING_VERDICTS, replace_bronze
 from tallylake.catalog.dictionary import describe
 from tallylake.catalog.store import annotate_tables, export_dictionary, read_listing
+from tallylake.errors import ModelError
 from tallylake.gold import tables as gold
 from tallylake.gold.store import check_facts, store_dimensions, store_facts
 from tallylake.load import Load
-from tallylake.models.remote_work import MODEL_TABLE, fit_remote_work, store_model, terms_of
+from tallylake.models.remote_work import (
+    MODEL_TABLE,
+    fit_remote_work,
+    store_model,
+    terms_of,
+    withdraw_model,
+)
 from tallylake.monitoring.results import OWN_WORKSPACE, QUALITY_STAGE
 from tallylake.monitoring.store import CHECK_STATE
 from tallylake.plans.stages import Stages, run_stages
@@ -59,7 +66,11 @@ def _publish_views(load: Load) -> None:
 
 
 def _fit_model(load: Load) -> None:
-    store_model(load.lake, fit_remote_work(load.lake.read(silver.RESPONDENTS)))
+    try:
+        store_model(load.lake, fit_remote_work(load.lake.read(silver.RESPONDENTS)))
+    except ModelError as error:
+        load.report(f"the remote-work model can't be fitted: {error}")
+        withdraw_model(load.lake)
 
 
 def _profile_attributes(load: Load) -> None:

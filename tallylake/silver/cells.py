@@ -124,6 +124,7 @@ def parse_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 def classify_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
     """`parse_cells` with a `status`: the fault, 'superseded' by a later fetch, or 'current'."""
-    cells = flag_superseded(parse_cells(records, dataset), CELL_KEY, CELL_ORDER, "fault IS NULL")
-    status = F.expr(f"coalesce(fault, IF(superseded, '{SUPERSEDED}', '{CURRENT}'))")
-    return cells.withColumn("status", status).drop("fetched_at", "fault", "superseded")
+    cells = parse_cells(records, dataset)
+    status = f"coalesce(fault, IF(superseded, '{SUPERSEDED}', '{CURRENT}')) AS status"
+    flagged = flag_superseded(cells, CELL_KEY, CELL_ORDER, competing="fault IS NULL")
+    return flagged.selectExpr(*cells.columns, status).drop("fetched_at", "fault")
