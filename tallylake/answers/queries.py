@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.answers import arrangements, market, pay, remote_rates, satisfaction, territories
 from tallylake.answers.views import define_views, export_views, inspect_views
+from tallylake.codebook import TECH_PROXY, TELEWORK_QUARTER
 from tallylake.gold.dimensions import build_geography, build_modes
 from tallylake.gold.facts import build_telework_fact
-from tallylake.gold.queries import scratch_star
+from tallylake.gold.store import store_star
+from tallylake.load import Load
 from tallylake.operators.reshape import run_sql
 from tallylake.runtime import materialise
 from tallylake.silver.tables import Silver
@@ -56,6 +58,11 @@ def remote_role_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return remote_rates.rank_roles(_respondents(spark, data_dir))
 
 
+def remote_by_all_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a role's remote share changes when every role given counts, not just the first."""
+    return remote_rates.by_all_roles(_respondents(spark, data_dir))
+
+
 def remote_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remote share per experience band, withheld where it rests on too few respondents."""
     return remote_rates.by_experience(_respondents(spark, data_dir))
@@ -95,7 +102,7 @@ def telework_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tech_employment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's technology employment: a four-quarter average and its yearly change."""
-    occupation = Silver.derive(spark, data_dir).occupation
+    occupation = Silver.derive(spark, data_dir).occupation_with(TECH_PROXY)
     return run_sql(territories.tech_growth_sql, occupation=occupation)
 
 
@@ -117,13 +124,14 @@ def market_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
         market.scenarios_sql,
         respondents=silver.respondents,
         telework=silver.telework,
-        occupation=silver.occupation,
+        occupation=silver.occupation_with(TECH_PROXY, TELEWORK_QUARTER),
     )
 
 
 def answer_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, publish the nine answers as documented views, and export each as CSV."""
-    lake = scratch_star(spark, data_dir).lake
-    define_views(lake)
-    export_views(lake)
-    return inspect_views(lake)
+    load = Load.scratch(spark, data_dir)
+    store_star(load)
+    define_views(load.lake)
+    export_views(load.lake)
+    return inspect_views(load.lake)

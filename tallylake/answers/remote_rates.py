@@ -10,6 +10,7 @@ from tallylake.answers.populations import COMPARABLE, HYBRID, INFORMED, PLACE, R
 from tallylake.codebook import EXPERIENCE_BANDS, MIN_PUBLISHABLE, NOT_INFORMED, RECENT_VINTAGES
 from tallylake.functions.formulas import percent, wilson_high, wilson_low
 from tallylake.functions.numbers import ordinal
+from tallylake.gold.facts import build_role_bridge
 from tallylake.operators.order_statistics import with_rank
 from tallylake.operators.reshape import named
 from tallylake.runtime import materialise
@@ -67,6 +68,23 @@ def rank_roles(respondents: DataFrame) -> DataFrame:
     return with_rank(materialise(shares), ["span"], "pct_remote", "share_rank")
 
 
+def by_all_roles(respondents: DataFrame) -> DataFrame:
+    """Per vintage and role: the remote share of those who gave it first, and of all who gave it.
+
+    In the second share a respondent is split evenly among their roles, so nobody counts twice.
+    """
+    bridge = build_role_bridge(respondents.where("working AND comparable"), keep=["arrangement"])
+    is_first = "item_no = 1"
+    figures = named(
+        n_first=f"count_if({is_first})",
+        n_any="count(*)",
+        n_weighted="sum(weight)",
+        pct_remote_first=percent(f"count_if({is_first} AND {REMOTE})", "n_first"),
+        pct_remote_weighted=percent(f"sum(IF({REMOTE}, weight, 0))", "n_weighted"),
+    )
+    return bridge.groupBy("vintage", "dev_role").agg(*figures)
+
+
 def by_experience(respondents: DataFrame) -> DataFrame:
     """The remote share per vintage and experience band, among those who gave a role."""
     known = respondents.where("dev_role IS NOT NULL AND experience_band IS NOT NULL")

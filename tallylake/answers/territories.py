@@ -56,6 +56,7 @@ def tech_growth_sql(occupation: str) -> str:
 
 def national_series(growth: DataFrame) -> DataFrame:
     """The territories' series added up; `complete` when every territory has an average."""
+    growth = materialise(growth)
     all_territories = growth.select(F.count_distinct("territory_code")).scalar()
     totals = named(
         persons_k="sum(persons_k)",
@@ -73,9 +74,10 @@ def national_series(growth: DataFrame) -> DataFrame:
 
 def latest_ranking(growth: DataFrame, territories: DataFrame) -> DataFrame:
     """The territories that have the latest quarter, ranked by their technology employment."""
-    quarter = F.expr(_QUARTER_NUMBER)
+    growth, quarter = materialise(growth), F.expr(_QUARTER_NUMBER)
     latest = growth.where(quarter == growth.select(F.max(quarter)).scalar())
-    described = latest.join(territories, "territory_code", "left").select(
+    ranked = with_rank(latest, ["ref_year", "ref_quarter"], "persons_k", "size_rank")
+    return ranked.join(territories, "territory_code", "left").select(
         "territory_code",
         *named(
             period_label=PERIOD_LABEL,
@@ -85,5 +87,5 @@ def latest_ranking(growth: DataFrame, territories: DataFrame) -> DataFrame:
         "persons_k",
         "moving_avg",
         "growth_pct",
+        "size_rank",
     )
-    return with_rank(materialise(described), ["period_label"], "persons_k", "size_rank")

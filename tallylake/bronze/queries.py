@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.bronze.layout import Destination, source_columns
+from tallylake.bronze.landed import LandedTables, landed_extracts, landed_questions, landed_sheets, unite_sheets
+from tallylake.bronze.layout import Destination
 from tallylake.bronze.manifest import reconcile_batches
 from tallylake.bronze.questionnaire import header_columns, match_questions
-from tallylake.bronze.records import STAT_KEYS
-from tallylake.bronze.store import by_source_name, replace_bronze
-from tallylake.functions.sqltext import identifier, literal
+from tallylake.bronze.store import replace_bronze
 from tallylake.load import Load
-from tallylake.operators.reshape import union_all
-from tallylake.runtime import small_frame
+from tallylake.silver.tables import Silver
 from tallylake.sources.landing import JSON_KINDS, screen_files
-from tallylake.sources.raw import STAT_FIELDS, RawTables
+from tallylake.sources.raw import RawTables
+from tallylake.storage.table import public_columns
 
 SHOWN_ANSWERS = (
     "response_id",
@@ -25,7 +24,6 @@ SHOWN_ANSWERS = (
     "job_sat",
     "open_remarks",
 )
-QUESTION_FIELDS = ("qid", "qname", "question", "force_resp", "type", "selector", "sub", "sq_id")
 
 
 def landing_file_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,59 +49,35 @@ def bronze_survey_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `field_count` and `char_count` cover every stored field, and so show that nothing was lost.
     """
-    shown = {name: name for name in SHOWN_ANSWERS}
-
-    def read_back(rows: DataFrame) -> DataFrame:
-        fields = ", ".join(map(identifier, source_columns(rows.schema).values()))
-        return rows.selectExpr(
-            "_file_id AS file_id",
-            "_vintage AS vintage",
-            *by_source_name(rows, shown),
-            "_field_count AS field_count",
-            f"bigint(length(concat_ws('', {fields}))) AS char_count",
-        )
-
-    stored = _load_kinds(spark, data_dir, "results")
-    schema = f"file_id bigint, vintage int, {_strings(shown)}, field_count int, char_count bigint"
-    return _united(spark, [read_back(rows) for rows in stored.values()], schema)
+    bronze = _load_kinds(Load.scratch(spark, data_dir), "results")
+    return public_columns(landed_sheets(spark, bronze, {name: [name] for name in SHOWN_ANSWERS}))
 
 
 def bronze_questions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the questionnaire files of all vintages, whose columns differ, in one Bronze table."""
-    shown = {name: name for name in QUESTION_FIELDS} | {"type": "qtype"}
-    frames = [
-        rows.selectExpr("_file_id AS file_id", "_vintage AS vintage", *by_source_name(rows, shown))
-        for rows in _load_kinds(spark, data_dir, "questions").values()
-    ]
-    return _united(spark, frames, f"file_id bigint, vintage int, {_strings(shown)}")
+    return landed_questions(spark, _load_kinds(Load.scratch(spark, data_dir), "questions"))
 
 
 def bronze_stat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load statistics extracts into Bronze, keeping the label element and every position."""
-    shown = dict(zip(STAT_KEYS, STAT_FIELDS, strict=True))
-    frames = [
-        rows.selectExpr(
-            "_file_id AS file_id",
-            "_record_no AS record_no",
-            f"{literal(destination.kind)} AS kind",
-            "_vintage AS vintage",
-            *by_source_name(rows, shown),
-            "_extra_keys AS extra_keys",
-        )
-        for destination, rows in _load_kinds(spark, data_dir, *JSON_KINDS).items()
-    ]
-    position = "file_id bigint, record_no int, kind string, vintage int"
-    return _united(spark, frames, f"{position}, {_strings(shown)}, extra_keys int")
-
-
-def _load_kinds(spark: SparkSession, data_dir: str, *kinds: str) -> dict[Destination, DataFrame]:
+    bronze = _load_kinds(Load.scratch(spark, data_dir), *JSON_KINDS)
+    return public_columns(landed_extracts(spark, bronze))
+
+
+def landed_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take landed CSV files the whole way: through Bronze to harmonised respondents."""
     load = Load.scratch(spark, data_dir)
-    return replace_bronze(load, load.raw.landing_files.where(F.col("kind").isin(*kinds)))
+    _load_kinds(load, "results")
+    unite_sheets(load.lake)
+    return public_columns(Silver(LandedTables(load.lake, data_dir)).respondents)
 
 
-def _strings(shown: dict[str, str]) -> str:
-    return ", ".join(f"{alias} string" for alias in shown.values())
+def landed_telework(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take landed JSON extracts the whole way: through Bronze to typed telework estimates."""
+    load = Load.scratch(spark, data_dir)
+    _load_kinds(load, "telework")
+    return Silver(LandedTables(load.lake, data_dir)).telework
 
 
-def _united(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
-    return union_all(frames) if frames else small_frame(spark, [], schema)
+def _load_kinds(load: Load, *kinds: str) -> dict[Destination, DataFrame]:
+    return replace_bronze(load, load.raw.landing_files.where(F.col("kind").isin(*kinds)))

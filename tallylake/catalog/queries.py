@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.catalog.coverage import documentation_gaps
 from tallylake.catalog.store import annotate_tables, export_dictionary, read_listing
-from tallylake.gold.queries import scratch_star
+from tallylake.gold.store import store_star
 from tallylake.gold.tables import DIM_GEOGRAPHY, FACTS
 from tallylake.load import Load
 from tallylake.silver.tables import OCCUPATION, RESPONDENTS, TELEWORK
@@ -15,9 +15,11 @@ CORE_TABLES = (RESPONDENTS, TELEWORK, OCCUPATION, DIM_GEOGRAPHY, *FACTS)
 
 def catalog_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and annotate the core tables, and read each column's comment and tags back."""
-    lake = scratch_star(spark, data_dir).lake
-    annotate_tables(lake, CORE_TABLES)
-    return read_listing(lake, CORE_TABLES).selectExpr(
+    load = Load.scratch(spark, data_dir)
+    store_star(load)
+    annotate_tables(load.lake, CORE_TABLES)
+    listing = read_listing(load.lake, CORE_TABLES)
+    return listing.where("NOT startswith(field_name, '_')").selectExpr(
         "object_name AS table_name",
         "field_name AS column_name",
         "layer",

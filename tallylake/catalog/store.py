@@ -76,6 +76,6 @@ def export_dictionary(load: Load, listing: DataFrame) -> DataFrame:
         "object_name",
         r"concat(markdown, '\n') AS markdown",
     )
-    by, order = ["workspace_id", "document"], ["comes_last", "object_name"]
+    by, order = ["document", "workspace_id"], ["comes_last", "object_name"]
     export_markdown(load.lake, DICTIONARY_EXPORT, documents, by, order)
     return sections

@@ -47,7 +47,9 @@ ANSWER_COLUMNS = (
 # Columns that the publisher adds; no question stands behind them.
 PUBLISHER_COLUMNS = ("response_id", "converted_comp_yearly")
 
+# The answers that make a respondent a professional, an employee and self-employed.
 PROFESSIONAL_BRANCH = "Professional developer"
+EMPLOYED, SELF_EMPLOYED = "Employed", "Self-employed"
 
 # Special dimension members: a value that matches nothing, and a blank answer.
 UNKNOWN, UNKNOWN_KEY = "Unknown", -1

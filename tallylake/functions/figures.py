@@ -25,9 +25,9 @@ def cell_amount(cell: Column | str) -> Column:
     return F.coalesce(figure(cell), F.when(F.trim(cell) == TRUE_ZERO, 0.0))
 
 
-def cell_sign(cell: Column | str) -> Column:
-    """Null for a figure, the conventional sign, or 'other' for anything else."""
-    return F.when(figure(cell).isNull(), F.coalesce(conventional_sign(cell), F.lit(UNKNOWN_SIGN)))
+def cell_sign(cell: Column | str, amount: Column) -> Column:
+    """Given the cell's amount: its conventional sign, null for a figure, else 'other'."""
+    return F.coalesce(conventional_sign(cell), F.when(amount.isNull(), UNKNOWN_SIGN))
 
 
 def precision_band(cv: Column) -> Column:

@@ -26,17 +26,17 @@ def whole_number(text: Column | str) -> Column:
 
 def number(text: Column | str) -> Column:
     """The finite double written in decimal notation, else null. '-0' reads as plain zero."""
-    value = _parse(text, DECIMAL_NUMBER, "double")
-    return F.when(F.abs(value) < float("inf"), value + 0.0)
+    # The remainder keeps finite values and turns an overflow into NaN, with the text parsed once.
+    return F.nanvl(_parse(text, DECIMAL_NUMBER, "double") % float("inf") + 0.0, F.lit(None))
 
 
 def censored_count(text: Column, low_label: str, high_label: str, cap: int) -> Column:
     """A count whose two ends are given as labels, capped at `cap`; negative text is null."""
     value = whole_number(text)
     return (
-        F.when(text == low_label, 0)
+        F.when(value >= 0, F.least(value, F.lit(cap)))
+        .when(text == low_label, 0)
         .when(text == high_label, cap)
-        .when(value >= 0, F.least(value, F.lit(cap)))
         .cast("int")
     )
 

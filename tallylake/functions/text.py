@@ -22,8 +22,8 @@ def is_filled(answer: Column | str) -> Column:
 
 
 def filled_sql(answer: str) -> str:
-    """`is_filled` as SQL text, which is far quicker to plan for dozens of columns at once."""
-    return f"coalesce(trim({answer}), '') NOT IN ({literals(BLANK_MARKS)})"
+    """`is_filled` as SQL text, but null for null. It is far quicker to plan for many columns."""
+    return f"trim({answer}) NOT IN ({literals(BLANK_MARKS)})"
 
 
 def null_if_blank(answer: Column | str) -> Column:
@@ -48,10 +48,18 @@ def first_item(answer: Column | str) -> Column:
     return F.trim(F.substring_index(answer, ITEM_SEPARATOR, 1))
 
 
-def has_item(answer: Column | str, pattern: str) -> Column:
-    """Whether one whole item of a multi-select answer matches the regex; false for null."""
-    whole_item = rf"(?:^|{ITEM_SEPARATOR}) *+(?:{pattern}) *+(?:{ITEM_SEPARATOR}|\z)"
-    return F.coalesce(F.regexp_like(answer, F.lit(whole_item)), F.lit(False))
+def has_item(answer: Column | str, label: str, qualified: bool = False) -> Column:
+    """Whether one item of a multi-select answer is `label`; false for null.
+
+    If `qualified`, the item may go on after a comma, as in 'Employed, whole week'.
+    """
+    ending = rf" *+(?:{ITEM_SEPARATOR}|\z)" + ("|," if qualified else "")
+    pattern = rf"(?:^|{ITEM_SEPARATOR}) *+\Q{label}\E(?:{ending})"
+    # The plain comparisons settle most answers, and spare them the regular expression.
+    found = F.contains(answer, F.lit(label)) & F.regexp_like(answer, F.lit(pattern))
+    if qualified:
+        found = F.startswith(answer, F.lit(f"{label},")) | found
+    return F.coalesce(found, F.lit(False))
 
 
 def strip_tags(html: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """The facts: one row per Silver row, keyed to the dimensions without a shuffle."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,10 +80,10 @@ def look_up_members(fact: DataFrame, member_keys: Mapping[str, DataFrame]) -> Da
     return fact.withColumns(resolved).drop(*(f"_found_{key}" for key in member_keys))
 
 
-def build_role_bridge(respondents: DataFrame) -> DataFrame:
+def build_role_bridge(respondents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per respondent and distinct role, weighted so that each respondent sums to 1."""
     return (
-        respondents.select("vintage", "response_id", *named(roles=items("_all_roles")))
+        respondents.select("vintage", "response_id", *keep, *named(roles=items("_all_roles")))
         .selectExpr("*", "size(array_distinct(roles)) AS role_count")
         .selectExpr("*", "explode(array_distinct(roles)) AS dev_role")
         .selectExpr(
@@ -92,5 +92,6 @@ def build_role_bridge(respondents: DataFrame) -> DataFrame:
             "dev_role",
             "int(array_position(roles, dev_role)) AS item_no",
             "1 / role_count AS weight",
+            *keep,
         )
     )

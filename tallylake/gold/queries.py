@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.gold import dimensions, facts
-from tallylake.gold.store import check_facts, store_dimensions, store_facts
+from tallylake.gold.store import check_facts, store_dimensions, store_star
 from tallylake.gold.tables import DIM_ARRANGEMENT, DIM_COMPANY_SIZE
 from tallylake.load import Load
 from tallylake.operators.reshape import union_labelled
@@ -79,13 +79,6 @@ def gold_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, and prove that no fact row was lost, doubled or left without a member."""
-    return check_facts(scratch_star(spark, data_dir))
-
-
-def scratch_star(spark: SparkSession, data_dir: str) -> Load:
-    """A scratch lakehouse that holds the whole star and the Silver tables under it."""
     load = Load.scratch(spark, data_dir)
-    store_tables(load, STAR_SOURCES)
-    store_dimensions(load)
-    store_facts(load)
-    return load
+    store_star(load)
+    return check_facts(load)

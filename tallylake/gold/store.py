@@ -20,7 +20,8 @@ from tallylake.monitoring.results import (
 )
 from tallylake.monitoring.store import record_and_judge
 from tallylake.runtime import run_together, small_frame
-from tallylake.silver.tables import OCCUPATION, RESPONDENTS, TELEWORK, Silver
+from tallylake.silver.store import store_tables
+from tallylake.silver.tables import OCCUPATION, RESPONDENTS, STAR_SOURCES, TELEWORK, Silver
 from tallylake.storage.table import Table
 
 
@@ -83,6 +84,13 @@ def store_facts(load: Load, fact_loads: Sequence[FactLoad] = FACT_LOADS) -> None
     run_together(load.spark, [partial(store, fact) for fact in fact_loads])
 
 
+def store_star(load: Load) -> None:
+    """Store the Silver tables that the star is made from, then its dimensions and facts."""
+    store_tables(load, STAR_SOURCES)
+    store_dimensions(load)
+    store_facts(load)
+
+
 def check_facts(load: Load) -> DataFrame:
     """Audit the stored facts, record the results, and only then let a strict run stop on them."""
     lake = load.lake

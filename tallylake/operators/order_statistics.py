@@ -80,6 +80,16 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str = "value") -> Data
     return df.groupBy(*by, *named(value=value)).agg(*named(frequency="count(*)"))
 
 
+def smallest_values(values: DataFrame, by: Sequence[str], count: int, name: str) -> DataFrame:
+    """Per group of distinct `value` rows: the sorted array of its `count` smallest non-null ones.
+
+    Spark applies the limit before the shuffle too, so no task sees all of a group's values.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.asc_nulls_last("value")))
+    first = values.withColumn("_place", place).where(f"_place <= {count}")
+    return first.groupBy(*by).agg(*named(**{name: "sort_array(collect_list(value))"}))
+
+
 def exact_quantiles(counts: DataFrame, by: Sequence[str], points: Mapping[str, float]) -> DataFrame:
     """Exact interpolated quantiles per group of `value_counts` without null values."""
     return run_sql(lambda counts: quantiles_sql(counts, by, points), counts=counts)

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.answers.views import define_views, export_views, view_tables
-from tallylake.bronze.layout import find_layouts
-from tallylake.bronze.store import LANDING_VERDICTS, replace_bronze
+from tallylake.bronze.landed import LandedTables, unite_sheets
+from tallylake.bronze.store import read_bronze, replace_bronze
 from tallylake.catalog.dictionary import describe
 from tallylake.catalog.store import annotate_tables, export_dictionary, read_listing
 from tallylake.errors import ModelError
@@ -58,6 +58,8 @@ def _suite_results(lake: Lakehouse) -> DataFrame:
 
 def _load_bronze(load: Load) -> None:
     replace_bronze(load, load.raw.landing_files)
+    if isinstance(load.raw, LandedTables):
+        unite_sheets(load.lake)
 
 
 def _publish_views(load: Load) -> None:
@@ -111,28 +113,21 @@ def refresh(load: Load, take_over: bool = False) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    run_id: str,
-    strict: bool = False,
-    name: str = "tallylake",
-    take_over: bool = False,
+    spark: SparkSession, input_dir: str, output_dir: str, run_id: str, strict: bool = False
 ) -> DataFrame:
     """Load the raw tables in `input_dir` into the lakehouse at `output_dir`.
 
     Give a new `run_id` to load again, or that of an unfinished run to resume it. A `strict` run
-    stops at the first finding. Tables are listed in the schemas `<name>_bronze` and so on.
+    stops at the first finding. For other sources or schema names, pass a `Load` to `refresh`.
     """
-    lake = Lakehouse(spark, output_dir, name)
-    return refresh(Load(RawTables(spark, input_dir), lake, run_id, strict), take_over)
+    return refresh(Load(RawTables(spark, input_dir), Lakehouse(spark, output_dir), run_id, strict))
 
 
 def stored_counts(lake: Lakehouse) -> DataFrame:
     """The stored rows of each Bronze load, each main table, the quality suite and the model."""
-    filled = find_layouts(lake.read(LANDING_VERDICTS))
+    bronze = read_bronze(lake)
     parts = {
-        (name, "bronze"): [lake.read(d.table) for d in filled if d.kind in kinds]
+        (name, "bronze"): [rows for destination, rows in bronze.items() if destination.kind in kinds]
         for name, kinds in BRONZE_LOADS.items()
     }
     parts |= {(table.name, table.layer): [lake.read(table)] for table in COUNTED_TABLES}

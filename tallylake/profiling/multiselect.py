@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallylake.bronze.questionnaire import header_columns
 from tallylake.codebook import ANSWER_COLUMNS
 from tallylake.functions.sqltext import literal, literals
-from tallylake.functions.text import ITEM_SEPARATOR, items, null_if_blank, strip_tags
+from tallylake.functions.text import ITEM_SEPARATOR, null_if_blank, strip_tags
+from tallylake.operators.order_statistics import smallest_values
 from tallylake.operators.reshape import melt, named, union_all
-from tallylake.profiling.capture import list_small_domains
+from tallylake.profiling.capture import MAX_DOMAIN_SIZE
 from tallylake.runtime import collect_bounded, materialise
 
 # The instruction by which a question without a selector asks for several answers.
@@ -73,8 +74,13 @@ def list_options(responses: DataFrame, multiselect: DataFrame) -> DataFrame:
     found = [wanted.withColumn("value", F.lit(None).cast("string"))]
     if names:
         cells = melt(responses, ["vintage"], [row.column_name for row in names], "cell")
-        options = named(value=F.explode(items(null_if_blank("cell"))))
-        found.append(cells.select(*_KEY, *options).distinct().join(wanted, _KEY, "left_semi"))
-    return list_small_domains(materialise(union_all(found)), _KEY, MAX_OPTION_LENGTH).selectExpr(
-        *_KEY, "size AS option_count", "truncated", "domain AS option_list"
+        pieces = named(piece=F.explode(F.split(null_if_blank("cell"), ITEM_SEPARATOR)))
+        found.append(cells.select(*_KEY, *pieces).selectExpr(*_KEY, "nullif(trim(piece), '') AS value"))
+    options = materialise(union_all(found).distinct())
+    too_many = f"count(value) > {MAX_DOMAIN_SIZE} OR count_if(length(value) > {MAX_OPTION_LENGTH}) > 0"
+    sizes = options.groupBy(*_KEY).agg(*named(option_count="count(value)", truncated=too_many))
+    return (
+        wanted.join(sizes, _KEY)
+        .join(smallest_values(options, _KEY, MAX_DOMAIN_SIZE, "option_list"), _KEY)
+        .withColumn("option_list", F.expr("IF(truncated, array(), option_list)"))
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallylake.answers.pay import describe_pay
+from tallylake.codebook import TELEWORK_QUARTER
 from tallylake.monitoring.results import FAILED, MEASURED, PASSED, RECORDED, REVIEW
 from tallylake.operators.reshape import union_labelled
 from tallylake.quality import drift, respondents, sheets, statistics
@@ -157,7 +158,7 @@ CHECKS = {
         f"IF(bool_or(unit_suspect), '{REVIEW}', '{MEASURED}')",
     ),
     "universe_gap": Check(
-        lambda s: statistics.universe_gaps(s.telework, s.occupation),
+        lambda s: statistics.universe_gaps(s.telework, s.occupation_with(TELEWORK_QUARTER)),
         {"places compared": "count(gap_k)", "largest gap in percent": "max(abs(gap_pct))"},
     ),
     "source_timeliness": Check(

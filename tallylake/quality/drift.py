@@ -26,7 +26,7 @@ def column_presence(responses: DataFrame, batches: DataFrame, grid: DataFrame) -
     key = ["vintage", "column_name"]
     pairs = [(vintage, name) for vintage in VINTAGES for name in ANSWER_COLUMNS]
     expected = small_frame(responses.sparkSession, pairs, "vintage int, column_name string")
-    filled = {name: f"count_if({filled_sql(name)})" for name in ANSWER_COLUMNS}
+    filled = {name: f"count(*) FILTER (WHERE {filled_sql(name)})" for name in ANSWER_COLUMNS}
     per_vintage = responses.groupBy("vintage").agg(*named(row_count="count(*)", **filled))
     counts = melt(per_vintage, ["vintage", "row_count"], ANSWER_COLUMNS, "filled_rows")
     listed = header_columns(batches).distinct().withColumn("in_header", F.lit(True))

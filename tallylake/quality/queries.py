@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.load import Load
 from tallylake.quality.checks import CHECKS
+from tallylake.quality.respondents import mapping_evidence
 from tallylake.quality.suite import run_suite
 from tallylake.silver.store import store_tables
 from tallylake.silver.tables import SILVER_TABLES, Silver
@@ -40,6 +41,11 @@ def arrangement_option_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evidence("arrangement_option_drift", spark, data_dir)
 
 
+def arrangement_mapping_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the crosswalk did: the respondents behind each label and its common category."""
+    return mapping_evidence(Silver.derive(spark, data_dir).respondents)
+
+
 def size_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every company-size label has a band and survived the change of apostrophes."""
     return _evidence("size_label_check", spark, data_dir)

@@ -10,7 +10,7 @@ from tallylake.answers.populations import FROM_HOME_COUNTRY, INFORMED
 from tallylake.answers.remote_rates import PUBLISHABLE
 from tallylake.codebook import UNSURE_BAND
 from tallylake.functions.formulas import percent
-from tallylake.functions.text import RIGHT_QUOTE, is_blank, is_filled
+from tallylake.functions.text import RIGHT_QUOTE, is_blank, is_filled, null_if_blank
 from tallylake.operators.reshape import named
 from tallylake.silver.respondents import with_raw_answers
 
@@ -74,6 +74,13 @@ def size_labels(respondents: DataFrame, responses: DataFrame) -> DataFrame:
     return paired.groupBy("vintage").agg(*counts).withColumn("passed", F.expr(passed))
 
 
+def mapping_evidence(respondents: DataFrame) -> DataFrame:
+    """Per vintage and answered label: the arrangement that it became, and for how many people."""
+    label = named(source_label=null_if_blank("arrangement_source"))
+    counts = named(respondents="count(*)", workers="count_if(working)")
+    return respondents.groupBy("vintage", *label, "arrangement").agg(*counts)
+
+
 def sample_sizes(respondents: DataFrame) -> DataFrame:
     """Per vintage and country: the usable respondents, and whether they are enough to publish."""
     counts = named(

@@ -1,12 +1,13 @@
 """Checks on the answer sheets as delivered, repeats and invalid ones included."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake import codebook
 from tallylake.functions.formulas import percent
 from tallylake.functions.numbers import whole_number
-from tallylake.functions.text import ITEM_SEPARATOR, is_blank, is_filled, null_if_blank
+from tallylake.functions.text import ITEM_SEPARATOR, filled_sql, is_blank, is_filled, null_if_blank
+from tallylake.operators.order_statistics import smallest_values, value_counts
 from tallylake.operators.reshape import named
 
 # A currency answer is a three-letter code, a tab or a space, and a name on the same line.
@@ -49,20 +50,10 @@ def currency_tabs(responses: DataFrame) -> DataFrame:
 
 def currency_format(responses: DataFrame) -> DataFrame:
     """`currency_tabs`, with the number of malformed answers and the smallest few as examples."""
-    malformed = (
-        responses.where(is_filled("currency") & ~F.col("currency").rlike(CURRENCY_FORMAT))
-        .groupBy("vintage", "currency")
-        .agg(*named(answers="count(*)"))
-    )
-    total = malformed.groupBy("vintage").agg(*named(nonconforming="sum(answers)"))
-    # Planned as a group limit before the shuffle, so no task sees all of a vintage's values.
-    place = F.row_number().over(Window.partitionBy("vintage").orderBy("currency"))
-    examples = (
-        malformed.withColumn("place", place)
-        .where(f"place <= {CURRENCY_EXAMPLES}")
-        .groupBy("vintage")
-        .agg(*named(examples="sort_array(collect_list(currency))"))
-    )
+    malformed = responses.where(is_filled("currency") & ~F.col("currency").rlike(CURRENCY_FORMAT))
+    counts = value_counts(malformed, ["vintage"], "currency")
+    total = counts.groupBy("vintage").agg(*named(nonconforming="sum(frequency)"))
+    examples = smallest_values(counts, ["vintage"], CURRENCY_EXAMPLES, "examples")
     return (
         currency_tabs(responses)
         .join(total, "vintage", "left")
@@ -74,8 +65,9 @@ def currency_format(responses: DataFrame) -> DataFrame:
 
 def published_counts(responses: DataFrame, batches: DataFrame) -> DataFrame:
     """Per vintage: delivered less published rows, and whether a simple cause explains the gap."""
-    answers = F.array(*(name for name in codebook.ANSWER_COLUMNS if name != "response_id"))
-    answered = F.size(F.filter(answers, is_filled))
+    answers = (name for name in codebook.ANSWER_COLUMNS if name != "response_id")
+    flags = ", ".join(f"({filled_sql(name)}) IS TRUE" for name in answers)
+    answered = f"size(array_remove(array({flags}), false))"
     hypotheses = {
         "no_answer_rows": "answered = 0",
         "few_answer_rows": f"answered <= {FEW_ANSWERS}",

@@ -10,6 +10,7 @@ from tallylake.functions.figures import conventional_sign, figure
 from tallylake.functions.formulas import percent
 from tallylake.functions.numbers import recode
 from tallylake.operators.reshape import named, union_all, union_labelled
+from tallylake.runtime import materialise, small_frame
 from tallylake.silver.cells import CELL_KEY, CELL_ORDER, Dataset, parse_cells
 
 # Figures are published in whole thousands, so each may be off by half a unit, and a sum by half
@@ -75,7 +76,7 @@ def precision_spread(telework: DataFrame) -> DataFrame:
     """
     measures = """stack(2, 'persons', persons_cv, persons_cv_band, 'share', share_cv, share_cv_band)
                   AS (measure, cv, band)"""
-    spread = (
+    spread = materialise(
         telework.where("available AND geo_level = 'territory'")
         .selectExpr("mode_code", measures)
         .groupBy("measure", "mode_code", *named(cv_band="coalesce(band, 'Not published')"))
@@ -167,15 +168,16 @@ def universe_gaps(telework: DataFrame, occupation: DataFrame) -> DataFrame:
     )
     in_occupation = occupation.where(
         f"activity_code = '{codebook.ALL_ACTIVITIES}' AND period_code = '{codebook.TELEWORK_QUARTER}'"
-    ).selectExpr("territory_code", "persons_k AS occupation_k")
-    national = in_occupation.selectExpr(
-        f"'{codebook.NATION_CODE}' AS territory_code", "sum(occupation_k) AS occupation_k"
+    ).selectExpr(
+        f"explode(array(territory_code, '{codebook.NATION_CODE}')) AS territory_code",
+        "persons_k AS occupation_k",
     )
+    nation = small_frame(telework.sparkSession, [[codebook.NATION_CODE]], "territory_code string")
     gap = "occupation_k - telework_k"
     return (
-        union_all([in_telework, in_occupation, national])
+        union_all([in_telework, in_occupation, nation])
         .groupBy("territory_code")
-        .agg(*named(telework_k="max(telework_k)", occupation_k="max(occupation_k)"))
+        .agg(*named(telework_k="max(telework_k)", occupation_k="sum(occupation_k)"))
         .select("*", *named(gap_k=gap, gap_pct=percent(gap, "telework_k")))
     )
 
@@ -197,5 +199,11 @@ def timeliness(respondents: DataFrame, telework: DataFrame, occupation: DataFram
         "telework": coverage(telework, "ref_year"),
         "occupation": coverage(occupation, "ref_year", "ref_quarter"),
     }
-    lag = sources["survey"].select("last_year").scalar() - F.col("last_year")
-    return union_labelled("dataset", sources).withColumn("years_behind_survey", lag)
+    survey_year = "max(last_year) FILTER (WHERE dataset = 'survey') AS survey_year"
+    return (
+        union_labelled("dataset", sources)
+        .selectExpr("collect_list(struct(*)) AS three_sources", survey_year)
+        .selectExpr("inline(three_sources)", "survey_year")
+        .withColumn("years_behind_survey", F.expr("survey_year - last_year"))
+        .drop("survey_year")
+    )

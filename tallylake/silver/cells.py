@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallylake import codebook
 from tallylake.functions.figures import UNKNOWN_SIGN, cell_amount, cell_sign
 from tallylake.functions.sqltext import literal, literals
-from tallylake.operators.reshape import named
 from tallylake.operators.versions import flag_superseded
 from tallylake.sources.raw import RawTables
 
@@ -47,27 +46,38 @@ OCCUPATION_DATA = Dataset(
 DATASETS = (TELEWORK_DATA, OCCUPATION_DATA)
 
 
+def _role_of(label: str) -> str:
+    return f"""CASE WHEN trim({label}) = 'Variable' THEN 'variable'
+                    WHEN trim({label}) LIKE ANY ('Year%', 'Quarter%') THEN 'period'
+                    WHEN trim({label}) LIKE ANY ('%Territory%', 'Nation%') THEN 'territory'
+                    ELSE 'category' END"""
+
+
 def slot_roles(records: DataFrame) -> DataFrame:
     """Per extract with a label record: the slot of each role, and whether all were found."""
-    labels = ", ".join(f"trim(d{slot}n)" for slot in SLOTS)
-    roles = f"""transform(array({labels}), label ->
-        CASE WHEN label = 'Variable' THEN 'variable'
-             WHEN label LIKE 'Year%' OR label LIKE 'Quarter%' THEN 'period'
-             WHEN label LIKE '%Territory%' OR label LIKE 'Nation%' THEN 'territory'
-             ELSE 'category' END)"""
 
     def slot_of(role: str) -> str:
-        pick = "array_min" if role == "category" else "array_max"
-        return f"{pick}(filter(array({literals(SLOTS)}), slot -> roles[slot - 1] = '{role}'))"
+        candidates = ", ".join(f"IF(role_{slot} = '{role}', {slot}, NULL)" for slot in SLOTS)
+        return f"{'least' if role == 'category' else 'greatest'}({candidates}) AS {role}_slot"
 
     return (
         records.where("record_no = 0")
-        .selectExpr("extract_id", f"{roles} AS roles")
-        .selectExpr("extract_id", *(f"{slot_of(role)} AS {role}_slot" for role in ROLES))
+        .selectExpr("extract_id", *(f"{_role_of(f'd{slot}n')} AS role_{slot}" for slot in SLOTS))
+        .selectExpr("extract_id", *map(slot_of, ROLES))
         .withColumn("usable", F.expr(" AND ".join(f"{role}_slot IS NOT NULL" for role in ROLES)))
     )
 
 
+def records_with_codes(records: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The label records, and the records that carry each of `codes` in some slot.
+
+    A filter on a parsed code must wait for the labels to be joined. This one reaches the scan, and
+    keeps every version of the cells that the later filter will select.
+    """
+    carried = (" OR ".join(f"d{slot}c = {literal(code)}" for slot in SLOTS) for code in codes)
+    return records.where(f"record_no = 0 OR {' AND '.join(f'({test})' for test in carried)}")
+
+
 def extract_roles(records: DataFrame) -> DataFrame:
     """`slot_roles` for every extract; one without a label record isn't usable."""
     extracts = records.select("extract_id").distinct()
@@ -75,8 +85,8 @@ def extract_roles(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _figure_columns() -> dict[str, Column]:
-    return {"amount": cell_amount("v"), "cell_sign": cell_sign("v")}
+def _amount_and_sign() -> tuple[Column, Column]:
+    return cell_amount("v"), cell_sign("v", F.col("amount"))
 
 
 def _fault(dataset: Dataset) -> str:
@@ -103,10 +113,15 @@ def parse_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
     def from_slot(role: str, part: str) -> str:
         return f"elt({role}_slot, {', '.join(f'd{slot}{part[0]}' for slot in SLOTS)}) AS {role}_{part}"
 
+    amount, sign = _amount_and_sign()
+    slots = slot_roles(records).selectExpr(
+        "extract_id", *(f"IF(usable, {role}_slot, NULL) AS {role}_slot" for role in ROLES)
+    )
     return (
         records.where("record_no > 0")
-        .withColumns(_figure_columns())
-        .join(slot_roles(records).where("usable"), "extract_id", "left")
+        .withColumn("amount", amount)
+        .withColumn("cell_sign", sign)
+        .join(slots, "extract_id", "left")
         .selectExpr(
             *CELL_ORDER,
             from_slot("territory", "code"),

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.load import Load
-from tallylake.operators.compare import count_copies
 from tallylake.operators.reshape import union_labelled
 from tallylake.silver import store
 from tallylake.silver.cells import DATASETS, classify_cells, extract_roles
 from tallylake.silver.deliveries import overwrite_if_valid
-from tallylake.silver.respondents import build_quarantine, build_respondents, first_extraction
+from tallylake.silver.respondents import build_quarantine, changes_since_first_extraction
 from tallylake.silver.tables import QUARANTINE, Silver
 from tallylake.sources.raw import RawTables
 from tallylake.storage.table import public_columns
@@ -68,14 +67,6 @@ def stat_cell_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def respondent_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the respondents that late deliveries removed from, added to or changed in Silver."""
     silver = Silver.derive(spark, data_dir)
-    earlier = build_respondents(first_extraction(silver.raw.survey_responses), silver.crosswalk)
-    copies = count_copies(public_columns(earlier), public_columns(silver.respondents))
-    return copies.where("_in_old <> _in_new").selectExpr(
-        "IF(_in_new > 0, 'added', 'removed') AS side",
-        "vintage",
-        "response_id",
-        "working",
-        "arrangement",
-        "pay",
-        "satisfaction",
-    )
+    changes = changes_since_first_extraction(silver.raw.survey_responses, silver.crosswalk)
+    shown = ("vintage", "response_id", "working", "arrangement", "pay", "satisfaction")
+    return changes.select("side", *shown)

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from tallylake import codebook
 from tallylake.functions import numbers, text
 from tallylake.functions.sqltext import literals
+from tallylake.operators.compare import count_copies
 from tallylake.operators.reshape import named
 from tallylake.operators.versions import flag_superseded, latest_per_key
+from tallylake.runtime import materialise
+from tallylake.storage.table import public_columns
 
 RESPONDENT_KEY = ("response_id", "vintage")
 VERSION_ORDER = ("_ingested_at", "_record_id")
@@ -42,13 +45,12 @@ RESPONDENT_COLUMNS = (
     *VERSION_ORDER,
 )
 
+# Each vintage is first extracted on 1 October (UTC) of its year.
+IN_FIRST_EXTRACTION = "ingested_at < try_make_timestamp(vintage, 10, 1, 0, 0, 0, 'UTC')"
+
 BAD_ID, SUPERSEDED = "bad_id", "superseded"
 UNMAPPED, NEGATIVE_PAY = "unmapped_arrangement", "negative_pay"
 
-# Employment items, as regular expressions: 'Employed' alone or qualified, and 'Self-employed'.
-EMPLOYEE_ITEM = "Employed(?:,[^;]*+)?"
-SELF_EMPLOYED_ITEM = "Self-employed"
-
 
 @cache
 def _typed_answers() -> list[Column]:
@@ -60,8 +62,8 @@ def _typed_answers() -> list[Column]:
         vintage="vintage",
         response_id=numbers.whole_number("response_id"),
         professional=text.null_if_blank("main_branch") == codebook.PROFESSIONAL_BRANCH,
-        employee=text.has_item("employment", EMPLOYEE_ITEM),
-        self_employed=text.has_item("employment", SELF_EMPLOYED_ITEM),
+        employee=text.has_item("employment", codebook.EMPLOYED, qualified=True),
+        self_employed=text.has_item("employment", codebook.SELF_EMPLOYED),
         arrangement_source="remote_work",
         country=F.trim(label("country")),
         size_source=label("org_size"),
@@ -121,8 +123,7 @@ def build_respondents(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
     Answers are typed before the only shuffle, so it moves flags and numbers instead of raw text.
     """
-    identified = type_sheets(responses).where("response_id IS NOT NULL")
-    latest = latest_per_key(identified, RESPONDENT_KEY, VERSION_ORDER)
+    latest = latest_per_key(type_sheets(responses), RESPONDENT_KEY, VERSION_ORDER)
     return harmonise(latest, crosswalk).where(rejection().isNull())
 
 
@@ -158,5 +159,28 @@ def with_raw_answers(
 
 
 def first_extraction(responses: DataFrame) -> DataFrame:
-    """The sheets that had come before 1 October (UTC) of their vintage's year."""
-    return responses.where("ingested_at < try_make_timestamp(vintage, 10, 1, 0, 0, 0, 'UTC')")
+    """The sheets that had come by the time their vintage was first extracted."""
+    return responses.where(IN_FIRST_EXTRACTION)
+
+
+def changes_since_first_extraction(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The respondent rows that later deliveries 'removed' from or 'added' to Silver, as `side`.
+
+    One shuffle finds the deciding sheet of both versions. Only where these are different sheets
+    can the versions differ, so just those are harmonised and compared.
+    """
+    sheets = type_sheets(responses, named(_is_early=IN_FIRST_EXTRACTION))
+    answers = [name for name in sheets.columns if name not in (*RESPONDENT_KEY, *VERSION_ORDER)]
+    latest = f"max(struct({', '.join([*VERSION_ORDER, *answers])}))"
+    redecided = materialise(
+        sheets.groupBy(*RESPONDENT_KEY)
+        .agg(*named(old=f"{latest} FILTER (WHERE _is_early)", new=f"{latest} FILTER (WHERE NOT _is_early)"))
+        .where("new IS NOT NULL")
+    )
+
+    def version(sheet: str) -> DataFrame:
+        deciding = redecided.where(f"{sheet} IS NOT NULL").select(*RESPONDENT_KEY, f"{sheet}.*")
+        return public_columns(harmonise(deciding, crosswalk).where(rejection().isNull()))
+
+    differing = count_copies(version("old"), version("new")).where("_in_old <> _in_new")
+    return public_columns(differing.selectExpr("IF(_in_new > 0, 'added', 'removed') AS side", "*"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake import codebook
 from tallylake.functions.sqltext import literals
 from tallylake.operators.rules import Rules
+from tallylake.silver.cells import records_with_codes
 from tallylake.silver.crosswalk import build_crosswalk
 from tallylake.silver.questions import build_question_grid
 from tallylake.silver.respondents import build_respondents
@@ -117,6 +118,11 @@ class Silver:
     def occupation(self) -> DataFrame:
         return self._table(OCCUPATION, lambda: build_occupation(self.raw.occupation_records))
 
+    def occupation_with(self, *codes: str) -> DataFrame:
+        """At least the `occupation` rows with all these codes, at less cost than the whole table."""
+        records = records_with_codes(self.raw.occupation_records, codes)
+        return self._table(OCCUPATION, lambda: build_occupation(records))
+
     def rows(self, table: Table) -> DataFrame:
         """One of the five tables, by its definition."""
         attributes = {

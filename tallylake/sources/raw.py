@@ -10,25 +10,25 @@ from tallylake.codebook import ANSWER_COLUMNS
 STAT_FIELDS = ("nc", "nn", "mc", "mn", "v", "d1c", "d1n", "d2c", "d2n", "d3c", "d3n", "d4c", "d4n")
 
 
-def _strings(*names: str) -> str:
+def string_columns(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-_STAT_RECORDS = f"extract_id bigint, record_no int, fetched_at timestamp, {_strings(*STAT_FIELDS)}"
+_STAT_RECORDS = f"extract_id bigint, record_no int, fetched_at timestamp, {string_columns(*STAT_FIELDS)}"
 
 SCHEMAS = {
     "survey_responses": "record_id bigint, batch_id bigint, vintage int, ingested_at timestamp, "
-    + _strings(*ANSWER_COLUMNS),
+    + string_columns(*ANSWER_COLUMNS),
     "survey_batches": "batch_id bigint, vintage int, source_file string, delivered_at timestamp, "
     "declared_rows bigint, published_rows bigint, column_names array<string>",
     "survey_questions": "vintage int, "
-    + _strings("qid", "qname", "question", "force_resp", "qtype", "selector", "sub", "sq_id"),
-    "arrangement_crosswalk": _strings(
+    + string_columns("qid", "qname", "question", "force_resp", "qtype", "selector", "sub", "sq_id"),
+    "arrangement_crosswalk": string_columns(
         "vintage_text", "source_label", "arrangement", "in_series", "remark"
     ),
     "telework_records": _STAT_RECORDS,
     "occupation_records": _STAT_RECORDS,
-    "territories": _strings("territory_code", "abbreviation"),
+    "territories": string_columns("territory_code", "abbreviation"),
     "published_totals": "category_code string, persons_k double",
     "landing_files": "file_id bigint, file_path string, kind string, vintage int, "
     "arrived_at timestamp, declared_bytes bigint, declared_rows bigint, declared_columns int, "

@@ -26,8 +26,15 @@ class LatestWinsTable:
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or update `rows`, creating the table if it is absent."""
-        if 0 < len(self.lake.live_versions(self.table)) <= self.max_additions:
-            self.lake.append(self.table, self._winners(rows), batch)
+        self.upsert_distinct(self._winners(rows), batch)
+
+    def upsert_distinct(self, rows: DataFrame, batch: int | None = None) -> None:
+        """`upsert` for rows whose keys are known to differ, which spares their shuffle."""
+        versions = len(self.lake.live_versions(self.table))
+        if not versions:
+            self.lake.replace(self.table, rows, batch)
+        elif versions <= self.max_additions:
+            self.lake.append(self.table, rows, batch)
         else:
             self.rewrite(rows, batch)
 
@@ -40,11 +47,10 @@ class LatestWinsTable:
         stored = self.lake.read(self.table)
         return self._winners(stored) if len(self.lake.live_versions(self.table)) > 1 else stored
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in `wanted`; other keys never reach the ranking."""
+    def stored_versions(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows with the keys in `wanted`, older ones not yet folded away included."""
         key = list(self.table.primary_key)
-        keys = wanted.select(*key).distinct()
-        return self._winners(self.lake.read(self.table).join(keys, key, "left_semi"))
+        return self.lake.read(self.table).join(wanted.select(*key).distinct(), key, "left_semi")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.table.primary_key, self.order)

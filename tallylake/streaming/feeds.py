@@ -4,8 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallylake.bronze.layout import find_layouts
-from tallylake.bronze.store import LANDING_VERDICTS, append_bronze
+from tallylake.bronze.store import LANDING_VERDICTS, append_bronze, read_bronze
 from tallylake.load import Load
 from tallylake.monitoring.history import history_entries
 from tallylake.monitoring.store import history_table
@@ -21,12 +20,8 @@ def follow_landing(load: Load, files: DataFrame) -> None:
 
 def landing_ledger(lake: Lakehouse) -> DataFrame:
     """Per file seen: its verdict, and the records of it that are found in Bronze."""
-    verdicts = lake.read(LANDING_VERDICTS)
-    records = [
-        lake.read(destination.table).selectExpr("_file_id AS file_id", "true AS loaded")
-        for destination in find_layouts(verdicts)
-    ]
-    files = verdicts.selectExpr("file_id", "kind", "verdict", "false AS loaded")
+    records = [df.selectExpr("_file_id AS file_id", "true AS loaded") for df in read_bronze(lake).values()]
+    files = lake.read(LANDING_VERDICTS).selectExpr("file_id", "kind", "verdict", "false AS loaded")
     ledger = named(kind="max(kind)", verdict="max(verdict)", loaded_rows="count_if(loaded)")
     return union_all([files, *records]).groupBy("file_id").agg(*ledger)
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.load import Load
+from tallylake.runtime import small_frame
+from tallylake.sources.landing import ANY_FILE_AGE
 from tallylake.sources.raw import SCHEMAS
 from tallylake.storage.lakehouse import LANDING_AREA, Lakehouse
 
 FILES_PER_BATCH = 1000
+BEFORE_FIRST_BATCH = -1
 # A replay makes three deliveries: two before the stream is stopped, and one before its restart.
 REPLAY_LAUNCHES = ((0, 1), (2,))
 
@@ -22,10 +25,9 @@ def inbox(table: str) -> str:
 def read_inbox(lake: Lakehouse, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A raw table's inbox as a stream, with the table's declared schema."""
     lake.folder.make(inbox(table))
-    reader = lake.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    # Without this, Spark skips a file that is stamped over a week older than the newest one seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.parquet(lake.folder.path(inbox(table)), recursiveFileLookup=True)
+    options = dict(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    reader = lake.spark.readStream.schema(SCHEMAS[table]).options(**options)
+    return reader.parquet(lake.folder.path(inbox(table)))
 
 
 def drain(
@@ -34,9 +36,13 @@ def drain(
     """Apply all that has arrived since the stream `name` last ran, batch by batch, and stop.
 
     The checkpoint lies in the lakehouse, because its batch numbers belong with the stored tables.
+    If nothing has ever arrived, an empty batch creates those tables all the same.
     """
+    checkpoint = f"checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=lake.folder.path(f"checkpoints/{name}")).awaitTermination()
+    writer.start(checkpointLocation=lake.folder.path(checkpoint)).awaitTermination()
+    if not lake.folder.names(f"{checkpoint}/commits"):
+        apply_batch(small_frame(lake.spark, [], stream.schema.simpleString()), BEFORE_FIRST_BATCH)
 
 
 def replay(load: Load, table: str, consume: Callable[[Load, DataFrame], None]) -> None:

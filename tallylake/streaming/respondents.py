@@ -33,6 +33,7 @@ from tallylake.storage.table import Table
 from tallylake.storage.upsert import LatestWinsTable
 from tallylake.streaming.inbox import drain
 
+ARRIVED_SHEETS = Table("silver", "arrived_sheets")
 # The deciding sheet of each respondent. A rejected one stays, to keep older versions out.
 DECIDING_SHEETS = Table("silver", "deciding_sheets", RESPONDENT_KEY)
 SHEET_CHANGES = Table("silver", "sheet_changes")
@@ -44,16 +45,16 @@ _RAW_EVIDENCE = {"_batch_id": "batch_id", "_raw_id": "response_id", "_raw_pay":
 Follower = Callable[[Lakehouse, DataFrame, int], None]
 
 
-def sheet_changes(incoming: DataFrame, deciding: DataFrame | None) -> DataFrame:
-    """What a batch of harmonised sheets changes, given the `deciding` sheets of its respondents.
+def sheet_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What a batch of harmonised sheets changes, given the `stored` sheets of its respondents.
 
     `change` says that a new sheet now decides, that a stored one was displaced, or that a new one
     was refused. `reason` says why a sheet isn't in Silver, and `weight` is +1 for a sheet that
     enters Silver and -1 for one that leaves it.
     """
     sheets = incoming.withColumn("_is_new", F.lit(True))
-    if deciding is not None:
-        sheets = union_all([sheets, deciding.withColumn("_is_new", F.lit(False))])
+    if stored is not None:
+        sheets = union_all([sheets, stored.withColumn("_is_new", F.lit(False))])
     version = f"struct({', '.join(VERSION_ORDER)})"
     totals = named(
         _newest=f"max({version})",
@@ -61,8 +62,8 @@ def sheet_changes(incoming: DataFrame, deciding: DataFrame | None) -> DataFrame:
         _versions="count(*)",
     )
     is_older = f"({version} < _newest) IS TRUE"
-    change = f"""CASE WHEN NOT _is_new THEN IF({is_older}, '{DISPLACED}', NULL)
-                      WHEN {version} = _stored THEN NULL
+    change = f"""CASE WHEN NOT _is_new AND {version} = _stored AND {is_older} THEN '{DISPLACED}'
+                      WHEN NOT _is_new OR {version} = _stored THEN NULL
                       WHEN {is_older} OR response_id IS NULL THEN '{REFUSED}'
                       ELSE '{DECIDES}' END"""
     direction = F.expr(f"CASE change WHEN '{DECIDES}' THEN 1 WHEN '{DISPLACED}' THEN -1 ELSE 0 END")
@@ -81,12 +82,12 @@ def apply_sheets(
     lake: Lakehouse, sheets: DataFrame, batch: int, followers: Sequence[Follower] = ()
 ) -> None:
     """Upsert one batch of harmonised sheets, and pass its changes on to the `followers`."""
-    stored = LatestWinsTable(lake, DECIDING_SHEETS, VERSION_ORDER)
-    deciding = stored.lookup(sheets) if lake.exists(DECIDING_SHEETS) else None
-    changes = lake.append(SHEET_CHANGES, sheet_changes(sheets, deciding), batch)
+    deciding = LatestWinsTable(lake, DECIDING_SHEETS, VERSION_ORDER)
+    stored = deciding.stored_versions(sheets) if lake.exists(DECIDING_SHEETS) else None
+    changes = lake.append(SHEET_CHANGES, sheet_changes(sheets, stored), batch)
     winners = changes.where(F.col("change") == DECIDES).drop("change", "reason", "weight")
     jobs = [partial(follow, lake, changes, batch) for follow in followers]
-    run_together(lake.spark, [partial(stored.upsert, winners, batch), *jobs])
+    run_together(lake.spark, [partial(deciding.upsert_distinct, winners, batch), *jobs])
 
 
 def update_shares(lake: Lakehouse, changes: DataFrame, batch: int) -> None:
@@ -105,7 +106,9 @@ def follow_sheets(load: Load, responses: DataFrame, followers: Sequence[Follower
     crosswalk = materialise(build_crosswalk(load.raw.arrangement_crosswalk))
 
     def apply_batch(typed: DataFrame, batch: int) -> None:
-        apply_sheets(load.lake, harmonise(typed, crosswalk, list(_RAW_EVIDENCE)), batch, followers)
+        # Once written, the batch has a known size, so a small one is broadcast against the state.
+        sheets = harmonise(typed, crosswalk, list(_RAW_EVIDENCE))
+        apply_sheets(load.lake, load.lake.append(ARRIVED_SHEETS, sheets, batch), batch, followers)
 
     drain(load.lake, "answer_sheets", type_sheets(responses, named(**_RAW_EVIDENCE)), apply_batch)
 

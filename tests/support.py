@@ -1,15 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
+from tallylake import plain_sql
 from tallylake.sources.raw import SCHEMAS
 
 _ARROW_TYPES = {
@@ -58,6 +62,50 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of a plain SQL statement, by column name."""
+    with duck_over(data_dir) as duck:
+        result = duck.sql(plain_sql.statement(name))
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
+def raw_rows(name: str, data_dir: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def sheet(record_id: int, **answers) -> dict:
+    """A valid answer sheet of a remote employee, with any of its columns changed."""
+    delivery = dict(record_id=record_id, batch_id=1, vintage=2024, ingested_at=day(0))
+    return delivery | dict(response_id=str(record_id), employment="Employed", remote_work="Remote") | answers
+
+
+def plain_crosswalk() -> list[dict]:
+    """Rules under which each arrangement's label is its own name."""
+    labels = {name: name for name in ("Remote", "Hybrid", "Onsite", "Flexible")} | {None: "Not informed"}
+    return [
+        dict(vintage_text="all", source_label=label, arrangement=name, in_series="true")
+        for label, name in labels.items()
+    ]
+
+
+def first_extraction_of(data_dir: str, folder: Path) -> str:
+    """A copy of the survey with only the sheets that came before October of their vintage."""
+    sheets = raw_rows("survey_responses", data_dir)
+    early = [s for s in sheets if s["ingested_at"] < datetime(s["vintage"], 10, 1, tzinfo=UTC)]
+    rules = raw_rows("arrangement_crosswalk", data_dir)
+    return write_raw(folder, survey_responses=early, arrangement_crosswalk=rules)
+
+
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC).isoformat()
