@@ -52,21 +52,19 @@ def trend_sql(respondents: str) -> str:
 def flexible_bounds(respondents: DataFrame) -> DataFrame:
     """The remote, hybrid and non-onsite shares with Flexible counted out of and into each."""
     targets = {"Remote": REMOTE, "Hybrid": HYBRID, "Non-onsite": NON_ONSITE}
-    in_target = ", ".join(f"'{name}', sum(IF({rule}, respondents, 0))" for name, rule in targets.items())
+    totals = (f"'{name}', sum(IF({rule}, respondents, 0))" for name, rule in targets.items())
+    counts = named(
+        in_target=f"map({', '.join(totals)})",
+        flexible="sum(IF(arrangement = 'Flexible', respondents, 0))",
+        n_informed="sum(respondents)",
+    )
+    each_target = "explode(in_target) AS (target, respondents)"
     return (
         run_sql(_counts_by_base_sql, respondents=respondents)
         .where("respondents > 0")
         .groupBy("vintage", "base")
-        .agg(
-            *named(
-                in_target=f"map({in_target})",
-                flexible="sum(IF(arrangement = 'Flexible', respondents, 0))",
-                n_informed="sum(respondents)",
-            )
-        )
-        .selectExpr(
-            "vintage", "base", "explode(in_target) AS (target, respondents)", "flexible", "n_informed"
-        )
+        .agg(*counts)
+        .selectExpr("vintage", "base", each_target, "flexible", "n_informed")
         .select(
             "*",
             *named(

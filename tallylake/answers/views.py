@@ -35,12 +35,14 @@ def _star(lake: Lakehouse, fact: Table, *attributes: str) -> str:
         member = f"{dimension.name}.{dimension.primary_key[0]}"
         selected.append(f"{expression} AS {attribute}")
         joins[key] = f"JOIN {lake.qualified(dimension)} ON {member} = fact.{key}"
-    return f"(SELECT {', '.join(selected)} FROM {lake.qualified(fact)} fact {' '.join(joins.values())})"
+    tables_joined = " ".join([f"{lake.qualified(fact)} fact", *joins.values()])
+    return f"(SELECT {', '.join(selected)} FROM {tables_joined})"
 
 
 def view_queries(lake: Lakehouse) -> dict[str, str]:
     """The name and the SQL of each view."""
     respondents = partial(_star, lake, tables.FACT_RESPONSE, "arrangement")
+    with_profile = respondents("dev_role", "experience_band")
     telework, occupation = map(lake.qualified, (tables.FACT_TELEWORK, tables.FACT_OCCUPATION))
     geography, modes = map(lake.qualified, (tables.DIM_GEOGRAPHY, tables.DIM_MODE))
     quarterly = _star(lake, tables.FACT_OCCUPATION, "ref_year", "ref_quarter")
@@ -49,8 +51,8 @@ def view_queries(lake: Lakehouse) -> dict[str, str]:
         "remote_by_employment_tie": arrangements.by_employment_tie_sql(respondents()),
         "arrangement_by_company_size": arrangements.by_company_size_sql(respondents("size_band")),
         "home_vs_rest": arrangements.home_vs_rest_sql(respondents("country")),
-        "remote_by_profile": remote_rates.by_profile_sql(respondents("dev_role", "experience_band")),
-        "satisfaction_by_arrangement": satisfaction.by_arrangement_sql(respondents("experience_band")),
+        "remote_by_profile": remote_rates.by_profile_sql(with_profile),
+        "satisfaction_by_arrangement": satisfaction.by_arrangement_sql(with_profile),
         "market_scenarios": market.scenarios_sql(respondents("country"), telework, occupation),
         "telework_by_territory": territories.telework_estimates_sql(telework, geography, modes),
         "tech_employment_growth": territories.tech_growth_sql(quarterly),

@@ -20,6 +20,7 @@ from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.table import Table
 
 Bronze = Mapping[Destination, DataFrame]
+SourceNames = Mapping[str, Sequence[str]]
 
 UNITED_SHEETS = Table("bronze", "survey_responses", primary_key=("record_id",))
 # Header names that differ from the name of their answer column.
@@ -40,7 +41,7 @@ QUESTION_HEADERS = {
 }
 
 
-def _pick(rows: DataFrame, wanted: Mapping[str, Sequence[str]]) -> list[str]:
+def _pick(rows: DataFrame, wanted: SourceNames) -> list[str]:
     """Select expressions that fill each wanted column from the first of its source names."""
     held = source_columns(rows.schema)
     picks = []
@@ -54,7 +55,7 @@ def _united(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFr
     return union_all(frames) if frames else small_frame(spark, [], schema)
 
 
-def landed_sheets(spark: SparkSession, bronze: Bronze, answers: Mapping[str, Sequence[str]]) -> DataFrame:
+def landed_sheets(spark: SparkSession, bronze: Bronze, answers: SourceNames) -> DataFrame:
     """The given answers of all vintages' sheets, with the fields and characters that each holds."""
 
     def read(rows: DataFrame) -> DataFrame:
@@ -77,12 +78,14 @@ def landed_sheets(spark: SparkSession, bronze: Bronze, answers: Mapping[str, Seq
 
 def landed_questions(spark: SparkSession, bronze: Bronze) -> DataFrame:
     """The questionnaire rows of all vintages."""
+    of_file = ("_file_id AS file_id", "_vintage AS vintage")
     frames = [
-        rows.selectExpr("_file_id AS file_id", "_vintage AS vintage", *_pick(rows, QUESTION_HEADERS))
+        rows.selectExpr(*of_file, *_pick(rows, QUESTION_HEADERS))
         for destination, rows in bronze.items()
         if destination.kind == "questions"
     ]
-    return _united(spark, frames, f"file_id bigint, vintage int, {string_columns(*QUESTION_HEADERS)}")
+    schema = f"file_id bigint, vintage int, {string_columns(*QUESTION_HEADERS)}"
+    return _united(spark, frames, schema)
 
 
 def landed_extracts(spark: SparkSession, bronze: Bronze) -> DataFrame:

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.bronze.landed import LandedTables, landed_extracts, landed_questions, landed_sheets, unite_sheets
+from tallylake.bronze.landed import (
+    LandedTables,
+    landed_extracts,
+    landed_questions,
+    landed_sheets,
+    unite_sheets,
+)
 from tallylake.bronze.layout import Destination
 from tallylake.bronze.manifest import reconcile_batches
 from tallylake.bronze.questionnaire import header_columns, match_questions

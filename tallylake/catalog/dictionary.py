@@ -50,18 +50,20 @@ def _entries() -> dict[str, dict]:
 
 def _columns(name: str) -> dict[str, list[str]]:
     entry = _entries()[name]
-    copied = {
+    columns = {
         column: [description, domain, f"{parent}.{column}"]
         for parent in entry.get("copies", [])
         for column, (description, domain, _) in _columns(parent).items()
     }
-    shared = {column: text for part in entry.get("shares", []) for column, text in _columns(part).items()}
-    return copied | shared | entry.get("columns", {})
+    for group in entry.get("shares", []):
+        columns |= _columns(group)
+    return columns | entry.get("columns", {})
 
 
 def describe(table: Table) -> Annotations:
     """The comments and tags of a table or view; none if the dictionary doesn't know it."""
-    name = "results" if table.layer == "bronze" and table.name.startswith("results_") else table.name
+    is_one_vintage = table.layer == "bronze" and table.name.startswith("results_")
+    name = "results" if is_one_vintage else table.name
     entry = _entries().get(name)
     if entry is None:
         return Annotations()

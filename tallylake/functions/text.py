@@ -1,5 +1,8 @@
 """Reading raw answer text: blanks, quotes, multi-select items and HTML."""
 
+from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,14 @@ def filled_sql(answer: str) -> str:
     return f"trim({answer}) NOT IN ({literals(BLANK_MARKS)})"
 
 
+def count_filled(answers: Iterable[str]) -> Column:
+    """How many of the named columns are filled in a row."""
+    filled = F.expr("array({})".format(", ".join(f"coalesce(trim({a}), '')" for a in answers)))
+    for mark in BLANK_MARKS:
+        filled = F.array_remove(filled, mark)
+    return F.size(filled)
+
+
 def null_if_blank(answer: Column | str) -> Column:
     """The answer as delivered, padding included, or null if it is blank."""
     value = F.col(answer) if isinstance(answer, str) else answer
@@ -38,6 +49,13 @@ def straighten_quotes(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit(LEFT_QUOTE), apostrophe), F.lit(RIGHT_QUOTE), apostrophe)
 
 
+def fold_case(text: Column | str) -> Column:
+    """The text in lower case. ASCII needs no Unicode tables, which take seconds to load."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered_ascii = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, lowered_ascii).otherwise(F.lower(text))
+
+
 def items(answer: Column | str) -> Column:
     """The options ticked in a multi-select answer: its pieces, trimmed, without empty ones."""
     return F.array_remove(F.transform(F.split(answer, ITEM_SEPARATOR), lambda p: F.trim(p)), "")

@@ -19,7 +19,7 @@ PERIOD_LABEL = "concat_ws('T', string(ref_year), string(ref_quarter))"
 def _with_members(dimension: DataFrame, *members: dict) -> DataFrame:
     """Add special members, given by their non-null attributes."""
     rows = [[member.get(name) for name in dimension.columns] for member in members]
-    return dimension.union(small_frame(dimension.sparkSession, rows, dimension.schema.simpleString()))
+    return dimension.union(small_frame(dimension.sparkSession, rows, dimension.schema))
 
 
 def macro_region(territory_code: str) -> Column:

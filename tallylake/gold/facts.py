@@ -11,6 +11,7 @@ from tallylake.functions.sqltext import literal
 from tallylake.functions.text import items
 from tallylake.gold.keys import hash_key, or_not_informed, period_key
 from tallylake.operators.reshape import named
+from tallylake.runtime import broadcast_if_small
 
 
 def build_response_fact(respondents: DataFrame) -> DataFrame:
@@ -70,12 +71,13 @@ def look_up_members(fact: DataFrame, member_keys: Mapping[str, DataFrame]) -> Da
     """Set a key to -1 where its dimension lacks that member, as a stale stored dimension may.
 
     `member_keys` maps each key column of the fact to the one-column frame of its dimension's keys.
-    Dimensions grow with the data, so it is left to their stored size whether they are broadcast.
+    A dimension too large to broadcast is shuffled, and adaptive execution splits its hot members.
     """
     resolved = {}
     for key, members in member_keys.items():
         found = f"_found_{key}"
-        fact = fact.join(members.toDF(found), F.expr(f"{key} = {found}"), "left")
+        lookup = broadcast_if_small(members.toDF(found))
+        fact = fact.join(lookup, F.expr(f"{key} = {found}"), "left")
         resolved[key] = F.expr(f"coalesce({found}, {UNKNOWN_KEY})")
     return fact.withColumns(resolved).drop(*(f"_found_{key}" for key in member_keys))
 

@@ -28,8 +28,9 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_ordered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work-arrangement and company-size dimensions, whose keys are their display order."""
+    crosswalk = Silver.derive(spark, data_dir).crosswalk
     members = {
-        DIM_ARRANGEMENT.name: dimensions.build_arrangements(Silver.derive(spark, data_dir).crosswalk),
+        DIM_ARRANGEMENT.name: dimensions.build_arrangements(crosswalk),
         DIM_COMPANY_SIZE.name: dimensions.build_company_sizes(spark),
     }
     return union_labelled("dimension", members)

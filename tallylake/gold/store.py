@@ -67,7 +67,7 @@ def store_dimensions(load: Load) -> DataFrame:
     if unsound := [row.asDict() for row in findings if not row.sound]:
         raise RuleViolation(f"the dimensions stay as they were; these have faulty keys: {unsound}")
     run_together(load.spark, [partial(lake.publish, candidate) for candidate in staged])
-    return small_frame(load.spark, findings, audit.schema.simpleString()).drop("sound")
+    return small_frame(load.spark, findings, audit.schema).drop("sound")
 
 
 def store_facts(load: Load, fact_loads: Sequence[FactLoad] = FACT_LOADS) -> None:
@@ -95,22 +95,24 @@ def check_facts(load: Load) -> DataFrame:
     """Audit the stored facts, record the results, and only then let a strict run stop on them."""
     lake = load.lake
 
-    def audit(fact: FactLoad) -> dict[str, int]:
-        return audit_fact(fact.table, lake.read(fact.table), lake.read(fact.source)).first().asDict()
+    def audit(fact: FactLoad) -> CheckResult:
+        counts = audit_fact(fact.table, lake.read(fact.table), lake.read(fact.source)).first()
+        return _integrity_result(fact, counts.asDict())
 
-    audits = run_together(load.spark, [partial(audit, fact) for fact in FACT_LOADS])
-    results = list(map(_integrity_result, FACT_LOADS, audits))
+    results = run_together(load.spark, [partial(audit, fact) for fact in FACT_LOADS])
     record_and_judge(load, FACTS_STAGE, results, [fact.check_id for fact in FACT_LOADS])
     rows = [
-        (fact.check_id, fact.table.name, *counts.values(), result.outcome)
-        for fact, counts, result in zip(FACT_LOADS, audits, results, strict=True)
+        (fact.check_id, fact.table.name, *result.figures.values(), result.outcome)
+        for fact, result in zip(FACT_LOADS, results, strict=True)
     ]
-    counted = ", ".join(f"{name} bigint" for name in audits[0])
-    return small_frame(load.spark, rows, f"check_id string, fact_name string, {counted}, outcome string")
+    counted = ", ".join(f"{name} bigint" for name in results[0].figures)
+    schema = f"check_id string, fact_name string, {counted}, outcome string"
+    return small_frame(load.spark, rows, schema)
 
 
 def _integrity_result(fact: FactLoad, counts: dict[str, int]) -> CheckResult:
-    affected = abs(counts["silver_rows"] - counts["fact_rows"]) + sum(counts[n] for n in _KEY_FAULTS)
+    lost_or_added = abs(counts["silver_rows"] - counts["fact_rows"])
+    affected = lost_or_added + sum(counts[fault] for fault in _KEY_FAULTS)
     card = CheckCard(
         check_id=fact.check_id,
         checked_table=str(fact.table),

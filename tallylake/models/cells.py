@@ -12,7 +12,9 @@ TIES = ("Employee", "Self-employed", "Both")
 PLACES = ("Rest", "Home")
 MAX_CELLS = len(VINTAGES) * len(TIES) * len(PLACES) * len(EXPERIENCE_BANDS)
 
-_TIE = "CASE WHEN NOT self_employed THEN 'Employee' WHEN employee THEN 'Both' ELSE 'Self-employed' END"
+_TIE = """CASE WHEN employee AND self_employed THEN 'Both'
+               WHEN employee THEN 'Employee'
+               ELSE 'Self-employed' END"""
 
 
 def model_cells(respondents: DataFrame) -> DataFrame:

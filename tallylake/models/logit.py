@@ -46,7 +46,7 @@ class LogitFit:
         return level == self.baselines[factor] or (factor, level) in self.terms
 
     def contrast(self, factor: str, level: Any, against: Any) -> Effect:
-        """The effect of one level of a factor against another, either of which may be the baseline."""
+        """The effect of one level of a factor against another; either may be the baseline."""
         signs = [(term == (factor, level)) - (term == (factor, against)) for term in self.terms]
         weights = np.array([0, *signs])
         estimate = float(weights @ self.coefficients)
@@ -56,7 +56,9 @@ class LogitFit:
         return Effect(estimate, error, *ratios, p_value if p_value >= SMALLEST_P_VALUE else 0.0)
 
 
-def fit_logit(cells: Sequence[Row], baselines: Mapping[str, Any], trials: str, hits: str) -> LogitFit:
+def fit_logit(
+    cells: Sequence[Row], baselines: Mapping[str, Any], trials: str, hits: str
+) -> LogitFit:
     """Fit by maximum likelihood, with one indicator per occurring level except each baseline.
 
     Where the cells scatter more than binomial counts would, the covariance is widened by the
@@ -81,7 +83,9 @@ def fit_logit(cells: Sequence[Row], baselines: Mapping[str, Any], trials: str, h
     residuals = (k - n * fitted) / np.sqrt(variance)
     dispersion = float(residuals @ residuals / spare)
     covariance = np.linalg.inv(information) * max(1.0, dispersion)
-    return LogitFit(cells, baselines, terms, coefficients, covariance, fitted, residuals, dispersion)
+    return LogitFit(
+        cells, baselines, terms, coefficients, covariance, fitted, residuals, dispersion
+    )
 
 
 def _moments(design: np.ndarray, n: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -12,7 +12,9 @@ MARGIN_TOLERANCE = 1e-12
 MAX_SWEEPS = 20_000
 
 
-def rake(counts: np.ndarray, standard: np.ndarray, margins: Sequence[Sequence]) -> np.ndarray | None:
+def rake(
+    counts: np.ndarray, standard: np.ndarray, margins: Sequence[Sequence]
+) -> np.ndarray | None:
     """Scale the cells' `counts` by iterative proportional fitting; their total stays the same.
 
     Each margin lists the cells' levels. In the result every level has the share that it has in

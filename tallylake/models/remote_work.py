@@ -37,9 +37,10 @@ def store_model(lake: Lakehouse, fit: LogitFit) -> DataFrame:
     """Replace the model table with each term against its baseline and the vintage contrasts."""
     comparisons = [(TERM, factor, level, BASELINES[factor]) for factor, level in fit.terms]
     comparisons += [(CONTRAST, "vintage", *pair) for pair in _testable_contrasts(fit)]
-    totals = (len(fit.cells), sum(c.n for c in fit.cells), sum(c.remote for c in fit.cells))
+    workers, remote = sum(cell.n for cell in fit.cells), sum(cell.remote for cell in fit.cells)
+    overall = (len(fit.cells), workers, remote, fit.dispersion)
     rows = [
-        (kind, factor, str(level), str(base), *fit.contrast(factor, level, base), *totals, fit.dispersion)
+        (kind, factor, str(level), str(base), *fit.contrast(factor, level, base), *overall)
         for kind, factor, level, base in comparisons
     ]
     return lake.replace(MODEL_TABLE, small_frame(lake.spark, rows, _MODEL_SCHEMA))

@@ -43,5 +43,5 @@ def gate_verdicts(
                        WHEN invalid > 0 THEN 'invalid'
                        WHEN failed + open_guards > 0 THEN 'blocked'
                        ELSE '{GO}' END AS verdict"""
-    reported = latest_per_key(log, ("attempt_id", "workspace_id", "stage", "check_id"), ["entry_id"])
+    reported = latest_per_key(log, (*ATTEMPT_KEY, "check_id"), ["entry_id"])
     return reported.groupBy(*ATTEMPT_KEY).agg(*counts).selectExpr("*", verdict)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.sqltext import literals
 from tallylake.monitoring.results import FACTS_STAGE, FAILED
 from tallylake.operators.reshape import named
 from tallylake.operators.versions import latest_per_key
@@ -13,7 +14,7 @@ ENTRY_ORDER = ("executed_at", "entry_id")
 # A job parameter that the scheduler failed to fill in still has its braces. All such runs would
 # share one id and overwrite each other.
 PLACEHOLDER_MARKS = ("{{", "}}")
-IS_UNRESOLVED = "(" + " OR ".join(f"contains(run_id, '{m}')" for m in PLACEHOLDER_MARKS) + ") IS TRUE"
+IS_UNRESOLVED = f"(run_id LIKE ANY ({literals(f'%{mark}%' for mark in PLACEHOLDER_MARKS)})) IS TRUE"
 
 
 def require_resolved(run_id: str) -> None:
@@ -22,7 +23,7 @@ def require_resolved(run_id: str) -> None:
 
 
 def history_entries(log: DataFrame) -> DataFrame:
-    """The entries with a resolved run id, plus `run_key`; each manual attempt is a run of its own."""
+    """The entries with a resolved run id, and their `run_key`; a manual attempt has its own."""
     is_manual = "coalesce(trim(run_id), '') IN ('', 'manual')"
     run_key = f"IF({is_manual}, concat('manual-', attempt_id), trim(run_id))"
     return log.where(f"NOT {IS_UNRESOLVED}").withColumn("run_key", F.expr(run_key))

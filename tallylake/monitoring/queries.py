@@ -26,8 +26,8 @@ def check_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = history_table(load.lake)
     for part in instalments(load.raw.check_log, "executed_at", BACKLOG_INSTALMENTS):
         history.upsert(history_entries(part))
-    entry = ("entry_id", "attempt_id", "stage", "executed_at", "outcome", "measured", "affected_rows")
-    return history.read().select(*HISTORY_KEY, *entry)
+    result = ("stage", "executed_at", "outcome", "measured", "affected_rows")
+    return history.read().select(*HISTORY_KEY, "entry_id", "attempt_id", *result)
 
 
 def check_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def check_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = materialise(with_attempt_time(load.raw.check_log))
     for part in instalments(attempts, ATTEMPT_TIME, BACKLOG_INSTALMENTS):
         merge_into_state(load.lake, part)
-    entry = ("entry_id", "attempt_id", "layer", "executed_at", "outcome", "affected_rows", "rule_type")
-    return load.lake.read(CHECK_STATE).select(*STATE_KEY, *entry)
+    result = ("layer", "executed_at", "outcome", "affected_rows", "rule_type")
+    return load.lake.read(CHECK_STATE).select(*STATE_KEY, "entry_id", "attempt_id", *result)
 
 
 def check_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

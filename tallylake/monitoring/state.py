@@ -38,12 +38,14 @@ def merge_attempts(state: DataFrame | None, attempts: DataFrame) -> DataFrame:
         _gold_sweep=last_attempt(f"stage = '{FACTS_STAGE}'"),
         _other_sweep=last_attempt(f"stage <> '{FACTS_STAGE}'"),
     )
-    swept_at = "CASE WHEN layer = 'gold' THEN _gold_sweep WHEN layer <> 'gold' THEN _other_sweep END"
+    swept_at = """CASE WHEN layer = 'gold' THEN _gold_sweep
+                       WHEN layer IS NOT NULL THEN _other_sweep END"""
+    rule_type = "coalesce(rule_type, IF(check_id LIKE 'C15%', 'rule', NULL))"
     scoped = with_group_totals(rows, ["workspace_id"], sweeps, ["entry_id"])
     # Stored rows have no attempt time, which orders them before every incoming attempt.
     return (
         latest_per_key(scoped, STATE_KEY, (*_ATTEMPT_ORDER, "entry_id"))
         .where(f"({position} < {swept_at}) IS NOT TRUE")
-        .withColumn("rule_type", F.expr("coalesce(rule_type, IF(check_id LIKE 'C15%', 'rule', NULL))"))
+        .withColumn("rule_type", F.expr(rule_type))
         .drop(ATTEMPT_TIME, "_gold_sweep", "_other_sweep")
     )

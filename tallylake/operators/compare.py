@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallylake.functions.sqltext import identifier
-from tallylake.operators.reshape import named
+from tallylake.operators.reshape import named, union_labelled
 
 
 def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -14,8 +14,8 @@ def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     Nulls are equal. One pre-aggregated shuffle serves both directions, where two `exceptAll`
     calls would read and shuffle each side twice.
     """
-    both = old.selectExpr("*", "false AS _is_new").unionByName(new.selectExpr("*", "true AS _is_new"))
-    copies = named(_in_old="count_if(NOT _is_new)", _in_new="count_if(_is_new)")
+    both = union_labelled("_side", {"old": old, "new": new})
+    copies = named(_in_old="count_if(_side = 'old')", _in_new="count_if(_side = 'new')")
     return both.groupBy(*map(identifier, new.columns)).agg(*copies)
 
 

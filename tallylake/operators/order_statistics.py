@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.sqltext import literal, literals
 from tallylake.operators.reshape import named, run_sql
+from tallylake.runtime import broadcast_if_small, materialise
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 1.5
@@ -48,6 +49,7 @@ def quantiles_sql(counts: str, by: Sequence[str], points: Mapping[str, float]) -
         above = f"min(value) FILTER (WHERE through > ceil({at}))"
         return f"{below} + ({above} - {below}) * max({at} - floor({at}))"
 
+    quantiles = ", ".join(f"{interpolated(at)} AS {name}" for name, at in positions.items())
     return f"""
         WITH bucketed AS (
             SELECT {group}, value, frequency, {_bucket("value")} AS bucket FROM {counts}
@@ -70,7 +72,7 @@ def quantiles_sql(counts: str, by: Sequence[str], points: Mapping[str, float]) -
                        AS through
             FROM candidates
         )
-        SELECT {group}, {", ".join(f"{interpolated(at)} AS {name}" for name, at in positions.items())}
+        SELECT {group}, {quantiles}
         FROM placed
         GROUP BY {group}"""
 
@@ -102,8 +104,12 @@ def approximate_quantiles(value: str, points: Mapping[str, float]) -> list[Colum
 
 
 def count_outliers(counts: DataFrame, quartiles: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: `n`, the quartiles, Tukey's fences and the number of values beyond them."""
-    fences = quartiles.selectExpr(
+    """Per group: `n`, the quartiles, Tukey's fences and the number of values beyond them.
+
+    The quartiles are stored first. That fixes their size, and their values too: a sketch that is
+    recomputed after a lost executor may come out slightly different.
+    """
+    fences = materialise(quartiles).selectExpr(
         *by,
         "q1",
         "q3",
@@ -112,7 +118,7 @@ def count_outliers(counts: DataFrame, quartiles: DataFrame, by: Sequence[str]) -
     )
     beyond = "sum(IF(value < fence_low OR value > fence_high, frequency, 0))"
     return (
-        counts.join(fences, list(by))
+        counts.join(broadcast_if_small(fences), list(by))
         .groupBy(*fences.columns)
         .agg(*named(n="sum(frequency)", outliers=beyond))
         .select(*by, "n", "q1", "q3", "fence_low", "fence_high", "outliers")

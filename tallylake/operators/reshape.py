@@ -17,6 +17,14 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def counts_where(**conditions: Column | str) -> list[Column]:
+    """One aggregate per keyword, counting the rows for which its condition is true."""
+    return [
+        F.count_if(F.expr(condition) if isinstance(condition, str) else condition).alias(name)
+        for name, condition in conditions.items()
+    ]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Unite frames by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -24,7 +32,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Unite frames, with a leading column `label` that says which one each row came from."""
-    return union_all(df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in frames.items())
+    labelled = (df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in frames.items())
+    return union_all(labelled)
 
 
 def each_of(values: Iterable[str | int]) -> Column:

@@ -79,7 +79,8 @@ def repeat_drill(load: Load) -> DataFrame:
     versions = []
     for run_id in (load.run_id, f"{load.run_id}-again"):
         run_stages(replace(load, run_id=run_id), STAR_STAGES)
-        versions.append({table: public_columns(load.lake.read(table)) for table in REPEATABLE_TABLES})
+        stored = {table: public_columns(load.lake.read(table)) for table in REPEATABLE_TABLES}
+        versions.append(stored)
     return require_same(load.lake, *versions)
 
 

@@ -53,7 +53,8 @@ COUNTED_TABLES = (
 
 
 def _suite_results(lake: Lakehouse) -> DataFrame:
-    return lake.read(CHECK_STATE).where(f"workspace_id = {OWN_WORKSPACE} AND stage = '{QUALITY_STAGE}'")
+    own_suite = f"workspace_id = {OWN_WORKSPACE} AND stage = '{QUALITY_STAGE}'"
+    return lake.read(CHECK_STATE).where(own_suite)
 
 
 def _load_bronze(load: Load) -> None:
@@ -127,7 +128,7 @@ def stored_counts(lake: Lakehouse) -> DataFrame:
     """The stored rows of each Bronze load, each main table, the quality suite and the model."""
     bronze = read_bronze(lake)
     parts = {
-        (name, "bronze"): [rows for destination, rows in bronze.items() if destination.kind in kinds]
+        (name, "bronze"): [rows for target, rows in bronze.items() if target.kind in kinds]
         for name, kinds in BRONZE_LOADS.items()
     }
     parts |= {(table.name, table.layer): [lake.read(table)] for table in COUNTED_TABLES}

@@ -50,7 +50,7 @@ class Journal:
 
     def record(self, launch: int, stage: str, event: str) -> None:
         number = len(self._folder.names(self._home)) + 1
-        entry = {"launch": launch, "stage": stage, "event": event, "at": datetime.now(UTC).isoformat()}
+        entry = dict(launch=launch, stage=stage, event=event, at=datetime.now(UTC).isoformat())
         self._folder.write_json(f"{self._home}/{number:06d}.json", entry)
 
 

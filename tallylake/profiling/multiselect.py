@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.bronze.questionnaire import header_columns
 from tallylake.codebook import ANSWER_COLUMNS
 from tallylake.functions.sqltext import literal, literals
-from tallylake.functions.text import ITEM_SEPARATOR, null_if_blank, strip_tags
+from tallylake.functions.text import ITEM_SEPARATOR, fold_case, null_if_blank, strip_tags
 from tallylake.operators.order_statistics import smallest_values
 from tallylake.operators.reshape import melt, named, union_all
 from tallylake.profiling.capture import MAX_DOMAIN_SIZE
@@ -37,7 +37,8 @@ _KEY = ["vintage", "column_name"]
 def find_multiselect(responses: DataFrame, batches: DataFrame, questions: DataFrame) -> DataFrame:
     """The delivered multi-select columns of each vintage, with the strongest `basis` for each."""
     no_selector = "coalesce(selector, '') = ''"
-    choices = questions.where("qtype = 'MC'").withColumn("wording", F.lower(strip_tags("question")))
+    wording = fold_case(strip_tags("question"))
+    choices = questions.where("qtype = 'MC'").withColumn("wording", wording)
     declared = choices.where(
         f"selector = 'MAVR' OR ({no_selector} AND wording RLIKE {literal(TICK_ALL)})"
     )
@@ -74,11 +75,13 @@ def list_options(responses: DataFrame, multiselect: DataFrame) -> DataFrame:
     found = [wanted.withColumn("value", F.lit(None).cast("string"))]
     if names:
         cells = melt(responses, ["vintage"], [row.column_name for row in names], "cell")
-        pieces = named(piece=F.explode(F.split(null_if_blank("cell"), ITEM_SEPARATOR)))
-        found.append(cells.select(*_KEY, *pieces).selectExpr(*_KEY, "nullif(trim(piece), '') AS value"))
+        split = F.split(null_if_blank("cell"), ITEM_SEPARATOR)
+        pieces = cells.withColumn("piece", F.explode(split))
+        found.append(pieces.selectExpr(*_KEY, "nullif(trim(piece), '') AS value"))
     options = materialise(union_all(found).distinct())
-    too_many = f"count(value) > {MAX_DOMAIN_SIZE} OR count_if(length(value) > {MAX_OPTION_LENGTH}) > 0"
-    sizes = options.groupBy(*_KEY).agg(*named(option_count="count(value)", truncated=too_many))
+    too_long = f"count_if(length(value) > {MAX_OPTION_LENGTH}) > 0"
+    truncated = f"count(value) > {MAX_DOMAIN_SIZE} OR {too_long}"
+    sizes = options.groupBy(*_KEY).agg(*named(option_count="count(value)", truncated=truncated))
     return (
         wanted.join(sizes, _KEY)
         .join(smallest_values(options, _KEY, MAX_DOMAIN_SIZE, "option_list"), _KEY)

@@ -19,7 +19,7 @@ from tallylake.sources.raw import RawTables
 from tallylake.storage.exports import export_json
 from tallylake.storage.table import public_columns
 
-CENSUS_RAW_TABLES = ("survey_responses", "survey_questions", "telework_records", "occupation_records")
+MAIN_RAW_TABLES = ("survey_responses", "survey_questions", "telework_records", "occupation_records")
 MAIN_SILVER_TABLES = (RESPONDENTS, TELEWORK, OCCUPATION)
 
 
@@ -71,9 +71,10 @@ def null_census(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = {name: count_missing(df, blank_is_missing) for name, df in tables.items()}
         return union_labelled("table_name", counts)
 
-    raw = {name: getattr(silver.raw, name) for name in CENSUS_RAW_TABLES}
+    raw = {name: getattr(silver.raw, name) for name in MAIN_RAW_TABLES}
     layers = {"bronze": census(raw, True), "silver": census(_main_tables(silver), False)}
-    return union_labelled("layer", layers).select(*COLUMN_KEY, "layer", "row_count", "missing_count")
+    counted = union_labelled("layer", layers)
+    return counted.select(*COLUMN_KEY, "layer", "row_count", "missing_count")
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the profiles expect of each Silver column. Findings here never stop a load."""
 
 from tallylake import codebook
+from tallylake.answers.populations import COMPARABLE
 from tallylake.functions.sqltext import literals
 from tallylake.silver import tables
 
@@ -22,7 +23,7 @@ SOURCE_RULES = {
     ),
     tables.CROSSWALK.name: _rules(
         "vintage source_label arrangement",
-        in_series=f"in_series = (arrangement IN ({literals(codebook.COMPARABLE_ARRANGEMENTS)}))",
+        in_series=f"in_series = ({COMPARABLE})",
     ),
     tables.QUESTION_GRID.name: _rules("vintage question qtype asked", qname="qname NOT LIKE '% %'"),
     tables.TELEWORK.name: _rules(
@@ -46,7 +47,7 @@ LOAD_RULES = {
         "vintage": tables.KNOWN_VINTAGE,
         "working": "working = (employee OR self_employed)",
         "arrangement": tables.KNOWN_ARRANGEMENT,
-        "comparable": f"comparable = (arrangement IN ({literals(codebook.COMPARABLE_ARRANGEMENTS)}))",
+        "comparable": f"comparable = ({COMPARABLE})",
         "country": "country = trim(country)",
         "size_band": f"size_band BETWEEN 1 AND {len(codebook.SIZE_BANDS)}",
         "dev_role": "dev_role <> ''",
@@ -55,7 +56,10 @@ LOAD_RULES = {
         "pay": tables.RESPONDENT_RANGES["pay_range"],
         "pay_outlier": "pay IS NOT NULL OR NOT pay_outlier",
     },
-    tables.CROSSWALK.name: {"vintage": tables.KNOWN_VINTAGE, "arrangement": tables.KNOWN_ARRANGEMENT},
+    tables.CROSSWALK.name: {
+        "vintage": tables.KNOWN_VINTAGE,
+        "arrangement": tables.KNOWN_ARRANGEMENT,
+    },
     tables.QUESTION_GRID.name: {
         "vintage": tables.KNOWN_VINTAGE,
         "asked": "asked = (question IS NOT NULL)",

@@ -101,7 +101,10 @@ CHECKS = {
     ),
     "activity_total_check": Check(
         lambda s: statistics.activity_totals(s.occupation),
-        {"largest deviation": "max(deviation)", "oversized subgroups": "count_if(subgroup_exceeds)"},
+        {
+            "largest deviation": "max(deviation)",
+            "oversized subgroups": "count_if(subgroup_exceeds)",
+        },
         _judged(),
     ),
     "suppression_availability_check": Check(
@@ -114,7 +117,9 @@ CHECKS = {
         _judged(),
     ),
     "column_presence_by_vintage": Check(
-        lambda s: drift.column_presence(s.raw.survey_responses, s.raw.survey_batches, s.question_grid),
+        lambda s: drift.column_presence(
+            s.raw.survey_responses, s.raw.survey_batches, s.question_grid
+        ),
         {
             "absent columns": "count_if(absence = 'structural')",
             "wholly blank columns": "count_if(absence = 'total')",
@@ -123,7 +128,11 @@ CHECKS = {
     ),
     "currency_format_check": Check(
         lambda s: sheets.currency_format(s.raw.survey_responses),
-        {"answers": "sum(filled)", "with a tab": "sum(with_tab)", "malformed": "sum(nonconforming)"},
+        {
+            "answers": "sum(filled)",
+            "with a tab": "sum(with_tab)",
+            "malformed": "sum(nonconforming)",
+        },
     ),
     "pay_distribution": Check(
         lambda s: describe_pay(s.respondents),

@@ -87,9 +87,8 @@ def snapshot_regression(responses: DataFrame, crosswalk: DataFrame) -> DataFrame
     """Key figures of each vintage now and at its first extraction; a change means republication."""
     by = ["extraction", "vintage"]
     extractions = {"snapshot": first_extraction(responses), "current": responses}
-    respondents = union_labelled(
-        "extraction", {name: build_respondents(rows, crosswalk) for name, rows in extractions.items()}
-    )
+    versions = {name: build_respondents(rows, crosswalk) for name, rows in extractions.items()}
+    respondents = union_labelled("extraction", versions)
     measured = materialise(respondents.select(*by, "pay", *named(**SNAPSHOT_COUNTS)))
     counts = measured.groupBy(*by).agg(*named(**{n: f"count_if({n})" for n in SNAPSHOT_COUNTS}))
     tabs = union_labelled("extraction", {n: currency_tabs(rows) for n, rows in extractions.items()})

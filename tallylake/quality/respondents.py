@@ -60,10 +60,11 @@ def completeness(respondents: DataFrame) -> DataFrame:
 
 def size_labels(respondents: DataFrame, responses: DataFrame) -> DataFrame:
     """Per vintage: whether each size label has a band, and no typographic apostrophe was lost."""
+    expected = f"IF(vintage = {REDESIGNED_VINTAGE}, {REDESIGNED_SIZE_LABELS}, {SIZE_LABELS})"
     delivered = named(was_curly=f"contains(org_size, '{RIGHT_QUOTE}')")
     counts = named(
         labels="count(DISTINCT size_source)",
-        expected_labels=f"IF(vintage = {REDESIGNED_VINTAGE}, {REDESIGNED_SIZE_LABELS}, {SIZE_LABELS})",
+        expected_labels=expected,
         unmapped="count_if(size_source IS NOT NULL AND size_band IS NULL)",
         raw_curly="count_if(was_curly)",
         unsure=f"count_if(size_band = {UNSURE_BAND})",
@@ -89,7 +90,8 @@ def sample_sizes(respondents: DataFrame) -> DataFrame:
         informed=f"count_if({INFORMED})",
         n_comparable="count_if(working AND comparable)",
     )
-    per_country = respondents.where("country IS NOT NULL").groupBy("vintage", "country").agg(*counts)
+    located = respondents.where("country IS NOT NULL")
+    per_country = located.groupBy("vintage", "country").agg(*counts)
     return per_country.withColumn("publishable", F.expr(PUBLISHABLE))
 
 

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from tallylake import codebook
 from tallylake.functions.formulas import percent
 from tallylake.functions.numbers import whole_number
-from tallylake.functions.text import ITEM_SEPARATOR, filled_sql, is_blank, is_filled, null_if_blank
+from tallylake.functions.text import (
+    ITEM_SEPARATOR,
+    count_filled,
+    is_blank,
+    is_filled,
+    null_if_blank,
+)
 from tallylake.operators.order_statistics import smallest_values, value_counts
-from tallylake.operators.reshape import named
+from tallylake.operators.reshape import counts_where, named
 
 # A currency answer is a three-letter code, a tab or a space, and a name on the same line.
 CURRENCY_FORMAT = r"^[A-Z]{3}[ \t][^\r\n]*+\z"
@@ -43,7 +49,7 @@ def id_uniqueness(responses: DataFrame) -> DataFrame:
 
 def currency_tabs(responses: DataFrame) -> DataFrame:
     """Per vintage: the filled currency answers, and how many of them hold a tab."""
-    counts = named(filled=F.count_if(is_filled("currency")), with_tab=r"count_if(currency LIKE '%\t%')")
+    counts = counts_where(filled=is_filled("currency"), with_tab=F.col("currency").contains("\t"))
     share = named(pct_tab=percent("with_tab", "filled"))
     return responses.groupBy("vintage").agg(*counts).select("*", *share)
 
@@ -65,20 +71,17 @@ def currency_format(responses: DataFrame) -> DataFrame:
 
 def published_counts(responses: DataFrame, batches: DataFrame) -> DataFrame:
     """Per vintage: delivered less published rows, and whether a simple cause explains the gap."""
-    answers = (name for name in codebook.ANSWER_COLUMNS if name != "response_id")
-    flags = ", ".join(f"({filled_sql(name)}) IS TRUE" for name in answers)
-    answered = f"size(array_remove(array({flags}), false))"
+    answered = count_filled(name for name in codebook.ANSWER_COLUMNS if name != "response_id")
     hypotheses = {
         "no_answer_rows": "answered = 0",
         "few_answer_rows": f"answered <= {FEW_ANSWERS}",
         "blank_branch_rows": "blank_branch",
     }
+    per_sheet = named(answered=answered, blank_branch=is_blank("main_branch"))
     delivered = (
-        responses.select(
-            "vintage", "response_id", *named(answered=answered, blank_branch=is_blank("main_branch"))
-        )
+        responses.select("vintage", "response_id", *per_sheet)
         .groupBy("vintage", "response_id")
-        .agg(*named(sheets="count(*)", **{n: f"count_if({rule})" for n, rule in hypotheses.items()}))
+        .agg(*named(sheets="count(*)"), *counts_where(**hypotheses))
         .groupBy("vintage")
         .agg(
             *named(delivered_rows="sum(sheets)", repeated_ids="count_if(sheets > 1)"),
@@ -110,7 +113,7 @@ def years_censoring(responses: DataFrame) -> DataFrame:
     return (
         responses.select("vintage", *parsed)
         .groupBy("vintage")
-        .agg(*named(filled="count(answer)", **{n: f"count_if({rule})" for n, rule in kinds.items()}))
+        .agg(*named(filled="count(answer)"), *counts_where(**kinds))
         .select("*", *named(lost=lost, passed=f"{lost} = 0"))
     )
 

@@ -1,6 +1,6 @@
 """Checks on the official statistics: their extracts, signs, precision and internal sums."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +117,7 @@ def mode_hierarchy(telework: DataFrame) -> DataFrame:
 
 
 def activity_totals(occupation: DataFrame) -> DataFrame:
-    """Per territory and quarter: the groups against their total, the subgroup against its parent."""
+    """Per territory and quarter: whether the groups add up and the subgroup fits its parent."""
     total, subgroup, parent = codebook.ALL_ACTIVITIES, codebook.INDUSTRY_SUBGROUP, codebook.INDUSTRY
     first_level = f"FILTER (WHERE activity_code NOT IN ('{total}', '{subgroup}'))"
     persons = {code: _persons_where("activity_code", code) for code in (total, subgroup, parent)}
@@ -132,7 +132,7 @@ def activity_totals(occupation: DataFrame) -> DataFrame:
     return occupation.groupBy("territory_code", "period_code").agg(*figures).selectExpr("*", passed)
 
 
-def _sign_counts(table: DataFrame, measures: Sequence[str], off_level: str) -> DataFrame:
+def _sign_counts(table: DataFrame, measures: Iterable[str], off_level: str) -> DataFrame:
     sign_of = {meaning: sign for sign, meaning in codebook.SIGN_MEANINGS.items()}
 
     def counts(measure: str) -> str:
@@ -155,7 +155,7 @@ def _sign_counts(table: DataFrame, measures: Sequence[str], off_level: str) -> D
 def suppression(telework: DataFrame, occupation: DataFrame) -> DataFrame:
     """Per measure: its signs, suppressed cells with a number, and figures at unavailable levels."""
     counts = {
-        "telework": _sign_counts(telework, list(codebook.TELEWORK_MEASURES.values()), "NOT available"),
+        "telework": _sign_counts(telework, codebook.TELEWORK_MEASURES.values(), "NOT available"),
         "occupation": _sign_counts(occupation, ["persons_k"], "false"),
     }
     return union_labelled("dataset", counts).selectExpr("*", "suppressed_with_value = 0 AS passed")
@@ -166,9 +166,8 @@ def universe_gaps(telework: DataFrame, occupation: DataFrame) -> DataFrame:
     in_telework = telework.where(f"mode_code = '{codebook.EVERYONE}'").selectExpr(
         "territory_code", "persons_k AS telework_k"
     )
-    in_occupation = occupation.where(
-        f"activity_code = '{codebook.ALL_ACTIVITIES}' AND period_code = '{codebook.TELEWORK_QUARTER}'"
-    ).selectExpr(
+    totals = occupation.where(f"activity_code = '{codebook.ALL_ACTIVITIES}'")
+    in_occupation = totals.where(f"period_code = '{codebook.TELEWORK_QUARTER}'").selectExpr(
         f"explode(array(territory_code, '{codebook.NATION_CODE}')) AS territory_code",
         "persons_k AS occupation_k",
     )

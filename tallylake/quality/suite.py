@@ -48,5 +48,6 @@ def run_suite(load: Load) -> DataFrame:
         (r.card.check_id, r.figures[ROWS_CHECKED], r.affected_rows, r.outcome, r.measured)
         for r in results
     ]
-    schema = "check_name string, rows_checked bigint, rows_failed bigint, outcome string, measured string"
+    schema = """check_name string, rows_checked bigint, rows_failed bigint, outcome string,
+                measured string"""
     return small_frame(load.spark, rows, schema)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallylake.errors import DataError
+from tallylake.storage.folder import total_bytes
 
 MAX_CONCURRENT_JOBS = 8
+MAX_LOOKUP_FILES, MAX_LOOKUP_BYTES = 64, 2**20
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -40,9 +42,22 @@ def materialise(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcasting if the files behind it are small; else leave it be.
+
+    Lookups have few keys, so a shuffled join would crowd the other side into a few tasks.
+    """
+    files = df.inputFiles()
+    if len(files) > MAX_LOOKUP_FILES or total_bytes(df.sparkSession, files) > MAX_LOOKUP_BYTES:
+        return df
+    return F.broadcast(df)
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
     """A frame of a few literal rows. Unlike `createDataFrame`, it starts no Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(struct), {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

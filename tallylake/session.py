@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Coded tables compress so well that a few megabytes hold a million rows; split them anyway.
     "spark.sql.files.openCostInBytes": "256k",
+    # A load runs hundreds of small plans that share generated code; compile each piece once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind every column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallylake import codebook
 from tallylake.functions.figures import UNKNOWN_SIGN, cell_amount, cell_sign
 from tallylake.functions.sqltext import literal, literals
-from tallylake.operators.versions import flag_superseded
+from tallylake.operators.reshape import named
+from tallylake.operators.versions import flag_superseded, with_group_totals
 from tallylake.sources.raw import RawTables
 
 SLOTS = (1, 2, 3, 4)
@@ -23,6 +24,10 @@ CELL_KEY = tuple(f"{role}_code" for role in ROLES)
 CELL_ORDER = ("fetched_at", "extract_id", "record_no")
 CURRENT, SUPERSEDED = "current", "superseded"
 
+_HAS_ALL_ROLES = " AND ".join(f"{role}_slot IS NOT NULL" for role in ROLES)
+# An extract with more records than this is spread over several tasks.
+_RECORDS_PER_BLOCK = 1024
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -46,26 +51,31 @@ OCCUPATION_DATA = Dataset(
 DATASETS = (TELEWORK_DATA, OCCUPATION_DATA)
 
 
-def _role_of(label: str) -> str:
-    return f"""CASE WHEN trim({label}) = 'Variable' THEN 'variable'
-                    WHEN trim({label}) LIKE ANY ('Year%', 'Quarter%') THEN 'period'
-                    WHEN trim({label}) LIKE ANY ('%Territory%', 'Nation%') THEN 'territory'
-                    ELSE 'category' END"""
+def _with_label_roles(records: DataFrame) -> DataFrame:
+    def role_of(label: str) -> str:
+        return f"""CASE WHEN record_no <> 0 THEN NULL
+                        WHEN trim({label}) = 'Variable' THEN 'variable'
+                        WHEN trim({label}) LIKE ANY ('Year%', 'Quarter%') THEN 'period'
+                        WHEN trim({label}) LIKE ANY ('%Territory%', 'Nation%') THEN 'territory'
+                        ELSE 'category' END"""
+
+    return records.selectExpr("*", *(f"{role_of(f'd{slot}n')} AS role_{slot}" for slot in SLOTS))
 
 
-def slot_roles(records: DataFrame) -> DataFrame:
-    """Per extract with a label record: the slot of each role, and whether all were found."""
+def _slot_of_each_role() -> list[Column]:
+    """Aggregates over an extract: the last slot with each role, but the first for the category."""
 
     def slot_of(role: str) -> str:
         candidates = ", ".join(f"IF(role_{slot} = '{role}', {slot}, NULL)" for slot in SLOTS)
-        return f"{'least' if role == 'category' else 'greatest'}({candidates}) AS {role}_slot"
+        return f"max({'least' if role == 'category' else 'greatest'}({candidates}))"
+
+    return named(**{f"{role}_slot": slot_of(role) for role in ROLES})
 
-    return (
-        records.where("record_no = 0")
-        .selectExpr("extract_id", *(f"{_role_of(f'd{slot}n')} AS role_{slot}" for slot in SLOTS))
-        .selectExpr("extract_id", *map(slot_of, ROLES))
-        .withColumn("usable", F.expr(" AND ".join(f"{role}_slot IS NOT NULL" for role in ROLES)))
-    )
+
+def extract_roles(records: DataFrame) -> DataFrame:
+    """Per extract: the slot of each role, and whether it is `usable` because all were found."""
+    slots = _with_label_roles(records).groupBy("extract_id").agg(*_slot_of_each_role())
+    return slots.withColumn("usable", F.expr(_HAS_ALL_ROLES))
 
 
 def records_with_codes(records: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -78,12 +88,6 @@ def records_with_codes(records: DataFrame, codes: Sequence[str]) -> DataFrame:
     return records.where(f"record_no = 0 OR {' AND '.join(f'({test})' for test in carried)}")
 
 
-def extract_roles(records: DataFrame) -> DataFrame:
-    """`slot_roles` for every extract; one without a label record isn't usable."""
-    extracts = records.select("extract_id").distinct()
-    return extracts.join(slot_roles(records), "extract_id", "left").fillna({"usable": False})
-
-
 @cache
 def _amount_and_sign() -> tuple[Column, Column]:
     return cell_amount("v"), cell_sign("v", F.col("amount"))
@@ -106,22 +110,30 @@ def _fault(dataset: Dataset) -> str:
 def parse_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Each data record with its codes, names, `amount` and `cell_sign`, and its `fault` if any.
 
-    The labels grow with the number of extracts, so they aren't forced into a broadcast. Neither
-    side of the join is aggregated, which lets adaptive execution split a very large extract.
+    The slots grow with the number of extracts, so they aren't forced into a broadcast. They are
+    joined to blocks of records instead, which keeps one huge extract from filling one task.
     """
 
     def from_slot(role: str, part: str) -> str:
-        return f"elt({role}_slot, {', '.join(f'd{slot}{part[0]}' for slot in SLOTS)}) AS {role}_{part}"
+        slots = ", ".join(f"d{slot}{'c' if part == 'code' else 'n'}" for slot in SLOTS)
+        return f"elt({role}_slot, {slots}) AS {role}_{part}"
 
     amount, sign = _amount_and_sign()
-    slots = slot_roles(records).selectExpr(
-        "extract_id", *(f"IF(usable, {role}_slot, NULL) AS {role}_slot" for role in ROLES)
+    blocks = _with_label_roles(records).withColumns(
+        {"amount": amount, "block": F.expr(f"record_no DIV {_RECORDS_PER_BLOCK}")}
+    )
+    # The label record stands for the first block, which is all that most extracts have.
+    labelled = with_group_totals(
+        blocks,
+        ["extract_id"],
+        _slot_of_each_role(),
+        spread_by=["block"],
+        where=f"record_no = 0 OR record_no >= {_RECORDS_PER_BLOCK}",
+        having=_HAS_ALL_ROLES,
     )
     return (
-        records.where("record_no > 0")
-        .withColumn("amount", amount)
+        labelled.where("record_no > 0")
         .withColumn("cell_sign", sign)
-        .join(slots, "extract_id", "left")
         .selectExpr(
             *CELL_ORDER,
             from_slot("territory", "code"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.codebook import ARRANGEMENTS, VINTAGES
 from tallylake.functions.sqltext import literals
+from tallylake.functions.text import fold_case
 from tallylake.operators.reshape import each_of, named, union_all
 
 EVERY_VINTAGE = "all"
@@ -22,7 +23,7 @@ def _rules_by_label(rules: DataFrame) -> DataFrame:
         .agg(
             *named(
                 arrangement="min(arrangement)",
-                in_series="bool_and(lower(in_series) = 'true')",
+                in_series=F.bool_and(fold_case("in_series") == "true"),
                 agreed="min(arrangement) = max(arrangement)",
             )
         )

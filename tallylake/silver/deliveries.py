@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.codebook import VINTAGES
 from tallylake.functions.numbers import number, whole_number
-from tallylake.operators.reshape import named
+from tallylake.operators.reshape import named, union_all
 from tallylake.operators.rules import Rules, count_violations
-from tallylake.runtime import collect_bounded, run_together
+from tallylake.runtime import collect_bounded, run_together, small_frame
 from tallylake.silver.tables import KNOWN_VINTAGE, RESPONDENT_RANGES
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.table import Table
@@ -43,7 +43,7 @@ def _with_checked_values(responses: DataFrame) -> DataFrame:
 
 
 def judge_deliveries(responses: DataFrame) -> DataFrame:
-    """Per vintage and batch: its violations of each rule, `accepted` and its last ingestion time."""
+    """Per vintage and batch: its violations of each rule, `accepted`, and when it was ingested."""
     delivery = list(DELIVERY_VERDICTS.primary_key)
     violations = count_violations(_with_checked_values(responses), DELIVERY_RULES, by=delivery)
     arrival = responses.groupBy(*delivery).agg(*named(_ingested_at="max(ingested_at)"))
@@ -63,15 +63,20 @@ def overwrite_if_valid(lake: Lakehouse, responses: DataFrame) -> DataFrame:
         .groupBy("vintage")
         .agg(*named(batch_id="max(struct(_ingested_at, batch_id)).batch_id"))
     )
-    winners = dict(collect_bounded(last_accepted, len(VINTAGES), "accepted vintages"))
+    winners = collect_bounded(last_accepted, len(VINTAGES), "accepted vintages")
 
-    def is_winner(vintage: int) -> str:
-        return f"(vintage = {vintage} AND batch_id = {winners[vintage]})"
+    def replace(vintage: int, batch_id: int) -> None:
+        delivery = responses.where(f"vintage = {vintage} AND batch_id = {batch_id}")
+        lake.replace(delivery_table(vintage), _with_checked_values(delivery))
 
-    def replace(vintage: int) -> None:
-        rows = _with_checked_values(responses.where(is_winner(vintage)))
-        lake.replace(delivery_table(vintage), rows)
+    run_together(lake.spark, [partial(replace, *winner) for winner in winners])
+    marked = verdicts.join(_stored_deliveries(lake), list(DELIVERY_VERDICTS.primary_key), "left")
+    return marked.fillna({"in_table": False}).drop("_ingested_at")
 
-    run_together(lake.spark, [partial(replace, vintage) for vintage in winners])
-    in_table = F.expr(" OR ".join(map(is_winner, winners)) or "false")
-    return verdicts.withColumn("in_table", in_table).drop("_ingested_at")
+
+def _stored_deliveries(lake: Lakehouse) -> DataFrame:
+    """The deliveries that the vintages' tables hold now."""
+    nothing = small_frame(lake.spark, [], "vintage int, batch_id bigint")
+    tables = filter(lake.exists, map(delivery_table, VINTAGES))
+    held = union_all([nothing, *(lake.read(table).select(*nothing.columns) for table in tables)])
+    return held.distinct().withColumn("in_table", F.lit(True))

@@ -16,7 +16,7 @@ from tallylake.functions.sqltext import literals
 from tallylake.operators.compare import count_copies
 from tallylake.operators.reshape import named
 from tallylake.operators.versions import flag_superseded, latest_per_key
-from tallylake.runtime import materialise
+from tallylake.runtime import broadcast_if_small, materialise
 from tallylake.storage.table import public_columns
 
 RESPONDENT_KEY = ("response_id", "vintage")
@@ -78,13 +78,13 @@ def _typed_answers() -> list[Column]:
 
 @cache
 def _derived_answers() -> dict[str, Column]:
-    years = F.col("years_coding")
+    bands = (codebook.EXPERIENCE_LIMITS, codebook.EXPERIENCE_BANDS)
     return {
         "working": F.expr("employee OR self_employed"),
         "comparable": F.expr(f"arrangement IN ({literals(codebook.COMPARABLE_ARRANGEMENTS)})"),
         "size_band": numbers.recode("size_source", codebook.SIZE_BAND_OF_LABEL),
         "dev_role": text.first_item("_all_roles"),
-        "experience_band": numbers.band(years, codebook.EXPERIENCE_LIMITS, codebook.EXPERIENCE_BANDS),
+        "experience_band": numbers.band(F.col("years_coding"), *bands),
         "pay_outlier": numbers.is_outside(F.col("pay"), codebook.PLAUSIBLE_PAY),
     }
 
@@ -101,7 +101,7 @@ def with_arrangement(sheets: DataFrame, crosswalk: DataFrame, answer: str) -> Da
     """
     rules = crosswalk.selectExpr("vintage AS _vintage", "source_label AS _label", "arrangement")
     matches = F.expr("vintage = _vintage") & F.equal_null(text.null_if_blank(answer), "_label")
-    return sheets.join(rules, matches, "left").drop("_vintage", "_label")
+    return sheets.join(broadcast_if_small(rules), matches, "left").drop("_vintage", "_label")
 
 
 def harmonise(sheets: DataFrame, crosswalk: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +128,7 @@ def build_respondents(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def build_quarantine(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Every raw row that `build_respondents` leaves out, unchanged, with `reason` and `offending`."""
+    """The raw rows that `build_respondents` leaves out, with `reason` and `offending` value."""
     sheets = responses.withColumns(
         {
             "_respondent": numbers.whole_number("response_id"),
@@ -172,11 +172,11 @@ def changes_since_first_extraction(responses: DataFrame, crosswalk: DataFrame) -
     sheets = type_sheets(responses, named(_is_early=IN_FIRST_EXTRACTION))
     answers = [name for name in sheets.columns if name not in (*RESPONDENT_KEY, *VERSION_ORDER)]
     latest = f"max(struct({', '.join([*VERSION_ORDER, *answers])}))"
-    redecided = materialise(
-        sheets.groupBy(*RESPONDENT_KEY)
-        .agg(*named(old=f"{latest} FILTER (WHERE _is_early)", new=f"{latest} FILTER (WHERE NOT _is_early)"))
-        .where("new IS NOT NULL")
+    deciding_sheets = named(
+        old=f"{latest} FILTER (WHERE _is_early)", new=f"{latest} FILTER (WHERE NOT _is_early)"
     )
+    per_respondent = sheets.groupBy(*RESPONDENT_KEY).agg(*deciding_sheets)
+    redecided = materialise(per_respondent.where("new IS NOT NULL"))
 
     def version(sheet: str) -> DataFrame:
         deciding = redecided.where(f"{sheet} IS NOT NULL").select(*RESPONDENT_KEY, f"{sheet}.*")

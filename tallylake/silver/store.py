@@ -1,4 +1,4 @@
-"""Storing Silver. A table is published only when its rules hold and every input row is explained."""
+"""Storing Silver. A table is published once its rules hold and every input row is explained."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -32,13 +32,13 @@ from tallylake.storage.table import Table
 def store_crosswalk(load: Load) -> DataFrame:
     """Report invalid and conflicting rules, then replace the crosswalk table."""
     rules = load.raw.arrangement_crosswalk
-    candidate, _ = run_together(
-        load.spark,
-        [
-            lambda: load.lake.stage(tables.CROSSWALK, build_crosswalk(rules)),
-            lambda: load.report_rows("crosswalk rules that were left out", faulty_rules(rules)),
-        ],
-    )
+
+    def report() -> None:
+        left_out = load.lake.replace(tables.CROSSWALK_REJECTS, faulty_rules(rules))
+        load.report_rows("crosswalk rules that were left out", left_out)
+
+    stage = partial(load.lake.stage, tables.CROSSWALK, build_crosswalk(rules))
+    candidate, _ = run_together(load.spark, [stage, report])
     return load.lake.publish(candidate)
 
 

@@ -75,6 +75,7 @@ STAR_SOURCES = (RESPONDENTS, OCCUPATION, TELEWORK, CROSSWALK)
 SILVER_TABLES = (*STAR_SOURCES, QUESTION_GRID)
 
 # What stays out of the tables above, with the reason.
+CROSSWALK_REJECTS = Table("silver", "crosswalk_rejects")
 QUARANTINE = Table("silver", "survey_quarantine", primary_key=("record_id",))
 TELEWORK_SET_ASIDE = Table("silver", "telework_set_aside", ("extract_id", "record_no"))
 OCCUPATION_SET_ASIDE = Table("silver", "occupation_set_aside", ("extract_id", "record_no"))
@@ -103,8 +104,8 @@ class Silver:
 
     @cached_property
     def respondents(self) -> DataFrame:
-        raw = self.raw
-        return self._table(RESPONDENTS, lambda: build_respondents(raw.survey_responses, self.crosswalk))
+        responses = self.raw.survey_responses
+        return self._table(RESPONDENTS, lambda: build_respondents(responses, self.crosswalk))
 
     @cached_property
     def question_grid(self) -> DataFrame:
@@ -119,7 +120,7 @@ class Silver:
         return self._table(OCCUPATION, lambda: build_occupation(self.raw.occupation_records))
 
     def occupation_with(self, *codes: str) -> DataFrame:
-        """At least the `occupation` rows with all these codes, at less cost than the whole table."""
+        """At least the `occupation` rows with all these codes, at less cost than all its rows."""
         records = records_with_codes(self.raw.occupation_records, codes)
         return self._table(OCCUPATION, lambda: build_occupation(records))
 

@@ -14,7 +14,9 @@ def string_columns(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-_STAT_RECORDS = f"extract_id bigint, record_no int, fetched_at timestamp, {string_columns(*STAT_FIELDS)}"
+_STAT_RECORDS = (
+    f"extract_id bigint, record_no int, fetched_at timestamp, {string_columns(*STAT_FIELDS)}"
+)
 
 SCHEMAS = {
     "survey_responses": "record_id bigint, batch_id bigint, vintage int, ingested_at timestamp, "

@@ -2,27 +2,40 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path as Hadoop's object, and the file system that it is on."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The size of some files, named as `DataFrame.inputFiles` names them."""
+    located = (_hadoop_path(spark, unquote(uri)) for uri in uris)
+    return sum(fs.getFileStatus(location).getLen() for location, fs in located)
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. Nothing is ever deleted through it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        context = spark.sparkContext
-        self._path_class = context._jvm.org.apache.hadoop.fs.Path
-        location = self._path_class(root)
-        self._fs = location.getFileSystem(context._jsc.hadoopConfiguration())
-        self.root = self._fs.makeQualified(location).toString()
+        location, self._fs = _hadoop_path(spark, root)
+        self._root = self._fs.makeQualified(location)
+        self.root = self._root.toString()
 
     def path(self, relative: str) -> str:
         """The full path of something inside the folder, as Spark's readers and writers take it."""
         return f"{self.root}/{relative}"
 
     def _locate(self, relative: str):
-        return self._path_class(self.path(relative))
+        return self._root.suffix(f"/{relative}")
 
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._locate(relative))
@@ -35,7 +48,8 @@ class Folder:
         """The sorted names in a subfolder, hidden ones left out; none if it is absent."""
         if not self.exists(relative):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._locate(relative)))
+        listing = self._fs.listStatus(self._locate(relative))
+        found = (status.getPath().getName() for status in listing)
         return sorted(name for name in found if not name.startswith("."))
 
     def claim(self, relative: str) -> bool:

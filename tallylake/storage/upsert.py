@@ -18,7 +18,9 @@ class LatestWinsTable:
     folds everything into a whole version, so a small batch seldom pays for a rewrite.
     """
 
-    def __init__(self, lake: Lakehouse, table: Table, order: Sequence[str], max_additions: int = 16):
+    def __init__(
+        self, lake: Lakehouse, table: Table, order: Sequence[str], max_additions: int = 16
+    ):
         self.lake = lake
         self.table = table
         self.order = order

@@ -20,7 +20,8 @@ def follow_landing(load: Load, files: DataFrame) -> None:
 
 def landing_ledger(lake: Lakehouse) -> DataFrame:
     """Per file seen: its verdict, and the records of it that are found in Bronze."""
-    records = [df.selectExpr("_file_id AS file_id", "true AS loaded") for df in read_bronze(lake).values()]
+    tables = read_bronze(lake).values()
+    records = [rows.selectExpr("_file_id AS file_id", "true AS loaded") for rows in tables]
     files = lake.read(LANDING_VERDICTS).selectExpr("file_id", "kind", "verdict", "false AS loaded")
     ledger = named(kind="max(kind)", verdict="max(verdict)", loaded_rows="count_if(loaded)")
     return union_all([files, *records]).groupBy("file_id").agg(*ledger)

@@ -25,8 +25,9 @@ def inbox(table: str) -> str:
 def read_inbox(lake: Lakehouse, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A raw table's inbox as a stream, with the table's declared schema."""
     lake.folder.make(inbox(table))
-    options = dict(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
-    reader = lake.spark.readStream.schema(SCHEMAS[table]).options(**options)
+    reader = lake.spark.readStream.schema(SCHEMAS[table]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
+    )
     return reader.parquet(lake.folder.path(inbox(table)))
 
 
@@ -42,7 +43,7 @@ def drain(
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
     writer.start(checkpointLocation=lake.folder.path(checkpoint)).awaitTermination()
     if not lake.folder.names(f"{checkpoint}/commits"):
-        apply_batch(small_frame(lake.spark, [], stream.schema.simpleString()), BEFORE_FIRST_BATCH)
+        apply_batch(small_frame(lake.spark, [], stream.schema), BEFORE_FIRST_BATCH)
 
 
 def replay(load: Load, table: str, consume: Callable[[Load, DataFrame], None]) -> None:
@@ -53,7 +54,8 @@ def replay(load: Load, table: str, consume: Callable[[Load, DataFrame], None]) -
     folder, rows = load.lake.folder, getattr(load.raw, table)
     waiting = f"replay/{table}"
     delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(sum(map(len, REPLAY_LAUNCHES))))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path(waiting))
+    dealt = rows.withColumn("delivery", delivery)
+    dealt.write.partitionBy("delivery").parquet(folder.path(waiting))
     for deliveries in REPLAY_LAUNCHES:
         files_per_batch = 1
         for name in (f"delivery={number}" for number in deliveries):

@@ -6,6 +6,7 @@ crash finds the list it made before and only completes the writes that are missi
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,10 +38,17 @@ ARRIVED_SHEETS = Table("silver", "arrived_sheets")
 # The deciding sheet of each respondent. A rejected one stays, to keep older versions out.
 DECIDING_SHEETS = Table("silver", "deciding_sheets", RESPONDENT_KEY)
 SHEET_CHANGES = Table("silver", "sheet_changes")
+# Apart from the table of the full refresh, so that neither overwrites the other's rows.
+LIVE_RESPONDENTS = replace(RESPONDENTS, name="live_respondents")
 LIVE_SHARES = Table("gold", "live_arrangement_shares", ("vintage", "arrangement"))
 
 DECIDES, DISPLACED, REFUSED = "decides", "displaced", "refused"
-_RAW_EVIDENCE = {"_batch_id": "batch_id", "_raw_id": "response_id", "_raw_pay": "converted_comp_yearly"}
+# Raw values that stay with each sheet, so that a rejection can be traced and put right.
+_RAW_EVIDENCE = {
+    "_batch_id": "batch_id",
+    "_raw_id": "response_id",
+    "_raw_pay": "converted_comp_yearly",
+}
 
 Follower = Callable[[Lakehouse, DataFrame, int], None]
 
@@ -67,9 +75,8 @@ def sheet_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
                       WHEN {is_older} OR response_id IS NULL THEN '{REFUSED}'
                       ELSE '{DECIDES}' END"""
     direction = F.expr(f"CASE change WHEN '{DECIDES}' THEN 1 WHEN '{DISPLACED}' THEN -1 ELSE 0 END")
-    outcome = named(
-        reason=rejection(superseded=is_older), weight=F.when(rejection().isNull(), direction).otherwise(0)
-    )
+    weight = F.when(rejection().isNull(), direction).otherwise(0)
+    outcome = named(reason=rejection(superseded=is_older), weight=weight)
     return (
         with_group_totals(sheets, RESPONDENT_KEY, totals, VERSION_ORDER, having="_versions > 1")
         .withColumn("change", F.expr(change))
@@ -101,7 +108,9 @@ def update_shares(lake: Lakehouse, changes: DataFrame, batch: int) -> None:
     lake.replace(LIVE_SHARES, shares.drop("pct_informed"), batch)
 
 
-def follow_sheets(load: Load, responses: DataFrame, followers: Sequence[Follower] = (update_shares,)) -> None:
+def follow_sheets(
+    load: Load, responses: DataFrame, followers: Sequence[Follower] = (update_shares,)
+) -> None:
     """Apply all answer sheets that have arrived on the stream. The crosswalk is read once."""
     crosswalk = materialise(build_crosswalk(load.raw.arrangement_crosswalk))
 
@@ -114,13 +123,15 @@ def follow_sheets(load: Load, responses: DataFrame, followers: Sequence[Follower
 
 
 def publish_respondents(lake: Lakehouse) -> DataFrame:
-    """Replace the Silver respondents by the deciding sheets that aren't rejected."""
+    """Replace the streamed Silver respondents by the deciding sheets that aren't rejected."""
     deciding = LatestWinsTable(lake, DECIDING_SHEETS, VERSION_ORDER).read()
-    return lake.replace(RESPONDENTS, deciding.where(rejection().isNull()).select(*RESPONDENT_COLUMNS))
+    accepted = deciding.where(rejection().isNull())
+    return lake.replace(LIVE_RESPONDENTS, accepted.select(*RESPONDENT_COLUMNS))
 
 
 def rejected_sheets(lake: Lakehouse) -> DataFrame:
     """Every streamed sheet that isn't in Silver now, with its present `reason`."""
     rejected = lake.read(SHEET_CHANGES).where("reason IS NOT NULL")
     final = rejected.withColumn("_is_final", F.col("reason") == SUPERSEDED)
-    return latest_per_key(final, ["_record_id"], ["_is_final"]).drop("_is_final", "change", "weight")
+    present = latest_per_key(final, ["_record_id"], ["_is_final"])
+    return present.drop("_is_final", "change", "weight")

@@ -133,7 +133,8 @@ def _extracts(draw: Random, variables: list[str], periods: list[str], categories
             records.append(fetched | labels | dict(record_no=0, v=draw.choice(["Figure", "1,5", None])))
         for record_no, cell in enumerate(draw.choices(cells, k=len(cells) // 3), 1):
             codes = dict(zip(LABELS, cell, strict=True))
-            record = dict(record_no=record_no, nc="1" if cell[0] == "1" else "3", v=draw.choice(CELL_VALUES))
+            position, level = record_no * (1 + extract_id**2), "1" if cell[0] == "1" else "3"
+            record = dict(record_no=position, nc=level, v=draw.choice(CELL_VALUES))
             for slot, role in enumerate(roles, 1):
                 record |= {f"d{slot}c": codes[role], f"d{slot}n": draw.choice(["Name", "NAME", "é", None])}
             if draw.random() < 0.15:

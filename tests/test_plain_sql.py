@@ -1,20 +1,41 @@
 """Every job that has a plain SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallylake import plain_sql
 from tallylake.directory import all_queries
 from tests.support import assert_same_rows, duck_over
 
-STATED = [name for name in all_queries() if name in plain_sql.names()]
+JOBS = all_queries()
+STATED = [name for name in JOBS if name in plain_sql.names()]
+
+
+@pytest.fixture(scope="module")
+def folders(sample, awkward):
+    return {"sample": sample, "awkward": awkward}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The jobs of all selected cases, running a few at a time since each leaves most cores idle."""
+
+    def run(tables: str, name: str):
+        result = JOBS[name](spark, folders[tables])
+        return result.columns, result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_job_agrees_with_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = all_queries()[name](spark, data_dir)
-    with duck_over(data_dir) as duck:
+def test_job_agrees_with_its_statement(results, folders, tables, name):
+    columns, rows = results[tables, name].result()
+    with duck_over(folders[tables]) as duck:
         expected = duck.sql(plain_sql.statement(name))
-        assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())

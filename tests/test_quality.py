@@ -63,7 +63,8 @@ def test_cvs_that_look_like_fractions_ask_for_review(spark, empty):
     silver = Silver.derive(spark, empty)
     schema = """available boolean, geo_level string, mode_code string,
                 persons_cv double, persons_cv_band string, share_cv double, share_cv_band string"""
-    silver.telework = small_frame(spark, [(True, "territory", "59805", 12.0, "Good", 0.12, "Excellent")], schema)
+    estimate = (True, "territory", "59805", 12.0, "Good", 0.12, "Excellent")
+    silver.telework = small_frame(spark, [estimate], schema)
     assert evaluate_check(silver, "precision_distribution").outcome == "review"
 
 
