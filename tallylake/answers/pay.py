@@ -11,6 +11,7 @@ from tallylake.operators.order_statistics import (
     value_counts,
 )
 from tallylake.operators.reshape import named
+from tallylake.runtime import materialise
 
 PAY_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -18,7 +19,7 @@ PAY_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def describe_pay(respondents: DataFrame, by: Sequence[str] = ("vintage",)) -> DataFrame:
     """Per group: the tails, extremes, mean and exact quantiles of pay."""
     low, high = PLAUSIBLE_PAY
-    counts = value_counts(respondents.dropna(subset=[*by, "pay"]), by, "pay")
+    counts = materialise(value_counts(respondents.where("pay IS NOT NULL"), by, "pay"))
     summary = counts.groupBy(*by).agg(
         *named(
             n="sum(frequency)",

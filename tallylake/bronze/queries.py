@@ -53,9 +53,10 @@ def column_question_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_survey_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load answer-sheet files into one Bronze table per vintage, and read the main answers back.
 
-    `field_count` and `char_count` cover every stored field, and so show that nothing was lost.
+    The questionnaires are loaded along with them, for the column comments. `field_count` and
+    `char_count` cover every stored field, and so show that nothing was lost.
     """
-    bronze = _load_kinds(Load.scratch(spark, data_dir), "results")
+    bronze = _load_kinds(Load.scratch(spark, data_dir), "results", "questions")
     return public_columns(landed_sheets(spark, bronze, {name: [name] for name in SHOWN_ANSWERS}))
 
 

@@ -23,7 +23,7 @@ from tallylake.models.remote_work import (
 from tallylake.monitoring.results import OWN_WORKSPACE, QUALITY_STAGE
 from tallylake.monitoring.store import CHECK_STATE
 from tallylake.plans.stages import Stages, run_stages
-from tallylake.profiling.report import store_attribute_report, store_silver_profile
+from tallylake.profiling.report import store_attribute_report
 from tallylake.quality.checks import CHECKS
 from tallylake.quality.suite import run_suite
 from tallylake.runtime import collect_bounded, run_together, small_frame
@@ -79,8 +79,7 @@ def _fit_model(load: Load) -> None:
 def _profile_attributes(load: Load) -> None:
     results = _suite_results(load.lake).select("check_id", "outcome")
     outcomes = dict(collect_bounded(results, len(CHECKS), "check results"))
-    jobs = [partial(store_attribute_report, load, outcomes), partial(store_silver_profile, load)]
-    run_together(load.spark, jobs)
+    store_attribute_report(load, outcomes)
 
 
 def _document(load: Load) -> None:

@@ -57,7 +57,7 @@ def option_drift(responses: DataFrame, crosswalk: DataFrame, grid: DataFrame) ->
     """
     key = ["vintage", "source_label"]
     label = named(source_label=null_if_blank("remote_work"))
-    counts = responses.groupBy("vintage", *label).agg(*named(answers="count(*)"))
+    counts = materialise(responses.groupBy("vintage", *label).agg(*named(answers="count(*)")))
     year_before = counts.selectExpr("vintage + 1L AS vintage", "source_label", "answers AS earlier")
     surveyed_before = year_before.groupBy("vintage").agg(*named(earlier_sheets="sum(earlier)"))
     same_wording = grid.where("qname = 'remote_work'").selectExpr(f"{_WORDINGS} <= 1").scalar()

@@ -34,11 +34,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/tallylake-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute `df` once into shared scratch space, where it outlives any executor."""
+def materialise(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute `df` once into shared scratch space, where it outlives any executor.
+
+    A later filter on the `by` columns reads only the files that it needs.
+    """
     spark = df.sparkSession
     path = scratch_folder(spark)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

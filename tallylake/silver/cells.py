@@ -41,6 +41,14 @@ class Dataset:
     def records(self, raw: RawTables) -> DataFrame:
         return getattr(raw, f"{self.name}_records")
 
+    @property
+    def known_variable(self) -> str:
+        return f"variable_code IN ({literals(self.variables)})"
+
+    @property
+    def known_period(self) -> str:
+        return "period_code RLIKE " + literal(rf"^{self.period_pattern}\z")
+
 
 TELEWORK_DATA = Dataset(
     "telework", tuple(codebook.TELEWORK_MEASURES), str(codebook.TELEWORK_YEAR), has_nation=True
@@ -97,8 +105,7 @@ def _fault(dataset: Dataset) -> str:
     national = f"{dataset.has_nation} AND nc = '{codebook.NATION_LEVEL}'"
     regional = f"nc = '{codebook.TERRITORY_LEVEL}'"
     valid_codes = f"""territory_code IS NOT NULL AND category_code IS NOT NULL
-        AND variable_code IN ({literals(dataset.variables)})
-        AND period_code RLIKE {literal(rf"^{dataset.period_pattern}\z")}
+        AND {dataset.known_variable} AND {dataset.known_period}
         AND IF(territory_code = '{codebook.NATION_CODE}', {national}, {regional})"""
     return f"""CASE WHEN variable_slot IS NULL THEN 'no_header'
         WHEN NOT coalesce({valid_codes}, false) THEN 'bad_code'
@@ -144,6 +151,8 @@ def parse_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
             from_slot("category", "name"),
             "amount",
             "cell_sign",
+            "nc AS _level",
+            "v AS _raw_value",
             f"{_fault(dataset)} AS fault",
         )
     )
@@ -155,3 +164,15 @@ def classify_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
     status = f"coalesce(fault, IF(superseded, '{SUPERSEDED}', '{CURRENT}')) AS status"
     flagged = flag_superseded(cells, CELL_KEY, CELL_ORDER, competing="fault IS NULL")
     return flagged.selectExpr(*cells.columns, status).drop("fetched_at", "fault")
+
+
+def describe_faults(cells: DataFrame, dataset: Dataset) -> DataFrame:
+    """The `status` of each faulty classified cell, and in `cause` the value that is to blame."""
+    cause = f"""CASE WHEN status = 'no_header' THEN concat('extract ', extract_id)
+        WHEN status <> 'bad_code' THEN concat('value ', coalesce(_raw_value, 'missing'))
+        WHEN concat({", ".join(CELL_KEY)}, _level) IS NULL THEN 'code missing'
+        WHEN NOT {dataset.known_variable} THEN concat('variable ', variable_code)
+        WHEN NOT {dataset.known_period} THEN concat('period ', period_code)
+        ELSE concat('level ', _level) END"""
+    faulty = cells.where(f"status NOT IN ('{CURRENT}', '{SUPERSEDED}')")
+    return faulty.select("status", *named(cause=cause))

@@ -61,7 +61,8 @@ def stat_header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stat_cell_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every statistical cell, and tell current ones from faulty and revised ones."""
     raw = RawTables(spark, data_dir)
-    return union_labelled("dataset", {d.name: classify_cells(d.records(raw), d) for d in DATASETS})
+    cells = {dataset.name: classify_cells(dataset.records(raw), dataset) for dataset in DATASETS}
+    return public_columns(union_labelled("dataset", cells))
 
 
 def respondent_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from tallylake.silver import tables
 from tallylake.silver.cells import (
     CURRENT,
     OCCUPATION_DATA,
-    SUPERSEDED,
     TELEWORK_DATA,
     Dataset,
     classify_cells,
+    describe_faults,
 )
 from tallylake.silver.crosswalk import build_crosswalk, faulty_rules
 from tallylake.silver.questions import build_question_grid
@@ -121,6 +121,5 @@ def _set_aside(load: Load, dataset: Dataset, table: Table) -> dict[str, DataFram
     records = dataset.records(load.raw)
     unused = classify_cells(records, dataset).where(F.col("status") != CURRENT)
     stored = load.lake.replace(table, unused)
-    faults = stored.where(F.col("status") != SUPERSEDED).select("status")
-    load.report_rows(f"cells with unknown labels, codes or signs, listed in {table}", faults)
+    load.report_rows(f"faulty cells, listed in {table}", describe_faults(stored, dataset))
     return {"set_aside": stored, "labels": records.where("record_no <= 0")}

@@ -71,7 +71,7 @@ class Lakehouse:
         return [table for table in found if self.exists(table)]
 
     def exists(self, table: Table) -> bool:
-        return bool(self.live_versions(table))
+        return self._last_published(_home(table)) is not None
 
     def live_versions(self, table: Table) -> list[str]:
         """The folders that make up the table now: the last whole version and all additions."""
@@ -83,13 +83,17 @@ class Lakehouse:
                     break
         return live[::-1]
 
+    def schema(self, table: Table) -> StructType:
+        """The table's columns; none if it is absent."""
+        version = self._last_published(_home(table))
+        return StructType.fromJson(self._marker(version)["schema"]) if version else StructType()
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The frame keeps reading this state after later writes."""
         live = self.live_versions(table)
         if not live:
             raise FileNotFoundError(f"{table} has not been written under {self.folder.root}")
-        schema = StructType.fromJson(self._marker(live[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, live))
+        return self.spark.read.schema(self.schema(table)).parquet(*map(self.folder.path, live))
 
     def stage(self, table: Table, df: DataFrame, label: str = WHOLE) -> Candidate:
         """Write `df` out of readers' sight and check the table's rules on what was written."""
@@ -124,7 +128,7 @@ class Lakehouse:
         """
         if stored := self._batch_version(table, batch):
             return self.spark.read.schema(df.schema).parquet(self.folder.path(stored))
-        known = self.read(table).schema if self.exists(table) else StructType()
+        known = self.schema(table)
         candidate = self.stage(table, df, _label(ADDED, batch))
         new_fields = [field for field in candidate.rows.schema if field.name not in known.names]
         self._mark(candidate, StructType(known.fields + new_fields))
@@ -154,8 +158,8 @@ class Lakehouse:
 
     def current_export(self, name: str) -> str | None:
         """The folder of the last complete export of that name, if there is one."""
-        complete = filter(self._is_published, reversed(self._versions(_export_home(name))))
-        return next(map(self.folder.path, complete), None)
+        version = self._last_published(_export_home(name))
+        return version and self.folder.path(version)
 
     def _create_schema(self, layer: str) -> None:
         location = literal(self.folder.path(layer))
@@ -174,6 +178,9 @@ class Lakehouse:
         tried = (v for v in self._versions(_home(table)) if v.endswith(f"-batch{batch}"))
         return next(filter(self._is_published, tried), None)
 
+    def _last_published(self, home: str) -> str | None:
+        return next(filter(self._is_published, reversed(self._versions(home))), None)
+
     def _is_published(self, version: str) -> bool:
         return self.folder.exists(f"{version}/{MARKER}")
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.errors import DataError
 from tallylake.load import Load
 from tallylake.runtime import small_frame
 from tallylake.sources.landing import ANY_FILE_AGE
@@ -39,9 +41,24 @@ def drain(
     The checkpoint lies in the lakehouse, because its batch numbers belong with the stored tables.
     If nothing has ever arrived, an empty batch creates those tables all the same.
     """
+    stops = []
+
+    def apply_or_stop(rows: DataFrame, batch: int) -> None:
+        try:
+            apply_batch(rows, batch)
+        except DataError as stop:
+            stops.append(stop)
+            raise
+
     checkpoint = f"checkpoints/{name}"
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=lake.folder.path(checkpoint)).awaitTermination()
+    writer = stream.writeStream.foreachBatch(apply_or_stop).trigger(availableNow=True)
+    try:
+        writer.start(checkpointLocation=lake.folder.path(checkpoint)).awaitTermination()
+    except StreamingQueryException:
+        # Spark passes on only the text of an error, but callers tell a deliberate stop by its type.
+        if stops:
+            raise stops[0] from None
+        raise
     if not lake.folder.names(f"{checkpoint}/commits"):
         apply_batch(small_frame(lake.spark, [], stream.schema), BEFORE_FIRST_BATCH)
 

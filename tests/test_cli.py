@@ -1,6 +1,8 @@
 """The command line, from files on disk to tables."""
 
 import csv
+import re
+from pathlib import Path
 
 from tallylake.cli import main
 from tallylake.directory import all_queries
@@ -16,10 +18,12 @@ def land(files: list[dict], folder) -> None:
         path.write_bytes(file["body"].encode())
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_queries()) and all(listed.values())
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", manual, re.MULTILINE)) == listed
 
 
 def test_a_job_writes_its_result(spark, sample, tmp_path):

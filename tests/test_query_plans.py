@@ -13,8 +13,8 @@ LAZY_JOBS = """
     dim_period dim_geography dim_ordered_categories dim_profile dim_mode dim_activity
     fact_response fact_telework fact_occupation bridge_respondent_role arrangement_trend
     flexible_sensitivity_bounds remote_by_employment_tie arrangement_by_company_size home_vs_rest
-    remote_by_profile satisfaction_effect_size pay_distribution tech_employment_growth
-    market_scenarios column_presence_by_vintage arrangement_option_drift currency_format_check
+    remote_by_profile satisfaction_effect_size tech_employment_growth
+    market_scenarios column_presence_by_vintage currency_format_check
     response_id_uniqueness nonresponse_structure stat_extract_audit national_totals_check
     universe_gap source_timeliness multiselect_columns null_census check_gate_verdicts
 """.split()

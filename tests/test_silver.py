@@ -58,7 +58,7 @@ def test_a_rule_for_all_vintages_can_conflict_with_that_of_one(load_of):
 
 @pytest.mark.parametrize(
     ("figures", "published", "finding"),
-    [(["100", "n/d"], 100.0, "unknown_sign"), (["100"], 100.6, "differ from the published")],
+    [(["100", "n/d"], 100.0, "value n/d"), (["100"], 100.6, "differ from the published")],
 )
 def test_a_strict_run_stops_on_faulty_statistics(load_of, figures, published, finding):
     totals = [dict(category_code="59803", persons_k=published)]
@@ -68,6 +68,15 @@ def test_a_strict_run_stops_on_faulty_statistics(load_of, figures, published, fi
     assert not load.lake.exists(tables.TELEWORK)
 
 
+def test_the_report_names_the_unknown_codes(load_of, caplog):
+    labels, *cells = extract("1", "1", "1", "1")
+    faults = [{"nc": "6"}, {"d2c": "77"}, {"d3c": "2023"}, {"d4c": None}]
+    spoiled = [cell | fault for cell, fault in zip(cells, faults, strict=True)]
+    assert store.store_telework(load_of(telework_records=[labels, *spoiled])).isEmpty()
+    for cause in ("level 6", "variable 77", "period 2023", "code missing"):
+        assert f"('bad_code', '{cause}') × 1" in caplog.text
+
+
 def test_a_revised_figure_is_no_finding(load_of):
     totals = [dict(category_code="59803", persons_k=100.5)]
     load = load_of(strict=True, telework_records=extract("90", "100"), published_totals=totals)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylake.bronze.layout import Destination, source_columns
+from tallylake.errors import QualityStop
 from tallylake.load import Load
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.streaming import queries
@@ -130,6 +131,15 @@ def test_a_batch_of_files_is_completed_after_a_crash(lake, load_of, deliver, cra
     assert (columns["country"], columns["COUNTRY"]) == ("country", "COUNTRY__2")
 
 
+def test_a_strict_stream_stops_at_a_refused_file_and_loses_nothing(lake, load_of, deliver):
+    files = landing_files()
+    stream = deliver("landing_files", files[0], files[-1])
+    with pytest.raises(QualityStop, match="unknown_kind"):
+        follow_landing(load_of(strict=True), stream)
+    follow_landing(load_of(), stream)
+    assert sorted(row.loaded_rows for row in landing_ledger(lake).collect()) == [0, 2]
+
+
 @pytest.mark.parametrize("job", [queries.stream_arrangement_trend, queries.stream_check_history])
 def test_a_stream_without_arrivals_has_an_empty_result(spark, empty, job):
     assert job(spark, empty).isEmpty()
