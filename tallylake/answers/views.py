@@ -24,6 +24,8 @@ _ATTRIBUTES = {
     "ref_year": ("period_key", "dim_period.ref_year"),
     "ref_quarter": ("period_key", "dim_period.ref_quarter"),
 }
+# Without its many territories, the geography stays small enough for Spark to broadcast.
+_ONLY = {"country": "AND dim_geography.geo_level <> 'territory'"}
 
 
 def _star(lake: Lakehouse, fact: Table, *attributes: str) -> str:
@@ -32,9 +34,9 @@ def _star(lake: Lakehouse, fact: Table, *attributes: str) -> str:
     for attribute in attributes:
         key, expression = _ATTRIBUTES[attribute]
         dimension = fact.foreign_keys[key]
-        member = f"{dimension.name}.{dimension.primary_key[0]}"
+        matches = f"{dimension.name}.{dimension.primary_key[0]} = fact.{key}"
         selected.append(f"{expression} AS {attribute}")
-        joins[key] = f"JOIN {lake.qualified(dimension)} ON {member} = fact.{key}"
+        joins[key] = f"JOIN {lake.qualified(dimension)} ON {matches} {_ONLY.get(attribute, '')}"
     tables_joined = " ".join([f"{lake.qualified(fact)} fact", *joins.values()])
     return f"(SELECT {', '.join(selected)} FROM {tables_joined})"
 

@@ -10,8 +10,8 @@ from tallylake.functions.numbers import ordinal
 from tallylake.functions.sqltext import literal
 from tallylake.functions.text import items
 from tallylake.gold.keys import hash_key, or_not_informed, period_key
-from tallylake.operators.reshape import named
-from tallylake.runtime import broadcast_if_small
+from tallylake.operators.reshape import melt, named, union_labelled
+from tallylake.runtime import broadcast_if_small, materialise
 
 
 def build_response_fact(respondents: DataFrame) -> DataFrame:
@@ -71,15 +71,27 @@ def look_up_members(fact: DataFrame, member_keys: Mapping[str, DataFrame]) -> Da
     """Set a key to -1 where its dimension lacks that member, as a stale stored dimension may.
 
     `member_keys` maps each key column of the fact to the one-column frame of its dimension's keys.
-    A dimension too large to broadcast is shuffled, and adaptive execution splits its hot members.
+    Only the fact's distinct keys are looked up. Its rows are then joined with the keys that are
+    missing, if there are any, so neither a large dimension nor a hot member makes them shuffle.
     """
-    resolved = {}
-    for key, members in member_keys.items():
-        found = f"_found_{key}"
-        lookup = broadcast_if_small(members.toDF(found))
-        fact = fact.join(lookup, F.expr(f"{key} = {found}"), "left")
-        resolved[key] = F.expr(f"coalesce({found}, {UNKNOWN_KEY})")
-    return fact.withColumns(resolved).drop(*(f"_found_{key}" for key in member_keys))
+    keys = list(member_keys)
+    used = melt(fact.selectExpr(*(f"bigint({key}) AS {key}" for key in keys)), [], keys, "key")
+    members = union_labelled("column_name", {key: member_keys[key].toDF("key") for key in keys})
+    missing = (
+        union_labelled("side", {"fact": used, "dimension": members})
+        .groupBy("column_name", "key")
+        .agg(*named(is_member="bool_or(side = 'dimension')"))
+        .where("NOT is_member")
+    )
+    if missing.isEmpty():
+        return fact
+    missing = materialise(missing)
+    for key in keys:
+        absent = broadcast_if_small(missing.where(F.col("column_name") == key).select("key"))
+        resolved = F.expr(f"IF(key IS NULL, {key}, {UNKNOWN_KEY})")
+        marked = fact.join(absent, F.expr(f"{key} = key"), "left")
+        fact = marked.withColumn(key, resolved).drop("key")
+    return fact
 
 
 def build_role_bridge(respondents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
