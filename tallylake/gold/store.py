@@ -22,6 +22,7 @@ from tallylake.monitoring.store import record_and_judge
 from tallylake.runtime import run_together, small_frame
 from tallylake.silver.store import store_tables
 from tallylake.silver.tables import OCCUPATION, RESPONDENTS, STAR_SOURCES, TELEWORK, Silver
+from tallylake.storage.lakehouse import Candidate
 from tallylake.storage.table import Table
 
 
@@ -58,7 +59,7 @@ def store_dimensions(load: Load) -> DataFrame:
         tables.DIM_COMPANY_SIZE: partial(dimensions.build_company_sizes, load.spark),
     }
 
-    def stage(table: Table):
+    def stage(table: Table) -> Candidate:
         return lake.stage(table, builders[table]())
 
     staged = run_together(load.spark, [partial(stage, table) for table in builders])

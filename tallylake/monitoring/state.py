@@ -30,21 +30,20 @@ def merge_attempts(state: DataFrame | None, attempts: DataFrame) -> DataFrame:
     """
     rows = attempts if state is None else union_all([attempts, state])
     position = f"struct({', '.join(_ATTEMPT_ORDER)})"
-
-    def last_attempt(condition: str) -> str:
-        return f"max({position}) FILTER (WHERE {ATTEMPT_TIME} IS NOT NULL AND {condition})"
-
-    sweeps = named(
-        _gold_sweep=last_attempt(f"stage = '{FACTS_STAGE}'"),
-        _other_sweep=last_attempt(f"stage <> '{FACTS_STAGE}'"),
+    sweeps = attempts.groupBy("workspace_id").agg(
+        *named(
+            _gold_sweep=f"max({position}) FILTER (WHERE stage = '{FACTS_STAGE}')",
+            _other_sweep=f"max({position}) FILTER (WHERE stage <> '{FACTS_STAGE}')",
+        )
     )
     swept_at = """CASE WHEN layer = 'gold' THEN _gold_sweep
                        WHEN layer IS NOT NULL THEN _other_sweep END"""
     rule_type = "coalesce(rule_type, IF(check_id LIKE 'C15%', 'rule', NULL))"
-    scoped = with_group_totals(rows, ["workspace_id"], sweeps, ["entry_id"])
-    # Stored rows have no attempt time, which orders them before every incoming attempt.
+    # Stored rows have no attempt time, which orders them before every incoming attempt. However
+    # long a workspace's log is, it brings only one row per check to the join.
     return (
-        latest_per_key(scoped, STATE_KEY, (*_ATTEMPT_ORDER, "entry_id"))
+        latest_per_key(rows, STATE_KEY, (*_ATTEMPT_ORDER, "entry_id"))
+        .join(sweeps, "workspace_id", "left")
         .where(f"({position} < {swept_at}) IS NOT TRUE")
         .withColumn("rule_type", F.expr(rule_type))
         .drop(ATTEMPT_TIME, "_gold_sweep", "_other_sweep")

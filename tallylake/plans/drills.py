@@ -89,7 +89,7 @@ def require_same(
 ) -> DataFrame:
     """Compare two versions of each table, export the report, and then fail on any difference."""
 
-    def compare(table: Table):
+    def compare(table: Table) -> tuple:
         comparison = compare_versions(first[table], second[table])
         return table.name, *comparison.first()
 

@@ -84,10 +84,13 @@ def _profile_attributes(load: Load) -> None:
 
 def _document(load: Load) -> None:
     lake = load.lake
-    tables = [table for layer in LAYERS for table in lake.tables(layer) if describe(table).comment]
+    listed = [table for layer in LAYERS for table in lake.tables(layer) if lake.is_listed(table)]
+    tables = [table for table in listed if describe(table).comment]
+    if unknown := [str(table) for table in listed if table not in tables]:
+        load.report(f"tables that the dictionary doesn't describe: {unknown}")
     annotate_tables(lake, tables)
     # A resumed run may have a new session, whose catalog has lost the views if it isn't persistent.
-    if not all(load.spark.catalog.tableExists(lake.qualified(view)) for view in view_tables(lake)):
+    if not all(map(lake.is_listed, view_tables(lake))):
         define_views(lake)
     export_dictionary(load, read_listing(lake, [*tables, *view_tables(lake)]))
 

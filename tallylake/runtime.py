@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallylake.errors import DataError
-from tallylake.storage.folder import total_bytes
+from tallylake.storage.folder import hadoop_path, total_bytes
 
 MAX_CONCURRENT_JOBS = 8
 MAX_LOOKUP_FILES, MAX_LOOKUP_BYTES = 64, 2**20
@@ -39,10 +40,23 @@ def materialise(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A later filter on the `by` columns reads only the files that it needs.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark)
+    return _write_and_read(df, by, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def materialised(df: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """`materialise` for a large result that only the block needs; its folder is then removed."""
+    own_folder = scratch_folder(df.sparkSession)
+    try:
+        yield _write_and_read(df, by, own_folder)
+    finally:
+        location, file_system = hadoop_path(df.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _write_and_read(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
     df.write.partitionBy(*by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def silver_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_gated_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each delivery by the table rules, and keep the last sound one of each vintage."""
+    """Hold each delivery to the table rules, and keep the last sound one of each vintage."""
     load = Load.scratch(spark, data_dir)
     return overwrite_if_valid(load.lake, load.raw.survey_responses)
 

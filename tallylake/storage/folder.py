@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path as Hadoop's object, and the file system that it is on."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,7 +18,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
     """The size of some files, named as `DataFrame.inputFiles` names them."""
-    located = (_hadoop_path(spark, unquote(uri)) for uri in uris)
+    located = (hadoop_path(spark, unquote(uri)) for uri in uris)
     return sum(fs.getFileStatus(location).getLen() for location, fs in located)
 
 
@@ -26,7 +26,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. Nothing is ever deleted through it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        location, self._fs = _hadoop_path(spark, root)
+        location, self._fs = hadoop_path(spark, root)
         self._root = self._fs.makeQualified(location)
         self.root = self._root.toString()
 

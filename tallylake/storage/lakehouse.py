@@ -56,14 +56,17 @@ class Lakehouse:
         """The name by which SQL finds the table."""
         return f"{self.schema_name(table.layer)}.{table.name}"
 
+    def is_listed(self, table: Table) -> bool:
+        """Whether SQL can find the table or view."""
+        return self.spark.catalog.tableExists(self.qualified(table))
+
     def prepare(self) -> None:
         """Create the layers and the landing area if absent, and list stored tables for SQL."""
         self.folder.make(LANDING_AREA)
         for layer in LAYERS:
             self._create_schema(layer)
             for table in self.tables(layer):
-                if not self.spark.catalog.tableExists(self.qualified(table)):
-                    self.annotate(table, Annotations())
+                self.annotate(table, Annotations())
 
     def tables(self, layer: str) -> list[Table]:
         """The tables of a layer that have a published version."""
@@ -71,6 +74,7 @@ class Lakehouse:
         return [table for table in found if self.exists(table)]
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has a published version."""
         return self._last_published(_home(table)) is not None
 
     def live_versions(self, table: Table) -> list[str]:
@@ -83,6 +87,14 @@ class Lakehouse:
                     break
         return live[::-1]
 
+    def outdated_folders(self) -> list[str]:
+        """The versions that a later whole version has replaced, for whoever manages retention."""
+        outdated = []
+        for table in (table for layer in LAYERS for table in self.tables(layer)):
+            oldest_needed = self.live_versions(table)[0]
+            outdated += [v for v in self._versions(_home(table)) if v < oldest_needed]
+        return list(map(self.folder.path, outdated))
+
     def schema(self, table: Table) -> StructType:
         """The table's columns; none if it is absent."""
         version = self._last_published(_home(table))
@@ -116,7 +128,8 @@ class Lakehouse:
 
     def replace(self, table: Table, df: DataFrame, batch: int | None = None) -> DataFrame:
         """Replace the table by `df` if it keeps the rules. A numbered batch is applied once."""
-        if self.has_batch(table, batch):
+        if self._batch_version(table, batch):
+            self.annotate(table, Annotations())
             return self.read(table)
         return self.publish(self.stage(table, df, _label(WHOLE, batch)))
 
@@ -134,9 +147,6 @@ class Lakehouse:
         self._mark(candidate, StructType(known.fields + new_fields))
         return candidate.rows
 
-    def has_batch(self, table: Table, batch: int | None) -> bool:
-        return self._batch_version(table, batch) is not None
-
     def annotate(self, table: Table, annotations: Annotations) -> None:
         """List the table's last whole version in the catalog, adding comments and properties."""
         version = self.live_versions(table)[0]

@@ -14,7 +14,7 @@ from tallylake.streaming.inbox import drain
 
 
 def follow_landing(load: Load, files: DataFrame) -> None:
-    """Judge each file that has arrived on the stream, and append the accepted ones to Bronze."""
+    """Screen each file that has arrived on the stream, and append accepted ones to Bronze."""
     drain(load.lake, "landing_files", files, partial(append_bronze, load))
 
 

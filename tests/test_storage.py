@@ -4,13 +4,13 @@ import pytest
 
 from tallylake.errors import RuleViolation
 from tallylake.operators.rules import Rules
-from tallylake.runtime import scratch_folder, small_frame
+from tallylake.runtime import broadcast_if_small, materialise, materialised, scratch_folder, small_frame
 from tallylake.storage.exports import export_csv, read_csv_export
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.registry import Annotations, read_annotations
 from tallylake.storage.table import Table
 from tallylake.storage.upsert import LatestWinsTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, local_path
 
 NUMBERS = Table("silver", "numbers", ("id",), Rules(checks={"small": "id < 10"}, unique=["id"]))
 
@@ -25,11 +25,25 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
+def test_a_large_intermediate_result_is_removed_after_use(spark):
+    with materialised(spark.range(3)) as stored:
+        assert ids(stored) == [0, 1, 2]
+        folder = local_path(stored.inputFiles()[0]).parent
+    assert not folder.exists() and folder.parent.exists()
+
+
+def test_only_a_small_lookup_is_marked_for_broadcast(spark):
+    small, large = (materialise(spark.range(n).selectExpr("xxhash64(id) AS id")) for n in (9, 200_000))
+    assert broadcast_if_small(small) is not small
+    assert broadcast_if_small(large) is large
+
+
 def test_replacing_switches_readers_and_keeps_the_old_version(spark, lake):
     first = lake.replace(NUMBERS, spark.range(2))
     lake.replace(NUMBERS, spark.range(3, 4))
     assert ids(lake.read(NUMBERS)) == ids(spark.table(lake.qualified(NUMBERS))) == [3]
     assert ids(first) == [0, 1]
+    assert ids(spark.read.parquet(*lake.outdated_folders())) == [0, 1]
 
 
 @pytest.mark.parametrize(("values", "broken"), [([1, 11], "small"), ([1, 1], "repeated_keys")])

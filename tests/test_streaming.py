@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylake.bronze.layout import Destination, source_columns
+from tallylake.catalog.dictionary import describe
 from tallylake.errors import QualityStop
 from tallylake.load import Load
 from tallylake.storage.lakehouse import Lakehouse
@@ -100,12 +101,15 @@ def test_a_batch_of_sheets_counts_once_after_a_crash(lake, load_of, deliver, cra
     assert sorted(row._record_id for row in publish_respondents(lake).collect()) == [2, 3, 4]
 
 
-def test_the_stream_rejects_what_the_batch_load_quarantines(spark, awkward):
+def test_the_stream_rejects_what_the_batch_load_quarantines_and_is_documented(spark, awkward):
     load = Load.scratch(spark, awkward)
     replay(load, "survey_responses", follow_sheets)
     assert len(load.lake.folder.names("checkpoints/answer_sheets/commits")) == 3
     expected = [(row["record_id"], row["reason"]) for row in stated_rows("survey_quarantine", awkward)]
     assert_same_rows(rejected_sheets(load.lake).select("_record_id", "reason").collect(), expected)
+    publish_respondents(load.lake)
+    for table in [*load.lake.tables("silver"), *load.lake.tables("gold")]:
+        assert set(load.lake.schema(table).names) <= set(describe(table).column_comments), table
 
 
 def test_every_streamed_file_is_judged_and_loaded_once(spark, tmp_path):
