@@ -3,7 +3,8 @@ WITH reported AS (
     SELECT *, regexp_full_match(check_id,
                   if(stage = 'facts', 'C15\.[123]', 'C(0[1-9]|1[0-46-9]|2[0-9]|30)')) AS declared
     FROM check_log
-    QUALIFY row_number() OVER (PARTITION BY workspace_id, attempt_id, stage, check_id ORDER BY entry_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY workspace_id, attempt_id, stage, check_id ORDER BY entry_id DESC) = 1
 )
 SELECT workspace_id, attempt_id, stage, count(*) AS checks,
        if(stage = 'facts', 3, 29) - count(*) FILTER (declared) AS missing,

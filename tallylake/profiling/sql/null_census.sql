@@ -13,11 +13,14 @@ WITH counts AS (
     SELECT 'occupation_records' AS table_name, count(*) AS row_count,
            count(nullif(nullif(trim(COLUMNS(*)::VARCHAR, ' '), ''), 'NA')) FROM occupation_records
     UNION ALL BY NAME
-    SELECT 'silver_respondents' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM silver_respondents
+    SELECT 'silver_respondents' AS table_name, count(*) AS row_count,
+           count(COLUMNS(*)) FROM silver_respondents
     UNION ALL BY NAME
-    SELECT 'silver_telework' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM silver_telework
+    SELECT 'silver_telework' AS table_name, count(*) AS row_count,
+           count(COLUMNS(*)) FROM silver_telework
     UNION ALL BY NAME
-    SELECT 'silver_occupation' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM silver_occupation
+    SELECT 'silver_occupation' AS table_name, count(*) AS row_count,
+           count(COLUMNS(*)) FROM silver_occupation
 )
 SELECT table_name, column_name, if(table_name LIKE 'silver%', 'silver', 'bronze') AS layer,
        row_count, row_count - filled AS missing_count

@@ -3,7 +3,8 @@
 WITH judged AS (
     SELECT *, CASE
         WHEN column_name = 'response_id' THEN coalesce(whole > 0, false)
-        WHEN column_name IN ('comp_total', 'converted_comp_yearly', 'work_exp') THEN coalesce(amount >= 0, false)
+        WHEN column_name IN ('comp_total', 'converted_comp_yearly', 'work_exp')
+            THEN coalesce(amount >= 0, false)
         WHEN column_name = 'job_sat' THEN coalesce(amount BETWEEN 0 AND 10, false)
         WHEN column_name IN ('years_code', 'years_code_pro')
             THEN coalesce(answer IN ('Under 1 year', 'Over 50 years') OR whole >= 0, false)

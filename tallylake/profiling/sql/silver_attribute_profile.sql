@@ -21,7 +21,8 @@ broken(table_name, column_name, violations) AS (
     UNION ALL
     SELECT 'silver_respondents', 'size_source', count(size_source) - count(size_band) FROM silver_respondents
     UNION ALL
-    SELECT 'silver_respondents', 'satisfaction', count(satisfaction) FROM silver_respondents WHERE vintage < 2024
+    SELECT 'silver_respondents', 'satisfaction', count(satisfaction) FROM silver_respondents
+    WHERE vintage < 2024
     UNION ALL
     SELECT 'silver_question_grid', 'qname', count(*) FROM silver_question_grid WHERE contains(qname, ' ')
     UNION ALL

@@ -128,7 +128,7 @@ def build_respondents(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def build_quarantine(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The raw rows that `build_respondents` leaves out, with `reason` and `offending` value."""
+    """The raw rows that stay out of Silver, with their `reason` and the `offending` value."""
     sheets = responses.withColumns(
         {
             "_respondent": numbers.whole_number("response_id"),
@@ -152,10 +152,11 @@ def with_raw_answers(
 ) -> DataFrame:
     """Add expressions over the raw row that each respondent was made from; null without one.
 
-    They are evaluated before the join, so raw text isn't shuffled.
+    They are evaluated before the join, so raw text isn't shuffled. That makes the raw side look
+    small to Spark although it has a row for every sheet; the hint keeps it from being broadcast.
     """
     raw = responses.select(*named(_record_id="record_id"), *answers)
-    return respondents.join(raw, "_record_id", "left")
+    return respondents.join(raw.hint("merge"), "_record_id", "left")
 
 
 def first_extraction(responses: DataFrame) -> DataFrame:
