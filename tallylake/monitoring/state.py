@@ -12,12 +12,15 @@ STATE_KEY = ("workspace_id", "check_id")
 ATTEMPT_KEY = ("workspace_id", "attempt_id", "stage")
 ATTEMPT_TIME = "_attempt_at"
 _ATTEMPT_ORDER = (ATTEMPT_TIME, "attempt_id", "stage")
+_ENTRIES_PER_BLOCK = 1024
 
 
 def with_attempt_time(log: DataFrame) -> DataFrame:
     """The entries with a resolved run id, each with the time at which its attempt ended."""
     ended = named(**{ATTEMPT_TIME: "max(executed_at)"})
-    return with_group_totals(log.where(f"NOT {IS_UNRESOLVED}"), ATTEMPT_KEY, ended, ["entry_id"])
+    # Salting by blocks of ids spreads a huge attempt, while an ordinary one needs just one salt.
+    block = f"entry_id DIV {_ENTRIES_PER_BLOCK}"
+    return with_group_totals(log.where(f"NOT {IS_UNRESOLVED}"), ATTEMPT_KEY, ended, [block])
 
 
 def merge_attempts(state: DataFrame | None, attempts: DataFrame) -> DataFrame:

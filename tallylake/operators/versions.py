@@ -34,12 +34,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group to the row, without gathering a group in one task.
 
-    Rows are salted by a hash of `spread_by`. The totals are pre-aggregated, copied to just the
-    salts that their group uses, and joined back on key and salt. Rows with a null key, and rows
-    of groups that fail `having`, get null totals. Only rows that pass `where` are aggregated; they
-    must include one for each `spread_by` value of the group.
+    Rows are salted by a hash of the `spread_by` expressions. The totals are pre-aggregated, copied
+    to just the salts that their group uses, and joined back on key and salt. Rows with a null key,
+    and rows of groups that fail `having`, get null totals. Only rows that pass `where` are
+    aggregated; they must include one for each `spread_by` value of the group.
     """
-    salted = df.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    salted = df.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
     salts_used = f"filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1)"
     per_salt = (
         salted.where(where)

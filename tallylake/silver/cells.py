@@ -126,15 +126,12 @@ def parse_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
         return f"elt({role}_slot, {slots}) AS {role}_{part}"
 
     amount, sign = _amount_and_sign()
-    blocks = _with_label_roles(records).withColumns(
-        {"amount": amount, "block": F.expr(f"record_no DIV {_RECORDS_PER_BLOCK}")}
-    )
     # The label record stands for the first block, which is all that most extracts have.
     labelled = with_group_totals(
-        blocks,
+        _with_label_roles(records).withColumn("amount", amount),
         ["extract_id"],
         _slot_of_each_role(),
-        spread_by=["block"],
+        spread_by=[f"record_no DIV {_RECORDS_PER_BLOCK}"],
         where=f"record_no = 0 OR record_no >= {_RECORDS_PER_BLOCK}",
         having=_HAS_ALL_ROLES,
     )
