@@ -17,6 +17,14 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the frame's own columns has, in any case."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def counts_where(**conditions: Column | str) -> list[Column]:
     """One aggregate per keyword, counting the rows for which its condition is true."""
     return [

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ from tallylake.storage.folder import hadoop_path, total_bytes
 MAX_CONCURRENT_JOBS = 8
 MAX_LOOKUP_FILES, MAX_LOOKUP_BYTES = 64, 2**20
 
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh path under the shared folder that the cluster names in `spark.checkpoint.dir`.
@@ -38,36 +41,53 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialise(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into shared scratch space, where it outlives any executor.
 
-    A later filter on the `by` columns reads only the files that it needs.
+    A later filter on the `by` columns reads only the files that it needs. Within a
+    `scratch_scope`, the files last as long as that scope.
     """
-    return _write_and_read(df, by, scratch_folder(df.sparkSession))
+    return _write_and_read(df, by, _scope_folders.get())
 
 
 @contextmanager
-def materialised(df: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """`materialise` for a large result that only the block needs; its folder is then removed."""
-    own_folder = scratch_folder(df.sparkSession)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the folders that `materialise` makes within the block when the block ends.
+
+    Yields `keep`, which materialises a result that is to outlive the block.
+    """
+    outer_folders, own_folders = _scope_folders.get(), []
+    entered = _scope_folders.set(own_folders)
     try:
-        yield _write_and_read(df, by, own_folder)
+        yield lambda df: _write_and_read(df, (), outer_folders)
     finally:
-        location, file_system = hadoop_path(df.sparkSession, own_folder)
-        file_system.delete(location, True)
+        _scope_folders.reset(entered)
+        for folder in own_folders:
+            location, file_system = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def materialised(df: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """`materialise` for a large result that only the block needs; its folder is then removed."""
+    with scratch_scope(df.sparkSession):
+        yield materialise(df, by)
 
 
-def _write_and_read(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
+def _write_and_read(df: DataFrame, by: Sequence[str], owner: list[str] | None) -> DataFrame:
+    path = scratch_folder(df.sparkSession)
+    if owner is not None:
+        owner.append(path)
     df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcasting if the files behind it are small; else leave it be.
+    """Mark a lookup table for broadcasting if it is read from files and those are small.
 
-    Lookups have few keys, so a shuffled join would crowd the other side into a few tasks.
+    Lookups have few keys, so a shuffled join would crowd the other side into a few tasks. A
+    frame without files has no known size and gets no hint.
     """
     files = df.inputFiles()
-    if len(files) > MAX_LOOKUP_FILES or total_bytes(df.sparkSession, files) > MAX_LOOKUP_BYTES:
-        return df
-    return F.broadcast(df)
+    few = 0 < len(files) <= MAX_LOOKUP_FILES
+    return F.broadcast(df) if few and total_bytes(df.sparkSession, files) <= MAX_LOOKUP_BYTES else df
 
 
 def small_frame(
@@ -94,5 +114,6 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     All jobs have ended when this returns or raises, so a failure leaves no writer behind.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
     return [future.result() for future in futures]
