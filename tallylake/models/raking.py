@@ -1,41 +1,65 @@
 """Raking: weights that match several margins of a standard population at once."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallylake.codebook import STANDARD_VINTAGE
+from tallylake.errors import ModelError
 from tallylake.runtime import small_frame
 
 MARGIN_TOLERANCE = 1e-12
-MAX_SWEEPS = 20_000
+# Newton's method needs a few dozen steps even for extreme counts; more than this is a defect.
+_MAX_STEPS = 500
+
+
+def _has_nonnegative_solution(matrix: np.ndarray, wanted: np.ndarray) -> bool:
+    """Whether `matrix @ x = wanted` for some x >= 0, by the simplex method in exact arithmetic."""
+    table = np.column_stack([matrix, wanted]) * np.where(wanted < 0, -1, 1)[:, None]
+    table = table.astype(object) * Fraction(1)
+    width = matrix.shape[1]
+    basis, shortfall = list(range(width, width + len(table))), table.sum(axis=0)
+    while (entering := next((c for c in range(width) if shortfall[c] > 0), None)) is not None:
+        limiting = (row for row in range(len(table)) if table[row, entering] > 0)
+        leaving = min(limiting, key=lambda row: (table[row, -1] / table[row, entering], basis[row]))
+        pivot = table[leaving] / table[leaving, entering]
+        table, shortfall = table - np.outer(table[:, entering], pivot), shortfall - shortfall[entering] * pivot
+        table[leaving], basis[leaving] = pivot, entering
+    return shortfall[-1] == 0
+
+
+def _match_margins(shares: np.ndarray, levels: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Newton's method on the logarithms of the levels' factors, with steps of bounded length."""
+    for _ in range(_MAX_STEPS):
+        gaps = targets - levels @ shares
+        if np.abs(gaps).max() < MARGIN_TOLERANCE:
+            return shares
+        step = levels.T @ np.linalg.lstsq(levels * shares @ levels.T, gaps)[0]
+        shares = shares * np.exp(step / max(np.abs(step).max(), 1))
+    raise ModelError("raking weights exist, but the search for them didn't converge")
 
 
 def rake(
     counts: np.ndarray, standard: np.ndarray, margins: Sequence[Sequence]
 ) -> np.ndarray | None:
-    """Scale the cells' `counts` by iterative proportional fitting; their total stays the same.
+    """Scale the cells' `counts` to the limit of iterative proportional fitting, keeping their total.
 
     Each margin lists the cells' levels. In the result every level has the share that it has in
-    the `standard` counts. If no positive weights can achieve that, the result is None.
+    the `standard` counts. If no positive weights can achieve that, the result is None. That is
+    decided exactly and first: they exist if a table with at least 1 in each filled cell has a
+    multiple of the standard's margins.
     """
-    if not standard.any():
-        return None
-    levels = [np.unique(margin, return_inverse=True)[1] for margin in margins]
-    targets = [np.bincount(level, standard) / standard.sum() for level in levels]
-    pairs = list(zip(levels, targets, strict=True))
-    if any(((np.bincount(level, counts) > 0) != (target > 0)).any() for level, target in pairs):
+    levels = np.vstack([np.unique(margin)[:, None] == np.array(margin) for margin in margins]) * 1
+    targets, filled = levels @ standard, counts > 0
+    levels = levels[:, filled]
+    solvable = _has_nonnegative_solution(np.column_stack([-levels, targets]), levels.sum(axis=1))
+    if not (filled.any() and solvable):
         return None
-    shares = counts / counts.sum()
-    for _ in range(MAX_SWEEPS):
-        gap = max(np.abs(np.bincount(level, shares) - target).max() for level, target in pairs)
-        if gap < MARGIN_TOLERANCE:
-            return shares * counts.sum()
-        for level, target in pairs:
-            reached = np.bincount(level, shares)
-            shares = shares * (target / np.where(reached > 0, reached, 1))[level]
-    return None
+    raked = np.zeros(len(counts))
+    raked[filled] = _match_margins(counts[filled] / counts.sum(), levels, targets / standard.sum())
+    return raked * counts.sum()
 
 
 def raked_remote_shares(spark: SparkSession, cells: Sequence[Row]) -> DataFrame:

@@ -97,6 +97,25 @@ def test_raking_matches_the_margins_and_keeps_the_odds_ratio():
     assert raked[0] * raked[3] / (raked[1] * raked[2]) == pytest.approx(10 * 40 / (20 * 30))
 
 
+@pytest.mark.parametrize("size", [10_000, 10**9])
+def test_raking_finds_weights_where_plain_sweeps_would_crawl(size):
+    margins = list(zip(*product("ab", "xy"), strict=True))
+    raked = rake(np.array([size, 1, 1, size]), np.array([size, 2, 1, size]), margins)
+    shares = np.array([raked[0] + raked[1], raked[0] + raked[2]]) / raked.sum()
+    assert (raked > 0).all() and shares == pytest.approx(np.array([size + 2, size + 1]) / (2 * size + 3), abs=1e-11)
+
+
+def test_raking_solves_every_sparse_table_whose_standard_fills_the_same_cells():
+    margins, draw = list(zip(*product("ab", "vwxyz", "pq"), strict=True)), np.random.default_rng(1)
+    for _ in range(200):
+        counts, standard = (10 ** draw.uniform(0, 6, (2, 20))).astype(int) * (draw.random(20) < 0.5)
+        raked = rake(counts, standard, margins)
+        for margin in margins:
+            level = np.unique(margin, return_inverse=True)[1]
+            reached, wanted = (np.bincount(level, side) / side.sum() for side in (raked, standard))
+            assert reached == pytest.approx(wanted, abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("counts", "standard"),
     [
