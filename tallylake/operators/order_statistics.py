@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.sqltext import literal, literals
 from tallylake.operators.reshape import named, run_sql
+from tallylake.operators.versions import SALTS
 from tallylake.runtime import broadcast_if_small, materialise
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -128,9 +129,11 @@ def count_outliers(counts: DataFrame, quartiles: DataFrame, by: Sequence[str]) -
 def with_rank(df: DataFrame, by: Sequence[str], value: str, rank: str) -> DataFrame:
     """Add `rank`: 1 plus the number of the group's rows with a larger value; null stays null.
 
+    Rows are salted, so tied and null values don't meet in one task when the ranks are joined back.
     `df` is read three times, so materialise it first if it is costly.
     """
-    counts = value_counts(df.where(f"{value} IS NOT NULL"), by, value)
+    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(SALTS)))
+    counts = value_counts(salted.where(f"{value} IS NOT NULL"), [*by, "_salt"], value)
     counts = counts.withColumn("bucket", F.expr(_bucket("value")))
     across_buckets = Window.partitionBy(*by).orderBy(F.desc("bucket"))
     within_bucket = Window.partitionBy(*by, "bucket").orderBy(F.desc("value"))
@@ -139,8 +142,9 @@ def with_rank(df: DataFrame, by: Sequence[str], value: str, rank: str) -> DataFr
         .agg(*named(size="sum(frequency)"))
         .withColumn("start", F.sum("size").over(across_buckets) - F.col("size"))
     )
-    place = F.sum("frequency").over(within_bucket) + F.expr("start - frequency + 1")
+    tied = F.sum("frequency").over(within_bucket.rangeBetween(Window.currentRow, Window.currentRow))
+    place = F.col("start") + F.sum("frequency").over(within_bucket) - tied + 1
     ranks = counts.join(starts, [*by, "bucket"]).select(
-        *by, *named(**{value: "value", rank: place.cast("int")})
+        *by, "_salt", *named(**{value: "value", rank: place.cast("int")})
     )
-    return df.join(ranks, [*by, value], "left").select(*df.columns, rank)
+    return salted.join(ranks, [*by, value, "_salt"], "left").select(*df.columns, rank)
