@@ -7,6 +7,7 @@ column of the same name.
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def _byte_of(piece: str) -> int:
     return int(piece[1:-1], 16)
 
 
+def _characters(encoded: bytes) -> str:
+    """UTF-8 decoding with one replacement character for each stray byte."""
+    try:
+        return encoded.decode()
+    except UnicodeDecodeError:
+        escaped = encoded.decode(errors="surrogateescape")
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", escaped)
+
+
 class Encoder:
     """Turns UTF-8 texts into a list column of ids."""
 
@@ -66,19 +76,19 @@ class Decoder:
 
         entries = list(zip(model.pieces, model.kinds, strict=True))
         self._surfaces = pa.array([surface(*entry) for entry in entries], pa.binary())
-        self._is_control = [kind == CONTROL for kind in model.kinds]
+        self._sizes = pc.binary_length(self._surfaces).to_numpy()
+        self._is_control = np.array(model.kinds) == CONTROL
         self._has_dummy = [
             model.dummy_prefix and kind == NORMAL and piece[0] == SPACE_MARK for piece, kind in entries
         ]
 
     def _text(self, spelled: bytes, ids: np.ndarray) -> str:
-        first = next((number for number in ids if not self._is_control[number]), None)
-        if first is not None and self._has_dummy[first]:
-            spelled = spelled[1:]
-        try:
-            return spelled.decode()
-        except UnicodeDecodeError:
-            return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", spelled.decode(errors="surrogateescape"))
+        """A control id spells nothing, but the bytes on its two sides never form one character."""
+        is_control, cuts = self._is_control[ids], []
+        if is_control.any():
+            cuts, ids = np.cumsum(self._sizes[ids])[is_control].tolist(), ids[~is_control]
+        text = "".join(_characters(spelled[a:b]) for a, b in pairwise([0, *cuts, len(spelled)]))
+        return text[1:] if len(ids) and self._has_dummy[ids[0]] else text
 
     def __call__(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = id_lists.flatten(), bounds_of(id_lists.value_lengths())
