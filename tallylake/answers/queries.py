@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.answers import arrangements, market, pay, remote_rates, satisfaction, territories
-from tallylake.answers.views import define_views, export_views, inspect_views
+from tallylake.answers.reports import export_reports, exported_positions
+from tallylake.answers.views import define_views, export_views, inspect_views, report_answers
 from tallylake.codebook import TECH_PROXY, TELEWORK_QUARTER
 from tallylake.gold.dimensions import build_geography, build_modes
 from tallylake.gold.facts import build_telework_fact
 from tallylake.gold.store import store_star
 from tallylake.load import Load
 from tallylake.operators.reshape import run_sql
-from tallylake.runtime import materialise
+from tallylake.runtime import broadcast_if_small, materialise
 from tallylake.silver.tables import Silver
 
 
@@ -96,7 +97,7 @@ def telework_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
         territories.telework_estimates_sql,
         telework_fact=build_telework_fact(telework),
         geography=build_geography(telework, silver.occupation, silver.raw.territories),
-        modes=build_modes(telework),
+        modes=broadcast_if_small(materialise(build_modes(telework))),
     )
 
 
@@ -135,3 +136,12 @@ def answer_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     define_views(load.lake)
     export_views(load.lake)
     return inspect_views(load.lake)
+
+
+def ordered_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export ten answers as CSV reports in reading order, and list where each row was written."""
+    load = Load.scratch(spark, data_dir)
+    store_star(load)
+    answers = report_answers(load.lake, load.raw.territories)
+    export_reports(load.lake, answers)
+    return exported_positions(load.lake, answers)

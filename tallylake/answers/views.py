@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallylake.answers import arrangements, market, remote_rates, satisfaction, territories
+from tallylake.answers.populations import COMPARABLE
+from tallylake.answers.reports import export_reports
 from tallylake.catalog.dictionary import describe, is_documented
 from tallylake.codebook import NOT_INFORMED
 from tallylake.gold import tables
 from tallylake.runtime import run_together, small_frame
-from tallylake.storage.exports import export_csv, read_csv_export
+from tallylake.storage.exports import read_csv_export
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.storage.registry import comments_in, define_view
+from tallylake.storage.registry import comments_in
 from tallylake.storage.table import Table
 
 # How each of Silver's attributes is read back from the star, and through which key of the fact.
@@ -67,22 +69,31 @@ def view_tables(lake: Lakehouse) -> list[Table]:
 
 def define_views(lake: Lakehouse) -> None:
     """Create or replace the views, each with its question, assumptions and column comments."""
-    spark = lake.spark
 
     def define(name: str, query: str) -> None:
         view = Table("gold", name)
-        define_view(spark, lake.qualified(view), query, spark.sql(query).columns, describe(view))
+        lake.define_view(view, query, describe(view))
 
-    run_together(spark, [partial(define, *view) for view in view_queries(lake).items()])
+    run_together(lake.spark, [partial(define, *view) for view in view_queries(lake).items()])
 
 
 def export_views(lake: Lakehouse) -> None:
-    """Export each view as CSV."""
-
-    def export(view: Table) -> None:
-        export_csv(lake, view.name, lake.spark.table(lake.qualified(view)))
-
-    run_together(lake.spark, [partial(export, view) for view in view_tables(lake)])
+    """Export each view as CSV, in reading order."""
+    export_reports(lake, {view.name: lake.by_name(view) for view in view_tables(lake)})
+
+
+def report_answers(lake: Lakehouse, listed_territories: DataFrame) -> dict[str, DataFrame]:
+    """The ten answers that are read as reports: the views, with summaries of the two long ones."""
+    answers = {name: lake.spark.sql(query) for name, query in view_queries(lake).items()}
+    profiled = _star(lake, tables.FACT_RESPONSE, "arrangement", "dev_role", "experience_band")
+    respondents = lake.spark.sql(f"SELECT *, {COMPARABLE} AS comparable FROM {profiled}")
+    growth = answers.pop("tech_employment_growth")
+    del answers["remote_by_profile"]
+    return answers | {
+        "remote_role_ranking": remote_rates.rank_roles(respondents),
+        "remote_by_experience": remote_rates.by_experience(respondents),
+        "tech_employment_latest": territories.latest_ranking(growth, listed_territories),
+    }
 
 
 def inspect_views(lake: Lakehouse) -> DataFrame:

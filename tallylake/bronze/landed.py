@@ -6,16 +6,18 @@ name, and a column that a vintage lacks becomes null.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallylake.bronze.layout import Destination, source_columns
 from tallylake.bronze.store import LANDING_VERDICTS, read_bronze
 from tallylake.codebook import ANSWER_COLUMNS
-from tallylake.functions.sqltext import identifier, literal, literals
-from tallylake.operators.reshape import union_all
-from tallylake.runtime import small_frame
+from tallylake.functions.sqltext import identifier, literal
+from tallylake.operators.reshape import named, union_all
+from tallylake.runtime import broadcast_if_small, materialise, small_frame
 from tallylake.sources.landing import ACCEPTED, JSON_KINDS
 from tallylake.sources.raw import STAT_FIELDS, RawTables, string_columns
+from tallylake.storage.exports import export_json
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.table import Table
 
@@ -23,11 +25,7 @@ Bronze = Mapping[Destination, DataFrame]
 SourceNames = Mapping[str, Sequence[str]]
 
 UNITED_SHEETS = Table("bronze", "survey_responses", primary_key=("record_id",))
-# Header names that differ from the name of their answer column.
-HEADER_SPELLINGS = {
-    "op_sys_personal use": "op_sys_personal_use",
-    "op_sys_professional use": "op_sys_professional_use",
-}
+EXTRACTION_RECORD = "extraction_record"
 # The questionnaire's columns, and the header name of each.
 QUESTION_HEADERS = {
     "qid": ["qid"],
@@ -71,7 +69,8 @@ def landed_sheets(spark: SparkSession, bronze: Bronze, answers: SourceNames) ->
         )
 
     frames = [read(rows) for destination, rows in bronze.items() if destination.kind == "results"]
-    schema = f"""file_id bigint, vintage int, {string_columns(*answers)}, field_count int,
+    picked = "".join(f"{name} string, " for name in answers)
+    schema = f"""file_id bigint, vintage int, {picked} field_count int,
                  char_count bigint, _record_no int, _arrived_at timestamp"""
     return _united(spark, frames, schema)
 
@@ -108,18 +107,45 @@ def landed_extracts(spark: SparkSession, bronze: Bronze) -> DataFrame:
     return _united(spark, frames, schema)
 
 
+def extraction_record(lake: Lakehouse) -> DataFrame:
+    """Export, for every landed file: its verdict, size and checksum, and what Bronze holds of it."""
+    bronze = read_bronze(lake)
+    sheets = landed_sheets(lake.spark, bronze, {}).select("file_id", "char_count")
+    others = (rows.selectExpr("_file_id AS file_id") for to, rows in bronze.items() if to.kind != "results")
+    totals = named(loaded_rows="count(*)", char_count="sum(char_count)")
+    loaded = union_all([sheets, *others]).groupBy("file_id").agg(*totals)
+    record = lake.read(LANDING_VERDICTS).join(loaded, "file_id", "left").selectExpr(
+        *("file_id", "file_path", "kind", "vintage", "verdict", "byte_count", "sha256"),
+        "coalesce(loaded_rows, 0) AS loaded_rows",
+        "IF(kind = 'results', coalesce(char_count, 0), NULL) AS char_count",
+    )
+    return export_json(lake, EXTRACTION_RECORD, record)
+
+
+def _records_before(sheets: DataFrame) -> DataFrame:
+    """For each `file_id`: the records of all files with smaller ids, summed range by range."""
+    sizes = sheets.groupBy("file_id").count().repartitionByRange("file_id")
+    sizes = materialise(sizes.withColumn("range", F.spark_partition_id()))
+    ranges = sizes.groupBy("range").agg(*named(in_range="sum(count)"))
+    through_range = F.sum("in_range").over(Window.partitionBy(F.isnull("range")).orderBy("range"))
+    starts = ranges.select("range", *named(start=through_range - F.col("in_range")))
+    through_file = F.sum("count").over(Window.partitionBy("range").orderBy("file_id"))
+    before = named(records_before=F.col("start") + through_file - F.col("count"))
+    return materialise(sizes.join(starts, "range").select("file_id", *before))
+
+
 def unite_sheets(lake: Lakehouse) -> DataFrame:
     """Store the sheets of all vintages as one table, in the shape of `survey_responses`.
 
-    Record ids rise with file and position, so of two sheets in one file the later one decides.
-    They are given once and stored, because a recomputation could number the rows differently.
+    A space in a header name stands for an underscore. Record ids rise with file and position, so of
+    two sheets in one file the later one decides; only the files are sorted for that.
     """
-    answers = {name: [name] for name in ANSWER_COLUMNS}
-    for spelling, name in HEADER_SPELLINGS.items():
-        answers[name].append(spelling)
-    sheets = landed_sheets(lake.spark, read_bronze(lake), answers).orderBy("file_id", "_record_no")
-    numbered = sheets.selectExpr(
-        "monotonically_increasing_id() AS record_id",
+    bronze, answers = read_bronze(lake), {name: [name] for name in ANSWER_COLUMNS}
+    for spelling in sorted({name for rows in bronze.values() for name in source_columns(rows.schema)}):
+        answers.get(spelling.replace(" ", "_"), []).append(spelling)
+    sheets = landed_sheets(lake.spark, bronze, answers)
+    numbered = sheets.join(broadcast_if_small(_records_before(sheets)), "file_id").selectExpr(
+        "records_before + _record_no AS record_id",
         "file_id AS batch_id",
         "vintage",
         "_arrived_at AS ingested_at",
@@ -129,7 +155,6 @@ def unite_sheets(lake: Lakehouse) -> DataFrame:
 
 
 def _manifest(lake: Lakehouse) -> DataFrame:
-    spellings = f"map({literals(name for pair in HEADER_SPELLINGS.items() for name in pair)})"
     delivered = lake.read(LANDING_VERDICTS).where(f"kind = 'results' AND verdict = '{ACCEPTED}'")
     return delivered.selectExpr(
         "file_id AS batch_id",
@@ -138,7 +163,7 @@ def _manifest(lake: Lakehouse) -> DataFrame:
         "arrived_at AS delivered_at",
         "record_count AS declared_rows",
         "bigint(NULL) AS published_rows",
-        f"transform(source_names, name -> coalesce({spellings}[name], name)) AS column_names",
+        "transform(source_names, name -> replace(name, ' ', '_')) AS column_names",
     )
 
 

@@ -1,16 +1,29 @@
 """Catalog jobs that run straight from a folder of raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallylake.answers.views import define_views, view_tables
+from tallylake.bronze.store import replace_bronze
 from tallylake.catalog.coverage import documentation_gaps
+from tallylake.catalog.domains import comment_domains, stored_comments
+from tallylake.catalog.lake_dictionary import publish_dictionary, read_dictionary
 from tallylake.catalog.store import annotate_tables, export_dictionary, read_listing
+from tallylake.gold import tables as gold
 from tallylake.gold.store import store_star
-from tallylake.gold.tables import DIM_GEOGRAPHY, FACTS
 from tallylake.load import Load
-from tallylake.silver.tables import OCCUPATION, RESPONDENTS, TELEWORK
+from tallylake.profiling.bronze_tables import bronze_columns, count_bronze_values
+from tallylake.runtime import run_together
+from tallylake.silver.store import store_question_grid
+from tallylake.silver.tables import OCCUPATION, RESPONDENTS, SILVER_TABLES, TELEWORK
+from tallylake.sources.landing import CSV_KINDS
 from tallylake.sources.raw import RawTables
 
-CORE_TABLES = (RESPONDENTS, TELEWORK, OCCUPATION, DIM_GEOGRAPHY, *FACTS)
+CORE_TABLES = (RESPONDENTS, TELEWORK, OCCUPATION, gold.DIM_GEOGRAPHY, *gold.FACTS)
+# The two dimensions that are fixed lists rather than made from the data.
+_FIXED_DIMENSIONS = (gold.DIM_ARRANGEMENT, gold.DIM_COMPANY_SIZE)
 
 
 def catalog_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +43,39 @@ def catalog_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_domain_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment each Bronze answer column with its question and observed domain, and read that back."""
+    load = Load.scratch(spark, data_dir)
+    replace_bronze(load, load.raw.landing_files.where(F.col("kind").isin(*CSV_KINDS)))
+    domains = comment_domains(load.lake, count_bronze_values(load.lake))
+    commented = domains.join(stored_comments(load.lake), ["vintage", "column_name"])
+    described = ("qname", "domain_kind", "listed", "min_number", "max_number", "column_comment")
+    return commented.selectExpr("vintage", "source_name AS column_name", *described)
+
+
+def lakehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the main tables and views, export their dictionary with missing values, and read it back."""
+    load = Load.scratch(spark, data_dir)
+    land = partial(replace_bronze, landed=load.raw.landing_files)
+    run_together(spark, [partial(store, load) for store in (land, store_star, store_question_grid)])
+    define_views(load.lake)
+    columns = publish_dictionary(load).join(read_dictionary(load.lake), ["layer", "object_name", "ordinal"])
+    spellings = bronze_columns(load.lake).selectExpr(
+        "'bronze' AS layer", "table_name AS object_name", "column_name AS field_name", "source_name"
+    )
+    main = {*SILVER_TABLES, *gold.DIMENSIONS, *gold.FACTS, *view_tables(load.lake)} - {*_FIXED_DIMENSIONS}
+    is_main = F.concat_ws(".", "layer", "object_name").isin(*map(str, main))
+    is_shown = F.col("source_name").isNotNull() | is_main & ~F.col("field_name").startswith("_")
+    shown = columns.join(spellings, ["layer", "object_name", "field_name"], "left").where(is_shown)
+    return shown.selectExpr(
+        "layer",
+        "object_name",
+        "coalesce(source_name, field_name) AS column_name",
+        "object_type = 'VIEW' AS is_view",
+        *("row_count", "missing_count", "nulls_cell", "comment_cell"),
+    )
+
+
 def catalog_markdown_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the installations' catalog listings as Markdown, one section per table or view."""
     load = Load.scratch(spark, data_dir)

@@ -69,6 +69,12 @@ def export_dictionary(load: Load, listing: DataFrame) -> DataFrame:
     gaps = documentation_gaps(listing).where("NOT passed").select("layer")
     load.report_rows("tables and views with incomplete documentation", gaps)
     sections = materialise(object_sections(listing))
+    export_sections(load.lake, sections)
+    return sections
+
+
+def export_sections(lake: Lakehouse, sections: DataFrame) -> None:
+    """Replace the exported dictionary: per workspace, one document for Bronze and one for the rest."""
     documents = sections.selectExpr(
         "workspace_id",
         "IF(layer = 'bronze', 'bronze', 'silver_and_gold') AS document",
@@ -77,5 +83,4 @@ def export_dictionary(load: Load, listing: DataFrame) -> DataFrame:
         r"concat(markdown, '\n') AS markdown",
     )
     by, order = ["document", "workspace_id"], ["comes_last", "object_name"]
-    export_markdown(load.lake, DICTIONARY_EXPORT, documents, by, order)
-    return sections
+    export_markdown(lake, DICTIONARY_EXPORT, documents, by, order)

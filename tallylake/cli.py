@@ -6,6 +6,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tallylake.bronze.landed import LandedTables
 from tallylake.directory import all_queries
 from tallylake.errors import DataError, RunInProgress
@@ -14,12 +16,12 @@ from tallylake.plans.refresh import refresh
 from tallylake.plans.stages import exclusive_run
 from tallylake.session import build_session
 from tallylake.sources.delimited import read_raw_csv
-from tallylake.sources.landing import read_landing_folder, stream_landing_folder
+from tallylake.sources.landing_folder import LandingFolder, read_manifest
 from tallylake.sources.raw import RawTables
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.streaming.feeds import follow_checks, follow_landing
+from tallylake.streaming.feeds import follow_checks, follow_folder, follow_landing
 from tallylake.streaming.inbox import read_inbox
-from tallylake.streaming.respondents import follow_sheets, publish_respondents
+from tallylake.streaming.respondents import follow_sheets
 
 SHOWN_ROWS = 50
 
@@ -37,12 +39,17 @@ def _run_job(args: argparse.Namespace) -> None:
         result.show(SHOWN_ROWS)
 
 
+def _landing_folder(spark: SparkSession, args: argparse.Namespace) -> LandingFolder:
+    manifest = read_manifest(spark, args.manifest) if args.manifest else None
+    return LandingFolder(spark, args.files, manifest)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     spark = build_session()
     lake = Lakehouse(spark, args.output, args.name)
     raw = LandedTables(lake, args.input) if args.files else RawTables(spark, args.input)
     if args.files:
-        raw.landing_files = read_landing_folder(spark, args.files)
+        raw.landing_files = _landing_folder(spark, args)
     if args.crosswalk:
         raw.arrangement_crosswalk = read_raw_csv(spark, args.crosswalk)
     refresh(Load(raw, lake, args.run_id, args.strict), args.take_over).show(SHOWN_ROWS, False)
@@ -57,9 +64,8 @@ def _stream(args: argparse.Namespace) -> None:
             follow_checks(load, read_inbox(lake, args.table))
         elif args.table == "survey_responses":
             follow_sheets(load, read_inbox(lake, args.table))
-            publish_respondents(lake)
         elif args.files:
-            follow_landing(load, stream_landing_folder(spark, args.files))
+            follow_folder(load, _landing_folder(spark, args))
         else:
             follow_landing(load, read_inbox(lake, args.table))
 
@@ -82,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop at the first finding")
     load.add_argument("--name", default="tallylake", help="the prefix of the three schemas")
     load.add_argument("--files", help="take the deliveries from this folder of CSV and JSON files")
+    load.add_argument("--manifest", help="a CSV file that says what those files should hold")
     load.add_argument("--take-over", action="store_true", help="go on after a launch was killed")
 
     whole = commands.add_parser("refresh", parents=[load], help="run or resume the whole load")

@@ -1,6 +1,5 @@
 """Reading raw answer text: blanks, quotes, multi-select items and HTML."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -29,14 +28,6 @@ def filled_sql(answer: str) -> str:
     return f"trim({answer}) NOT IN ({literals(BLANK_MARKS)})"
 
 
-def count_filled(answers: Iterable[str]) -> Column:
-    """How many of the named columns are filled in a row."""
-    filled = F.expr("array({})".format(", ".join(f"coalesce(trim({a}), '')" for a in answers)))
-    for mark in BLANK_MARKS:
-        filled = F.array_remove(filled, mark)
-    return F.size(filled)
-
-
 def null_if_blank(answer: Column | str) -> Column:
     """The answer as delivered, padding included, or null if it is blank."""
     value = F.col(answer) if isinstance(answer, str) else answer

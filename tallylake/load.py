@@ -1,6 +1,7 @@
 """The context that every storing job works in."""
 
 import logging
+import zlib
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -8,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.errors import QualityStop
+from tallylake.operators.reshape import named
 from tallylake.sources.raw import RawTables
 from tallylake.storage.lakehouse import Lakehouse
+from tallylake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 FIRST_RUN = "run-1"
-# How many kinds of offending rows a message quotes; the stored table holds them all.
-QUOTED_FINDINGS = 10
+FINDINGS = Table("gold", "findings", batched=True)
+# A message gives the totals and this many examples; FINDINGS holds every count.
+EXAMPLES_IN_MESSAGE = 5
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,20 @@ class Load:
             raise QualityStop(finding)
         log.warning("%s: %s", self.run_id, finding)
 
-    def report_rows(self, what: str, offending: DataFrame) -> None:
-        """Report the most frequent rows of `offending` with their counts, if it has any."""
-        counts = offending.groupBy(*offending.columns).count()
-        top = counts.orderBy(F.desc("count"), *offending.columns).take(QUOTED_FINDINGS)
-        if top:
-            self.report(f"{what}: " + ", ".join(f"{row[:-1]} × {row[-1]}" for row in top))
+    def report_rows(self, what: str, offending: DataFrame, batch: int | None = None) -> None:
+        """If there are `offending` rows, store the count of each different one and report that.
+
+        A stream passes its `batch`, so that a replay stores nothing twice.
+        """
+        if offending.isEmpty():
+            return
+        values = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        counts = offending.select(values.alias("offending")).groupBy("offending").count()
+        about = named(run_id=F.lit(self.run_id), finding=F.lit(what), reported_at=F.now())
+        rows = counts.select(*about, "offending", *named(row_count="count"))
+        label = None if batch is None else f"{zlib.crc32(what.encode()):08x}_{batch}"
+        stored = self.lake.append(FINDINGS, rows, label)
+        kinds, total = stored.agg(F.count("*"), F.sum("row_count")).first()
+        top = stored.orderBy(F.desc("row_count"), "offending").take(EXAMPLES_IN_MESSAGE)
+        examples = ", ".join(f"{row.offending} × {row.row_count}" for row in top)
+        self.report(f"{what}: {total} rows of {kinds} kinds, all in {FINDINGS}, such as {examples}")

@@ -15,6 +15,8 @@ ENTRY_ORDER = ("executed_at", "entry_id")
 # share one id and overwrite each other.
 PLACEHOLDER_MARKS = ("{{", "}}")
 IS_UNRESOLVED = f"(run_id LIKE ANY ({literals(f'%{mark}%' for mark in PLACEHOLDER_MARKS)})) IS TRUE"
+# The ids of a run that was started by hand. Each such run is a new one.
+MANUAL_RUN_IDS = ("", "manual")
 
 
 def require_resolved(run_id: str) -> None:
@@ -24,7 +26,7 @@ def require_resolved(run_id: str) -> None:
 
 def history_entries(log: DataFrame) -> DataFrame:
     """The entries with a resolved run id, and their `run_key`; a manual attempt has its own."""
-    is_manual = "coalesce(trim(run_id), '') IN ('', 'manual')"
+    is_manual = f"coalesce(trim(run_id), '') IN ({literals(MANUAL_RUN_IDS)})"
     run_key = f"IF({is_manual}, concat('manual-', attempt_id), trim(run_id))"
     return log.where(f"NOT {IS_UNRESOLVED}").withColumn("run_key", F.expr(run_key))
 

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.load import Load
 from tallylake.monitoring.gate import gate_verdicts
-from tallylake.monitoring.history import HISTORY_KEY, build_history, history_entries, summarise_runs
+from tallylake.monitoring.history import HISTORY_KEY, build_history, summarise_runs
 from tallylake.monitoring.state import ATTEMPT_TIME, STATE_KEY, with_attempt_time
 from tallylake.monitoring.store import (
+    CHECK_HISTORY,
     CHECK_STATE,
-    history_table,
     instalments,
     merge_into_state,
     report_unresolved,
+    upsert_history,
 )
 from tallylake.runtime import materialise
 from tallylake.sources.raw import RawTables
@@ -23,11 +24,10 @@ def check_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole log into a new run history, and return that history."""
     load = Load.scratch(spark, data_dir)
     report_unresolved(load, load.raw.check_log)
-    history = history_table(load.lake)
     for part in instalments(load.raw.check_log, "executed_at", BACKLOG_INSTALMENTS):
-        history.upsert(history_entries(part))
+        upsert_history(load.lake, part)
     result = ("stage", "executed_at", "outcome", "measured", "affected_rows")
-    return history.read().select(*HISTORY_KEY, "entry_id", "attempt_id", *result)
+    return load.lake.by_name(CHECK_HISTORY).select(*HISTORY_KEY, "entry_id", "attempt_id", *result)
 
 
 def check_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.catalog.dictionary import describe
 from tallylake.errors import DataError
 from tallylake.functions.sqltext import literals
 from tallylake.load import Load
@@ -14,23 +15,43 @@ from tallylake.monitoring import history
 from tallylake.monitoring.gate import GO, gate_verdicts
 from tallylake.monitoring.results import FAILED, REVIEW, CheckResult, log_entries
 from tallylake.monitoring.state import STATE_KEY, merge_attempts, with_attempt_time
+from tallylake.operators.versions import latest_per_key_sql
 from tallylake.runtime import run_together
-from tallylake.storage.lakehouse import Lakehouse
+from tallylake.storage.lakehouse import BATCH, Lakehouse
 from tallylake.storage.table import Table
-from tallylake.storage.upsert import LatestWinsTable
 
 CHECK_HISTORY = Table("gold", "check_history", history.HISTORY_KEY)
 CHECK_STATE = Table("gold", "check_state", STATE_KEY)
 
 
-def history_table(lake: Lakehouse, name: str = CHECK_HISTORY.name) -> LatestWinsTable:
-    """The stored run history. An invalid `name` is refused before anything is written."""
-    return LatestWinsTable(lake, Table("gold", name, history.HISTORY_KEY), history.ENTRY_ORDER)
+def _entries_behind(name: str) -> Table:
+    return Table("gold", f"{name}_entries", batched=True)
 
 
-def report_unresolved(load: Load, log: DataFrame) -> None:
+def define_history(lake: Lakehouse, name: str = CHECK_HISTORY.name) -> None:
+    """List the history, a view of each run's last stored entry per check, unless it is listed."""
+    view, entries = Table("gold", name), _entries_behind(name)
+    if lake.exists(entries) and not lake.is_listed(view):
+        stored = f"(SELECT * EXCEPT ({BATCH}) FROM {lake.qualified(entries)})"
+        latest = latest_per_key_sql(stored, history.HISTORY_KEY, history.ENTRY_ORDER)
+        lake.define_view(view, latest, describe(CHECK_HISTORY))
+
+
+def upsert_history(
+    lake: Lakehouse, log: DataFrame, batch: int | None = None, name: str = CHECK_HISTORY.name
+) -> None:
+    """Insert or update log entries in the run history, at the cost of just these entries.
+
+    The outcome doesn't depend on the order of upserts or on repeating one. The history is created
+    if it is absent, and an invalid `name` is refused before anything is written.
+    """
+    lake.append(_entries_behind(name), history.build_history(log), batch)
+    define_history(lake, name)
+
+
+def report_unresolved(load: Load, log: DataFrame, batch: int | None = None) -> None:
     unresolved = log.where(history.IS_UNRESOLVED).select("run_id")
-    load.report_rows("entries refused for an unresolved run id", unresolved)
+    load.report_rows("entries refused for an unresolved run id", unresolved, batch)
 
 
 def merge_into_state(lake: Lakehouse, attempts: DataFrame) -> DataFrame:
@@ -52,7 +73,7 @@ def record_and_judge(
     *_, gate = run_together(
         load.spark,
         [
-            partial(history_table(load.lake).rewrite, history.history_entries(entries)),
+            partial(upsert_history, load.lake, entries),
             partial(merge_into_state, load.lake, with_attempt_time(entries)),
             gate_verdicts(entries, declared, declared).first,
         ],

@@ -24,6 +24,13 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return ranked.where("_recency = 1").drop("_recency")
 
 
+def latest_per_key_sql(rows: str, key: Sequence[str], order: Sequence[str]) -> str:
+    """`latest_per_key` as a statement over a relation, for the definition of a view."""
+    newest_first = f"PARTITION BY {', '.join(key)} ORDER BY {' DESC, '.join(order)} DESC"
+    ranked = f"SELECT *, row_number() OVER ({newest_first}) AS _recency FROM {rows}"
+    return f"SELECT * EXCEPT (_recency) FROM ({ranked}) WHERE _recency = 1"
+
+
 def with_group_totals(
     df: DataFrame,
     key: Sequence[str],

@@ -67,7 +67,8 @@ def resume_drill(load: Load) -> DataFrame:
         own = [event for event in events if event["stage"] == stage]
         starts = sum(event["event"] == STARTED for event in own)
         launch = next(event["launch"] for event in own if event["event"] == FINISHED)
-        return stage, starts, launch, sum(lake.read(table).count() for table in STAGE_TABLES[stage])
+        stored_rows = sum(lake.by_name(table).count() for table in STAGE_TABLES[stage])
+        return stage, starts, launch, stored_rows
 
     rows = run_together(load.spark, [partial(describe, stage) for stage in STAGE_TABLES])
     schema = "stage string, times_started int, finished_in_launch int, row_count bigint"

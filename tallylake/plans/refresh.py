@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.answers.views import define_views, export_views, view_tables
-from tallylake.bronze.landed import LandedTables, unite_sheets
+from tallylake.bronze.landed import LandedTables, extraction_record, unite_sheets
 from tallylake.bronze.store import read_bronze, replace_bronze
-from tallylake.catalog.dictionary import describe
-from tallylake.catalog.store import annotate_tables, export_dictionary, read_listing
+from tallylake.catalog.domains import comment_domains
+from tallylake.catalog.lake_dictionary import publish_dictionary
 from tallylake.errors import ModelError
 from tallylake.gold import tables as gold
 from tallylake.gold.store import check_facts, store_dimensions, store_facts
@@ -21,8 +21,9 @@ from tallylake.models.remote_work import (
     withdraw_model,
 )
 from tallylake.monitoring.results import OWN_WORKSPACE, QUALITY_STAGE
-from tallylake.monitoring.store import CHECK_STATE
+from tallylake.monitoring.store import CHECK_STATE, define_history
 from tallylake.plans.stages import Stages, run_stages
+from tallylake.profiling.bronze_tables import count_bronze_values
 from tallylake.profiling.report import store_attribute_report
 from tallylake.quality.checks import CHECKS
 from tallylake.quality.suite import run_suite
@@ -32,7 +33,6 @@ from tallylake.silver.store import store_silver
 from tallylake.sources.landing import JSON_KINDS
 from tallylake.sources.raw import RawTables
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.storage.table import LAYERS
 
 # The three Bronze loads, each with the kinds of file whose tables it fills.
 BRONZE_LOADS = {
@@ -60,7 +60,7 @@ def _suite_results(lake: Lakehouse) -> DataFrame:
 def _load_bronze(load: Load) -> None:
     replace_bronze(load, load.raw.landing_files)
     if isinstance(load.raw, LandedTables):
-        unite_sheets(load.lake)
+        run_together(load.spark, [partial(job, load.lake) for job in (unite_sheets, extraction_record)])
 
 
 def _publish_views(load: Load) -> None:
@@ -79,20 +79,18 @@ def _fit_model(load: Load) -> None:
 def _profile_attributes(load: Load) -> None:
     results = _suite_results(load.lake).select("check_id", "outcome")
     outcomes = dict(collect_bounded(results, len(CHECKS), "check results"))
-    store_attribute_report(load, outcomes)
+    counts = count_bronze_values(load.lake)
+    jobs = partial(store_attribute_report, load, outcomes), partial(comment_domains, load.lake)
+    run_together(load.spark, [partial(job, counts) for job in jobs])
 
 
 def _document(load: Load) -> None:
     lake = load.lake
-    listed = [table for layer in LAYERS for table in lake.tables(layer) if lake.is_listed(table)]
-    tables = [table for table in listed if describe(table).comment]
-    if unknown := [str(table) for table in listed if table not in tables]:
-        load.report(f"tables that the dictionary doesn't describe: {unknown}")
-    annotate_tables(lake, tables)
     # A resumed run may have a new session, whose catalog has lost the views if it isn't persistent.
     if not all(map(lake.is_listed, view_tables(lake))):
         define_views(lake)
-    export_dictionary(load, read_listing(lake, [*tables, *view_tables(lake)]))
+    define_history(lake)
+    publish_dictionary(load)
 
 
 REFRESH_STAGES: Stages = {

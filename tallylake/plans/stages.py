@@ -1,14 +1,17 @@
 """Running a load's stages in order, one run at a time, so that a later launch can resume it."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 from tallylake.errors import DataError, RunInProgress
 from tallylake.load import Load
-from tallylake.monitoring.history import require_resolved
+from tallylake.monitoring.history import MANUAL_RUN_IDS, require_resolved
+from tallylake.runtime import scratch_scope
 from tallylake.storage.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -58,9 +61,13 @@ def run_stages(load: Load, stages: Stages, take_over: bool = False) -> None:
     """Launch the run: skip the stages that it has finished, and do the others in order.
 
     Stages share nothing but stored tables, and each replaces or upserts what it writes, so one
-    that was cut short can simply be done again.
+    that was cut short can simply be done again, and its scratch files go when it ends. A manual
+    launch is always a new run; it logs the id that it was given, by which it can be resumed.
     """
     require_resolved(load.run_id)
+    if load.run_id.strip(" ") in MANUAL_RUN_IDS:
+        load = replace(load, run_id=f"manual-{uuid.uuid4().hex}")
+        log.info("this manual run has the id %s", load.run_id)
     with exclusive_run(load.lake.folder, take_over):
         load.lake.prepare()
         journal = Journal(load.lake.folder, load.run_id)
@@ -68,7 +75,9 @@ def run_stages(load: Load, stages: Stages, take_over: bool = False) -> None:
         launch = max((event["launch"] for event in events), default=0) + 1
         finished = {event["stage"] for event in events if event["event"] == FINISHED}
         for name, stage in stages.items():
-            if name not in finished:
+            if name in finished:
+                log.info("%s: stage %s is skipped, as it has finished before", load.run_id, name)
+            else:
                 _run_stage(load, journal, launch, name, stage)
 
 
@@ -77,7 +86,8 @@ def _run_stage(load: Load, journal: Journal, launch: int, name: str, stage: Call
         journal.record(launch, name, STARTED)
         log.info("%s: stage %s, attempt %d", load.run_id, name, attempt)
         try:
-            stage(load)
+            with scratch_scope(load.spark):
+                stage(load)
         except Exception as error:
             if isinstance(error, DataError) or attempt == TRIES_PER_STAGE:
                 raise

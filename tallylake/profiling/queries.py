@@ -4,13 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.bronze.store import replace_bronze
 from tallylake.codebook import ANSWER_COLUMNS
 from tallylake.load import Load
 from tallylake.operators.reshape import union_labelled
 from tallylake.profiling import capture, report
 from tallylake.profiling.attributes import COLUMN_KEY, count_missing, sketch_outliers
+from tallylake.profiling.bronze_tables import count_bronze_values, store_bronze_profile
 from tallylake.profiling.multiselect import find_multiselect, list_options
 from tallylake.profiling.silver_rules import MEASURES
+from tallylake.quality.checks import CheckInputs
 from tallylake.quality.suite import evaluate_checks
 from tallylake.runtime import run_together
 from tallylake.silver.store import store_tables
@@ -82,6 +85,16 @@ def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketch_outliers(_main_tables(Silver.derive(spark, data_dir)), MEASURES)
 
 
+def bronze_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files, and profile each Bronze table by the columns that were delivered."""
+    load = Load.scratch(spark, data_dir)
+    replace_bronze(load, load.raw.landing_files)
+    profile = store_bronze_profile(load, count_bronze_values(load.lake))
+    report.update_report(load, report.landed_attributes(profile))
+    delivered = profile.where("source_name IS NOT NULL").drop("column_name", "position", "data_type")
+    return public_columns(delivered).withColumnRenamed("source_name", "column_name")
+
+
 def silver_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and store completeness, distinct values and consistency of every Silver column."""
     load = Load.scratch(spark, data_dir)
@@ -92,7 +105,10 @@ def silver_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report completeness, uniqueness, consistency, accuracy and outliers of every attribute."""
     load = Load.scratch(spark, data_dir)
-    accuracy = partial(evaluate_checks, Silver(load.raw), set(report.ACCURACY_CHECKS.values()))
-    results, _ = run_together(spark, [accuracy, partial(store_tables, load, SILVER_TABLES)])
-    outcomes = {result.card.check_id: result.outcome for result in results}
-    return public_columns(report.store_attribute_report(load, outcomes))
+    jobs = [
+        partial(evaluate_checks, CheckInputs(load.raw), set(report.ACCURACY_CHECKS.values())),
+        partial(store_tables, load, SILVER_TABLES),
+        partial(replace_bronze, load, load.raw.landing_files),
+    ]
+    outcomes = {result.card.check_id: result.outcome for result in run_together(spark, jobs)[0]}
+    return public_columns(report.store_attribute_report(load, outcomes, count_bronze_values(load.lake)))

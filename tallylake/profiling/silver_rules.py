@@ -1,5 +1,7 @@
 """What the profiles expect of each Silver column. Findings here never stop a load."""
 
+from collections.abc import Sequence
+
 from tallylake import codebook
 from tallylake.answers.populations import COMPARABLE
 from tallylake.functions.sqltext import literals
@@ -41,20 +43,48 @@ SOURCE_RULES = {
     ),
 }
 
+
+def _is_band_of(band: str, value: str, limits: Sequence[int], labels: Sequence[str]) -> str:
+    cases = (f"WHEN {value} <= {limit} THEN '{label}'" for limit, label in zip(limits, labels[:-1], strict=True))
+    return f"{band} = CASE {' '.join(cases)} WHEN {value} > {limits[-1]} THEN '{labels[-1]}' END"
+
+
+# How each derived column follows from the others in its row.
+DERIVATION_RULES = {
+    tables.RESPONDENTS.name: {
+        "working": "working = (employee OR self_employed)",
+        "comparable": f"comparable = ({COMPARABLE})",
+        "experience_band": _is_band_of(
+            "experience_band", "years_coding", codebook.EXPERIENCE_LIMITS, codebook.EXPERIENCE_BANDS
+        ),
+        "pay_outlier": "pay_outlier = ((pay NOT BETWEEN {} AND {}) IS TRUE)".format(*codebook.PLAUSIBLE_PAY),
+    },
+    tables.TELEWORK.name: {
+        **{
+            f"{cv}_band": _is_band_of(f"{cv}_band", cv, codebook.CV_LIMITS, codebook.CV_BANDS)
+            for cv in ("persons_cv", "share_cv")
+        },
+        "reliable": f"reliable = (share_cv <= {codebook.RELIABLE_CV})",
+        "available": "available = (geo_level = 'country' "
+        f"OR mode_code NOT IN ({literals(codebook.NATION_ONLY_MODES)}))",
+    },
+    tables.OCCUPATION.name: {
+        "period_code": "period_code = format_string('%04d%02d', ref_year, ref_quarter)",
+        "tech_proxy": f"tech_proxy = (activity_code = '{codebook.TECH_PROXY}')",
+    },
+}
+
 # Rules that hold unless the load itself is wrong. The full report adds them.
 LOAD_RULES = {
     tables.RESPONDENTS.name: {
+        **DERIVATION_RULES[tables.RESPONDENTS.name],
         "vintage": tables.KNOWN_VINTAGE,
-        "working": "working = (employee OR self_employed)",
         "arrangement": tables.KNOWN_ARRANGEMENT,
-        "comparable": f"comparable = ({COMPARABLE})",
         "country": "country = trim(country)",
         "size_band": f"size_band BETWEEN 1 AND {len(codebook.SIZE_BANDS)}",
         "dev_role": "dev_role <> ''",
         "years_coding": tables.RESPONDENT_RANGES["years_range"],
-        "experience_band": f"experience_band IN ({literals(codebook.EXPERIENCE_BANDS)})",
         "pay": tables.RESPONDENT_RANGES["pay_range"],
-        "pay_outlier": "pay IS NOT NULL OR NOT pay_outlier",
     },
     tables.CROSSWALK.name: {
         "vintage": tables.KNOWN_VINTAGE,
@@ -69,12 +99,11 @@ LOAD_RULES = {
         **{f"{m}_sign": f"{m}_sign IN ({_SIGNS})" for m in codebook.TELEWORK_MEASURES.values()},
         "share_pct": tables.TELEWORK_RANGES["share_range"],
         "geo_level": f"(geo_level = 'country') = (territory_code = '{codebook.NATION_CODE}')",
-        "reliable": f"reliable = (share_cv <= {codebook.RELIABLE_CV})",
-        "available": "available OR geo_level = 'territory'",
+        **DERIVATION_RULES[tables.TELEWORK.name],
     },
     tables.OCCUPATION.name: {
         "territory_code": f"left(territory_code, 1) IN ({literals(codebook.MACRO_REGIONS)})",
-        "period_code": "try_cast(period_code AS INT) = ref_year * 100 + ref_quarter",
+        **DERIVATION_RULES[tables.OCCUPATION.name],
         "ref_quarter": "ref_quarter BETWEEN 1 AND 4",
         "persons_k": tables.OCCUPATION_RANGES["persons_range"],
         "persons_k_sign": f"persons_k_sign IN ({_SIGNS})",

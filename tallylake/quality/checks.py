@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +11,28 @@ from tallylake.codebook import TELEWORK_QUARTER
 from tallylake.monitoring.results import FAILED, MEASURED, PASSED, RECORDED, REVIEW
 from tallylake.operators.reshape import union_labelled
 from tallylake.quality import drift, respondents, sheets, statistics
+from tallylake.runtime import materialise
 from tallylake.silver.cells import DATASETS
 from tallylake.silver.tables import Silver
 
 
+class CheckInputs(Silver):
+    """Silver, and the two narrow tables through which checks see the raw answer sheets."""
+
+    @cached_property
+    def sheets(self) -> DataFrame:
+        return sheets.checked_columns(self.raw.survey_responses)
+
+    @cached_property
+    def paired(self) -> DataFrame:
+        return respondents.pair_with_sheets(self.respondents, self.sheets)
+
+    def share(self) -> None:
+        """Store both, so that any number of checks cost one scan of the sheets and one pairing."""
+        self.sheets = materialise(self.sheets)
+        self.paired = materialise(self.paired)
+
+
 def _judged(otherwise: str = FAILED) -> str:
     return f"IF(count_if(NOT passed) = 0, '{PASSED}', '{otherwise}')"
 
@@ -25,13 +44,16 @@ class Check:
     The words that describe it in the results are in `checks.toml`, under the same name.
     """
 
-    evidence: Callable[[Silver], DataFrame]
+    evidence: Callable[[CheckInputs], DataFrame]
     figures: Mapping[str, str]
     outcome: str = f"'{MEASURED}'"
 
 
 def _extract_audit(silver: Silver) -> DataFrame:
-    audits = {d.name: statistics.extract_audit(d.records(silver.raw), d) for d in DATASETS}
+    audits = {
+        dataset.name: statistics.extract_audit(dataset.records(silver.raw), silver.set_aside(dataset))
+        for dataset in DATASETS
+    }
     return union_labelled("dataset", audits)
 
 
@@ -42,7 +64,7 @@ def _symbol_inventory(silver: Silver) -> DataFrame:
 
 CHECKS = {
     "snapshot_regression_check": Check(
-        lambda s: drift.snapshot_regression(s.raw.survey_responses, s.crosswalk),
+        lambda s: drift.snapshot_regression(s.sheets, s.crosswalk, s.respondents),
         {"changed figures": "count_if(NOT passed)"},
         _judged(),
     ),
@@ -61,7 +83,7 @@ CHECKS = {
         _judged(),
     ),
     "arrangement_option_drift": Check(
-        lambda s: drift.option_drift(s.raw.survey_responses, s.crosswalk, s.question_grid),
+        lambda s: drift.option_drift(s.sheets, s.crosswalk, s.question_grid),
         {
             "unmapped labels": "count_if(status = 'unmapped')",
             "unused rules": "count_if(status = 'unused')",
@@ -70,22 +92,22 @@ CHECKS = {
         _judged(),
     ),
     "size_label_check": Check(
-        lambda s: respondents.size_labels(s.respondents, s.raw.survey_responses),
+        lambda s: respondents.size_labels(s.paired),
         {"sizes without a band": "sum(unmapped)", "typographic quotes left": "sum(curly_left)"},
         _judged(),
     ),
     "response_id_uniqueness": Check(
-        lambda s: sheets.id_uniqueness(s.raw.survey_responses),
+        lambda s: sheets.id_uniqueness(s.sheets),
         {"repeated ids": "sum(repeated_ids)", "unreadable ids": "sum(bad_ids)"},
         _judged(),
     ),
     "years_censoring_report": Check(
-        lambda s: sheets.years_censoring(s.raw.survey_responses),
+        lambda s: sheets.years_censoring(s.sheets),
         {"censored answers": "sum(low_label + high_label + capped)", "lost answers": "sum(lost)"},
         _judged(otherwise=REVIEW),
     ),
     "role_multivalue_loss": Check(
-        lambda s: sheets.role_loss(s.raw.survey_responses),
+        lambda s: sheets.role_loss(s.sheets),
         {"answers with several roles": "sum(multi_valued)", "roles dropped": "sum(discarded)"},
         _judged(),
     ),
@@ -117,9 +139,7 @@ CHECKS = {
         _judged(),
     ),
     "column_presence_by_vintage": Check(
-        lambda s: drift.column_presence(
-            s.raw.survey_responses, s.raw.survey_batches, s.question_grid
-        ),
+        lambda s: drift.column_presence(s.sheets, s.raw.survey_batches, s.question_grid),
         {
             "absent columns": "count_if(absence = 'structural')",
             "wholly blank columns": "count_if(absence = 'total')",
@@ -127,7 +147,7 @@ CHECKS = {
         },
     ),
     "currency_format_check": Check(
-        lambda s: sheets.currency_format(s.raw.survey_responses),
+        lambda s: sheets.currency_format(s.sheets),
         {
             "answers": "sum(filled)",
             "with a tab": "sum(with_tab)",
@@ -146,11 +166,11 @@ CHECKS = {
         },
     ),
     "published_count_reconciliation": Check(
-        lambda s: sheets.published_counts(s.raw.survey_responses, s.raw.survey_batches),
+        lambda s: sheets.published_counts(s.sheets, s.raw.survey_batches),
         {"rows beyond the published": "sum(gap)", "vintages explained": "count_if(explained)"},
     ),
     "nonresponse_structure": Check(
-        lambda s: respondents.nonresponse(s.respondents, s.raw.survey_responses),
+        lambda s: respondents.nonresponse(s.paired),
         {
             "workers": "sum(workers)",
             "skipped the workplace block": "sum(block_empty)",

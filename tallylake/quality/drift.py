@@ -7,7 +7,7 @@ from tallylake.answers.pay import describe_pay
 from tallylake.answers.populations import FROM_HOME_COUNTRY, INFORMED
 from tallylake.bronze.questionnaire import header_columns
 from tallylake.codebook import ANSWER_COLUMNS, VINTAGES
-from tallylake.functions.text import filled_sql, null_if_blank
+from tallylake.functions.text import null_if_blank
 from tallylake.operators.reshape import melt, named, union_all, union_labelled
 from tallylake.quality.sheets import currency_tabs
 from tallylake.runtime import materialise, small_frame
@@ -21,13 +21,13 @@ SNAPSHOT_PAY = ("min_pay", "max_pay", "p50", "mean_pay")
 SNAPSHOT_TOLERANCES = {"mean_pay": "< 1", "pct_tab": "<= 0.05D"}
 
 
-def column_presence(responses: DataFrame, batches: DataFrame, grid: DataFrame) -> DataFrame:
+def column_presence(sheets: DataFrame, batches: DataFrame, grid: DataFrame) -> DataFrame:
     """Per vintage and answer column: whether it was absent, left blank, asked or reworded."""
     key = ["vintage", "column_name"]
     pairs = [(vintage, name) for vintage in VINTAGES for name in ANSWER_COLUMNS]
-    expected = small_frame(responses.sparkSession, pairs, "vintage int, column_name string")
-    filled = {name: f"count(*) FILTER (WHERE {filled_sql(name)})" for name in ANSWER_COLUMNS}
-    per_vintage = responses.groupBy("vintage").agg(*named(row_count="count(*)", **filled))
+    expected = small_frame(sheets.sparkSession, pairs, "vintage int, column_name string")
+    filled = {name: f"count_if(has_{name})" for name in ANSWER_COLUMNS}
+    per_vintage = sheets.groupBy("vintage").agg(*named(row_count="count(*)", **filled))
     counts = melt(per_vintage, ["vintage", "row_count"], ANSWER_COLUMNS, "filled_rows")
     listed = header_columns(batches).distinct().withColumn("in_header", F.lit(True))
     questions = grid.selectExpr(
@@ -83,11 +83,11 @@ def option_drift(responses: DataFrame, crosswalk: DataFrame, grid: DataFrame) ->
     )
 
 
-def snapshot_regression(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def snapshot_regression(responses: DataFrame, crosswalk: DataFrame, current: DataFrame) -> DataFrame:
     """Key figures of each vintage now and at its first extraction; a change means republication."""
     by = ["extraction", "vintage"]
     extractions = {"snapshot": first_extraction(responses), "current": responses}
-    versions = {name: build_respondents(rows, crosswalk) for name, rows in extractions.items()}
+    versions = {"snapshot": build_respondents(extractions["snapshot"], crosswalk), "current": current}
     respondents = union_labelled("extraction", versions)
     measured = materialise(respondents.select(*by, "pay", *named(**SNAPSHOT_COUNTS)))
     counts = measured.groupBy(*by).agg(*named(**{n: f"count_if({n})" for n in SNAPSHOT_COUNTS}))

@@ -1,23 +1,27 @@
 """Quality checks that run straight from a folder of raw tables, singly or as the whole suite."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.load import Load
-from tallylake.quality.checks import CHECKS
+from tallylake.quality.checks import CHECKS, CheckInputs
 from tallylake.quality.respondents import mapping_evidence
 from tallylake.quality.suite import run_suite
-from tallylake.silver.store import store_tables
-from tallylake.silver.tables import SILVER_TABLES, Silver
+from tallylake.runtime import run_together
+from tallylake.silver.store import store_occupation, store_tables, store_telework
+from tallylake.silver.tables import CROSSWALK, QUESTION_GRID, RESPONDENTS, Silver
 
 
 def _evidence(check: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return CHECKS[check].evidence(Silver.derive(spark, data_dir))
+    return CHECKS[check].evidence(CheckInputs.derive(spark, data_dir))
 
 
 def quality_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all registered checks, store their results and history, and list their outcomes."""
     load = Load.scratch(spark, data_dir)
-    store_tables(load, SILVER_TABLES)
+    survey = partial(store_tables, wanted=(RESPONDENTS, CROSSWALK, QUESTION_GRID))
+    run_together(spark, [partial(store, load) for store in (survey, store_telework, store_occupation)])
     return run_suite(load)
 
 

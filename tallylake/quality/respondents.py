@@ -1,8 +1,5 @@
 """Checks on the harmonised respondents: who is missing from the answers, and why."""
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from tallylake.answers.populations import FROM_HOME_COUNTRY, INFORMED
 from tallylake.answers.remote_rates import PUBLISHABLE
 from tallylake.codebook import UNSURE_BAND
 from tallylake.functions.formulas import percent
-from tallylake.functions.text import RIGHT_QUOTE, is_blank, is_filled, null_if_blank
+from tallylake.functions.text import RIGHT_QUOTE, null_if_blank
 from tallylake.operators.reshape import named
 from tallylake.silver.respondents import with_raw_answers
 
@@ -58,10 +55,24 @@ def completeness(respondents: DataFrame) -> DataFrame:
     return per_vintage.select("*", *shares).withColumn("passed", F.expr(passed))
 
 
-def size_labels(respondents: DataFrame, responses: DataFrame) -> DataFrame:
+def pair_with_sheets(respondents: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Respondents beside flags of their raw rows (`checked_columns`), and how many `partners`."""
+    raw_flags = named(
+        was_curly=f"contains(org_size, '{RIGHT_QUOTE}')",
+        skipped_block=" AND ".join(f"NOT has_{name}" for name in WORKPLACE_QUESTIONS),
+        went_on=" OR ".join(f"has_{name}" for name in LATER_QUESTIONS),
+    )
+    # The join has already partitioned by record, so counting the partners costs no shuffle.
+    return with_raw_answers(respondents, sheets, raw_flags).selectExpr(
+        *("vintage", "working", "employee", "arrangement", "size_source", "size_band"),
+        *("was_curly", "skipped_block", "went_on"),
+        "count(went_on) OVER (PARTITION BY _record_id) AS partners",
+    )
+
+
+def size_labels(paired: DataFrame) -> DataFrame:
     """Per vintage: whether each size label has a band, and no typographic apostrophe was lost."""
     expected = f"IF(vintage = {REDESIGNED_VINTAGE}, {REDESIGNED_SIZE_LABELS}, {SIZE_LABELS})"
-    delivered = named(was_curly=f"contains(org_size, '{RIGHT_QUOTE}')")
     counts = named(
         labels="count(DISTINCT size_source)",
         expected_labels=expected,
@@ -71,7 +82,6 @@ def size_labels(respondents: DataFrame, responses: DataFrame) -> DataFrame:
         curly_left=f"count_if(contains(size_source, '{RIGHT_QUOTE}'))",
     )
     passed = "labels = expected_labels AND raw_curly = unsure AND unmapped + curly_left = 0"
-    paired = with_raw_answers(respondents, responses, delivered)
     return paired.groupBy("vintage").agg(*counts).withColumn("passed", F.expr(passed))
 
 
@@ -95,19 +105,11 @@ def sample_sizes(respondents: DataFrame) -> DataFrame:
     return per_country.withColumn("publishable", F.expr(PUBLISHABLE))
 
 
-def nonresponse(respondents: DataFrame, responses: DataFrame) -> DataFrame:
+def nonresponse(paired: DataFrame) -> DataFrame:
     """Per vintage: workers without an arrangement who skipped the workplace block but went on.
 
     The job fails unless every worker pairs with exactly one raw row.
     """
-    raw_flags = named(
-        skipped_block=reduce(and_, map(is_blank, WORKPLACE_QUESTIONS)),
-        went_on=reduce(or_, map(is_filled, LATER_QUESTIONS)),
-    )
-    # The join has already partitioned by record, so counting the partners costs no shuffle.
-    paired = with_raw_answers(respondents.where("working"), responses, raw_flags).selectExpr(
-        "*", "count(went_on) OVER (PARTITION BY _record_id) AS partners"
-    )
     unpaired = "raise_error('pairing with the raw rows lost or doubled a worker')"
     counts = named(
         workers=f"IF(bool_and(partners = 1), count(*), {unpaired})",
@@ -121,4 +123,4 @@ def nonresponse(respondents: DataFrame, responses: DataFrame) -> DataFrame:
         block_empty=f"count_if({_MISSING} AND skipped_block)",
         answered_elsewhere=f"count_if({_MISSING} AND skipped_block AND went_on)",
     )
-    return paired.groupBy("vintage").agg(*counts)
+    return paired.where("working").groupBy("vintage").agg(*counts)

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from tallylake import codebook
 from tallylake.functions.formulas import percent
 from tallylake.functions.numbers import whole_number
-from tallylake.functions.text import (
-    ITEM_SEPARATOR,
-    count_filled,
-    is_blank,
-    is_filled,
-    null_if_blank,
-)
+from tallylake.functions.text import ITEM_SEPARATOR, filled_sql, is_filled, null_if_blank
 from tallylake.operators.order_statistics import smallest_values, value_counts
 from tallylake.operators.reshape import counts_where, named
 
@@ -23,6 +17,26 @@ CURRENCY_EXAMPLES = 5
 FEW_ANSWERS = 3
 # The only vintage in which several roles could be ticked.
 MULTI_ROLE_VINTAGE = 2022
+# The answers whose text some check reads. Of the others it only matters whether they are filled.
+CHECKED_ANSWERS = (
+    "response_id",
+    "main_branch",
+    "employment",
+    "remote_work",
+    "years_code",
+    "dev_type",
+    "org_size",
+    "country",
+    "currency",
+    "converted_comp_yearly",
+    "job_sat",
+)
+
+
+def checked_columns(responses: DataFrame) -> DataFrame:
+    """All that the checks need of the raw sheets: a few answers, and `has_<answer>` for each."""
+    flags = (f"({filled_sql(name)}) IS TRUE AS has_{name}" for name in codebook.ANSWER_COLUMNS)
+    return responses.selectExpr("record_id", "vintage", "ingested_at", *CHECKED_ANSWERS, *flags)
 
 
 def id_uniqueness(responses: DataFrame) -> DataFrame:
@@ -69,17 +83,17 @@ def currency_format(responses: DataFrame) -> DataFrame:
     )
 
 
-def published_counts(responses: DataFrame, batches: DataFrame) -> DataFrame:
+def published_counts(sheets: DataFrame, batches: DataFrame) -> DataFrame:
     """Per vintage: delivered less published rows, and whether a simple cause explains the gap."""
-    answered = count_filled(name for name in codebook.ANSWER_COLUMNS if name != "response_id")
+    answered = " + ".join(f"int(has_{n})" for n in codebook.ANSWER_COLUMNS if n != "response_id")
     hypotheses = {
         "no_answer_rows": "answered = 0",
         "few_answer_rows": f"answered <= {FEW_ANSWERS}",
         "blank_branch_rows": "blank_branch",
     }
-    per_sheet = named(answered=answered, blank_branch=is_blank("main_branch"))
+    per_sheet = named(answered=answered, blank_branch="NOT has_main_branch")
     delivered = (
-        responses.select("vintage", "response_id", *per_sheet)
+        sheets.select("vintage", "response_id", *per_sheet)
         .groupBy("vintage", "response_id")
         .agg(*named(sheets="count(*)"), *counts_where(**hypotheses))
         .groupBy("vintage")

@@ -11,7 +11,7 @@ from tallylake.functions.formulas import percent
 from tallylake.functions.numbers import recode
 from tallylake.operators.reshape import named, union_all, union_labelled
 from tallylake.runtime import materialise, small_frame
-from tallylake.silver.cells import CELL_KEY, CELL_ORDER, Dataset, parse_cells
+from tallylake.silver.cells import SUPERSEDED
 
 # Figures are published in whole thousands, so each may be off by half a unit, and a sum by half
 # a unit per term.
@@ -24,7 +24,7 @@ def _persons_where(code_column: str, code: str) -> str:
     return f"max(persons_k) FILTER (WHERE {code_column} = '{code}')"
 
 
-def extract_audit(records: DataFrame, dataset: Dataset) -> DataFrame:
+def extract_audit(records: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Per extract: its label record, its repeated cells, and what became of all its records."""
     is_label = F.expr("record_no = 0") & figure("v").isNull()
     structure = (
@@ -32,22 +32,16 @@ def extract_audit(records: DataFrame, dataset: Dataset) -> DataFrame:
         .agg(*named(labels=F.count_if(is_label), records="count_if(record_no > 0)"))
         .selectExpr("extract_id", "labels", "records")
     )
-    valid = parse_cells(records, dataset).where("fault IS NULL")
-    current = (
-        valid.groupBy(*CELL_KEY)
-        .agg(*named(extract_id=f"max(struct({', '.join(CELL_ORDER)})).extract_id"))
-        .selectExpr("extract_id", "1 AS current")
-    )
     counts = named(
         header_ok="sum(labels) > 0",
         data_records="sum(records)",
         repeated_cells="count_if(records > 1)",
-        current_records="count(current)",
-        superseded_records="count(valid) - count(current)",
-        rejected_records="sum(records) - count(valid)",
+        current_records="sum(records) - count(status)",
+        superseded_records=f"count_if(status = '{SUPERSEDED}')",
+        rejected_records=f"count_if(status <> '{SUPERSEDED}')",
     )
     return (
-        union_all([structure, valid.selectExpr("extract_id", "1 AS valid"), current])
+        union_all([structure, set_aside.select("extract_id", "status")])
         .groupBy("extract_id")
         .agg(*counts)
         .selectExpr("*", "header_ok AND repeated_cells = 0 AND rejected_records = 0 AS passed")

@@ -11,9 +11,8 @@ from tallylake.load import Load
 from tallylake.monitoring.results import QUALITY_STAGE, CheckCard, CheckResult
 from tallylake.monitoring.store import record_and_judge
 from tallylake.operators.reshape import named
-from tallylake.quality.checks import CHECKS
-from tallylake.runtime import run_together, small_frame
-from tallylake.silver.tables import Silver
+from tallylake.quality.checks import CHECKS, CheckInputs
+from tallylake.runtime import run_together, scratch_scope, small_frame
 
 ROWS_CHECKED = "rows checked"
 
@@ -25,10 +24,10 @@ def declared_checks() -> dict[str, CheckCard]:
     return {name: CheckCard(check_id=name, **card) for name, card in cards.items()}
 
 
-def evaluate_check(silver: Silver, name: str) -> CheckResult:
+def evaluate_check(inputs: CheckInputs, name: str) -> CheckResult:
     """Reduce a check's evidence to one row on the cluster, and fetch only that."""
     check = CHECKS[name]
-    evidence = check.evidence(silver)
+    evidence = check.evidence(inputs)
     failed = "count_if(NOT passed)" if "passed" in evidence.columns else "NULL"
     figures = {ROWS_CHECKED: "count(*)", **check.figures}
     summary = evidence.agg(*named(_outcome=check.outcome, _failed=failed, **figures)).first()
@@ -36,13 +35,16 @@ def evaluate_check(silver: Silver, name: str) -> CheckResult:
     return CheckResult(declared_checks()[name], summary["_outcome"], found, summary["_failed"])
 
 
-def evaluate_checks(silver: Silver, names: Iterable[str]) -> list[CheckResult]:
-    return run_together(silver.raw.spark, [partial(evaluate_check, silver, name) for name in names])
+def evaluate_checks(inputs: CheckInputs, names: Iterable[str]) -> list[CheckResult]:
+    return run_together(inputs.raw.spark, [partial(evaluate_check, inputs, name) for name in names])
 
 
 def run_suite(load: Load) -> DataFrame:
     """Check the stored Silver tables, store the results, and only then let a strict run stop."""
-    results = evaluate_checks(Silver(load.raw, load.lake), CHECKS)
+    inputs = CheckInputs(load.raw, load.lake)
+    with scratch_scope(load.spark):
+        inputs.share()
+        results = evaluate_checks(inputs, CHECKS)
     record_and_judge(load, QUALITY_STAGE, results, list(declared_checks()))
     rows = [
         (r.card.check_id, r.figures[ROWS_CHECKED], r.affected_rows, r.outcome, r.measured)

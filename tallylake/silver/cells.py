@@ -155,14 +155,18 @@ def parse_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def classify_cells(records: DataFrame, dataset: Dataset) -> DataFrame:
+def classify_cells(cells: DataFrame) -> DataFrame:
     """`parse_cells` with a `status`: the fault, 'superseded' by a later fetch, or 'current'."""
-    cells = parse_cells(records, dataset)
     status = f"coalesce(fault, IF(superseded, '{SUPERSEDED}', '{CURRENT}')) AS status"
     flagged = flag_superseded(cells, CELL_KEY, CELL_ORDER, competing="fault IS NULL")
     return flagged.selectExpr(*cells.columns, status).drop("fetched_at", "fault")
 
 
+def unused_cells(cells: DataFrame) -> DataFrame:
+    """The parsed cells that are faulty or superseded, with their `status`."""
+    return classify_cells(cells).where(F.col("status") != CURRENT)
+
+
 def describe_faults(cells: DataFrame, dataset: Dataset) -> DataFrame:
     """The `status` of each faulty classified cell, and in `cause` the value that is to blame."""
     cause = f"""CASE WHEN status = 'no_header' THEN concat('extract ', extract_id)

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.load import Load
 from tallylake.operators.reshape import union_labelled
+from tallylake.runtime import materialised
 from tallylake.silver import store
 from tallylake.silver.cells import DATASETS, classify_cells, extract_roles
 from tallylake.silver.deliveries import overwrite_if_valid
-from tallylake.silver.respondents import build_quarantine, changes_since_first_extraction
+from tallylake.silver.respondents import (
+    build_quarantine,
+    changes_since_first_extraction,
+    find_rejected,
+    harmonise,
+    type_sheets,
+)
 from tallylake.silver.tables import QUARANTINE, Silver
 from tallylake.sources.raw import RawTables
 from tallylake.storage.table import public_columns
@@ -26,8 +33,10 @@ def silver_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every answer sheet that stays out of Silver, and list each with its reason."""
     load = Load.scratch(spark, data_dir)
-    rejected = build_quarantine(load.raw.survey_responses, Silver(load.raw).crosswalk)
-    stored = load.lake.replace(QUARANTINE, rejected)
+    responses = load.raw.survey_responses
+    sheets = harmonise(type_sheets(responses), Silver(load.raw).crosswalk)
+    with materialised(find_rejected(sheets)) as rejected:
+        stored = load.lake.replace(QUARANTINE, build_quarantine(responses, rejected))
     return stored.select("record_id", "batch_id", "vintage", "reason", "offending")
 
 
@@ -60,8 +69,8 @@ def stat_header_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_cell_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every statistical cell, and tell current ones from faulty and revised ones."""
-    raw = RawTables(spark, data_dir)
-    cells = {dataset.name: classify_cells(dataset.records(raw), dataset) for dataset in DATASETS}
+    silver = Silver.derive(spark, data_dir)
+    cells = {dataset.name: classify_cells(silver.cells(dataset)) for dataset in DATASETS}
     return public_columns(union_labelled("dataset", cells))
 
 

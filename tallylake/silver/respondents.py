@@ -15,6 +15,7 @@ from tallylake.functions import numbers, text
 from tallylake.functions.sqltext import literals
 from tallylake.operators.compare import count_copies
 from tallylake.operators.reshape import named
+from tallylake.operators.sparse_join import sparse_join
 from tallylake.operators.versions import flag_superseded, latest_per_key
 from tallylake.runtime import broadcast_if_small, materialise
 from tallylake.storage.table import public_columns
@@ -50,6 +51,10 @@ IN_FIRST_EXTRACTION = "ingested_at < try_make_timestamp(vintage, 10, 1, 0, 0, 0,
 
 BAD_ID, SUPERSEDED = "bad_id", "superseded"
 UNMAPPED, NEGATIVE_PAY = "unmapped_arrangement", "negative_pay"
+# The raw value behind each `reason`.
+OFFENDING = f"""CASE reason WHEN '{UNMAPPED}' THEN remote_work
+                            WHEN '{NEGATIVE_PAY}' THEN converted_comp_yearly
+                            ELSE response_id END"""
 
 
 @cache
@@ -110,9 +115,9 @@ def harmonise(sheets: DataFrame, crosswalk: DataFrame, extra: Sequence[str] = ()
     return mapped.withColumns(_derived_answers()).selectExpr(*RESPONDENT_COLUMNS, *extra)
 
 
-def rejection(respondent: str = "response_id", superseded: str = "false") -> Column:
+def rejection(superseded: str = "false") -> Column:
     """The first reason why a sheet with `arrangement` and `pay` stays out of Silver, or null."""
-    return F.expr(f"""CASE WHEN {respondent} IS NULL THEN '{BAD_ID}'
+    return F.expr(f"""CASE WHEN response_id IS NULL THEN '{BAD_ID}'
                            WHEN {superseded} THEN '{SUPERSEDED}'
                            WHEN arrangement IS NULL THEN '{UNMAPPED}'
                            WHEN pay < 0 THEN '{NEGATIVE_PAY}' END""")
@@ -127,24 +132,22 @@ def build_respondents(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return harmonise(latest, crosswalk).where(rejection().isNull())
 
 
-def build_quarantine(responses: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The raw rows that stay out of Silver, with their `reason` and the `offending` value."""
-    sheets = responses.withColumns(
-        {
-            "_respondent": numbers.whole_number("response_id"),
-            "pay": numbers.number("converted_comp_yearly"),
-        }
-    )
-    versions = flag_superseded(sheets, ("_respondent", "vintage"), ("ingested_at", "record_id"))
-    offending = f"""CASE reason WHEN '{UNMAPPED}' THEN remote_work
-                                WHEN '{NEGATIVE_PAY}' THEN converted_comp_yearly
-                                ELSE response_id END"""
-    return (
-        with_arrangement(versions, crosswalk, "remote_work")
-        .withColumn("reason", rejection("_respondent", "superseded"))
-        .where("reason IS NOT NULL")
-        .selectExpr(*responses.columns, "reason", f"{offending} AS offending")
+def find_rejected(sheets: DataFrame) -> DataFrame:
+    """The harmonised sheets that stay out of Silver: their id, label and `reason`."""
+    judged = flag_superseded(sheets, RESPONDENT_KEY, VERSION_ORDER).select(
+        "_record_id", "vintage", "arrangement_source", *named(reason=rejection("superseded"))
     )
+    return judged.where("reason IS NOT NULL")
+
+
+def build_quarantine(responses: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The raw rows of the stored `find_rejected`, with their `reason` and the `offending` value.
+
+    The raw text of all other rows is dropped at the scan and never shuffled.
+    """
+    reasons = rejected.selectExpr("_record_id AS record_id", "reason")
+    rows = sparse_join(responses, reasons, "record_id")
+    return rows.selectExpr(*responses.columns, "reason", f"{OFFENDING} AS offending")
 
 
 def with_raw_answers(

@@ -1,4 +1,4 @@
-"""The two Silver tables of official statistics, made from the current valid cells."""
+"""The two Silver tables of official statistics, made from the current valid parsed cells."""
 
 from functools import cache
 
@@ -10,7 +10,7 @@ from tallylake.functions.figures import precision_band
 from tallylake.functions.sqltext import literals
 from tallylake.operators.reshape import named
 from tallylake.operators.versions import latest_per_key
-from tallylake.silver.cells import CELL_ORDER, OCCUPATION_DATA, TELEWORK_DATA, parse_cells
+from tallylake.silver.cells import CELL_ORDER
 
 
 @cache
@@ -36,7 +36,7 @@ def _telework_columns() -> list[Column]:
     )
 
 
-def build_telework(records: DataFrame) -> DataFrame:
+def build_telework(cells: DataFrame) -> DataFrame:
     """One row per place and mode, with the four measures, their signs and precision bands.
 
     Picking each cell's latest version and pivoting the variables share one pre-aggregated shuffle.
@@ -47,8 +47,7 @@ def build_telework(records: DataFrame) -> DataFrame:
         for variable, measure in codebook.TELEWORK_MEASURES.items()
     }
     return (
-        parse_cells(records, TELEWORK_DATA)
-        .where("fault IS NULL")
+        cells.where("fault IS NULL")
         .groupBy("territory_code", "category_code")
         .agg(*named(**latest_cells))
         .select(*_telework_columns())
@@ -62,9 +61,9 @@ def telework_cells(telework: DataFrame) -> DataFrame:
     return telework.selectExpr(f"explode(array({present})) AS present").where("present")
 
 
-def build_occupation(records: DataFrame) -> DataFrame:
+def build_occupation(cells: DataFrame) -> DataFrame:
     """One row per territory, quarter and activity, with people at work in thousands."""
-    valid = parse_cells(records, OCCUPATION_DATA).where("fault IS NULL")
+    valid = cells.where("fault IS NULL")
     key = ("territory_code", "period_code", "category_code")
     return latest_per_key(valid, key, CELL_ORDER).selectExpr(
         "territory_code",

@@ -1,28 +1,35 @@
 """Storing Silver. A table is published once its rules hold and every input row is explained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylake.errors import DataError
 from tallylake.load import Load
 from tallylake.operators.reshape import union_labelled
+from tallylake.operators.sparse_join import sparse_join
 from tallylake.quality.statistics import national_totals
-from tallylake.runtime import run_together
+from tallylake.runtime import materialise, materialised, run_together
 from tallylake.silver import tables
 from tallylake.silver.cells import (
-    CURRENT,
     OCCUPATION_DATA,
     TELEWORK_DATA,
     Dataset,
-    classify_cells,
     describe_faults,
+    parse_cells,
+    unused_cells,
 )
 from tallylake.silver.crosswalk import build_crosswalk, faulty_rules
 from tallylake.silver.questions import build_question_grid
-from tallylake.silver.respondents import UNMAPPED, build_quarantine, build_respondents
+from tallylake.silver.respondents import (
+    UNMAPPED,
+    build_quarantine,
+    find_rejected,
+    harmonise,
+    type_sheets,
+)
 from tallylake.silver.statistics import build_occupation, build_telework, telework_cells
 from tallylake.silver.tables import Silver
 from tallylake.storage.lakehouse import Candidate
@@ -42,22 +49,32 @@ def store_crosswalk(load: Load) -> DataFrame:
     return load.lake.publish(candidate)
 
 
-def store_respondents(load: Load) -> DataFrame:
-    """Replace the crosswalk, the quarantine and the respondents; report unmapped labels."""
-    lake, responses = load.lake, load.raw.survey_responses
-    crosswalk = store_crosswalk(load)
-
-    def quarantine() -> DataFrame:
-        rejected = lake.replace(tables.QUARANTINE, build_quarantine(responses, crosswalk))
-        unmapped = rejected.where(F.col("reason") == UNMAPPED).select("vintage", "offending")
-        load.report_rows("work arrangements without a crosswalk rule", unmapped)
-        return rejected
+def report_unmapped(load: Load, judged: DataFrame, batch: int | None = None) -> None:
+    """Report the labels of the sheets whose `reason` is that the crosswalk has no rule for them."""
+    unmapped = judged.where(F.col("reason") == UNMAPPED)
+    labels = unmapped.selectExpr("vintage", "arrangement_source AS label")
+    load.report_rows("work arrangements without a crosswalk rule", labels, batch)
 
-    def stage() -> Candidate:
-        return lake.stage(tables.RESPONDENTS, build_respondents(responses, crosswalk))
 
-    rejected, candidate = run_together(load.spark, [quarantine, stage])
-    require_accounted(tables.RESPONDENTS, responses, written=candidate.rows, rejected=rejected)
+def store_respondents(load: Load) -> DataFrame:
+    """Replace the crosswalk, the quarantine and the respondents; report unmapped labels.
+
+    Sheets are typed once and judged once, on their keys. Both tables are then cut from that
+    judgement, and only the rejected rows are shuffled for it.
+    """
+    lake, responses, received = load.lake, load.raw.survey_responses, Observation()
+    typed = type_sheets(responses).observe(received, F.count("*").alias("rows"))
+    with materialised(harmonise(typed, store_crosswalk(load))) as sheets:
+        rejected = materialise(find_rejected(sheets))
+        accepted = sparse_join(sheets, rejected, "_record_id", "left_anti").select(*sheets.columns)
+        jobs = [
+            partial(lake.replace, tables.QUARANTINE, build_quarantine(responses, rejected)),
+            partial(lake.stage, tables.RESPONDENTS, accepted),
+            partial(report_unmapped, load, rejected),
+        ]
+        quarantine, candidate, _ = run_together(load.spark, jobs)
+    parts = {"written": candidate.rows, "rejected": quarantine}
+    require_accounted(tables.RESPONDENTS, received.get["rows"], **parts)
     return lake.publish(candidate)
 
 
@@ -68,11 +85,7 @@ def store_question_grid(load: Load) -> DataFrame:
 
 def store_telework(load: Load) -> DataFrame:
     """Replace the telework table; report faulty cells and totals that differ from the published."""
-    records = load.raw.telework_records
-    stage = partial(load.lake.stage, tables.TELEWORK, build_telework(records))
-    set_aside = partial(_set_aside, load, TELEWORK_DATA, tables.TELEWORK_SET_ASIDE)
-    candidate, unused = run_together(load.spark, [stage, set_aside])
-    require_accounted(tables.TELEWORK, records, written=telework_cells(candidate.rows), **unused)
+    candidate = _stage_cells(load, TELEWORK_DATA, tables.TELEWORK, build_telework, telework_cells)
     differing = national_totals(candidate.rows, load.raw.published_totals).where("NOT passed")
     load.report_rows(
         "national figures that differ from the published ones",
@@ -83,11 +96,7 @@ def store_telework(load: Load) -> DataFrame:
 
 def store_occupation(load: Load) -> DataFrame:
     """Replace the quarterly employment table; report faulty cells."""
-    records = load.raw.occupation_records
-    stage = partial(load.lake.stage, tables.OCCUPATION, build_occupation(records))
-    set_aside = partial(_set_aside, load, OCCUPATION_DATA, tables.OCCUPATION_SET_ASIDE)
-    candidate, unused = run_together(load.spark, [stage, set_aside])
-    require_accounted(tables.OCCUPATION, records, written=candidate.rows, **unused)
+    candidate = _stage_cells(load, OCCUPATION_DATA, tables.OCCUPATION, build_occupation)
     return load.lake.publish(candidate)
 
 
@@ -108,18 +117,35 @@ def store_tables(load: Load, wanted: Sequence[Table]) -> Silver:
     return Silver(load.raw, load.lake)
 
 
-def require_accounted(table: Table, received: DataFrame, **parts: DataFrame) -> None:
-    """Stop unless the rows of `parts` add up to those received."""
-    frames = {name: df.select() for name, df in {"received": received, **parts}.items()}
+def require_accounted(table: Table, received: int, **parts: DataFrame) -> None:
+    """Stop unless the rows of `parts` add up to the number received."""
+    frames = {name: df.select() for name, df in parts.items()}
     counts = dict(union_labelled("part", frames).groupBy("part").count().collect())
-    if counts.get("received", 0) != sum(counts.get(name, 0) for name in parts):
-        raise DataError(f"{table} stays as it was; its rows don't add up to the input: {counts}")
-
-
-def _set_aside(load: Load, dataset: Dataset, table: Table) -> dict[str, DataFrame]:
-    """Store faulty and superseded cells, report the faults, and return all unused records."""
-    records = dataset.records(load.raw)
-    unused = classify_cells(records, dataset).where(F.col("status") != CURRENT)
-    stored = load.lake.replace(table, unused)
-    load.report_rows(f"faulty cells, listed in {table}", describe_faults(stored, dataset))
-    return {"set_aside": stored, "labels": records.where("record_no <= 0")}
+    if sum(counts.values()) != received:
+        raise DataError(f"{table} stays as it was; its rows don't add up to {received}: {counts}")
+
+
+def _stage_cells(
+    load: Load,
+    dataset: Dataset,
+    table: Table,
+    build: Callable[[DataFrame], DataFrame],
+    cells_in: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Candidate:
+    """Parse a dataset once: stage its table, store the cells set aside, and report their faults."""
+    lake, records, set_aside = load.lake, dataset.records(load.raw), tables.SET_ASIDE[dataset]
+
+    def store_unused(cells: DataFrame) -> DataFrame:
+        stored = lake.replace(set_aside, unused_cells(cells))
+        load.report_rows(f"faulty cells, listed in {set_aside}", describe_faults(stored, dataset))
+        return stored
+
+    with materialised(parse_cells(records, dataset)) as cells:
+        jobs = [
+            partial(lake.stage, table, build(cells)),
+            partial(store_unused, cells),
+            records.where("record_no > 0").count,
+        ]
+        candidate, unused, received = run_together(load.spark, jobs)
+    require_accounted(table, received, written=cells_in(candidate.rows), set_aside=unused)
+    return candidate

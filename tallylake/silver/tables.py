@@ -2,13 +2,21 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake import codebook
 from tallylake.functions.sqltext import literals
 from tallylake.operators.rules import Rules
-from tallylake.silver.cells import records_with_codes
+from tallylake.silver.cells import (
+    OCCUPATION_DATA,
+    TELEWORK_DATA,
+    Dataset,
+    parse_cells,
+    records_with_codes,
+    unused_cells,
+)
 from tallylake.silver.crosswalk import build_crosswalk
 from tallylake.silver.questions import build_question_grid
 from tallylake.silver.respondents import build_respondents
@@ -79,6 +87,7 @@ CROSSWALK_REJECTS = Table("silver", "crosswalk_rejects")
 QUARANTINE = Table("silver", "survey_quarantine", primary_key=("record_id",))
 TELEWORK_SET_ASIDE = Table("silver", "telework_set_aside", ("extract_id", "record_no"))
 OCCUPATION_SET_ASIDE = Table("silver", "occupation_set_aside", ("extract_id", "record_no"))
+SET_ASIDE = {TELEWORK_DATA: TELEWORK_SET_ASIDE, OCCUPATION_DATA: OCCUPATION_SET_ASIDE}
 
 
 class Silver:
@@ -92,7 +101,7 @@ class Silver:
         self._lake = lake
 
     @classmethod
-    def derive(cls, spark: SparkSession, data_dir: str) -> "Silver":
+    def derive(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls(RawTables(spark, data_dir))
 
     def _table(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
@@ -113,16 +122,24 @@ class Silver:
 
     @cached_property
     def telework(self) -> DataFrame:
-        return self._table(TELEWORK, lambda: build_telework(self.raw.telework_records))
+        return self._table(TELEWORK, lambda: build_telework(self.cells(TELEWORK_DATA)))
 
     @cached_property
     def occupation(self) -> DataFrame:
-        return self._table(OCCUPATION, lambda: build_occupation(self.raw.occupation_records))
+        return self._table(OCCUPATION, lambda: build_occupation(self.cells(OCCUPATION_DATA)))
 
     def occupation_with(self, *codes: str) -> DataFrame:
         """At least the `occupation` rows with all these codes, at less cost than all its rows."""
         records = records_with_codes(self.raw.occupation_records, codes)
-        return self._table(OCCUPATION, lambda: build_occupation(records))
+        return self._table(OCCUPATION, lambda: build_occupation(parse_cells(records, OCCUPATION_DATA)))
+
+    def cells(self, dataset: Dataset) -> DataFrame:
+        """The parsed cells of a raw statistics table."""
+        return parse_cells(dataset.records(self.raw), dataset)
+
+    def set_aside(self, dataset: Dataset) -> DataFrame:
+        """The cells that didn't reach the dataset's table, with their `status`."""
+        return self._table(SET_ASIDE[dataset], lambda: unused_cells(self.cells(dataset)))
 
     def rows(self, table: Table) -> DataFrame:
         """One of the five tables, by its definition."""

@@ -1,30 +1,38 @@
-"""Write, audit, publish: safe replacement of plain Parquet tables.
+"""Write, audit, publish: safe changes to plain Parquet tables that any SQL user can read by name.
 
-Each write goes to a new numbered folder under the table's own. The folder counts only once a
-marker file is put in it, after the table's rules have been checked. A failed, refused or
-interrupted write therefore leaves the previous version in place, and earlier versions stay
-readable. Nothing is overwritten or deleted; old versions are left to the storage's retention.
+A table is one folder. A replacement is written to a new numbered folder and checked against the
+table's rules; only then is its schema recorded there and the catalog pointed at it. A table that
+grows is partitioned by batch, and a batch joins it by one rename. A failed, refused or interrupted
+write therefore changes nothing. Nothing is overwritten or deleted; old folders are left to the
+storage's retention.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallylake.errors import RuleViolation
 from tallylake.functions.sqltext import literal
 from tallylake.operators.rules import count_violations
 from tallylake.runtime import scratch_folder
+from tallylake.storage import registry
 from tallylake.storage.folder import Folder
-from tallylake.storage.registry import Annotations, comments_in, register
+from tallylake.storage.registry import Annotations, comments_in
 from tallylake.storage.table import LAYERS, Table, require_plain_name
 
 LANDING_AREA = "landing"
-MARKER = "_published.json"
-# A version holds either the whole table or rows added to the versions before it.
-WHOLE, ADDED = "whole", "added"
+# The partition column of a table that grows by batches, and its value for rows of a replacement.
+BATCH, WHOLE_LOAD = "_batch", "load"
+
+_BATCH_COMMENT = (
+    f"The write that added the row. Domain: a batch's name, or {WHOLE_LOAD}. Lineage: the load."
+)
+_BATCH_FIELD = StructField(BATCH, StringType(), metadata={"comment": _BATCH_COMMENT})
+_DEFINITIONS = "_definitions"
 
 
 @dataclass(frozen=True)
@@ -43,6 +51,7 @@ class Lakehouse:
         self.spark = spark
         self.name = require_plain_name(name)
         self.folder = Folder(spark, root)
+        self._adding_batch = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
@@ -60,6 +69,10 @@ class Lakehouse:
         """Whether SQL can find the table or view."""
         return self.spark.catalog.tableExists(self.qualified(table))
 
+    def by_name(self, table: Table) -> DataFrame:
+        """A table or view as SQL finds it in the catalog."""
+        return self.spark.table(self.qualified(table))
+
     def prepare(self) -> None:
         """Create the layers and the landing area if absent, and list stored tables for SQL."""
         self.folder.make(LANDING_AREA)
@@ -69,108 +82,140 @@ class Lakehouse:
                 self.annotate(table, Annotations())
 
     def tables(self, layer: str) -> list[Table]:
-        """The tables of a layer that have a published version."""
+        """The tables of a layer that have been published."""
         found = (Table(layer, name) for name in self.folder.names(layer))
         return [table for table in found if self.exists(table)]
 
+    def views(self, layer: str) -> list[Table]:
+        """The views of a layer that the catalog holds."""
+        self._create_schema(layer)
+        listed = self.spark.sql(f"SHOW VIEWS IN {self.schema_name(layer)}").collect()
+        return [Table(layer, view.viewName) for view in listed if not view.isTemporary]
+
     def exists(self, table: Table) -> bool:
-        """Whether the table has a published version."""
-        return self._last_published(_home(table)) is not None
-
-    def live_versions(self, table: Table) -> list[str]:
-        """The folders that make up the table now: the last whole version and all additions."""
-        live = []
-        for version in reversed(self._versions(_home(table))):
-            if self._is_published(version):
-                live.append(version)
-                if _is_whole(version):
-                    break
-        return live[::-1]
+        """Whether the table has been published."""
+        return self._current(_home(table)) is not None
 
     def outdated_folders(self) -> list[str]:
-        """The versions that a later whole version has replaced, for whoever manages retention."""
+        """The folders that a later one has replaced, for whoever manages retention."""
         outdated = []
-        for table in (table for layer in LAYERS for table in self.tables(layer)):
-            oldest_needed = self.live_versions(table)[0]
-            outdated += [v for v in self._versions(_home(table)) if v < oldest_needed]
+        for home in (_home(table) for layer in LAYERS for table in self.tables(layer)):
+            current = self._current(home)
+            outdated += [version for version in self._versions(home) if version < current]
         return list(map(self.folder.path, outdated))
 
     def schema(self, table: Table) -> StructType:
         """The table's columns; none if it is absent."""
-        version = self._last_published(_home(table))
-        return StructType.fromJson(self._marker(version)["schema"]) if version else StructType()
+        version = self._current(_home(table))
+        return StructType.fromJson(self._definition(version)["schema"]) if version else StructType()
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The frame keeps reading this state after later writes."""
-        live = self.live_versions(table)
-        if not live:
+        version = self._current(_home(table))
+        if version is None:
             raise FileNotFoundError(f"{table} has not been written under {self.folder.root}")
-        return self.spark.read.schema(self.schema(table)).parquet(*map(self.folder.path, live))
+        return self._read_folder(version, self.schema(table))
 
-    def stage(self, table: Table, df: DataFrame, label: str = WHOLE) -> Candidate:
+    def stage(self, table: Table, df: DataFrame) -> Candidate:
         """Write `df` out of readers' sight and check the table's rules on what was written."""
-        version = self._next_version(_home(table), label)
-        path = self.folder.path(version)
-        df.write.parquet(path)
-        rows = self.spark.read.schema(df.schema).parquet(path)
-        if table.rules:
-            counts = count_violations(rows, table.rules).first().asDict()
-            broken = {rule: n for rule, n in counts.items() if n and rule != "row_count"}
-            if broken:
-                raise RuleViolation(f"{table} stays as it was; the new rows break rules: {broken}")
-        return Candidate(table, version, rows)
+        version = self._next_version(_home(table))
+        place = f"{version}/{BATCH}={WHOLE_LOAD}" if table.batched else version
+        return Candidate(table, version, self._write_checked(table, df, place))
 
     def publish(self, candidate: Candidate) -> DataFrame:
-        """Make a staged whole version the table, and return its rows."""
-        self._mark(candidate, candidate.rows.schema)
+        """Make staged rows the whole table, and return them."""
+        fields = [*candidate.rows.schema, *[_BATCH_FIELD] * candidate.table.batched]
+        self._define(candidate.version, fields, candidate.table.constraints)
         self.annotate(candidate.table, Annotations())
         return candidate.rows
 
-    def replace(self, table: Table, df: DataFrame, batch: int | None = None) -> DataFrame:
-        """Replace the table by `df` if it keeps the rules. A numbered batch is applied once."""
-        if self._batch_version(table, batch):
+    def replace(self, table: Table, df: DataFrame) -> DataFrame:
+        """Replace the table by `df` if it keeps the rules."""
+        return self.publish(self.stage(table, df))
+
+    def append(
+        self,
+        table: Table,
+        df: DataFrame,
+        batch: int | str | None = None,
+        audit: Callable[[DataFrame], None] = lambda rows: None,
+    ) -> DataFrame:
+        """Add rows as one partition of a batched table, with any new columns; return them as stored.
+
+        A named batch is applied once: a replay returns what was stored the first time. `audit` sees
+        the written rows before any reader does, and keeps them out by raising.
+        """
+        if not table.batched:
+            raise ValueError(f"{table} isn't partitioned by batch")
+        home, partition = _home(table), f"{BATCH}={uuid.uuid4().hex if batch is None else batch}"
+        version, draft = self._current(home), f"drafts/{uuid.uuid4().hex}"
+        is_new = not (version and self.folder.exists(f"{version}/{partition}"))
+        if is_new:
+            audit(self._write_checked(table, df, draft))
+        with self._adding_batch:
+            version = self._current(home) or self._next_version(home)
+            if is_new:
+                known = self.schema(table)
+                if added := [field for field in df.schema if field.name not in known.names]:
+                    fields = [*known.fields[:-1], *added, _BATCH_FIELD]
+                    self._define(version, fields, table.constraints)
+                self.folder.move(draft, f"{version}/{partition}")
             self.annotate(table, Annotations())
-            return self.read(table)
-        return self.publish(self.stage(table, df, _label(WHOLE, batch)))
-
-    def append(self, table: Table, df: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows, and any new columns, and return the rows as stored.
+        return self._read_folder(f"{version}/{partition}", df.schema)
 
-        A numbered batch is applied once: a replay returns what was stored the first time.
-        `read` sees additions at once; SQL sees the table's last whole version.
-        """
-        if stored := self._batch_version(table, batch):
-            return self.spark.read.schema(df.schema).parquet(self.folder.path(stored))
-        known = self.schema(table)
-        candidate = self.stage(table, df, _label(ADDED, batch))
-        new_fields = [field for field in candidate.rows.schema if field.name not in known.names]
-        self._mark(candidate, StructType(known.fields + new_fields))
-        return candidate.rows
+    def comment(self, table: Table, comments: Mapping[str, str]) -> None:
+        """Store new comments on some columns with the table itself, changing no row."""
+        version, schema = self._current(_home(table)), self.schema(table)
+        if comments.items() <= comments_in(schema).items():
+            return
+        for name, comment in comments.items():
+            schema[name].metadata["comment"] = comment
+        self._define(version, schema.fields, self._definition(version)["constraints"])
+        self.annotate(table, Annotations())
 
     def annotate(self, table: Table, annotations: Annotations) -> None:
-        """List the table's last whole version in the catalog, adding comments and properties."""
-        version = self.live_versions(table)[0]
-        if not _is_whole(version):
-            return
-        marker = self._marker(version)
-        schema = StructType.fromJson(marker["schema"])
-        stored = Annotations(None, comments_in(schema), marker["constraints"])
+        """List the table in the catalog as it is stored, adding comments and properties."""
+        version, name = self._current(_home(table)), self.qualified(table)
+        definition, path = self._definition(version), self.folder.path(version)
+        schema = StructType.fromJson(definition["schema"])
+        notes = Annotations(None, comments_in(schema), definition["constraints"]).updated(annotations)
+        partition_column = BATCH if BATCH in schema.names else None
         self._create_schema(table.layer)
-        path = self.folder.path(version)
-        register(self.spark, self.qualified(table), path, schema, stored.updated(annotations))
+        registry.register(self.spark, name, path, schema, notes, partition_column)
+        if partition_column:
+            folders = {n for n in self.folder.names(version) if n.startswith(f"{BATCH}=")}
+            registry.list_partitions(self.spark, name, path, folders, {f"{BATCH}={WHOLE_LOAD}"})
+
+    def define_view(self, view: Table, query: str, annotations: Annotations) -> None:
+        """Create or replace a view with its comments and properties."""
+        self._create_schema(view.layer)
+        registry.define_view(self.spark, self.qualified(view), query, annotations)
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, which then takes the place of the earlier export."""
-        version = self._next_version(_export_home(name), WHOLE)
+        version = self._next_version(_export_home(name))
         write(self.folder.path(version))
-        self.folder.write_json(f"{version}/{MARKER}", {})
+        self._define(version, [], {})
         return self.folder.path(version)
 
     def current_export(self, name: str) -> str | None:
         """The folder of the last complete export of that name, if there is one."""
-        version = self._last_published(_export_home(name))
+        version = self._current(_export_home(name))
         return version and self.folder.path(version)
 
+    def _read_folder(self, place: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.folder.path(place))
+
+    def _write_checked(self, table: Table, df: DataFrame, place: str) -> DataFrame:
+        df.write.parquet(self.folder.path(place))
+        rows = self._read_folder(place, df.schema)
+        if table.rules:
+            counts = count_violations(rows, table.rules).first().asDict()
+            broken = {rule: n for rule, n in counts.items() if n and rule != "row_count"}
+            if broken:
+                raise RuleViolation(f"{table} stays as it was; the new rows break rules: {broken}")
+        return rows
+
     def _create_schema(self, layer: str) -> None:
         location = literal(self.folder.path(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_name(layer)} LOCATION {location}")
@@ -178,28 +223,20 @@ class Lakehouse:
     def _versions(self, home: str) -> list[str]:
         return [f"{home}/{name}" for name in self.folder.names(home)]
 
-    def _next_version(self, home: str, label: str) -> str:
-        numbers = (int(name.partition("-")[0]) for name in self.folder.names(home))
-        return f"{home}/{max(numbers, default=0) + 1:08d}-{label}"
-
-    def _batch_version(self, table: Table, batch: int | None) -> str | None:
-        if batch is None:
-            return None
-        tried = (v for v in self._versions(_home(table)) if v.endswith(f"-batch{batch}"))
-        return next(filter(self._is_published, tried), None)
+    def _next_version(self, home: str) -> str:
+        return f"{home}/{max(map(int, self.folder.names(home)), default=0) + 1:08d}"
 
-    def _last_published(self, home: str) -> str | None:
-        return next(filter(self._is_published, reversed(self._versions(home))), None)
+    def _current(self, home: str) -> str | None:
+        published = (v for v in reversed(self._versions(home)) if self._versions(_definitions(v)))
+        return next(published, None)
 
-    def _is_published(self, version: str) -> bool:
-        return self.folder.exists(f"{version}/{MARKER}")
+    def _definition(self, version: str) -> dict:
+        return self.folder.read_json(self._versions(_definitions(version))[-1])
 
-    def _marker(self, version: str) -> dict:
-        return self.folder.read_json(f"{version}/{MARKER}")
-
-    def _mark(self, candidate: Candidate, schema: StructType) -> None:
-        content = {"schema": schema.jsonValue(), "constraints": candidate.table.constraints}
-        self.folder.write_json(f"{candidate.version}/{MARKER}", content)
+    def _define(self, version: str, fields: list[StructField], constraints: Mapping[str, str]):
+        """Record what a new catalog needs to list the folder. The first record publishes it."""
+        content = {"schema": StructType(fields).jsonValue(), "constraints": constraints}
+        self.folder.write_json(self._next_version(_definitions(version)), content)
 
 
 def _home(table: Table) -> str:
@@ -210,9 +247,5 @@ def _export_home(name: str) -> str:
     return f"exports/{require_plain_name(name)}"
 
 
-def _label(kind: str, batch: int | None) -> str:
-    return kind if batch is None else f"{kind}-batch{batch}"
-
-
-def _is_whole(version: str) -> bool:
-    return version.split("-")[1] == WHOLE
+def _definitions(version: str) -> str:
+    return f"{version}/{_DEFINITIONS}"

@@ -3,11 +3,11 @@
 Entries are external tables, so replacing an entry never touches data.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Set
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallylake.functions.sqltext import identifier, literal
 
@@ -52,34 +52,79 @@ def read_annotations(spark: SparkSession, name: str) -> Annotations:
     )
 
 
+def _definitions(fields: Iterable[StructField], annotations: Annotations) -> str:
+    return ", ".join(
+        f"{identifier(f.name)} {f.dataType.simpleString()} {annotations.column_clause(f.name)}"
+        for f in fields
+    )
+
+
 def register(
-    spark: SparkSession, name: str, path: str, schema: StructType, annotations: Annotations
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    annotations: Annotations,
+    partition_column: str | None = None,
 ) -> None:
     """Point the table `name` at `path`. Annotations that it had stay, unless given anew.
 
-    When only the location changes, as on a routine reload, readers see a single switch.
+    The entry is altered in place, so its readers and views never find it missing. Only a change
+    that Parquet tables have no statement for, such as a dropped column, makes a new entry.
     """
     if spark.catalog.tableExists(name):
-        previous = read_annotations(spark, name)
+        previous, listed = read_annotations(spark, name), spark.table(name).schema
         annotations = previous.updated(annotations)
-        same_columns = spark.table(name).schema.simpleString() == schema.simpleString()
-        if same_columns and annotations == previous:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(path)}")
+        old, new = ([f for f in side if f.name != partition_column] for side in (listed, schema))
+        if StructType(old).simpleString() == StructType(new[: len(old)]).simpleString():
+            changes = [f"SET LOCATION {literal(path)}", *_annotating(previous, annotations, listed)]
+            if added := new[len(old) :]:
+                changes.insert(0, f"ADD COLUMNS ({_definitions(added, annotations)})")
+            for change in changes:
+                spark.sql(f"ALTER TABLE {name} {change}")
+            spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(
-        f"{identifier(f.name)} {f.dataType.simpleString()} {annotations.column_clause(f.name)}"
-        for f in schema
-    )
+    partitioning = f"PARTITIONED BY ({partition_column})" if partition_column else ""
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(path)} "
-        f"{annotations.object_clauses()}"
+        f"CREATE TABLE {name} ({_definitions(schema, annotations)}) USING parquet {partitioning} "
+        f"LOCATION {literal(path)} {annotations.object_clauses()}"
     )
 
 
-def define_view(
-    spark: SparkSession, name: str, query: str, columns: list[str], annotations: Annotations
+def _annotating(old: Annotations, new: Annotations, columns: StructType) -> Iterable[str]:
+    """The ALTER TABLE clauses that turn the old annotations into the new."""
+    for column in columns.names:
+        if new.column_clause(column) != old.column_clause(column):
+            yield f"ALTER COLUMN {identifier(column)} {new.column_clause(column)}"
+    wanted, held = ({**side.properties, "comment": side.comment} for side in (new, old))
+    if changed := wanted.items() - held.items():
+        yield f"SET TBLPROPERTIES ({', '.join(f'{literal(k)} = {literal(v)}' for k, v in changed)})"
+
+
+def list_partitions(
+    spark: SparkSession, name: str, path: str, folders: Set[str], rewritten: Set[str]
 ) -> None:
+    """Make the `column=value` folders under `path` the partitions of the table.
+
+    A `rewritten` folder may have had a namesake in the table's earlier location.
+    """
+
+    def partition(folder: str) -> str:
+        column, _, value = folder.partition("=")
+        return f"PARTITION ({column} = {literal(value)})"
+
+    listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if gone := listed - folders:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, gone))}")
+    for folder in listed & folders & rewritten:
+        spark.sql(f"ALTER TABLE {name} {partition(folder)} SET LOCATION {literal(f'{path}/{folder}')}")
+    if added := folders - listed:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, added))}")
+
+
+def define_view(spark: SparkSession, name: str, query: str, annotations: Annotations) -> None:
     """Create or replace a permanent view with its comments and properties."""
+    columns = spark.sql(query).columns
     listed = ", ".join(f"{identifier(c)} {annotations.column_clause(c)}" for c in columns)
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({listed}) {annotations.object_clauses()} AS {query}")

@@ -20,13 +20,17 @@ def require_plain_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table, identified by layer and name. `rules` gate each write; keys are recorded with it."""
+    """A table, identified by layer and name. `rules` gate each write; keys are recorded with it.
+
+    A `batched` table is partitioned by the write that added each row, and can be appended to.
+    """
 
     layer: str
     name: str
     primary_key: Sequence[str] = field(default=(), compare=False)
     rules: Rules = field(default_factory=Rules, compare=False)
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict, compare=False)
+    batched: bool = field(default=False, compare=False)
 
     def __post_init__(self):
         require_plain_name(self.name)

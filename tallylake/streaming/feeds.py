@@ -1,16 +1,18 @@
 """Streams of landed files and of check results."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallylake.bronze.store import LANDING_VERDICTS, append_bronze, read_bronze
 from tallylake.load import Load
-from tallylake.monitoring.history import history_entries
-from tallylake.monitoring.store import history_table
+from tallylake.monitoring.store import define_history, report_unresolved, upsert_history
 from tallylake.operators.reshape import named, union_all
+from tallylake.runtime import collect_bounded
+from tallylake.sources.landing_folder import LandingFolder
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.streaming.inbox import drain
+from tallylake.streaming.inbox import FILES_PER_BATCH, drain, watch_folder
 
 
 def follow_landing(load: Load, files: DataFrame) -> None:
@@ -18,6 +20,16 @@ def follow_landing(load: Load, files: DataFrame) -> None:
     drain(load.lake, "landing_files", files, partial(append_bronze, load))
 
 
+def follow_folder(load: Load, folder: LandingFolder) -> None:
+    """`follow_landing` for the files that have appeared in a folder, of whatever size."""
+
+    def apply_batch(arrived: DataFrame, batch: int) -> None:
+        uris = [row.path for row in collect_bounded(arrived, FILES_PER_BATCH, "new files")]
+        append_bronze(load, replace(folder, only=uris), batch)
+
+    drain(load.lake, "landing_files", watch_folder(load.spark, folder.root), apply_batch)
+
+
 def landing_ledger(lake: Lakehouse) -> DataFrame:
     """Per file seen: its verdict, and the records of it that are found in Bronze."""
     tables = read_bronze(lake).values()
@@ -28,5 +40,14 @@ def landing_ledger(lake: Lakehouse) -> DataFrame:
 
 
 def follow_checks(load: Load, log: DataFrame) -> None:
-    """Upsert the check results that have arrived on the stream into the run history."""
-    drain(load.lake, "check_log", history_entries(log), history_table(load.lake).upsert)
+    """Upsert the check results that have arrived on the stream into the run history.
+
+    Entries with an unresolved run id are reported, and a strict run stops before their batch.
+    """
+
+    def apply_batch(entries: DataFrame, batch: int) -> None:
+        report_unresolved(load, entries, batch)
+        upsert_history(load.lake, entries, batch)
+
+    drain(load.lake, "check_log", log, apply_batch)
+    define_history(load.lake)

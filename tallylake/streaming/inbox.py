@@ -3,18 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallylake.errors import DataError
 from tallylake.load import Load
-from tallylake.runtime import small_frame
-from tallylake.sources.landing import ANY_FILE_AGE
+from tallylake.runtime import scratch_scope, small_frame
 from tallylake.sources.raw import SCHEMAS
 from tallylake.storage.lakehouse import LANDING_AREA, Lakehouse
 
 FILES_PER_BATCH = 1000
 BEFORE_FIRST_BATCH = -1
+# By default a stream skips a file that is stamped over a week older than the newest one it saw.
+ANY_FILE_AGE = "36500d"
 # A replay makes three deliveries: two before the stream is stopped, and one before its restart.
 REPLAY_LAUNCHES = ((0, 1), (2,))
 
@@ -24,15 +26,25 @@ def inbox(table: str) -> str:
     return f"{LANDING_AREA}/{table}"
 
 
+def _file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
+    )
+
+
 def read_inbox(lake: Lakehouse, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A raw table's inbox as a stream, with the table's declared schema."""
     lake.folder.make(inbox(table))
-    reader = lake.spark.readStream.schema(SCHEMAS[table]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
-    )
+    reader = _file_stream(lake.spark, SCHEMAS[table], files_per_batch)
     return reader.parquet(lake.folder.path(inbox(table)))
 
 
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of each file that appears under a folder, as a stream that opens none of them."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _file_stream(spark, schema, FILES_PER_BATCH).load(folder, "binaryFile").select("path")
+
+
 def drain(
     lake: Lakehouse, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]
 ) -> None:
@@ -45,11 +57,13 @@ def drain(
 
     def apply_or_stop(rows: DataFrame, batch: int) -> None:
         try:
-            apply_batch(rows, batch)
+            with scratch_scope(lake.spark):
+                apply_batch(rows, batch)
         except DataError as stop:
             stops.append(stop)
             raise
 
+    lake.prepare()
     checkpoint = f"checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(apply_or_stop).trigger(availableNow=True)
     try:
@@ -60,7 +74,7 @@ def drain(
             raise stops[0] from None
         raise
     if not lake.folder.names(f"{checkpoint}/commits"):
-        apply_batch(small_frame(lake.spark, [], stream.schema), BEFORE_FIRST_BATCH)
+        apply_or_stop(small_frame(lake.spark, [], stream.schema), BEFORE_FIRST_BATCH)
 
 
 def replay(load: Load, table: str, consume: Callable[[Load, DataFrame], None]) -> None:

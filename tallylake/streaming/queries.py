@@ -1,15 +1,18 @@
 """The streaming jobs, run on a replay of the raw tables in a folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.load import Load
 from tallylake.monitoring.history import open_failures
-from tallylake.monitoring.store import history_table
+from tallylake.monitoring.store import CHECK_HISTORY
 from tallylake.streaming.feeds import follow_checks, follow_landing, landing_ledger
 from tallylake.streaming.inbox import replay
-from tallylake.streaming.respondents import LIVE_SHARES, follow_sheets, publish_respondents
+from tallylake.streaming.respondents import (
+    LIVE_QUARANTINE,
+    LIVE_RESPONDENTS,
+    LIVE_SHARES,
+    follow_sheets,
+)
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +25,8 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_respondent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Silver respondents current as deliveries and late corrections stream in."""
     load = Load.scratch(spark, data_dir)
-    replay(load, "survey_responses", partial(follow_sheets, followers=()))
-    return publish_respondents(load.lake).selectExpr(
+    replay(load, "survey_responses", follow_sheets)
+    return load.lake.by_name(LIVE_RESPONDENTS).selectExpr(
         "vintage",
         "response_id",
         "_record_id AS record_id",
@@ -38,15 +41,23 @@ def stream_respondent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the list of rejected answer sheets current, revising reasons as later sheets arrive."""
+    load = Load.scratch(spark, data_dir)
+    replay(load, "survey_responses", follow_sheets)
+    quarantine = load.lake.by_name(LIVE_QUARANTINE)
+    return quarantine.select("record_id", "batch_id", "vintage", "reason", "offending")
+
+
 def stream_arrangement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the workers' shares of each arrangement current while deliveries stream in."""
     load = Load.scratch(spark, data_dir)
     replay(load, "survey_responses", follow_sheets)
-    return load.lake.read(LIVE_SHARES)
+    return load.lake.by_name(LIVE_SHARES)
 
 
 def stream_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a stream of check results, and list the failures that no retry has cleared."""
     load = Load.scratch(spark, data_dir)
     replay(load, "check_log", follow_checks)
-    return open_failures(history_table(load.lake).read())
+    return open_failures(load.lake.by_name(CHECK_HISTORY))

@@ -1,12 +1,11 @@
-"""Keeping respondents and their headline shares current while answer sheets stream in.
+"""Keeping respondents, their quarantine and their headline shares current as sheets stream in.
 
-Each batch is first turned into a stored list of changes, by holding it against the sheets that
-decide so far. Everything else is derived from that list, so a batch that is replayed after a
-crash finds the list it made before and only completes the writes that are missing.
+A batch is stored as it came, and then as a list of what it changes, found by holding it against the
+sheets that decide so far. The three results are catalog views over those lists, so they are whole
+after every batch although a batch writes only its own rows. One that is replayed after a crash
+finds the list it made before and only completes the writes that are missing.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tallylake.answers.arrangements import share_table_sql
 from tallylake.answers.populations import INFORMED
+from tallylake.catalog.dictionary import describe
 from tallylake.load import Load
-from tallylake.operators.reshape import named, run_sql, union_all
-from tallylake.operators.versions import latest_per_key, with_group_totals
-from tallylake.runtime import materialise, run_together
+from tallylake.operators.reshape import named, union_all
+from tallylake.operators.rules import Rules
+from tallylake.operators.sparse_join import sparse_join
+from tallylake.operators.versions import latest_per_key_sql, with_group_totals
+from tallylake.runtime import materialised
 from tallylake.silver.crosswalk import build_crosswalk
 from tallylake.silver.respondents import (
+    OFFENDING,
     RESPONDENT_COLUMNS,
     RESPONDENT_KEY,
     SUPERSEDED,
@@ -28,29 +31,23 @@ from tallylake.silver.respondents import (
     rejection,
     type_sheets,
 )
+from tallylake.silver.store import report_unmapped
 from tallylake.silver.tables import RESPONDENTS
-from tallylake.storage.lakehouse import Lakehouse
+from tallylake.storage.lakehouse import BATCH, Lakehouse
 from tallylake.storage.table import Table
-from tallylake.storage.upsert import LatestWinsTable
 from tallylake.streaming.inbox import drain
 
-ARRIVED_SHEETS = Table("silver", "arrived_sheets")
-# The deciding sheet of each respondent. A rejected one stays, to keep older versions out.
-DECIDING_SHEETS = Table("silver", "deciding_sheets", RESPONDENT_KEY)
-SHEET_CHANGES = Table("silver", "sheet_changes")
-# Apart from the table of the full refresh, so that neither overwrites the other's rows.
-LIVE_RESPONDENTS = replace(RESPONDENTS, name="live_respondents")
-LIVE_SHARES = Table("gold", "live_arrangement_shares", ("vintage", "arrangement"))
+_ENTERING_RULES = {name: f"weight < 1 OR ({rule})" for name, rule in RESPONDENTS.rules.predicates.items()}
 
-DECIDES, DISPLACED, REFUSED = "decides", "displaced", "refused"
-# Raw values that stay with each sheet, so that a rejection can be traced and put right.
-_RAW_EVIDENCE = {
-    "_batch_id": "batch_id",
-    "_raw_id": "response_id",
-    "_raw_pay": "converted_comp_yearly",
-}
+ARRIVED_SHEETS = Table("bronze", "arrived_sheets", batched=True)
+SHEET_CHANGES = Table("silver", "sheet_changes", rules=Rules(checks=_ENTERING_RULES), batched=True)
+WORKER_CHANGES = Table("gold", "worker_changes", batched=True)
+# The views are named apart from the tables of the full refresh, which they equal for equal input.
+LIVE_RESPONDENTS = Table("silver", "live_respondents")
+LIVE_QUARANTINE = Table("silver", "live_quarantine")
+LIVE_SHARES = Table("gold", "live_arrangement_shares")
 
-Follower = Callable[[Lakehouse, DataFrame, int], None]
+DECIDES, DISPLACED, REFUSED = "decides", "displaced", "refused"
 
 
 def sheet_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -85,53 +82,53 @@ def sheet_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
 
 
-def apply_sheets(
-    lake: Lakehouse, sheets: DataFrame, batch: int, followers: Sequence[Follower] = ()
-) -> None:
-    """Upsert one batch of harmonised sheets, and pass its changes on to the `followers`."""
-    deciding = LatestWinsTable(lake, DECIDING_SHEETS, VERSION_ORDER)
-    stored = deciding.stored_versions(sheets) if lake.exists(DECIDING_SHEETS) else None
-    changes = lake.append(SHEET_CHANGES, sheet_changes(sheets, stored), batch)
-    winners = changes.where(F.col("change") == DECIDES).drop("change", "reason", "weight")
-    jobs = [partial(follow, lake, changes, batch) for follow in followers]
-    run_together(lake.spark, [partial(deciding.upsert_distinct, winners, batch), *jobs])
-
-
-def update_shares(lake: Lakehouse, changes: DataFrame, batch: int) -> None:
-    """Add a batch's changes to the stored counts of workers, and work out the shares anew."""
-    key = LIVE_SHARES.primary_key
-    parts = [changes.where(f"working AND {INFORMED}").selectExpr(*key, "weight AS respondents")]
-    if lake.exists(LIVE_SHARES):
-        parts.append(lake.read(LIVE_SHARES).select(*key, "respondents"))
-    counts = union_all(parts).groupBy(*key).agg(*named(respondents="sum(respondents)"))
-    shares = run_sql(partial(share_table_sql, by="vintage"), counts=counts)
-    lake.replace(LIVE_SHARES, shares.drop("pct_informed"), batch)
-
-
-def follow_sheets(
-    load: Load, responses: DataFrame, followers: Sequence[Follower] = (update_shares,)
-) -> None:
-    """Apply all answer sheets that have arrived on the stream. The crosswalk is read once."""
-    crosswalk = materialise(build_crosswalk(load.raw.arrangement_crosswalk))
-
-    def apply_batch(typed: DataFrame, batch: int) -> None:
-        # Once written, the batch has a known size, so a small one is broadcast against the state.
-        sheets = harmonise(typed, crosswalk, list(_RAW_EVIDENCE))
-        apply_sheets(load.lake, load.lake.append(ARRIVED_SHEETS, sheets, batch), batch, followers)
-
-    drain(load.lake, "answer_sheets", type_sheets(responses, named(**_RAW_EVIDENCE)), apply_batch)
+def _deciding_so_far(lake: Lakehouse, sheets: DataFrame) -> DataFrame | None:
+    """The stored sheets that decide, or once decided, for the respondents of a batch.
 
-
-def publish_respondents(lake: Lakehouse) -> DataFrame:
-    """Replace the streamed Silver respondents by the deciding sheets that aren't rejected."""
-    deciding = LatestWinsTable(lake, DECIDING_SHEETS, VERSION_ORDER).read()
-    accepted = deciding.where(rejection().isNull())
-    return lake.replace(LIVE_RESPONDENTS, accepted.select(*RESPONDENT_COLUMNS))
-
-
-def rejected_sheets(lake: Lakehouse) -> DataFrame:
-    """Every streamed sheet that isn't in Silver now, with its present `reason`."""
-    rejected = lake.read(SHEET_CHANGES).where("reason IS NOT NULL")
-    final = rejected.withColumn("_is_final", F.col("reason") == SUPERSEDED)
-    present = latest_per_key(final, ["_record_id"], ["_is_final"])
-    return present.drop("_is_final", "change", "weight")
+    A rejected sheet is among them, to keep older versions out.
+    """
+    if not lake.exists(SHEET_CHANGES):
+        return None
+    respondent = F.struct(*RESPONDENT_KEY).alias("respondent")
+    stored = lake.read(SHEET_CHANGES).where(F.col("change") == DECIDES)
+    wanted = sheets.where("response_id IS NOT NULL").select(respondent).distinct()
+    found = sparse_join(stored.select(*sheets.columns, respondent), wanted, "respondent", "left_semi")
+    return found.drop("respondent")
+
+
+def define_live_views(lake: Lakehouse) -> None:
+    """List those of the three views that the catalog lacks."""
+    arrived, changes, workers = map(lake.qualified, (ARRIVED_SHEETS, SHEET_CHANGES, WORKER_CHANGES))
+    deciding = f"(SELECT * FROM {changes} WHERE change = '{DECIDES}')"
+    rejected = f"""(SELECT sheet.* EXCEPT ({BATCH}), reason
+                    FROM {arrived} sheet JOIN {changes} ON record_id = _record_id
+                    WHERE reason IS NOT NULL)"""
+    counts = f"(SELECT vintage, arrangement, sum(weight) AS respondents FROM {workers} GROUP BY ALL)"
+    current = latest_per_key_sql(deciding, RESPONDENT_KEY, VERSION_ORDER)
+    revised = latest_per_key_sql(rejected, ["record_id"], [f"reason = '{SUPERSEDED}'"])
+    queries = {
+        LIVE_RESPONDENTS: f"SELECT {', '.join(RESPONDENT_COLUMNS)} FROM ({current}) WHERE reason IS NULL",
+        LIVE_QUARANTINE: f"SELECT *, {OFFENDING} AS offending FROM ({revised})",
+        LIVE_SHARES: f"SELECT * EXCEPT (pct_informed) FROM ({share_table_sql(counts, by='vintage')})",
+    }
+    for view, query in queries.items():
+        if not lake.is_listed(view):
+            lake.define_view(view, query, describe(view))
+
+
+def apply_sheets(load: Load, crosswalk: DataFrame, responses: DataFrame, batch: int) -> None:
+    """Upsert one batch of raw sheets. A strict run stops at an unmapped label, before any change."""
+    lake = load.lake
+    sheets = harmonise(type_sheets(lake.append(ARRIVED_SHEETS, responses, batch)), crosswalk)
+    changes = sheet_changes(sheets, _deciding_so_far(lake, sheets))
+    changes = lake.append(SHEET_CHANGES, changes, batch, partial(report_unmapped, load, batch=batch))
+    workers = changes.where(f"working AND {INFORMED}").groupBy("vintage", "arrangement")
+    lake.append(WORKER_CHANGES, workers.agg(*named(weight="sum(weight)")), batch)
+    define_live_views(lake)
+
+
+def follow_sheets(load: Load, responses: DataFrame) -> None:
+    """Apply all answer sheets that have arrived on the stream. The crosswalk is read once."""
+    with materialised(build_crosswalk(load.raw.arrangement_crosswalk)) as crosswalk:
+        drain(load.lake, "answer_sheets", responses, partial(apply_sheets, load, crosswalk))
+    define_live_views(load.lake)

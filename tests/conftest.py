@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.load import Load
 from tallylake.session import build_session
@@ -54,6 +55,24 @@ def empty(tmp_path_factory):
     return write_raw(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all Parquet writes from here on, made as for tables too large to broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield plans
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def lake(spark):
     return Lakehouse.scratch(spark)

@@ -39,6 +39,12 @@ CASES = [
     ("malformed", "occupation", f'[{LABELS}, {{}}, {{"V": "1', {}),
     ("malformed", "occupation", f"[{LABELS}, {{}}] and more", {}),
     ("malformed", "occupation", f"[{LABELS}, {{'V': '1'}}]", {}),
+    ("malformed", "occupation", f'[{LABELS}, {{}}],"x":[]', {}),
+    ("malformed", "occupation", f'[{LABELS}, {{}}],"closed":[]}} junk', {}),
+    ("malformed", "occupation", f"[{LABELS}, {{}}, {{}}, ]", {}),
+    ("malformed", "results", 'a,b\n1,2,"cut', {}),
+    ("accepted", "results", 'response_id,country\n"6"7,"x""y"z"\n', {}),
+    ("accepted", "telework", f'[{LABELS}, {{"V": "}},\\"{{"}}, {{}}, {{"NC": "1", "NEW": "x"}}]', {}),
     ("wrong_rows", "occupation", f"[{LABELS}, {{}}]", {"declared_rows": 1}),
     ("no_header", "occupation", '[{"V": " 1,5"}, {}]', {}),
     ("no_header", "occupation", '[{"V": 7}, {}]', {}),

@@ -88,6 +88,13 @@ def plain_crosswalk() -> list[dict]:
     ]
 
 
+def occupation_extract(cells: Iterable[tuple[str, str, str, str]]) -> list[dict]:
+    """One sound employment extract with a record per territory, quarter, activity and figure."""
+    labels = dict(d1n="Territory", d2n="Variable", d3n="Quarter", d4n="Activity")
+    records = [dict(nc="3", d1c=place, d2c="4090", d3c=period, d4c=code, v=v) for place, period, code, v in cells]
+    return [dict(extract_id=1, record_no=n, fetched_at=day(0)) | own for n, own in enumerate([labels, *records])]
+
+
 def first_extraction_of(data_dir: str, folder: Path) -> str:
     """A copy of the survey with only the sheets that came before October of their vintage."""
     sheets = raw_rows("survey_responses", data_dir)

@@ -1,14 +1,17 @@
 """Answers on cases worked out by hand, and the published views."""
 
+import math
+
 import pytest
 
 from tallylake.answers import arrangements, queries, territories, views
+from tallylake.answers.reports import READING_ORDERS
 from tallylake.gold.store import store_star
 from tallylake.load import Load
 from tallylake.operators.reshape import run_sql
 from tallylake.runtime import small_frame
 from tallylake.storage.exports import read_csv_export
-from tests.support import assert_same_rows, plain_crosswalk, sheet, stated_rows, write_raw
+from tests.support import assert_same_rows, occupation_extract, plain_crosswalk, sheet, stated_rows, write_raw
 
 
 def test_standardising_removes_a_change_that_is_only_in_the_mix(spark):
@@ -69,9 +72,56 @@ def test_each_exported_view_holds_its_answer(spark, awkward, published):
         assert_same_rows(exported.collect(), as_in_csv)
 
 
-def test_each_view_is_documented_and_exported_whole(published):
-    report = views.inspect_views(published).collect()
+def test_each_view_is_documented_and_exported_whole(spark, sample):
+    report = queries.answer_views_publish(spark, sample).collect()
     assert len(report) == 9
     for view in report:
         assert view.commented_columns == view.column_count
         assert view.exported_rows == view.row_count > 0
+
+
+def test_reports_are_written_in_reading_order(spark, awkward):
+    def shown(row: dict) -> int:
+        return ["Remote", "Hybrid", "Onsite", "Flexible"].index(row["arrangement"])
+
+    def largest(value: float | None) -> float:
+        return math.inf if value is None else -round(value, 6)
+
+    orders = {
+        "arrangement_trend": lambda r: (r["base"] != "working", r["vintage"], shown(r)),
+        "remote_by_employment_tie": lambda r: (),
+        "arrangement_by_company_size": lambda r: (r["vintage"], r["size_band"], shown(r)),
+        "home_vs_rest": lambda r: (r["vintage"], r["place"], shown(r)),
+        "remote_role_ranking": lambda r: (r["span"] != "2025", r["share_rank"] or math.inf),
+        "remote_by_experience": lambda r: (r["vintage"], r["band_order"]),
+        "satisfaction_by_arrangement": lambda r: (r["vintage"], shown(r)),
+        "telework_by_territory": lambda r: (r["mode_code"], r["geo_level"], largest(r["share_pct"])),
+        "tech_employment_latest": lambda r: largest(r["persons_k"]),
+        "market_scenarios": lambda r: (r["method"] == "territory", r["scenario"], largest(r["estimate_k"])),
+    }
+    expected = []
+    for name, order in orders.items():
+        keyed = sorted((order(row), [row[c] for c in READING_ORDERS[name].key]) for row in stated_rows(name, awkward))
+        expected += [(name, place, "|".join(map(str, key))) for place, (_, key) in enumerate(keyed, 1)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same_rows(queries.ordered_result_tables(spark, awkward).collect(), expected)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_tied_roles_share_a_rank_and_thin_ones_have_none(spark, tmp_path):
+    roles = {"Lead": (100, 80), "Data": (100, 50), "Web": (200, 100), "Games": (100, 10), "Rare": (99, 99)}
+    answers = [(role, "Remote" if n < remote else "Onsite") for role, (size, remote) in roles.items() for n in range(size)]
+    sheets = [sheet(n, dev_type=role, remote_work=where) for n, (role, where) in enumerate(answers)]
+    data_dir = write_raw(tmp_path, survey_responses=sheets, arrangement_crosswalk=plain_crosswalk())
+    ranks = dict(queries.remote_role_ranking(spark, data_dir).select("dev_role", "share_rank").collect())
+    assert ranks == {"Lead": 1, "Data": 2, "Web": 2, "Games": 4, "Rare": None}
+
+
+def test_only_the_latest_quarter_is_ranked(spark, tmp_path):
+    cells = [("11", "202304", "900"), ("12", "202401", "5"), ("13", "202401", "7,5"), ("14", "202401", "x")]
+    records = occupation_extract((place, period, "56624", figure) for place, period, figure in cells)
+    latest = queries.tech_employment_latest(spark, write_raw(tmp_path, occupation_records=records))
+    found = latest.select("territory_code", "persons_k", "size_rank").collect()
+    assert_same_rows(found, [("13", 7.5, 1), ("12", 5.0, 2), ("14", None, None)])

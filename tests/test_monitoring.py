@@ -13,11 +13,11 @@ from tallylake.monitoring.state import with_attempt_time
 from tallylake.monitoring.store import (
     CHECK_HISTORY,
     CHECK_STATE,
-    history_table,
     merge_into_state,
     record_and_judge,
+    upsert_history,
 )
-from tests.support import assert_same_rows, raw_rows
+from tests.support import assert_same_rows, day, raw_rows, write_raw
 
 
 def result(check_id: str, outcome: str = "passed", layer: str = "silver", **card) -> CheckResult:
@@ -54,7 +54,7 @@ def test_a_retry_replaces_its_own_results_only(lake, load_of):
     record(first, "facts", result("C15.1", layer="gold"))
     record(first, "quality", result("kept", "failed"))
     record(second, "quality", result("kept"))
-    history = lake.read(CHECK_HISTORY).select("run_key", "check_id", "outcome")
+    history = lake.by_name(CHECK_HISTORY).select("run_key", "check_id", "outcome")
     assert sorted(history.collect()) == [
         ("run-1", "C15.1", "passed"),
         ("run-1", "dropped", "passed"),
@@ -65,17 +65,28 @@ def test_a_retry_replaces_its_own_results_only(lake, load_of):
     assert dict(state.collect()) == {"C15.1": "run-1", "kept": "run-2"}
 
 
+def test_a_summary_counts_only_the_last_result_of_each_check(spark, tmp_path):
+    results = [("C01", "quality", "failed"), ("C02", "quality", "failed"), ("C01", "quality", "passed")]
+    log = [
+        dict(entry_id=n, workspace_id=1, attempt_id=n, run_id=" r ", executed_at=day(n))
+        | dict(check_id=check_id, stage=stage, outcome=outcome)
+        for n, (check_id, stage, outcome) in enumerate([*results, ("C15.1", "facts", "passed")])
+    ]
+    summary = queries.check_run_summary(spark, write_raw(tmp_path, check_log=log))
+    assert_same_rows(summary.collect(), [(1, "r", day(1), 3, 1, True)])
+
+
 def test_manual_runs_stay_apart(lake, load_of):
     for _ in range(2):
         record(load_of("manual"), "quality", result("a"))
-    assert lake.read(CHECK_HISTORY).select("run_key").distinct().count() == 2
+    assert lake.by_name(CHECK_HISTORY).select("run_key").distinct().count() == 2
 
 
 def test_an_unresolved_run_id_or_a_bad_name_is_refused_before_any_write(lake, load_of):
     with pytest.raises(ValueError, match="unresolved"):
         record(load_of("{{run}}"), "quality", result("a"))
     with pytest.raises(ValueError, match="invalid name"):
-        history_table(lake, "history; --")
+        upsert_history(lake, load_of().raw.check_log, name="history; --")
     assert lake.tables("gold") == []
 
 
@@ -84,7 +95,7 @@ def test_only_a_guard_under_review_blocks_and_only_after_storing(lake, load_of):
     record(load, "quality", result("known", "review"))
     with pytest.raises(QualityStop, match="blocked"):
         record(load, "quality", result("guard", "review", check_class="defensive_guard"))
-    assert lake.read(CHECK_HISTORY).count() == 2
+    assert lake.by_name(CHECK_HISTORY).count() == 2
 
 
 def test_a_missing_check_stops_even_a_lenient_run(load_of):

@@ -17,6 +17,7 @@ from tallylake.operators.order_statistics import (
 )
 from tallylake.operators.reshape import named
 from tallylake.operators.rules import Rules, count_violations
+from tallylake.operators.sparse_join import sparse_join
 from tallylake.operators.versions import flag_superseded, latest_per_key, with_group_totals
 from tallylake.runtime import collect_bounded, run_together, small_frame
 from tests.support import assert_same_rows, physical_plan
@@ -139,3 +140,12 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(5).count())])
     assert ended == [5]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("index_bits", [1, 20], ids=["saturated", "roomy"])
+def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, index_bits):
+    monkeypatch.setattr("tallylake.operators.sparse_join._WORD_INDEX_BITS", index_bits)
+    wide = spark.range(2000).selectExpr("nullif(id % 1500, 3) AS key", "id AS _word")
+    narrow = spark.range(0, 3000, 7).selectExpr("nullif(id % 2100, 14) AS key", "id AS note")
+    assert_same_rows(sparse_join(wide, narrow, "key", how).collect(), wide.join(narrow, "key", how).collect())

@@ -10,6 +10,7 @@ from tallylake.plans import queries
 from tallylake.plans.drills import REPEAT_REPORT, require_same
 from tallylake.plans.refresh import full_refresh
 from tallylake.plans.stages import Journal, exclusive_run, run_stages
+from tallylake.runtime import materialise
 from tallylake.storage.lakehouse import Lakehouse
 from tests.support import local_path, stated_rows
 
@@ -40,6 +41,14 @@ def test_a_failed_stage_is_retried_once_and_then_left_to_the_next_launch(load_of
     assert starts(load)[4:] == ["b", "c"]
 
 
+@pytest.mark.parametrize("run_id", ["manual", " "])
+def test_every_manual_launch_is_a_new_run(load_of, run_id):
+    load, run_ids = load_of(run_id), []
+    for _ in range(2):
+        run_stages(load, {"a": lambda launched: run_ids.append(launched.run_id)})
+    assert len(set(run_ids)) == 2
+
+
 def test_a_stop_on_the_data_is_not_retried(load_of):
     load = load_of()
     with pytest.raises(QualityStop):
@@ -78,8 +87,11 @@ def test_a_difference_fails_after_the_report_is_written(spark, lake):
     assert lake.current_export(REPEAT_REPORT)
 
 
-def test_the_full_refresh_fills_and_documents_every_layer(spark, sample, tmp_path, caplog):
+def test_the_full_refresh_fills_and_documents_every_layer(spark, sample, tmp_path):
+    shared = local_path(materialise(spark.range(1)).inputFiles()[0]).parents[1]
+    scratch_before = set(shared.iterdir())
     counts = full_refresh(spark, sample, str(tmp_path), "run-1").collect()
+    assert set(shared.iterdir()) == scratch_before
     rows = {row.table_name: row.row_count for row in counts}
     assert len(rows) == 19 and all(rows.values())
     assert (rows["quality_suite_run"], rows["remote_logit_model"]) == (22, 10)
@@ -88,18 +100,20 @@ def test_the_full_refresh_fills_and_documents_every_layer(spark, sample, tmp_pat
     assert spark.table("tallylake_gold.check_history").count() == 22 + 3
     assert spark.table("tallylake_gold.home_vs_rest").count() == len(stated_rows("home_vs_rest", sample))
 
-    assert "incomplete documentation" not in caplog.text
     lake = Lakehouse(spark, str(tmp_path))
     parts = local_path(lake.current_export(DICTIONARY_EXPORT)).glob("*/*/part-*")
     dictionary = "".join(part.read_text() for part in parts)
     for layer in ("bronze", "silver", "gold"):
-        assert all(f"### {table}\n" in dictionary for table in lake.tables(layer))
+        assert all(f"### {table}\n" in dictionary for table in lake.tables(layer) + lake.views(layer))
+    assert f"| vintage | int | 0 of {rows['fact_response']} |" in dictionary and "observed from" in dictionary
 
-    versions = lake.live_versions(DIM_MODE)
+    first_files = lake.read(DIM_MODE).inputFiles()
     assert full_refresh(spark, sample, str(tmp_path), "run-1").collect() == counts
     with pytest.raises(QualityStop):
         full_refresh(spark, sample, str(tmp_path), "run-2", strict=True)
-    assert lake.live_versions(DIM_MODE) == versions
+    assert lake.read(DIM_MODE).inputFiles() == first_files
+    assert full_refresh(spark, sample, str(tmp_path), "run-3").collect() == counts
+    assert lake.read(DIM_MODE).inputFiles() != first_files
 
 
 def test_a_lenient_refresh_gets_through_empty_input(spark, empty, caplog):

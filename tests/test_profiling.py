@@ -9,12 +9,10 @@ from tallylake.answers.queries import approx_pay_quantiles
 from tallylake.errors import DataError
 from tallylake.load import Load
 from tallylake.profiling import queries, report
-from tallylake.profiling.attributes import profile_columns, sketch_outliers
+from tallylake.profiling.attributes import audit_derived_columns, profile_columns, sketch_outliers
 from tallylake.profiling.capture import value_domains
 from tallylake.profiling.multiselect import list_options
 from tallylake.runtime import small_frame
-from tallylake.silver.store import store_tables
-from tallylake.silver.tables import SILVER_TABLES
 from tests.support import data_set, local_path, raw_rows, sheet, stated_rows
 
 
@@ -91,12 +89,22 @@ def test_a_column_without_an_entry_in_the_rule_list_stops_the_profile(spark):
         profile_columns({"t": spark.range(1)}, {"t": {"gone": None}})
 
 
-def test_the_report_covers_every_attribute_as_a_table_and_as_markdown(spark, sample):
+def test_a_wrong_band_or_flag_counts_as_a_violation(spark):
+    rows = [(2, "0-2", None, False), (3, "0-2", 5.0, False), (None, "21+", None, True), (50, None, 1000.0, False)]
+    people = small_frame(spark, rows, "years_coding int, experience_band string, pay double, pay_outlier boolean")
+    constants = (f"true AS {flag}" for flag in ("working", "employee", "self_employed", "comparable"))
+    audit = audit_derived_columns({"silver_respondents": people.selectExpr("*", *constants, "'Flexible' AS arrangement")})
+    expected = {"working": (4, 0), "comparable": (4, 4), "experience_band": (3, 2), "pay_outlier": (4, 2)}
+    assert {row.column_name: (row.checked, row.violations) for row in audit.collect()} == expected
+
+
+def test_the_report_covers_every_attribute_as_a_table_and_as_markdown(spark, sample, monkeypatch):
     load = Load.scratch(spark, sample)
-    store_tables(load, SILVER_TABLES)
-    outcomes = dict.fromkeys(report.ACCURACY_CHECKS.values(), "passed")
-    rows = {row[:2]: row for row in report.store_attribute_report(load, outcomes).collect()}
+    monkeypatch.setattr(Load, "scratch", lambda *_: load)
+    rows = {row[:2]: row for row in queries.attribute_quality_report(spark, sample).collect()}
 
+    assert ("results_2024", "job_sat") in rows and ("results_2022", "job_sat") not in rows
+    assert rows["silver_telework", "share_cv_band"].violations == 0
     for counted in stated_rows("null_census", sample):
         row = rows[counted["table_name"], counted["column_name"]]
         assert (row.layer, row.row_count, row.null_count) == tuple(counted.values())[2:]
@@ -106,7 +114,7 @@ def test_the_report_covers_every_attribute_as_a_table_and_as_markdown(spark, sam
         assert profiled["violations"] in (None, row.violations)
     ids = [(s["vintage"], s["response_id"]) for s in raw_rows("survey_responses", sample)]
     assert rows["survey_responses", "response_id"].repeated_keys == len(ids) - len(set(ids))
-    assert rows["silver_telework", "persons_k"].accuracy == "national_totals_check: passed"
+    assert rows["silver_telework", "persons_k"].accuracy == "national_totals_check: failed"
     assert rows["survey_responses", "work_exp"].outliers is not None
     assert rows["silver_respondents", "pay"].outliers > 0
 

@@ -6,11 +6,20 @@ from pyspark.errors import SparkRuntimeException
 from tallylake import plain_sql
 from tallylake.quality import queries
 from tallylake.quality.checks import CHECKS
-from tallylake.quality.respondents import nonresponse
+from tallylake.quality.respondents import nonresponse, pair_with_sheets
+from tallylake.quality.sheets import checked_columns
 from tallylake.quality.suite import declared_checks, evaluate_check
 from tallylake.runtime import small_frame
 from tallylake.silver.tables import Silver
-from tests.support import assert_same_rows, first_extraction_of, plain_crosswalk, sheet, stated_rows
+from tests.support import (
+    assert_same_rows,
+    first_extraction_of,
+    occupation_extract,
+    plain_crosswalk,
+    sheet,
+    stated_rows,
+    write_raw,
+)
 
 
 def key_figures(data_dir: str) -> dict[tuple[int, str], float | None]:
@@ -59,6 +68,15 @@ def test_the_suite_sums_up_each_check(spark, awkward):
         assert "found: " in results[name].measured and "expected: " in results[name].measured
 
 
+def test_activities_may_miss_their_total_by_rounding_alone(spark, tmp_path):
+    figures = {"11": ("100", "40", "65.5", "40"), "12": ("100", "40", "66", "x"), "13": ("100", "40", "60", "41")}
+    codes = ("47946", "47948", "56624", "60031")
+    cells = [(place, "202401", *cell) for place in figures for cell in zip(codes, figures[place], strict=True)]
+    found = queries.activity_total_check(spark, write_raw(tmp_path, occupation_records=occupation_extract(cells)))
+    expected = [("11", 5.5, False, True), ("12", 6.0, None, False), ("13", 0.0, True, False)]
+    assert_same_rows(found.select("territory_code", "deviation", "subgroup_exceeds", "passed").collect(), expected)
+
+
 def test_cvs_that_look_like_fractions_ask_for_review(spark, empty):
     silver = Silver.derive(spark, empty)
     schema = """available boolean, geo_level string, mode_code string,
@@ -73,4 +91,4 @@ def test_a_worker_must_pair_with_exactly_one_raw_row(load_of, copies):
     raw = load_of(survey_responses=[sheet(1), sheet(2)], arrangement_crosswalk=plain_crosswalk()).raw
     changed = load_of(survey_responses=[sheet(1), *[sheet(2)] * copies]).raw
     with pytest.raises(SparkRuntimeException, match="lost or doubled a worker"):
-        nonresponse(Silver(raw).respondents, changed.survey_responses).collect()
+        nonresponse(pair_with_sheets(Silver(raw).respondents, checked_columns(changed.survey_responses))).collect()

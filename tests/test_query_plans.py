@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tallylake.directory import all_queries
+from tallylake.load import Load
+from tallylake.quality.checks import CHECKS, CheckInputs
+from tallylake.silver.store import store_silver
 from tests.support import physical_plan
 
 # The jobs that do all of their work in the frame that they return.
@@ -45,6 +48,43 @@ def test_answer_sheets_are_shuffled_once_on_their_way_into_the_fact(plan_of):
     assert len(keys) == 2
 
 
+def scans(plans: list[str], table: str) -> int:
+    return len(re.findall(rf"FileScan.*/{table}\.parquet", "".join(plans)))
+
+
+def test_raw_text_is_thinned_before_the_quarantine_shuffles_it(spark, sample, written_plans):
+    all_queries()["silver_respondents"](spark, sample)
+    assert scans(written_plans, "survey_responses") == 2
+    (wide,) = (plan for plan in written_plans if "open_remarks:string" in plan)
+    assert re.findall("Exchange|LeftSemi|FileScan", wide)[:3] == ["Exchange", "LeftSemi", "FileScan"]
+
+
+def test_cells_are_parsed_once_per_load(spark, sample, written_plans):
+    all_queries()["silver_occupation"](spark, sample)
+    assert sum("occupation_records" in plan for plan in written_plans) == 1
+
+
+def test_all_checks_share_one_scan_of_the_sheets_and_one_pairing(spark, sample, written_plans):
+    load = Load.scratch(spark, sample)
+    store_silver(load)
+    written_plans.clear()
+    inputs = CheckInputs(load.raw, load.lake)
+    inputs.share()
+    plans = [*(physical_plan(check.evidence(inputs)) for check in CHECKS.values()), *written_plans]
+    assert (scans(plans, "survey_responses"), scans(plans, "occupation_records")) == (1, 2)
+    assert len(re.findall(r"Join \[_record_id", "".join(plans))) == 1
+
+
+def test_landed_sheets_are_numbered_without_sorting_them(spark, sample, written_plans):
+    all_queries()["landed_respondents"](spark, sample)
+    assert "record_id" in written_plans[-1] and "partitioning" not in written_plans[-1]
+
+
+def test_few_or_tied_keys_are_never_shuffled_alone(plan_of, written_plans):
+    assert "BroadcastHashJoin [mode_key" in plan_of("telework_by_territory")
+    assert re.search(r"Join \[span#.*pct_remote.*_salt", plan_of("remote_role_ranking"))
+
+
 @pytest.mark.parametrize(
     ("name", "table", "pushed"),
     [

@@ -3,6 +3,7 @@
 import pytest
 
 from tallylake.errors import DataError, QualityStop
+from tallylake.load import FINDINGS
 from tallylake.silver import queries, store, tables
 from tallylake.silver.deliveries import delivery_table, overwrite_if_valid
 from tallylake.storage.registry import read_annotations
@@ -43,16 +44,25 @@ def test_an_unmapped_label_is_reported_and_stops_only_a_strict_run(load_of, capl
     rules = plain_crosswalk()
     sheets = [sheet(1), sheet(2, remote_work="At sea"), sheet(3, remote_work="At sea")]
     store.store_respondents(load_of(survey_responses=sheets, arrangement_crosswalk=rules))
-    assert "(2024, 'At sea') × 2" in caplog.text
+    assert '{"vintage":2024,"label":"At sea"} × 2' in caplog.text
     strict = load_of(strict=True, survey_responses=[*sheets, sheet(4)], arrangement_crosswalk=rules)
     with pytest.raises(QualityStop, match="At sea"):
         store.store_respondents(strict)
     assert strict.lake.read(tables.RESPONDENTS).count() == 1
 
 
+def test_every_unmapped_label_is_stored_with_its_count(lake, load_of, caplog):
+    labels = [f"Label {n}" for n in range(1, 21) for _ in range(n)]
+    sheets = [sheet(number, remote_work=label) for number, label in enumerate(labels)]
+    store.store_respondents(load_of(survey_responses=sheets, arrangement_crosswalk=plain_crosswalk()))
+    assert "210 rows of 20 kinds, all in gold.findings" in caplog.text
+    stored = dict(lake.by_name(FINDINGS).select("offending", "row_count").collect())
+    assert stored == {f'{{"vintage":2024,"label":"Label {n}"}}': n for n in range(1, 21)}
+
+
 def test_a_rule_for_all_vintages_can_conflict_with_that_of_one(load_of):
     rival = dict(vintage_text="2023", source_label="", arrangement="Onsite", in_series="true")
-    with pytest.raises(QualityStop, match="'conflicting', '2023', None"):
+    with pytest.raises(QualityStop, match='"conflicting","vintage_text":"2023","source_label":null'):
         store.store_crosswalk(load_of(strict=True, arrangement_crosswalk=[*plain_crosswalk(), rival]))
 
 
@@ -74,7 +84,7 @@ def test_the_report_names_the_unknown_codes(load_of, caplog):
     spoiled = [cell | fault for cell, fault in zip(cells, faults, strict=True)]
     assert store.store_telework(load_of(telework_records=[labels, *spoiled])).isEmpty()
     for cause in ("level 6", "variable 77", "period 2023", "code missing"):
-        assert f"('bad_code', '{cause}') × 1" in caplog.text
+        assert f'"bad_code","cause":"{cause}"}} × 1' in caplog.text
 
 
 def test_a_revised_figure_is_no_finding(load_of):
@@ -85,9 +95,9 @@ def test_a_revised_figure_is_no_finding(load_of):
 
 
 def test_rows_must_add_up_to_the_input(spark):
-    store.require_accounted(tables.TELEWORK, spark.range(3), a=spark.range(3), b=spark.range(0))
+    store.require_accounted(tables.TELEWORK, 3, a=spark.range(3), b=spark.range(0))
     with pytest.raises(DataError, match="don't add up"):
-        store.require_accounted(tables.TELEWORK, spark.range(3), a=spark.range(1), b=spark.range(1))
+        store.require_accounted(tables.TELEWORK, 3, a=spark.range(1), b=spark.range(1))
 
 
 def test_only_a_sound_delivery_replaces_its_table(spark, lake, load_of):

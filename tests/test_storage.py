@@ -1,18 +1,26 @@
-"""Replacing, appending to and upserting into stored tables."""
+"""Replacing and appending to stored tables."""
 
 import pytest
 
 from tallylake.errors import RuleViolation
 from tallylake.operators.rules import Rules
-from tallylake.runtime import broadcast_if_small, materialise, materialised, scratch_folder, small_frame
+from tallylake.runtime import (
+    broadcast_if_small,
+    materialise,
+    materialised,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    small_frame,
+)
 from tallylake.storage.exports import export_csv, read_csv_export
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.registry import Annotations, read_annotations
 from tallylake.storage.table import Table
-from tallylake.storage.upsert import LatestWinsTable
 from tests.support import assert_same_rows, local_path
 
 NUMBERS = Table("silver", "numbers", ("id",), Rules(checks={"small": "id < 10"}, unique=["id"]))
+GROWING = Table("silver", "growing", rules=NUMBERS.rules, batched=True)
 
 
 def ids(df) -> list[int]:
@@ -32,10 +40,20 @@ def test_a_large_intermediate_result_is_removed_after_use(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_scope_removes_just_what_was_made_in_it_on_any_thread(spark):
+    earlier = materialise(spark.range(1))
+    with scratch_scope(spark) as keep:
+        (inner,) = run_together(spark, [lambda: materialise(spark.range(2))])
+        kept, folder = keep(inner), local_path(inner.inputFiles()[0]).parent
+    assert not folder.exists() and (ids(earlier), ids(kept)) == ([0], [0, 1])
+
+
 def test_only_a_small_lookup_is_marked_for_broadcast(spark):
     small, large = (materialise(spark.range(n).selectExpr("xxhash64(id) AS id")) for n in (9, 200_000))
     assert broadcast_if_small(small) is not small
     assert broadcast_if_small(large) is large
+    of_unknown_size = spark.range(10**11)
+    assert broadcast_if_small(of_unknown_size) is of_unknown_size
 
 
 def test_replacing_switches_readers_and_keeps_the_old_version(spark, lake):
@@ -82,24 +100,34 @@ def test_annotations_outlive_a_replacement_with_other_columns(spark, lake):
         assert spark.table(lake.qualified(NUMBERS)).columns == replacement.columns
 
 
-def test_a_batch_is_appended_once_and_may_bring_columns(spark, lake):
-    lake.append(NUMBERS, spark.range(1), batch=1)
-    lake.append(NUMBERS, spark.range(1, 2).selectExpr("id", "'x' AS note"), batch=11)
-    assert ids(lake.append(NUMBERS, spark.range(7, 9), batch=1)) == [0]
-    assert_same_rows(lake.read(NUMBERS).collect(), [(0, None), (1, "x")])
-
-
-def test_upserts_keep_the_latest_row_whatever_their_order(spark, lake):
-    table = Table("gold", "latest", ("id",))
-    latest = LatestWinsTable(lake, table, ["version"], max_additions=2)
-    batches = [[(1, 5), (1, 4)], [(1, 2), (2, 1)], [(2, 3)], [(1, 5), (3, 1)], [(3, 2)]]
-    expected = {}
-    for batch in batches:
-        latest.upsert(small_frame(spark, batch, "id int, version int"))
-        for key, version in batch:
-            expected[key] = max(version, expected.get(key, 0))
-        assert_same_rows(latest.read().collect(), expected.items())
-    assert len(lake.live_versions(table)) == 2
+def test_new_comments_and_columns_never_drop_the_table(spark, lake, monkeypatch):
+    lake.replace(NUMBERS, spark.range(2))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    lake.annotate(NUMBERS, Annotations("A table.", {"id": "A number."}))
+    lake.replace(NUMBERS, spark.range(3).selectExpr("id", "1 AS more"))
+    assert statements and not any("DROP" in statement for statement in statements)
+
+
+def test_a_batch_is_appended_once_may_bring_columns_and_is_seen_by_name(spark, lake):
+    lake.append(GROWING, spark.range(1), batch=1)
+    assert ids(lake.by_name(GROWING)) == [0]
+    lake.append(GROWING, spark.range(1, 2).selectExpr("id", "'x' AS note"), batch=11)
+    assert ids(lake.append(GROWING, spark.range(7, 9), batch=1)) == [0]
+    with pytest.raises(RuleViolation):
+        lake.append(GROWING, spark.range(20), batch=12)
+    reopened = Lakehouse(spark, lake.folder.root, f"{lake.name}_again")
+    reopened.prepare()
+    for rows in (lake.read(GROWING), lake.by_name(GROWING), reopened.by_name(GROWING)):
+        assert_same_rows(rows.collect(), [(0, None, "1"), (1, "x", "11")])
+
+
+def test_a_replacement_takes_the_place_of_all_batches(spark, lake):
+    for first in (0, 4):
+        lake.replace(GROWING, spark.range(first, first + 1))
+        assert ids(lake.by_name(GROWING)) == [first]
+        lake.append(GROWING, spark.range(first + 1, first + 2))
+        assert ids(lake.by_name(GROWING)) == ids(lake.read(GROWING)) == [first, first + 1]
 
 
 @pytest.mark.parametrize("name", ["", "a.b", "../up", "x; DROP TABLE y", "Upper", "end\n"])

@@ -1,5 +1,6 @@
 """Streams under late corrections, repeated deliveries and crashes in the middle of a batch."""
 
+from dataclasses import replace
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,19 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylake.bronze.layout import Destination, source_columns
-from tallylake.catalog.dictionary import describe
+from tallylake.catalog.lake_dictionary import publish_dictionary
 from tallylake.errors import QualityStop
 from tallylake.load import Load
+from tallylake.monitoring.store import CHECK_HISTORY
+from tallylake.storage.folder import Folder
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.streaming import queries
-from tallylake.streaming.feeds import follow_landing, landing_ledger
+from tallylake.streaming.feeds import follow_checks, follow_landing, landing_ledger
 from tallylake.streaming.inbox import inbox, read_inbox, replay
 from tallylake.streaming.respondents import (
-    DECIDING_SHEETS,
+    LIVE_QUARANTINE,
+    LIVE_RESPONDENTS,
     LIVE_SHARES,
+    SHEET_CHANGES,
+    WORKER_CHANGES,
     follow_sheets,
-    publish_respondents,
-    rejected_sheets,
 )
 from tests.landing_cases import CASES, landing_files, records_of
 from tests.support import (
@@ -53,29 +57,32 @@ def crash_once(monkeypatch):
     """Make the next write of a table fail after its files are written but before they count."""
 
     def arm(doomed):
-        stage = Lakehouse.stage
+        move = Folder.move
 
-        def stage_and_crash(self, table, *arguments):
-            candidate = stage(self, table, *arguments)
-            if table == doomed:
+        def crash_or_move(self, source, target):
+            if target.startswith(f"{doomed.layer}/{doomed.name}/") and "=" in target:
                 monkeypatch.undo()
                 raise OSError("the machine is gone")
-            return candidate
+            move(self, source, target)
 
-        monkeypatch.setattr(Lakehouse, "stage", stage_and_crash)
+        monkeypatch.setattr(Folder, "move", crash_or_move)
 
     return arm
 
 
 def counts(lake) -> dict[str, int]:
-    return dict(lake.read(LIVE_SHARES).select("arrangement", "respondents").collect())
+    return dict(lake.by_name(LIVE_SHARES).select("arrangement", "respondents").collect())
 
 
 def test_corrections_take_back_what_a_sheet_contributed(lake, load_of, deliver):
-    load = load_of(arrangement_crosswalk=plain_crosswalk())
+    load, seen = load_of(arrangement_crosswalk=plain_crosswalk()), set()
 
     def arrive(*sheets: dict) -> dict[str, int]:
         follow_sheets(load, deliver("survey_responses", *sheets))
+        seen.update(each["record_id"] for each in sheets)
+        current = lake.by_name(LIVE_RESPONDENTS).select("_record_id")
+        accounted = current.union(lake.by_name(LIVE_QUARANTINE).select("record_id")).collect()
+        assert sorted(row[0] for row in accounted) == sorted(seen)
         return counts(lake)
 
     third = sheet(3, remote_work="Hybrid")
@@ -85,10 +92,55 @@ def test_corrections_take_back_what_a_sheet_contributed(lake, load_of, deliver):
     assert arrive(moved, rejected) == {"Onsite": 1, "Hybrid": 1}
     older = [sheet(6, response_id="1", ingested_at=day(4)), sheet(7, response_id="2", ingested_at=day(4))]
     assert arrive(*older, third) == {"Onsite": 1, "Hybrid": 1}
-    assert dict(publish_respondents(lake).select("response_id", "_record_id").collect()) == {1: 4, 3: 3}
+    assert dict(lake.by_name(LIVE_RESPONDENTS).select("response_id", "_record_id").collect()) == {1: 4, 3: 3}
+    quarantined = ("reason", "offending", "remote_work")
+    assert lake.by_name(LIVE_QUARANTINE).where("record_id = 5").select(*quarantined).collect() == [
+        ("unmapped_arrangement", "At sea", "At sea")
+    ]
+    assert arrive(sheet(8, response_id="2", ingested_at=day(6))) == {"Onsite": 1, "Hybrid": 1, "Remote": 1}
+    assert lake.by_name(LIVE_QUARANTINE).where("record_id = 5").select(*quarantined).collect() == [
+        ("superseded", "2", "At sea")
+    ]
 
 
-@pytest.mark.parametrize("table", [LIVE_SHARES, DECIDING_SHEETS], ids=str)
+def test_a_small_batch_writes_only_itself_and_a_restart_finds_everything(spark, lake, load_of, deliver):
+    load = load_of(arrangement_crosswalk=plain_crosswalk())
+    follow_sheets(load, deliver("survey_responses", *map(sheet, range(500))))
+    root = local_path(lake.folder.root)
+    stream, before = deliver("survey_responses", sheet(500)), set(root.rglob("*.parquet"))
+    follow_sheets(load, stream)
+    assert sum(pq.read_metadata(file).num_rows for file in set(root.rglob("*.parquet")) - before) == 3
+    restarted = Lakehouse(spark, lake.folder.root, f"{lake.name}_again")
+    follow_sheets(replace(load, lake=restarted), stream)
+    assert restarted.by_name(LIVE_RESPONDENTS).count() == counts(restarted)["Remote"] == 501
+
+
+def test_a_strict_stream_stops_at_an_unmapped_label_before_any_change(lake, load_of, deliver):
+    strict = load_of(strict=True, arrangement_crosswalk=plain_crosswalk())
+    follow_sheets(strict, deliver("survey_responses", sheet(1)))
+    stream = deliver("survey_responses", sheet(2), sheet(3, remote_work="At sea"))
+    with pytest.raises(QualityStop, match="At sea"):
+        follow_sheets(strict, stream)
+    assert counts(lake) == {"Remote": 1}
+    rule = plain_crosswalk()[0] | {"source_label": "At sea"}
+    follow_sheets(load_of(strict=True, arrangement_crosswalk=[*plain_crosswalk(), rule]), stream)
+    assert counts(lake) == {"Remote": 3}
+
+
+def test_the_history_is_whole_by_name_after_each_batch_and_a_strict_stream_stops(lake, load_of, deliver):
+    def arrive(entry_id: int, check_id: str, when: int, run_id: str = "r") -> dict[str, int]:
+        entry = dict(entry_id=entry_id, workspace_id=1, attempt_id=1, stage="quality", executed_at=day(when))
+        follow_checks(load_of(strict=True), deliver("check_log", entry | dict(run_id=run_id, check_id=check_id)))
+        return dict(lake.by_name(CHECK_HISTORY).select("check_id", "entry_id").collect())
+
+    assert arrive(1, "a", when=5) == arrive(2, "a", when=4) == {"a": 1}
+    assert arrive(3, "b", when=1) == {"a": 1, "b": 3}
+    assert arrive(4, "a", when=6) == {"a": 4, "b": 3}
+    with pytest.raises(QualityStop, match="unresolved"):
+        arrive(5, "a", when=7, run_id="{{run}}")
+
+
+@pytest.mark.parametrize("table", [WORKER_CHANGES, SHEET_CHANGES], ids=str)
 def test_a_batch_of_sheets_counts_once_after_a_crash(lake, load_of, deliver, crash_once, table):
     load = load_of(arrangement_crosswalk=plain_crosswalk())
     follow_sheets(load, deliver("survey_responses", sheet(1), sheet(2)))
@@ -98,7 +150,7 @@ def test_a_batch_of_sheets_counts_once_after_a_crash(lake, load_of, deliver, cra
         follow_sheets(load, stream)
     follow_sheets(load, stream)
     assert counts(lake) == {"Remote": 2, "Onsite": 1}
-    assert sorted(row._record_id for row in publish_respondents(lake).collect()) == [2, 3, 4]
+    assert sorted(row._record_id for row in lake.by_name(LIVE_RESPONDENTS).collect()) == [2, 3, 4]
 
 
 def test_the_stream_rejects_what_the_batch_load_quarantines_and_is_documented(spark, awkward):
@@ -106,10 +158,8 @@ def test_the_stream_rejects_what_the_batch_load_quarantines_and_is_documented(sp
     replay(load, "survey_responses", follow_sheets)
     assert len(load.lake.folder.names("checkpoints/answer_sheets/commits")) == 3
     expected = [(row["record_id"], row["reason"]) for row in stated_rows("survey_quarantine", awkward)]
-    assert_same_rows(rejected_sheets(load.lake).select("_record_id", "reason").collect(), expected)
-    publish_respondents(load.lake)
-    for table in [*load.lake.tables("silver"), *load.lake.tables("gold")]:
-        assert set(load.lake.schema(table).names) <= set(describe(table).column_comments), table
+    assert_same_rows(load.lake.by_name(LIVE_QUARANTINE).select("record_id", "reason").collect(), expected)
+    assert publish_dictionary(load).where("object_type = 'VIEW'").select("object_name").distinct().count() == 3
 
 
 def test_every_streamed_file_is_judged_and_loaded_once(spark, tmp_path):
@@ -133,6 +183,8 @@ def test_a_batch_of_files_is_completed_after_a_crash(lake, load_of, deliver, cra
     assert dict(landing_ledger(lake).select("file_id", "loaded_rows").collect()) == {0: 2, 2: 1, 6: 1}
     columns = source_columns(lake.read(Destination("results", 2024).table).schema)
     assert (columns["country"], columns["COUNTRY"]) == ("country", "COUNTRY__2")
+    by_name = lake.by_name(Destination("results", 2024).table)
+    assert by_name.count() == 3 and by_name.schema["country"].metadata["comment"].startswith("Where to?")
 
 
 def test_a_strict_stream_stops_at_a_refused_file_and_loses_nothing(lake, load_of, deliver):
