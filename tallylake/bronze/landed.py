@@ -6,13 +6,14 @@ name, and a column that a vintage lacks becomes null.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.bronze.layout import Destination, source_columns
 from tallylake.bronze.store import LANDING_VERDICTS, read_bronze
 from tallylake.codebook import ANSWER_COLUMNS
 from tallylake.functions.sqltext import identifier, literal
+from tallylake.operators.numbering import with_running_total
 from tallylake.operators.reshape import named, union_all
 from tallylake.runtime import broadcast_if_small, materialise, small_frame
 from tallylake.sources.landing import ACCEPTED, JSON_KINDS
@@ -123,15 +124,10 @@ def extraction_record(lake: Lakehouse) -> DataFrame:
 
 
 def _records_before(sheets: DataFrame) -> DataFrame:
-    """For each `file_id`: the records of all files with smaller ids, summed range by range."""
-    sizes = sheets.groupBy("file_id").count().repartitionByRange("file_id")
-    sizes = materialise(sizes.withColumn("range", F.spark_partition_id()))
-    ranges = sizes.groupBy("range").agg(*named(in_range="sum(count)"))
-    through_range = F.sum("in_range").over(Window.partitionBy(F.isnull("range")).orderBy("range"))
-    starts = ranges.select("range", *named(start=through_range - F.col("in_range")))
-    through_file = F.sum("count").over(Window.partitionBy("range").orderBy("file_id"))
-    before = named(records_before=F.col("start") + through_file - F.col("count"))
-    return materialise(sizes.join(starts, "range").select("file_id", *before))
+    """For each `file_id`: the records of all files with smaller ids."""
+    sizes = sheets.groupBy("file_id").count().withColumn("all_files", F.lit(True))
+    numbered = with_running_total(sizes, ["all_files"], ["file_id"], weight="count")
+    return materialise(numbered.select("file_id", *named(records_before="before")))
 
 
 def unite_sheets(lake: Lakehouse) -> DataFrame:

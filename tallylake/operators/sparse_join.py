@@ -22,25 +22,32 @@ def _place_in_filter(key: Column) -> tuple[Column, Column]:
     return hashed.bitwiseAND(2**_WORD_INDEX_BITS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those that may have one of the `keys` and the rest.
+
+    The keys are folded into a Bloom filter of bounded size, which is broadcast. Beyond some ten
+    million keys it takes more and more rows for possible matches, but never misses one. The key
+    must have one type on both sides; make it a struct to match on several columns or on nulls.
+    """
+    index, mask = unused_name(rows, "_word_index"), unused_name(rows, "_word")
+    word_index, bits = _place_in_filter(F.col(on))
+    words = F.broadcast(keys.groupBy(word_index.alias(index)).agg(F.bit_or(bits).alias(mask)))
+    may_match = (word_index == F.col(index)) & (F.col(mask).bitwiseAND(bits) == bits)
+    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
+
+
 def sparse_join(
     wide: DataFrame,
     narrow: DataFrame,
     on: str,
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
 ) -> DataFrame:
-    """The rows of `wide.join(narrow, on, how)`; only wide rows that may match are shuffled.
+    """The rows of `wide.join(narrow, on, how)`; only the wide rows that pass `sift` are shuffled.
 
-    The narrow keys are folded into a Bloom filter of bounded size, which is broadcast to the scan
-    of the wide table. Beyond some ten million keys it lets more and more rows through to the exact
-    join, which costs time and changes no result. The key must have one type on both sides; make it
-    a struct to match on several columns or on nulls. `narrow` is read twice, and so is `wide` in a
-    left or anti join.
+    `narrow` is read twice, and so is `wide` in a left or anti join.
     """
-    index, mask = unused_name(wide, "_word_index"), unused_name(wide, "_word")
-    word_index, bits = _place_in_filter(F.col(on))
-    words = F.broadcast(narrow.groupBy(word_index.alias(index)).agg(F.bit_or(bits).alias(mask)))
-    may_match = (word_index == F.col(index)) & (F.col(mask).bitwiseAND(bits) == bits)
-    joined = wide.join(words, may_match, "left_semi").join(narrow, on, how)
+    possible, unmatched = sift(wide, narrow, on)
+    joined = possible.join(narrow, on, how)
     if how in ("inner", "left_semi"):
         return joined
-    return joined.unionByName(wide.join(words, may_match, "left_anti"), allowMissingColumns=True)
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.reshape import named
@@ -11,6 +11,11 @@ from tallylake.operators.reshape import named
 SALTS = 64
 
 
+def salts_for_even_spread(spark: SparkSession) -> int:
+    """Enough salts for even the hottest key to fill no task more than an even spread would."""
+    return max(SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that is last by `order` for each key.
 

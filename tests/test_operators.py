@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.errors import DataError
 from tallylake.operators.compare import compare_versions
+from tallylake.operators.numbering import with_running_total
 from tallylake.operators.order_statistics import (
     exact_quantiles,
     smallest_values,
@@ -149,3 +150,14 @@ def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, index_bits):
     wide = spark.range(2000).selectExpr("nullif(id % 1500, 3) AS key", "id AS _word")
     narrow = spark.range(0, 3000, 7).selectExpr("nullif(id % 2100, 14) AS key", "id AS note")
     assert_same_rows(sparse_join(wide, narrow, "key", how).collect(), wide.join(narrow, "key", how).collect())
+
+
+def test_running_totals_carry_on_across_the_ranges_of_a_huge_group(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, id % 5, 9) AS group", "id", "id % 7 AS weight")
+    plain = ("sum(weight) OVER (PARTITION BY group ORDER BY id) - weight", "sum(weight) OVER (PARTITION BY group)")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = with_running_total(rows, ["group"], ["id"], "weight").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same_rows(found, rows.selectExpr("*", *plain).collect())
