@@ -127,7 +127,10 @@ class _Page:
         return chars / tags * math.log(max(richness, 1)) / math.log(math.log(linked + math.e))
 
     def _densest_regions(self) -> list[int]:
-        """For each element, the region in its subtree with the largest density sum, or -1."""
+        """For each element, the region in its subtree with the largest density sum, or -1.
+
+        The body holds all regions of a page, so only its loose text counts for it.
+        """
         sums = [0.0] * (len(self.elements) + 1)
         for number, _, text in self.runs:
             if self.elements[number].tag in _REGIONS and self.chars[number]:
@@ -139,7 +142,8 @@ class _Page:
             if element.tag in _REGIONS and self.chars[number] and sums[number] >= sums[best[number]]:
                 best[number] = number
             if number:
-                sums[element.parent] += self.densities[number]
+                if element.parent or element.tag not in _REGIONS:
+                    sums[element.parent] += self.densities[number]
                 if best[number] >= 0 and sums[best[number]] >= sums[best[element.parent]]:
                     best[element.parent] = best[number]
         return best
@@ -151,33 +155,45 @@ class _Page:
             path.append(self.elements[path[-1]].parent)
         return path
 
+    def _dense_regions(self, scope: int, threshold: float, densest: list[int]) -> list[int]:
+        """The densest region of each element that reaches the threshold, as all around it do."""
+        regions, number = [], scope
+        while number < self.elements[scope].end:
+            if self.densities[number] >= threshold and densest[number] >= 0:
+                regions.append(densest[number])
+                number += 1
+            else:
+                number = self.elements[number].end
+        return regions
+
     def _content(self) -> list[int]:
-        """The subtrees that are content.
+        """The subtrees that are content: the dense regions, and the thin parts that belong to them.
 
-        The core stands for the whole article that it lies in, if the page marks one. Otherwise each
-        element that reaches the threshold, as all around it do, adds its own densest region, and
-        the headline before the core is added to them.
+        A headline says where the story is: in the smallest element around both it and the core, and
+        within the article or main part that holds it. A region stands for the whole of an article
+        that it lies in. Otherwise a story also has its loose blocks, and all that stands between
+        its headline and its last region.
         """
-        densest = self._densest_regions()
-        if (core := densest[0]) < 0:
+        densest, article = self._densest_regions(), self._within("article")
+        headlines = [n for n, role in enumerate(self.roles) if role == "h1" and self.chars[n]]
+        declared = self._within("article", "main")
+        scope = max((declared[n] for n in headlines), key=lambda n: n and self.chars[n], default=0)
+        if (core := densest[scope]) < 0:
             return []
         path = self._path(core)
-        for number in path:
-            if self.roles[number] in ("article", "main") or self.elements[number].tag == "article":
-                return [number]
-        threshold = min(self.densities[number] for number in path)
-        chosen, number = [], 0
-        while number < len(self.elements):
-            if self.densities[number] >= threshold and densest[number] >= 0:
-                chosen.append(densest[number])
-                number += 1
-            else:
-                number = self.elements[number].end
-        headlines = [n for n in range(self.elements[core].end) if self.roles[n] == "h1" and self.chars[n]]
-        if not headlines:
-            return chosen
-        around_both = next(number for number in path if number < headlines[-1])
-        return [around_both] if around_both else [*chosen, headlines[-1]]
+        before_end = (n for n in reversed(headlines) if scope < n < self.elements[core].end)
+        headline = next(before_end, 0)
+        story = next((number for number in path if number < headline), declared[core])
+        regions = self._dense_regions(story, min(self.densities[n] for n in path), densest)
+        content = [article[region] or region for region in regions]
+        if headline:
+            around, last = {n for n in path if n >= story}, max(regions)
+            for number in range(headline, self.elements[story].end):
+                element = self.elements[number]
+                beside_core = element.parent in around and number not in around
+                if number == headline or beside_core and (number < last or element.tag not in _REGIONS):
+                    content += [] if self._is_link_list(number) else [number]
+        return content
 
     def _is_link_list(self, number: int) -> bool:
         several = self.elements[number].tag in CONTAINERS and self.links[number] > 1

@@ -1,5 +1,6 @@
 """Main text extraction on made-up pages of several layouts."""
 
+import re
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from tallylake.llm.html_extraction import extract_main_text, main_text
 from tests.llm.corpus import frame, prose
+from tests.support import data_set, raw_rows
 
 DRAW = Random(3)
 FIRST, SECOND, THIRD, NOISE = (prose(DRAW, count) for count in (60, 90, 40, 300))
@@ -25,6 +27,10 @@ LAYOUTS = {
     "no hints": f"""<div><ul>{LINKS}</ul></div><div><div><h1>Title</h1><div>{BODY}</div>
         <div><a href=a>Mail</a> <a href=b>Print</a></div></div><div><b>Popular</b><ul>{LINKS}</ul></div></div>
         <div><a href=c>Imprint</a> | <a href=d>Terms</a> | 2024</div>""",
+    "unnamed notice and replies": f"""<div><p>{NOISE}</p></div><article><h1>Title</h1>{BODY}</article>
+        <div><div><a href=u>Kim</a><p>{NOISE}</p></div></div>""",
+    "thin side column": f"""<main><h1>Title</h1><p>{FIRST}</p><div><h2>Part</h2><p>{SECOND}</p></div><p>{THIRD}</p>
+        </main><div><h3>About</h3><p>We write.</p></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td><a href=x>Top</a> of page</table>",
     "sections": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}</p></div>
         <div><h2>Part</h2><p>{SECOND}</p><p>{THIRD}</p></div></div>""",
@@ -39,6 +45,12 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+def test_density_alone_finds_nearly_all_articles_of_pages_without_hints():
+    pages = [page["html"] for page in raw_rows("pages", data_set("sf0.1"))]
+    plain = (re.sub(r"<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", html) for html in pages)
+    assert sum(main_text(a) == main_text(b) for a, b in zip(pages, plain, strict=True)) >= 0.98 * len(pages)
+
+
 def test_dense_regions_beside_the_core_reach_the_threshold():
     page = f"<div><p>{FIRST}</p><p>{SECOND}</p></div><ul>{LINKS}</ul><div><p>{THIRD}</p></div><div>Hi</div>"
     assert main_text(page) == f"{FIRST}\n{SECOND}\n{THIRD}"
