@@ -33,18 +33,25 @@ READING_ORDERS = {
     "arrangement_by_company_size": ReadingOrder(
         ("vintage", "size_band", _DISPLAYED), ("vintage", "size_band", "arrangement")
     ),
-    "home_vs_rest": ReadingOrder(("vintage", "place", _DISPLAYED), ("vintage", "place", "arrangement")),
+    "home_vs_rest": ReadingOrder(
+        ("vintage", "place", _DISPLAYED), ("vintage", "place", "arrangement")
+    ),
     "remote_by_profile": ReadingOrder((), ("vintage", "dev_role", "experience_band")),
-    "remote_role_ranking": ReadingOrder((f"span <> '{VINTAGES[-1]}'", "share_rank"), ("span", "dev_role")),
+    "remote_role_ranking": ReadingOrder(
+        (f"span <> '{VINTAGES[-1]}'", "share_rank"), ("span", "dev_role")
+    ),
     "remote_by_experience": ReadingOrder(("vintage", "band_order"), ("vintage", "experience_band")),
-    "satisfaction_by_arrangement": ReadingOrder(("vintage", _DISPLAYED), ("vintage", "arrangement")),
+    "satisfaction_by_arrangement": ReadingOrder(
+        ("vintage", _DISPLAYED), ("vintage", "arrangement")
+    ),
     "telework_by_territory": ReadingOrder(
         ("mode_code", _NATION_FIRST, "-share_pct"), ("territory_code", "mode_code")
     ),
     "tech_employment_growth": ReadingOrder((), ("territory_code", "ref_year", "ref_quarter")),
     "tech_employment_latest": ReadingOrder(("-persons_k",), ("territory_code",)),
     "market_scenarios": ReadingOrder(
-        (_NATION_FIRST, "scenario", "-round(estimate_k, 6)"), ("scenario", "method", "territory_code")
+        (_NATION_FIRST, "scenario", "-round(estimate_k, 6)"),
+        ("scenario", "method", "territory_code"),
     ),
 }
 
@@ -76,7 +83,8 @@ def exported_positions(lake: Lakehouse, answers: dict[str, DataFrame]) -> DataFr
 
     found = materialise(union_labelled("report", {name: records(name) for name in answers}))
     through_file = F.sum("count").over(Window.partitionBy("report").orderBy("file"))
-    files = found.groupBy("report", "file").count().withColumn("before", through_file - F.col("count"))
+    sizes = found.groupBy("report", "file").count()
+    files = sizes.withColumn("before", through_file - F.col("count"))
     in_file = F.row_number().over(Window.partitionBy("report", "file").orderBy("as_read"))
     placed = found.join(files, ["report", "file"])
     return placed.select("report", *named(row_no=F.col("before") + in_file), "row_key")

@@ -109,10 +109,14 @@ def landed_extracts(spark: SparkSession, bronze: Bronze) -> DataFrame:
 
 
 def extraction_record(lake: Lakehouse) -> DataFrame:
-    """Export, for every landed file: its verdict, size and checksum, and what Bronze holds of it."""
+    """Export each landed file's verdict, size and checksum, and what Bronze holds of it."""
     bronze = read_bronze(lake)
     sheets = landed_sheets(lake.spark, bronze, {}).select("file_id", "char_count")
-    others = (rows.selectExpr("_file_id AS file_id") for to, rows in bronze.items() if to.kind != "results")
+    others = (
+        rows.selectExpr("_file_id AS file_id")
+        for destination, rows in bronze.items()
+        if destination.kind != "results"
+    )
     totals = named(loaded_rows="count(*)", char_count="sum(char_count)")
     loaded = union_all([sheets, *others]).groupBy("file_id").agg(*totals)
     record = lake.read(LANDING_VERDICTS).join(loaded, "file_id", "left").selectExpr(
@@ -137,7 +141,8 @@ def unite_sheets(lake: Lakehouse) -> DataFrame:
     two sheets in one file the later one decides; only the files are sorted for that.
     """
     bronze, answers = read_bronze(lake), {name: [name] for name in ANSWER_COLUMNS}
-    for spelling in sorted({name for rows in bronze.values() for name in source_columns(rows.schema)}):
+    delivered = {name for rows in bronze.values() for name in source_columns(rows.schema)}
+    for spelling in sorted(delivered):
         answers.get(spelling.replace(" ", "_"), []).append(spelling)
     sheets = landed_sheets(lake.spark, bronze, answers)
     numbered = sheets.join(broadcast_if_small(_records_before(sheets)), "file_id").selectExpr(

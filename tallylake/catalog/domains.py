@@ -18,14 +18,20 @@ from tallylake.profiling.attributes import COLUMN_KEY
 from tallylake.profiling.bronze_tables import bronze_columns
 from tallylake.profiling.capture import MAX_DOMAIN_SIZE, VALUE_RULES, profile_capture
 from tallylake.profiling.multiselect import UNDECLARED_COLUMN, find_multiselect
-from tallylake.runtime import broadcast_if_small, collect_bounded, materialise, run_together, small_frame
+from tallylake.runtime import (
+    broadcast_if_small,
+    collect_bounded,
+    materialise,
+    run_together,
+    small_frame,
+)
 from tallylake.storage.exports import export_json
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.registry import comments_in
 
 DOMAINS_EXPORT = "bronze_domains"
 # The columns whose domain is a rule, whatever is observed.
-DECLARED = ("response_id", "years_code", "years_code_pro", "job_sat", "comp_total", "converted_comp_yearly")
+DECLARED = tuple(name for name in VALUE_RULES if name != "work_exp")
 # A comment lists a domain only if it has at most so many values, none longer than this.
 MAX_LISTED, MAX_LISTED_LENGTH = 40, 160
 
@@ -38,12 +44,13 @@ def _described_columns(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     matched = match_questions(columns.selectExpr("vintage", "answer AS column_name"), questions)
     telling = counts.where(F.translate("column_name", " ", "_") == UNDECLARED_COLUMN)
     multiselect = find_multiselect(
-        responses=telling.join(columns, COLUMN_KEY).selectExpr("vintage", f"value AS {UNDECLARED_COLUMN}"),
+        responses=telling.join(columns, COLUMN_KEY).withColumnRenamed("value", UNDECLARED_COLUMN),
         batches=columns.selectExpr("vintage", "array(answer) AS column_names"),
         questions=questions,
     )
     for found in (matched, multiselect):
-        columns = columns.join(found.withColumnRenamed("column_name", "answer"), ["vintage", "answer"], "left")
+        by_answer = found.withColumnRenamed("column_name", "answer")
+        columns = columns.join(by_answer, ["vintage", "answer"], "left")
     return materialise(columns)
 
 
@@ -71,7 +78,8 @@ def observe_domains(lake: Lakehouse, counts: DataFrame) -> DataFrame:
         .select(
             *("vintage", "column_name", "source_name", "answer", "qname", "wording"),
             *("min_number", "max_number"),
-            *named(domain_kind=kind, observed=f"IF(array_size(found) <= {MAX_DOMAIN_SIZE}, found, array())"),
+            *named(domain_kind=kind),
+            *named(observed=f"IF(array_size(found) <= {MAX_DOMAIN_SIZE}, found, array())"),
         )
         .withColumn("listed", F.expr(f"IF({fits_comment}, observed, array())"))
     )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tallylake.catalog.dictionary import describe
 from tallylake.catalog.markdown import escape, object_sections
-from tallylake.catalog.store import DICTIONARY_EXPORT, annotate_tables, export_sections, read_listing
+from tallylake.catalog.store import (
+    DICTIONARY_EXPORT,
+    annotate_tables,
+    export_sections,
+    read_listing,
+)
 from tallylake.errors import DataError
 from tallylake.load import Load
 from tallylake.operators.reshape import named
@@ -23,14 +28,15 @@ _COLUMN_KEY = ["layer", "object_name", "field_name"]
 
 
 def _census(lake: Lakehouse, tables: Sequence[Table]) -> DataFrame:
-    """Each column's rows and missing values, from one scan per table. In Bronze, blank is missing."""
+    """Each column's rows and missing values, from one scan per table."""
 
     def measure(table: Table) -> list[tuple]:
         counts = count_missing(lake.read(table), blank_is_missing=table.layer == "bronze")
-        return [(table.layer, table.name, c.column_name, c.row_count, c.missing_count) for c in counts.collect()]
+        return [(table.layer, table.name, *column) for column in counts.collect()]
 
     measured = run_together(lake.spark, [partial(measure, table) for table in tables])
-    schema = "layer string, object_name string, field_name string, row_count bigint, missing_count bigint"
+    schema = """layer string, object_name string, row_count bigint, field_name string,
+                missing_count bigint"""
     return small_frame(lake.spark, (row for rows in measured for row in rows), schema)
 
 
@@ -52,7 +58,8 @@ def publish_dictionary(load: Load) -> DataFrame:
         lake.spark, [partial(read_listing, lake, known), partial(_census, lake, tables)]
     )
     if gap := listing.where("NOT documented").first():
-        raise DataError(f"{gap.object_name}.{gap.field_name} lacks a description, domain or lineage")
+        column = f"{gap.object_name}.{gap.field_name}"
+        raise DataError(f"the comment of {column} lacks a description, domain or lineage")
     missing = F.expr(f"coalesce(concat(missing_count, ' of ', row_count), '{NOT_MEASURED}')")
     columns = listing.join(census, _COLUMN_KEY, "left").withColumn("missing", missing)
     printable = columns.withColumn("field_name", escape("field_name"))
@@ -70,4 +77,5 @@ def read_dictionary(lake: Lakehouse) -> DataFrame:
     lines = sections.select(*title, F.explode(F.split("value", "\n")).alias("line"))
     cells = F.split(F.expr("substring(line, 3, length(line) - 4)"), r" \| ")
     found = named(ordinal=cells[0].cast("int"), nulls_cell=cells[3], comment_cell=cells[4])
-    return lines.where(F.col("line").rlike(r"^\| [0-9]+ \| ")).select("layer", "object_name", *found)
+    is_column = F.col("line").rlike(r"^\| [0-9]+ \| ")
+    return lines.where(is_column).select("layer", "object_name", *found)

@@ -44,7 +44,7 @@ def catalog_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_domain_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comment each Bronze answer column with its question and observed domain, and read that back."""
+    """Comment each Bronze answer column with its question and observed domain, and read it back."""
     load = Load.scratch(spark, data_dir)
     replace_bronze(load, load.raw.landing_files.where(F.col("kind").isin(*CSV_KINDS)))
     domains = comment_domains(load.lake, count_bronze_values(load.lake))
@@ -54,16 +54,18 @@ def bronze_domain_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lakehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the main tables and views, export their dictionary with missing values, and read it back."""
+    """Export the dictionary of the stored tables and views, with each column's missing values."""
     load = Load.scratch(spark, data_dir)
     land = partial(replace_bronze, landed=load.raw.landing_files)
     run_together(spark, [partial(store, load) for store in (land, store_star, store_question_grid)])
     define_views(load.lake)
-    columns = publish_dictionary(load).join(read_dictionary(load.lake), ["layer", "object_name", "ordinal"])
+    listing = publish_dictionary(load)
+    columns = listing.join(read_dictionary(load.lake), ["layer", "object_name", "ordinal"])
     spellings = bronze_columns(load.lake).selectExpr(
         "'bronze' AS layer", "table_name AS object_name", "column_name AS field_name", "source_name"
     )
-    main = {*SILVER_TABLES, *gold.DIMENSIONS, *gold.FACTS, *view_tables(load.lake)} - {*_FIXED_DIMENSIONS}
+    dimensions = set(gold.DIMENSIONS) - set(_FIXED_DIMENSIONS)
+    main = (*SILVER_TABLES, *dimensions, *gold.FACTS, *view_tables(load.lake))
     is_main = F.concat_ws(".", "layer", "object_name").isin(*map(str, main))
     is_shown = F.col("source_name").isNotNull() | is_main & ~F.col("field_name").startswith("_")
     shown = columns.join(spellings, ["layer", "object_name", "field_name"], "left").where(is_shown)

@@ -74,7 +74,7 @@ def export_dictionary(load: Load, listing: DataFrame) -> DataFrame:
 
 
 def export_sections(lake: Lakehouse, sections: DataFrame) -> None:
-    """Replace the exported dictionary: per workspace, one document for Bronze and one for the rest."""
+    """Replace the export: per workspace, one document for Bronze and one for the rest."""
     documents = sections.selectExpr(
         "workspace_id",
         "IF(layer = 'bronze', 'bronze', 'silver_and_gold') AS document",

@@ -25,7 +25,8 @@ def _has_nonnegative_solution(matrix: np.ndarray, wanted: np.ndarray) -> bool:
         limiting = (row for row in range(len(table)) if table[row, entering] > 0)
         leaving = min(limiting, key=lambda row: (table[row, -1] / table[row, entering], basis[row]))
         pivot = table[leaving] / table[leaving, entering]
-        table, shortfall = table - np.outer(table[:, entering], pivot), shortfall - shortfall[entering] * pivot
+        table = table - np.outer(table[:, entering], pivot)
+        shortfall = shortfall - shortfall[entering] * pivot
         table[leaving], basis[leaving] = pivot, entering
     return shortfall[-1] == 0
 
@@ -44,7 +45,7 @@ def _match_margins(shares: np.ndarray, levels: np.ndarray, targets: np.ndarray)
 def rake(
     counts: np.ndarray, standard: np.ndarray, margins: Sequence[Sequence]
 ) -> np.ndarray | None:
-    """Scale the cells' `counts` to the limit of iterative proportional fitting, keeping their total.
+    """Scale the cells' `counts` to the limit of iterative proportional fitting; the total stays.
 
     Each margin lists the cells' levels. In the result every level has the share that it has in
     the `standard` counts. If no positive weights can achieve that, the result is None. That is

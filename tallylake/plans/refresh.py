@@ -60,7 +60,8 @@ def _suite_results(lake: Lakehouse) -> DataFrame:
 def _load_bronze(load: Load) -> None:
     replace_bronze(load, load.raw.landing_files)
     if isinstance(load.raw, LandedTables):
-        run_together(load.spark, [partial(job, load.lake) for job in (unite_sheets, extraction_record)])
+        jobs = (unite_sheets, extraction_record)
+        run_together(load.spark, [partial(job, load.lake) for job in jobs])
 
 
 def _publish_views(load: Load) -> None:

@@ -91,7 +91,8 @@ def bronze_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_bronze(load, load.raw.landing_files)
     profile = store_bronze_profile(load, count_bronze_values(load.lake))
     report.update_report(load, report.landed_attributes(profile))
-    delivered = profile.where("source_name IS NOT NULL").drop("column_name", "position", "data_type")
+    figures = profile.drop("column_name", "position", "data_type")
+    delivered = figures.where("source_name IS NOT NULL")
     return public_columns(delivered).withColumnRenamed("source_name", "column_name")
 
 
@@ -111,4 +112,5 @@ def attribute_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(replace_bronze, load, load.raw.landing_files),
     ]
     outcomes = {result.card.check_id: result.outcome for result in run_together(spark, jobs)[0]}
-    return public_columns(report.store_attribute_report(load, outcomes, count_bronze_values(load.lake)))
+    bronze_counts = count_bronze_values(load.lake)
+    return public_columns(report.store_attribute_report(load, outcomes, bronze_counts))

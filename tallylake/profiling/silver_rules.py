@@ -45,7 +45,8 @@ SOURCE_RULES = {
 
 
 def _is_band_of(band: str, value: str, limits: Sequence[int], labels: Sequence[str]) -> str:
-    cases = (f"WHEN {value} <= {limit} THEN '{label}'" for limit, label in zip(limits, labels[:-1], strict=True))
+    bands = zip(limits, labels[:-1], strict=True)
+    cases = (f"WHEN {value} <= {limit} THEN '{label}'" for limit, label in bands)
     return f"{band} = CASE {' '.join(cases)} WHEN {value} > {limits[-1]} THEN '{labels[-1]}' END"
 
 
@@ -57,7 +58,9 @@ DERIVATION_RULES = {
         "experience_band": _is_band_of(
             "experience_band", "years_coding", codebook.EXPERIENCE_LIMITS, codebook.EXPERIENCE_BANDS
         ),
-        "pay_outlier": "pay_outlier = ((pay NOT BETWEEN {} AND {}) IS TRUE)".format(*codebook.PLAUSIBLE_PAY),
+        "pay_outlier": "pay_outlier = ((pay NOT BETWEEN {} AND {}) IS TRUE)".format(
+            *codebook.PLAUSIBLE_PAY
+        ),
     },
     tables.TELEWORK.name: {
         **{

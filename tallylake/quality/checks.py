@@ -51,8 +51,8 @@ class Check:
 
 def _extract_audit(silver: Silver) -> DataFrame:
     audits = {
-        dataset.name: statistics.extract_audit(dataset.records(silver.raw), silver.set_aside(dataset))
-        for dataset in DATASETS
+        d.name: statistics.extract_audit(d.records(silver.raw), silver.set_aside(d))
+        for d in DATASETS
     }
     return union_labelled("dataset", audits)
 

@@ -83,11 +83,14 @@ def option_drift(responses: DataFrame, crosswalk: DataFrame, grid: DataFrame) ->
     )
 
 
-def snapshot_regression(responses: DataFrame, crosswalk: DataFrame, current: DataFrame) -> DataFrame:
+def snapshot_regression(
+    responses: DataFrame, crosswalk: DataFrame, current: DataFrame
+) -> DataFrame:
     """Key figures of each vintage now and at its first extraction; a change means republication."""
     by = ["extraction", "vintage"]
     extractions = {"snapshot": first_extraction(responses), "current": responses}
-    versions = {"snapshot": build_respondents(extractions["snapshot"], crosswalk), "current": current}
+    first = build_respondents(extractions["snapshot"], crosswalk)
+    versions = {"snapshot": first, "current": current}
     respondents = union_labelled("extraction", versions)
     measured = materialise(respondents.select(*by, "pay", *named(**SNAPSHOT_COUNTS)))
     counts = measured.groupBy(*by).agg(*named(**{n: f"count_if({n})" for n in SNAPSHOT_COUNTS}))

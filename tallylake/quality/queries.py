@@ -21,7 +21,8 @@ def quality_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all registered checks, store their results and history, and list their outcomes."""
     load = Load.scratch(spark, data_dir)
     survey = partial(store_tables, wanted=(RESPONDENTS, CROSSWALK, QUESTION_GRID))
-    run_together(spark, [partial(store, load) for store in (survey, store_telework, store_occupation)])
+    stores = (survey, store_telework, store_occupation)
+    run_together(spark, [partial(store, load) for store in stores])
     return run_suite(load)
 
 

@@ -87,7 +87,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """
     files = df.inputFiles()
     few = 0 < len(files) <= MAX_LOOKUP_FILES
-    return F.broadcast(df) if few and total_bytes(df.sparkSession, files) <= MAX_LOOKUP_BYTES else df
+    is_small = few and total_bytes(df.sparkSession, files) <= MAX_LOOKUP_BYTES
+    return F.broadcast(df) if is_small else df
 
 
 def small_frame(

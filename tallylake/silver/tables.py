@@ -131,7 +131,8 @@ class Silver:
     def occupation_with(self, *codes: str) -> DataFrame:
         """At least the `occupation` rows with all these codes, at less cost than all its rows."""
         records = records_with_codes(self.raw.occupation_records, codes)
-        return self._table(OCCUPATION, lambda: build_occupation(parse_cells(records, OCCUPATION_DATA)))
+        cells = parse_cells(records, OCCUPATION_DATA)
+        return self._table(OCCUPATION, lambda: build_occupation(cells))
 
     def cells(self, dataset: Dataset) -> DataFrame:
         """The parsed cells of a raw statistics table."""

@@ -140,7 +140,7 @@ class Lakehouse:
         batch: int | str | None = None,
         audit: Callable[[DataFrame], None] = lambda rows: None,
     ) -> DataFrame:
-        """Add rows as one partition of a batched table, with any new columns; return them as stored.
+        """Add rows, and any new columns, as a partition of a batched table; return them as stored.
 
         A named batch is applied once: a replay returns what was stored the first time. `audit` sees
         the written rows before any reader does, and keeps them out by raising.
@@ -178,7 +178,8 @@ class Lakehouse:
         version, name = self._current(_home(table)), self.qualified(table)
         definition, path = self._definition(version), self.folder.path(version)
         schema = StructType.fromJson(definition["schema"])
-        notes = Annotations(None, comments_in(schema), definition["constraints"]).updated(annotations)
+        stored = Annotations(None, comments_in(schema), definition["constraints"])
+        notes = stored.updated(annotations)
         partition_column = BATCH if BATCH in schema.names else None
         self._create_schema(table.layer)
         registry.register(self.spark, name, path, schema, notes, partition_column)

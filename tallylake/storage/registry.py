@@ -118,7 +118,8 @@ def list_partitions(
     if gone := listed - folders:
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, gone))}")
     for folder in listed & folders & rewritten:
-        spark.sql(f"ALTER TABLE {name} {partition(folder)} SET LOCATION {literal(f'{path}/{folder}')}")
+        location = literal(f"{path}/{folder}")
+        spark.sql(f"ALTER TABLE {name} {partition(folder)} SET LOCATION {location}")
     if added := folders - listed:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, added))}")
 

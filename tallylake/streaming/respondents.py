@@ -37,7 +37,9 @@ from tallylake.storage.lakehouse import BATCH, Lakehouse
 from tallylake.storage.table import Table
 from tallylake.streaming.inbox import drain
 
-_ENTERING_RULES = {name: f"weight < 1 OR ({rule})" for name, rule in RESPONDENTS.rules.predicates.items()}
+_ENTERING_RULES = {
+    name: f"weight < 1 OR ({rule})" for name, rule in RESPONDENTS.rules.predicates.items()
+}
 
 ARRIVED_SHEETS = Table("bronze", "arrived_sheets", batched=True)
 SHEET_CHANGES = Table("silver", "sheet_changes", rules=Rules(checks=_ENTERING_RULES), batched=True)
@@ -92,7 +94,8 @@ def _deciding_so_far(lake: Lakehouse, sheets: DataFrame) -> DataFrame | None:
     respondent = F.struct(*RESPONDENT_KEY).alias("respondent")
     stored = lake.read(SHEET_CHANGES).where(F.col("change") == DECIDES)
     wanted = sheets.where("response_id IS NOT NULL").select(respondent).distinct()
-    found = sparse_join(stored.select(*sheets.columns, respondent), wanted, "respondent", "left_semi")
+    keyed = stored.select(*sheets.columns, respondent)
+    found = sparse_join(keyed, wanted, "respondent", "left_semi")
     return found.drop("respondent")
 
 
@@ -103,13 +106,15 @@ def define_live_views(lake: Lakehouse) -> None:
     rejected = f"""(SELECT sheet.* EXCEPT ({BATCH}), reason
                     FROM {arrived} sheet JOIN {changes} ON record_id = _record_id
                     WHERE reason IS NOT NULL)"""
-    counts = f"(SELECT vintage, arrangement, sum(weight) AS respondents FROM {workers} GROUP BY ALL)"
+    counts = f"""(SELECT vintage, arrangement, sum(weight) AS respondents
+                  FROM {workers} GROUP BY vintage, arrangement)"""
+    shares, columns = share_table_sql(counts, by="vintage"), ", ".join(RESPONDENT_COLUMNS)
     current = latest_per_key_sql(deciding, RESPONDENT_KEY, VERSION_ORDER)
     revised = latest_per_key_sql(rejected, ["record_id"], [f"reason = '{SUPERSEDED}'"])
     queries = {
-        LIVE_RESPONDENTS: f"SELECT {', '.join(RESPONDENT_COLUMNS)} FROM ({current}) WHERE reason IS NULL",
+        LIVE_RESPONDENTS: f"SELECT {columns} FROM ({current}) WHERE reason IS NULL",
         LIVE_QUARANTINE: f"SELECT *, {OFFENDING} AS offending FROM ({revised})",
-        LIVE_SHARES: f"SELECT * EXCEPT (pct_informed) FROM ({share_table_sql(counts, by='vintage')})",
+        LIVE_SHARES: f"SELECT * EXCEPT (pct_informed) FROM ({shares})",
     }
     for view, query in queries.items():
         if not lake.is_listed(view):
@@ -117,11 +122,12 @@ def define_live_views(lake: Lakehouse) -> None:
 
 
 def apply_sheets(load: Load, crosswalk: DataFrame, responses: DataFrame, batch: int) -> None:
-    """Upsert one batch of raw sheets. A strict run stops at an unmapped label, before any change."""
+    """Upsert a batch of raw sheets. A strict run stops at an unmapped label, before any change."""
     lake = load.lake
     sheets = harmonise(type_sheets(lake.append(ARRIVED_SHEETS, responses, batch)), crosswalk)
     changes = sheet_changes(sheets, _deciding_so_far(lake, sheets))
-    changes = lake.append(SHEET_CHANGES, changes, batch, partial(report_unmapped, load, batch=batch))
+    report = partial(report_unmapped, load, batch=batch)
+    changes = lake.append(SHEET_CHANGES, changes, batch, audit=report)
     workers = changes.where(f"working AND {INFORMED}").groupBy("vintage", "arrangement")
     lake.append(WORKER_CHANGES, workers.agg(*named(weight="sum(weight)")), batch)
     define_live_views(lake)
