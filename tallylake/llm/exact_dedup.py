@@ -1,7 +1,7 @@
 """Finding equal texts by combining in three stages, so that no group of copies meets in one task.
 
-Only Spark expressions are used. A digest can prove that a text has no copy, and such texts are
-never shuffled. It never proves equality: every stage groups by the full content as well.
+Only Spark expressions are used. A digest can prove that a text has no copy, which spares such
+texts the shuffles. It never proves equality: every stage groups by the full content as well.
 """
 
 from collections.abc import Callable
@@ -9,9 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.llm.expressions import with_fields
 from tallylake.operators.reshape import named
-from tallylake.operators.sparse_join import sparse_join
-from tallylake.operators.versions import SALTS
+from tallylake.operators.sparse_join import sift
+from tallylake.operators.versions import salts_for_even_spread
 from tallylake.runtime import materialise, scratch_scope
 
 
@@ -20,10 +21,6 @@ def _content() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s++|(?<! ))", " ")
 
 
-def _row() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
-
-
 def _sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
@@ -34,7 +31,7 @@ def _salt_winners(suspects: DataFrame, salts: int) -> DataFrame:
     The aggregate first combines equal contents within each task, and only those local winners are
     shuffled and merged by salted digest. Rows without an id have the null salt to themselves.
     """
-    doc_id = F.col("row.doc_id")
+    doc_id = F.col("doc_id")
     salt = F.when(doc_id.isNotNull(), F.pmod(F.xxhash64(doc_id), F.lit(salts))).alias("salt")
     members = F.sort_array(F.collect_list(F.struct(doc_id))).alias("members")
     merged = suspects.groupBy("digest", salt, _content().alias("content")).agg(members)
@@ -77,15 +74,11 @@ def find_exact_duplicates(
     of a task stays that of an even spread. `digest` may be any hash, however weak.
     """
     spark = docs.sparkSession
-    salts = salts or max(SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashed = with_fields(docs.select("doc_id", "text"), F.struct(digest(_content()).alias("digest")))
     with scratch_scope(spark) as keep:
-        digests = materialise(docs.select(_row(), digest(_content()).alias("digest")))
-        tally = named(rows="count(*)", doc_id="min(row.doc_id)")
-        tallies = materialise(digests.groupBy("digest").agg(*tally))
-        repeated = digests.join(tallies.where("rows > 1"), "digest", "left_semi")
-        suspects = sparse_join(docs.select(_row(), "text"), materialise(repeated.distinct()), "row")
-        compared = _global_verdicts(materialise(_salt_winners(suspects, salts)))
-        alone = tallies.where("rows = 1").select(
-            "doc_id", *named(keep_id="doc_id", group_size="rows", kept="true"), "digest"
-        )
-        return keep(compared.unionByName(alone))
+        digests = materialise(hashed.drop("text"))
+        repeated = materialise(digests.groupBy("digest").count().where("count > 1"))
+        (suspects, _), (_, alone) = (sift(rows, repeated, "digest") for rows in (hashed, digests))
+        winners = materialise(_salt_winners(suspects, salts or salts_for_even_spread(spark)))
+        unique = named(keep_id="doc_id", group_size="1L", kept="true")
+        return keep(_global_verdicts(winners).unionByName(alone.select("*", *unique)))
