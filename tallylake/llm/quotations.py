@@ -9,17 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.expressions import let, running_totals, runs_of
-from tallylake.llm.reply_order import LAST_TURN, depth_first_positions, with_previous
+from tallylake.llm.reply_order import depth_first_positions
+from tallylake.operators.numbering import with_running_total
 from tallylake.operators.reshape import named
+from tallylake.operators.sparse_join import sift
 from tallylake.operators.versions import with_group_totals
 from tallylake.runtime import materialise, scratch_scope
 
 # A message in the ChatML format, from its role and its text.
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 
+# Stands for a missing turn, which sorts after all others.
+_LAST_TURN = 2**63 - 1
 _QUOTE_SIGNS = r"^(?:[ \t]*+>)++"
 _CODE_FENCE = r"^[ \t]*+```[^`]*+$"
 _ATTRIBUTION = r"(?:^|\n)[^\n]*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*+\z"
+_NOT_WORDING = r"[^a-z\p{L}\p{N}\p{So}]++"
 _SENTENCE_BORDER = r"(?<=[.!?])\s++|(?<=[。！？])|\n[ \t]*+\n"
 
 
@@ -62,9 +67,10 @@ def _own_text(passages: Column) -> Column:
 
 
 def _messages(rows: DataFrame) -> DataFrame:
+    """The rows with their `thread`, and a `message` key that sorts in the order of writing."""
     text = F.coalesce("text", F.lit(""))
     digest = F.xxhash64(F.isnull("turn"), F.isnull("role"), "role", text)
-    message = F.struct(*named(turn=f"coalesce(bigint(turn), {LAST_TURN})", digest=digest))
+    message = F.struct(*named(turn=f"coalesce(bigint(turn), {_LAST_TURN})", digest=digest))
     return rows.select(*named(thread="struct(conv_id)", message=message, text=text), "turn", "role")
 
 
@@ -74,25 +80,41 @@ def _units(messages: DataFrame) -> DataFrame:
     Sentences survive a quotation being wrapped anew, and lines cover lists and code.
     """
     passages = messages.select("thread", "message", F.posexplode(_passages(F.col("text"))))
-    pieces = F.array_union(F.split("col.body", _SENTENCE_BORDER), F.split("col.body", "\n"))
-    units = passages.select("thread", "message", "pos", "col.depth", F.explode(pieces).alias("unit"))
-    normalised = F.regexp_replace(F.lower("unit"), r"[^a-z\p{L}\p{N}\p{So}]++", "")
-    units = units.withColumn("unit", F.explode(F.array(normalised))).where("unit <> ''")
-    return units.withColumns({"size": F.length("unit"), "unit": F.xxhash64("unit")})
+    body = F.lower("col.body")
+    pieces = let(body, lambda own: F.array_union(F.split(own, _SENTENCE_BORDER), F.split(own, "\n")))
+    units = F.transform(pieces, lambda piece: F.regexp_replace(piece, _NOT_WORDING, ""))
+    exploded = passages.select("thread", "message", "pos", "col.depth", F.explode(units).alias("unit"))
+    hashed = {"size": F.length("unit"), "unit": F.xxhash64("thread", "unit")}
+    return exploded.where("unit <> ''").withColumns(hashed)
 
 
 def _quotations(messages: DataFrame) -> DataFrame:
-    """For each message that quotes earlier ones: the distinct `depth`s and `source`s."""
-    totals = named(source="min(IF(depth = 0, message, NULL))", quoted="max(depth) > 0")
-    units = with_group_totals(
-        materialise(_units(messages)), ["unit", "thread"], totals, ["message"], having="quoted"
-    )
+    """For each quoted passage that an earlier message said: its `depth` and that `source`."""
+    units = materialise(_units(messages))
+    quoted, _ = sift(units, units.where("depth > 0"), "unit")
+    first_said = named(source="min(IF(depth = 0, message, NULL))")
+    traced = with_group_totals(quoted, ["unit", "thread"], first_said, spread_by=["message"])
     passage = ["thread", "message", "pos", "depth"]
-    votes = units.where("depth > 0 AND source < message").groupBy(*passage, "source")
+    votes = traced.where("depth > 0 AND source < message").groupBy(*passage, "source")
     votes = votes.agg(*named(matched="sum(size)"))
-    sources = votes.groupBy(*passage).agg(*named(source="max(struct(matched, source)).source"))
-    listed = named(quotes="sort_array(collect_set(struct(depth, source)))")
-    return sources.groupBy("thread", "message").agg(*listed)
+    return votes.groupBy(*passage).agg(*named(source="max(struct(matched, source)).source"))
+
+
+def _reply_trees(messages: DataFrame) -> DataFrame:
+    """Each distinct message with its `number`, the number of its `parent` and its `quotes`."""
+    distinct = materialise(messages.select("thread", "message").distinct())
+    numbered = with_running_total(distinct, ["thread"], ["message"])
+    numbered = materialise(numbered.toDF("thread", "message", "number", "n_messages"))
+    sources = numbered.select("thread", *named(source="message", source_number="number"))
+    quote = f"struct(depth, nullif(source.turn, {_LAST_TURN}) AS turn)"
+    links = named(
+        quotes=f"sort_array(collect_set({quote}))",
+        answers="max(struct(-depth, source_number)).source_number",
+    )
+    quoting = materialise(_quotations(messages)).join(sources, ["thread", "source"])
+    linked = quoting.groupBy("thread", "message").agg(*links)
+    parent = F.expr("coalesce(answers, number - 1)")
+    return numbered.join(linked, ["thread", "message"], "left").withColumn("parent", parent)
 
 
 def link_quotations(rows: DataFrame) -> DataFrame:
@@ -104,8 +126,9 @@ def link_quotations(rows: DataFrame) -> DataFrame:
     before it. The result has:
 
     - `conv_id`, `turn`, `role`, and `text` without quotations, linked or not, or their attributions;
-    - `position`: the place in the conversation, from 0, with replies following what they answer;
-    - `reply_to`: the turn that it answers, and `quotes`: the `depth` and `turn` of each source;
+    - `number` and `position`: its place, from 0, in the order of writing and in reply order, where
+      replies follow what they answer;
+    - `reply_to`: the number that it answers, and `quotes`: the `depth` and `turn` of each source;
     - `n_rows`: how many equal input rows it stands for.
 
     Null text is empty, and rows with a null `conv_id` form one conversation. Null turns come last,
@@ -114,20 +137,14 @@ def link_quotations(rows: DataFrame) -> DataFrame:
     """
     messages, key = _messages(rows), ["thread", "message"]
     with scratch_scope(rows.sparkSession) as keep:
-        ordered = with_previous(materialise(messages.select(*key).distinct()), ["thread"])
-        answered = "array_max(filter(quotes, quote -> quote.depth = quotes[0].depth)).source"
-        linked = ordered.join(_quotations(messages), key, "left")
-        tree = materialise(linked.select(*key, "quotes", *named(parent=f"coalesce({answered}, previous)")))
-        placed = keep(tree.join(depth_first_positions(tree.drop("quotes")), key))
+        trees = materialise(_reply_trees(messages))
+        positions = depth_first_positions(trees.select("thread", "n_messages", "number", "parent"))
+        placed = keep(trees.join(positions, ["thread", "number"]))
     own = messages.withColumn("text", let(_passages(F.col("text")), _own_text))
     first = named(turn="first(turn)", role="first(role)", text="first(text)", n_rows="count(*)")
-    source = f"struct(quote.depth, nullif(quote.source.turn, {LAST_TURN}) AS turn)"
-    links = named(
-        reply_to=f"nullif(parent.turn, {LAST_TURN})",
-        quotes=f"transform(coalesce(quotes, array()), quote -> {source})",
-    )
+    links = named(reply_to="nullif(parent, -1)", quotes="coalesce(quotes, array())")
     threaded = own.groupBy(*key).agg(*first).join(placed, key)
-    return threaded.select("thread.conv_id", "position", "turn", "role", "text", *links, "n_rows")
+    return threaded.select("thread.conv_id", "turn", "role", "text", "number", "position", *links, "n_rows")
 
 
 def format_conversations(
@@ -138,7 +155,7 @@ def format_conversations(
     A conversation goes on in a new part after every `part_messages` messages, so none is cut short
     and no row grows without bound. `template` formats a role and a text; a null role is `unknown`.
     """
-    message = F.struct("position", "turn", "role", "text", "reply_to", "quotes", "n_rows")
+    message = F.struct("position", "number", "turn", "role", "text", "reply_to", "quotes", "n_rows")
     parts = linked.groupBy("conv_id", *named(part=f"position DIV {int(part_messages)}"))
     gathered = parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
     formatted = F.transform(

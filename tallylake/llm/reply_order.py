@@ -1,76 +1,49 @@
-"""Ordering reply trees depth first without ever holding a conversation in one task.
+"""Ordering reply trees depth first without ever holding a conversation in one task."""
 
-A `message` is a struct of `turn` and `digest`, which identifies it within its `thread` and sorts in
-the order of writing.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.numbering import with_running_total
 from tallylake.operators.reshape import named, union_all
 from tallylake.runtime import materialise
 
-# Stands for a missing turn, which sorts after all others.
-LAST_TURN = 2**63 - 1
+_STEP, _STEP_BEFORE = ("at", "answered"), ("from_at", "from_answered")
 
 
-def with_previous(df: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add `previous`, the message before each one in its group.
+def _walk(tree: DataFrame) -> DataFrame:
+    """A walk around each tree, as a linked list of steps.
 
-    Rows are sorted in blocks of 4,096 turns, and only the last message of each block is passed on to
-    the next. Messages without a turn are spread over blocks by their digest.
+    A step is `at` a message of which so many replies are `answered` in full. Each message is the
+    cause of two steps: one down from its parent, which counts as `entered`, and one back up.
     """
-    block = f"IF(message.turn = {LAST_TURN}, shiftright(message.digest, 52), 0) AS part"
-    blocked = df.withColumn("block", F.expr(f"struct(shiftright(message.turn, 12) AS turns, {block})"))
-    across = Window.partitionBy(*group).orderBy("block")
-    within = Window.partitionBy(*group, "block").orderBy("message")
-    ends = blocked.groupBy(*group, "block").agg(*named(last="max(message)"))
-    carried = ends.select(*group, "block", F.lag("last").over(across).alias("carried"))
-    previous = F.coalesce(F.lag("message").over(within), "carried").alias("previous")
-    return blocked.join(carried, [*group, "block"]).select(*df.columns, previous)
-
-
-def _tour(tree: DataFrame) -> DataFrame:
-    """A walk around each tree, which enters and later leaves every message, as a linked list.
-
-    Each `step` names the step `before` it, and counts 1 in `entered` if it enters a message.
-    """
-
-    def step(message: str, leaving: str) -> str:
-        return f"IF({message} IS NULL, NULL, struct({message} AS message, {leaving} AS leaving))"
-
-    replies = tree.where("parent IS NOT NULL")
-    siblings = union_all([with_previous(replies, ["thread", "parent"]), tree.where("parent IS NULL")])
-    entering = named(
-        step=step("message", "false"),
-        before=step("coalesce(previous, parent)", "previous IS NOT NULL"),
-        entered="1L",
-    )
-    last = replies.groupBy("thread", *named(message="parent")).agg(*named(last_reply="max(message)"))
-    leaving = named(
-        step=step("message", "true"),
-        before=step("coalesce(last_reply, message)", "last_reply IS NOT NULL"),
-        entered="0L",
-    )
-    answered = tree.join(last, ["thread", "message"], "left")
-    return siblings.select("thread", *entering).union(answered.select("thread", *leaving))
+    counts = tree.groupBy("thread", *named(number="parent")).agg(*named(n_replies="count(*)"))
+    ranked = with_running_total(tree, ["thread", "parent"], ["number"])
+    down = "number, 0L, nullif(parent, -1), before, 1L"
+    up = "parent, before + 1, number, coalesce(n_replies, 0), 0L"
+    steps = f"stack(2, {down}, {up}) AS ({', '.join(_STEP + _STEP_BEFORE)}, entered)"
+    counted = ranked.join(counts, ["thread", "number"], "left")
+    return counted.selectExpr("thread", "n_messages", steps).where("at >= 0")
 
 
 def depth_first_positions(tree: DataFrame) -> DataFrame:
-    """The zero-based `position` of each message of a stored (`thread`, `message`, `parent`) table.
+    """The zero-based `position` of each message of a stored table of reply trees.
+
+    The table has `thread`, its `n_messages`, each message's `number` in the order of writing and
+    the number of its `parent`, which is -1 for the thread's one root. A message is followed by its
+    replies in the order of writing, each with all that answers it.
 
-    A thread must have one root. A message is followed by its replies in the order of writing, each
-    with all that answers it. The walk is ranked by pointer jumping, so the number of passes is the
-    logarithm of the longest conversation, and no step is ever looked up by more than one other.
+    The walk is ranked by pointer jumping. A conversation takes part in as many passes as the
+    logarithm of its length, and no step is ever looked up by more than one other.
     """
-    steps, ranked = materialise(_tour(tree)), []
-    while not steps.where("before IS NOT NULL AND NOT step.leaving").isEmpty():
-        known = union_all([steps, *ranked]).toDF("thread", "before", "further", "earlier")
-        ranked.append(steps.where("before IS NULL"))
-        jumped = steps.where("before IS NOT NULL").join(known, ["thread", "before"])
-        doubled = named(before="further", entered="entered + earlier")
-        steps = materialise(jumped.select("thread", "step", *doubled))
-    entries = union_all([steps, *ranked]).where("NOT step.leaving")
-    return entries.select("thread", "step.message", *named(position="entered - 1"))
+    steps, ranked, covered = materialise(_walk(tree)), [], 1
+    longest = tree.agg(F.max("n_messages")).first()[0] or 0
+    while covered < 2 * longest - 2:
+        known = union_all([steps, *ranked]).where(f"2 * n_messages > {covered}")
+        known = known.drop("n_messages").toDF("thread", *_STEP_BEFORE, "far_at", "far_answered", "more")
+        ranked.append(steps.where("from_at IS NULL"))
+        jumped = steps.where("from_at IS NOT NULL").join(known, ["thread", *_STEP_BEFORE])
+        doubled = named(from_at="far_at", from_answered="far_answered", entered="entered + more")
+        steps = materialise(jumped.select("thread", "n_messages", *_STEP, *doubled))
+        covered *= 2
+    entries = union_all([steps, *ranked]).where("answered = 0")
+    return entries.select("thread", *named(number="at", position="entered - 1"))
