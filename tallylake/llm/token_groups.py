@@ -25,7 +25,7 @@ from tallylake.llm.components import smallest_reachable
 from tallylake.llm.words import NOT_WHITE_SPACE, Words, bounds_of
 from tallylake.operators.reshape import named
 from tallylake.operators.sparse_join import sparse_join
-from tallylake.operators.versions import with_group_totals
+from tallylake.operators.versions import salts_for_even_spread, with_group_totals
 from tallylake.runtime import materialise
 
 # What a group holds on average at most. Sets that would exceed it are dealt over several groups.
@@ -237,6 +237,19 @@ class TokenGroupMatrix:
         matches = crossing.join(targets, ["token", "class"]).where(_within_reach("query", "target"))
         return _group_pairs(matches)
 
+    def _bodies(self, candidates: DataFrame) -> DataFrame:
+        """Both groups of each pair. One that is in very many pairs is handed out under many salts."""
+        salts = salts_for_even_spread(candidates.sparkSession)
+        sides = named(group_id="explode(array(left, right))", salt=f"pmod(xxhash64(left, right), {salts})")
+        wanted = candidates.select("left", "right", *sides)
+        copies = sparse_join(self._groups, wanted.select("group_id", "salt").distinct(), "group_id")
+        fetched = wanted.join(copies.hint("merge"), ["group_id", "salt"])
+        bodies = named(
+            queries="any_value(body) FILTER (WHERE group_id = left)",
+            target="any_value(body) FILTER (WHERE group_id = right)",
+        )
+        return fetched.groupBy("left", "right").agg(*bodies).select("queries", "target")
+
     def open(self, candidates: DataFrame, own_groups: bool, all_pairs: bool) -> DataFrame:
         """Bound each query against its candidate group's union, and verify those that qualify.
 
@@ -244,12 +257,7 @@ class TokenGroupMatrix:
         result has `left_id` < `right_id`: either all similar pairs with `n_shared` and `n_union`,
         or just enough links to connect the same sets.
         """
-        wanted = candidates.select(F.explode(F.array("left", "right")).alias("group_id"), "*")
-        sides = (F.any_value(F.when(F.col("group_id") == F.col(side), F.col("body")), True)
-                 for side in ("left", "right"))
-        fetched = sparse_join(self._groups, wanted, "group_id")
-        bodies = fetched.groupBy("left", "right").agg(*sides).drop("left", "right")
-        bodies = bodies.toDF("queries", "target")
+        bodies = self._bodies(candidates)
         if own_groups:
             crowded = self._groups.where("size(body.doc_ids) > 1")
             bodies = bodies.unionByName(crowded.select(*named(queries="body")), True)
