@@ -22,12 +22,13 @@ from tallylake.llm.words import ALPHANUMERIC, HashSet, Words, bounds_of, mix
 from tallylake.operators.reshape import named, union_all
 from tallylake.runtime import materialise, scratch_scope
 
-# A passage is reported if a clean text of the same length has one as good less often than this.
-SIGNIFICANCE = 0.01
+# A passage is reported if a clean text of the same length has one as good less often than this,
+# and if its words are at least ten times as likely in a toxic text.
+SIGNIFICANCE, MIN_PASSAGE_LOG_ODDS = 0.01, math.log(10)
 
 # The Dirichlet prior adds this many documents to every word, shared out like the words of the two
 # classes. Before its counts are seen, a word has these odds of having to do with toxicity at all.
-_PRIOR_DOCUMENTS, _PRIOR_ODDS = 1.0, 1e-3
+_PRIOR_DOCUMENTS, _PRIOR_ODDS = 1.0, 3e-4
 # Scores are whole multiples of this log-odds, so sums don't depend on how texts are batched.
 _UNIT = 1e-4
 _MIN_SCORE = 0.02
@@ -40,10 +41,14 @@ _SCAN_SCHEMA = (
 
 
 class Lexicon(NamedTuple):
-    """The scores of the words that lean toxic, by sorted word hash, and that of all others."""
+    """The scores of the words that lean toxic, by sorted word hash, and that of all others.
+
+    A word that is only `doubtful` scores once per text, since repeating it settles no doubt.
+    """
 
     hashes: np.ndarray
     scores: np.ndarray
+    doubtful: np.ndarray
     background: int
 
 
@@ -100,6 +105,10 @@ class _Scanner:
     def _segments(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """For each text that has any: the first word, last word and log-odds of its segments."""
         places, entries = self._known.find(words.window_hashes(1))
+        counted = ~self._lexicon.doubtful[entries]
+        in_text = words.text_of(places) * len(self._lexicon.hashes) + entries
+        counted[np.unique(in_text, return_index=True)[1]] = True
+        places, entries = places[counted], entries[counted]
         scores, background = self._lexicon.scores[entries], self._lexicon.background
         after = np.cumsum(scores - background) + (places + 1) * background
         rises = np.stack([after - scores, after], axis=1).tolist()
@@ -109,17 +118,22 @@ class _Scanner:
                 yield text, [(places[start + a], places[start + b], s * _UNIT) for a, b, s in found]
 
     def __call__(self, texts: list[bytes]) -> Fields:
+        """The evidence is the surprise of all passages, and at least that of the best segment.
+
+        No segment counts for more than its log-odds, however rare even feeble ones are.
+        """
         words = _words(texts)
         best, evidence, passages = np.zeros(len(texts)), np.zeros(len(texts)), [[] for _ in texts]
         for text, segments in self._segments(words):
-            best[text] = max(log_odds for _, _, log_odds in segments)
+            total = strongest = 0.0
             for first, last, log_odds in segments:
                 surprise = self._extremes.surprise(log_odds, words.counts[text])
-                if (p_value := math.exp(-surprise)) < SIGNIFICANCE:
+                p_value, weight = math.exp(-surprise), min(surprise, log_odds)
+                strongest, best[text] = max(strongest, weight), max(best[text], log_odds)
+                if p_value < SIGNIFICANCE and log_odds >= MIN_PASSAGE_LOG_ODDS:
                     passages[text].append((*words.span(text, first, last), log_odds, p_value))
-                    evidence[text] += surprise
-            if not passages[text]:
-                evidence[text] = self._extremes.surprise(best[text], words.counts[text])
+                    total += weight
+            evidence[text] = max(total, strongest)
         return {"n_words": words.counts, "best": best, "evidence": evidence, "passages": passages}
 
 
@@ -179,7 +193,8 @@ def _lexicon(hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexi
     kept = scores >= _MIN_SCORE
     others = 1 - related[kept] @ counts[kept] / (totals + 1)
     background = min(round(math.log(others[0] / others[1]) / _UNIT), -1)
-    return Lexicon(hashes[kept], np.round(scores[kept] / _UNIT).astype(np.int64), background)
+    in_units = np.round(scores / _UNIT).astype(np.int64)
+    return Lexicon(hashes[kept], in_units[kept], related[kept] < 1 - SIGNIFICANCE, background)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -265,7 +280,8 @@ def fit_toxicity(
         examples = _examples(docs, labels, max_examples)
         hashes, counts, totals = _word_counts(examples, max_words)
         if not totals.all():
-            return ToxicityModel(Lexicon(hashes[:0], counts[:0, 0], -1), ExtremeValues(), -math.inf, 0)
+            no_words = Lexicon(hashes[:0], np.zeros(0, np.int64), np.zeros(0, bool), -1)
+            return ToxicityModel(no_words, ExtremeValues(), intercept=-math.inf, slope=0)
 
         def left_out(toxic: bool, extremes: ExtremeValues, *fields: str) -> np.ndarray:
             lexicon = _lexicon(hashes, np.maximum(counts - [toxic, not toxic], 0), totals)
@@ -277,7 +293,8 @@ def fit_toxicity(
 
         extremes = _fit_extremes(*left_out(False, ExtremeValues(), "best", "n_words"))
         evidence = [left_out(toxic, extremes, "evidence")[0] for toxic in (True, False)]
-    return ToxicityModel(_lexicon(hashes, counts, totals), extremes, *_fit_curve(evidence, class_sizes))
+    curve = _fit_curve(evidence, class_sizes)
+    return ToxicityModel(_lexicon(hashes, counts, totals), extremes, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
