@@ -24,8 +24,8 @@ _LAST_TURN = 2**63 - 1
 _QUOTE_SIGNS = r"^(?:[ \t]*+>)++"
 _CODE_FENCE = r"^[ \t]*+```[^`]*+$"
 _ATTRIBUTION = r"(?:^|\n)[^\n]*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*+\z"
-_NOT_WORDING = r"[^a-z\p{L}\p{N}\p{So}]++"
-_SENTENCE_BORDER = r"(?<=[.!?])\s++|(?<=[。！？])|\n[ \t]*+\n"
+_SENTENCE_END = r"[!?。！？]|\n(?=[\t\r]*+\n)"
+_NOT_WORDING = r"[^a-z.\n\p{L}\p{N}\p{So}]++"
 
 
 def _passages(text: Column) -> Column:
@@ -79,11 +79,15 @@ def _units(messages: DataFrame) -> DataFrame:
 
     Sentences survive a quotation being wrapped anew, and lines cover lists and code.
     """
+
+    def cut(wording: Column) -> Column:
+        sentences = F.split(F.replace(wording, F.lit("\n")), r"\.")
+        return F.array_union(sentences, F.split(F.replace(wording, F.lit(".")), "\n"))
+
     passages = messages.select("thread", "message", F.posexplode(_passages(F.col("text"))))
-    body = F.lower("col.body")
-    pieces = let(body, lambda own: F.array_union(F.split(own, _SENTENCE_BORDER), F.split(own, "\n")))
-    units = F.transform(pieces, lambda piece: F.regexp_replace(piece, _NOT_WORDING, ""))
-    exploded = passages.select("thread", "message", "pos", "col.depth", F.explode(units).alias("unit"))
+    ended = F.regexp_replace(F.lower(F.replace("col.body", F.lit(" "))), _SENTENCE_END, ".")
+    units = F.explode(let(F.regexp_replace(ended, _NOT_WORDING, ""), cut)).alias("unit")
+    exploded = passages.select("thread", "message", "pos", "col.depth", units)
     hashed = {"size": F.length("unit"), "unit": F.xxhash64("thread", "unit")}
     return exploded.where("unit <> ''").withColumns(hashed)
 
