@@ -6,17 +6,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # A slice's working arrays are some forty times its text; this keeps them near the CPU's caches.
 SLICE_BYTES = 2**20
+_BATCH_SETTING, _SLICES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 4
 
 Fields = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has chosen a batch size.
+
+    Its default batches are 64 MB, which each task holds several times over outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICES_PER_BATCH * SLICE_BYTES)
+
+
 def slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices whose sizes add up to about SLICE_BYTES; a value is never split."""
     filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
@@ -37,6 +47,7 @@ def per_text(
     `start_task` runs once per task and gives the function that turns a slice of texts into one
     sequence per field of `schema`. Texts arrive as valid UTF-8, and null arrives as empty.
     """
+    use_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
