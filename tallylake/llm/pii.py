@@ -152,7 +152,7 @@ def revealing_terms(
     Near means within `window` words of a mention, and not beyond the next mention. A term counts
     against an entity only if it stands near it in `min_contexts` different surroundings, since a
     rare word beside a rare entity, or copies of that one passage, prove nothing. `disclosure` is the
-    term's largest PMI / IC. `replacement` is `generalise(term)`, or empty if that form is null or
+    term's PMI / IC for the entity that it exposes most. `replacement` is `generalise(term)`, or empty if that form is null or
     reveals too much itself.
     """
     forms = F.array(
@@ -169,14 +169,14 @@ def revealing_terms(
         pairs = materialise(near.groupBy("entity", "broad", "form").agg(*together))
         share = named(p_entity=f"least(sum(together) / {n_words}, 1D)")
         pairs = with_group_totals(pairs, ["entity", "broad"], share, spread_by=["form"])
-        revealed = "try_divide(ln(together / occurrences / p_entity), -ln(p_entity))"
-        risky = materialise(
-            pairs.where(F.col("n_contexts") >= min_contexts)
-            .join(totals, ["broad", "form"])
-            .groupBy("broad", "form")
-            .agg(*named(disclosure=f"max({revealed})"))
-            .where(F.col("disclosure") > max_disclosure)
-        )
+        # A term reveals too much of an entity exactly if it occurs less often than this in all.
+        safe_count = f"together / pow(p_entity, {1 - max_disclosure:.17e})"
+        closest = named(closest=f"max(struct({safe_count}, together, p_entity))")
+        supported = pairs.where(F.col("n_contexts") >= min_contexts)
+        exposures = supported.groupBy("broad", "form").agg(*closest).select("*", "closest.*")
+        revealed = F.expr("try_divide(ln(together / occurrences / p_entity), -ln(p_entity))")
+        measured = exposures.join(totals, ["broad", "form"]).withColumn("disclosure", revealed)
+        risky = materialise(measured.where(F.col("disclosure") > max_disclosure))
         terms = risky.where("NOT broad").select(
             *named(term="form", disclosure="least(disclosure, 1D)", form=generalise(F.col("form")))
         )
@@ -222,15 +222,18 @@ def sanitise(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
       invalid, and then `term` for revealing terms outside them.
     - `sanitised_text`: the text with its spans replaced; overlapping ones take the first's mask.
 
-    Null counts as empty, and no id is needed. Only texts that hold a revealing term are shuffled.
+    Null counts as empty, and `doc_id` may be null or repeated. Only texts that hold a revealing
+    term are shuffled.
     """
-    key, found = unused_name(docs, "_text_hash"), unused_name(docs, "_replacements")
+    key, found = unused_name(docs, "_row_hash"), unused_name(docs, "_replacements")
+    # The id only serves to spread the copies of one text over the tasks.
+    row_hash = F.xxhash64("doc_id", "text")
     with scratch_scope(docs.sparkSession) as keep:
         terms = (revealing_terms(docs) if terms is None else terms).select("term", "replacement")
-        hashed = docs.select(F.xxhash64("text").alias("text_hash"), _words(_text()).alias("words"))
-        words = hashed.select("text_hash", F.explode("words").alias("word"))
-        used = sparse_join(words.select("text_hash", *named(term="lower(word)")), terms, "term")
+        words = docs.select(row_hash.alias("row_hash"), _words(_text()).alias("words"))
+        words = words.select("row_hash", F.explode("words").alias("word"))
+        used = sparse_join(words.select("row_hash", *named(term="lower(word)")), terms, "term")
         by_text = named(found="map_from_entries(collect_set(struct(term, replacement)))")
-        replacements = keep(used.groupBy("text_hash").agg(*by_text)).toDF(key, found)
-    joined = sparse_join(docs.withColumn(key, F.xxhash64("text")), replacements, key, "left")
+        replacements = keep(used.groupBy("row_hash").agg(*by_text)).toDF(key, found)
+    joined = sparse_join(docs.withColumn(key, row_hash), replacements, key, "left")
     return with_fields(joined, _sanitised(F.col(found))).drop(key, found)
