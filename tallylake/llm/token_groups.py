@@ -62,7 +62,8 @@ def _build_groups(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             shingles, bounds = words.shingle_sets(width)
             sizes, unions, bitmaps = np.diff(bounds), [], []
             for first, end in zip(groups[:-1], groups[1:], strict=True):
-                union, columns = np.unique(shingles[bounds[first] : bounds[end]], return_inverse=True)
+                held = shingles[bounds[first] : bounds[end]]
+                union, columns = np.unique(held, return_inverse=True)
                 holds = np.zeros((end - first, len(union)), bool)
                 holds[np.repeat(np.arange(end - first), sizes[first:end]), columns] = True
                 unions.append(union)
@@ -238,9 +239,9 @@ class TokenGroupMatrix:
         return _group_pairs(matches)
 
     def _bodies(self, candidates: DataFrame) -> DataFrame:
-        """Both groups of each pair. One that is in very many pairs is handed out under many salts."""
-        salts = salts_for_even_spread(candidates.sparkSession)
-        sides = named(group_id="explode(array(left, right))", salt=f"pmod(xxhash64(left, right), {salts})")
+        """Both groups of each pair. One that is in very many is handed out under many salts."""
+        salt = f"pmod(xxhash64(left, right), {salts_for_even_spread(candidates.sparkSession)})"
+        sides = named(group_id="explode(array(left, right))", salt=salt)
         wanted = candidates.select("left", "right", *sides)
         copies = sparse_join(self._groups, wanted.select("group_id", "salt").distinct(), "group_id")
         fetched = wanted.join(copies.hint("merge"), ["group_id", "salt"])
