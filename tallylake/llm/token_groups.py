@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import SLICE_BYTES, lists, slices
@@ -29,7 +29,7 @@ from tallylake.operators.versions import salts_for_even_spread, with_group_total
 from tallylake.runtime import materialise
 
 # What a group holds on average at most. Sets that would exceed it are dealt over several groups.
-GROUP_SETS, GROUP_TOKENS = 64, 2**17
+GROUP_SETS, GROUP_TOKENS = 256, 2**17
 
 _GROUP_SCHEMA = (
     "group_id bigint, "
@@ -37,7 +37,7 @@ _GROUP_SCHEMA = (
 )
 _PROBE_SCHEMA = "group_id bigint, doc_id bigint, token bigint, size bigint, reach bigint"
 _PAIR_SCHEMA = "left_id bigint, right_id bigint, n_shared bigint, n_union bigint"
-_COLUMNS_AT_ONCE = 2**15
+_COLUMNS_AT_ONCE = 2**13
 
 
 class _Group(NamedTuple):
@@ -151,14 +151,17 @@ def _flat_map(df: DataFrame, work: Callable[..., Iterable[np.ndarray]], schema:
 
 def _pooled(probes: DataFrame, *by: str) -> DataFrame:
     """One probe per token and `by` that finds whatever any of the pooled ones would."""
-    return probes.groupBy("token", *by).agg(*named(size="min(size)", reach="max(reach)"))
+    widest = named(size="min(size)", reach="max(reach)", slack="max(slack)", n_sets="sum(n_sets)")
+    return probes.groupBy("token", *by).agg(*widest)
 
 
 def _within_reach(query: str, target: str) -> Column:
-    """Whether two probes of a token may be a similar pair, with the smaller set as the target."""
-    return F.expr(
-        f"{target}.size <= least({query}.reach, {target}.reach) AND {query}.size <= {target}.reach"
-    )
+    """Whether two probes of a token may be a similar pair, with the smaller set as the target.
+
+    The smaller set must reach at least its own size, which is to say that it has `slack`.
+    """
+    mutual = f"{target}.size <= {query}.reach AND {query}.size <= {target}.reach"
+    return F.expr(f"{mutual} AND {target}.slack >= 0")
 
 
 def _group_pairs(matches: DataFrame) -> DataFrame:
@@ -190,7 +193,8 @@ class TokenGroupMatrix:
         )
         build = partial(_build_groups, width=width)
         self._groups = materialise(gathered.mapInArrow(build, _GROUP_SCHEMA))
-        self._probes = materialise(self._find_probes())
+        probes = materialise(self._find_probes())
+        self._probes = probes.select("*", *named(slack="reach - size", n_sets="1L"))
 
     def _find_probes(self) -> DataFrame:
         cells = self._groups.select("group_id", F.posexplode("body.tokens").alias("pos", "token"))
@@ -207,7 +211,7 @@ class TokenGroupMatrix:
 
         There are no more of them than probes, yet they connect most of any family of near copies.
         """
-        best = "max(struct(reach - size AS slack, group_id, size, reach))"
+        best = "max(struct(slack, group_id, size, reach))"
         probes = materialise(_pooled(self._probes, "group_id"))
         aimed = with_group_totals(probes, ["token"], named(target=best), ["group_id"])
         matches = aimed.select("target", *named(query="struct(group_id, size, reach)"))
@@ -216,27 +220,28 @@ class TokenGroupMatrix:
     def all_candidates(self, classes: DataFrame | None = None) -> DataFrame:
         """Every pair of groups that may hold a similar pair of sets.
 
-        Given known `classes` (`node`, `component`), pairs within a class are left out. Probes meet
-        class by class first, so a large class costs nothing for the tokens that only it uses.
+        Given known `classes` (`node`, `component`), pairs within a class may be left out. For each
+        token, a group keeps its largest class apart and pools the rest under a `side` of its own.
+        Sides meet before groups do, so a large class costs nothing for the tokens that only it
+        uses, and no two documents are ever paired here.
         """
-        if classes is None:
-            probes = self._probes.withColumn("class", F.col("group_id"))
-        else:
+        probes = self._probes.withColumn("component", F.lit(None).cast("long"))
+        if classes is not None:
             known = self._probes.join(classes.toDF("doc_id", "component"), "doc_id", "left")
-            probes = known.withColumn("class", F.coalesce("component", "doc_id"))
-        by_group = materialise(_pooled(probes, "class", "group_id"))
-        by_class = materialise(_pooled(by_group, "class").where("size <= reach"))
-        crossing = (
-            by_group.alias("query")
-            .join(by_class.alias("other"), "token")
-            .where(_within_reach("query", "other") & F.expr("query.class <> other.class"))
-            .selectExpr(
-                "token", "other.class", "struct(query.group_id, query.size, query.reach) AS query"
-            )
+            in_group = Window.partitionBy("token", "group_id")
+            leading = F.max_by("component", F.expr("struct(isnotnull(component), n_sets, component)"))
+            only_leading = F.when(F.col("component") == leading.over(in_group), F.col("component"))
+            probes = _pooled(known, "group_id", "component").withColumn("component", only_leading)
+        side = F.expr("struct(component, IF(component IS NULL, group_id, NULL) AS pooled_in)")
+        by_group = materialise(_pooled(probes.withColumn("side", side), "group_id", "side"))
+        by_side = materialise(_pooled(by_group, "side").where("slack >= 0"))
+        queries, targets = (
+            by_group.selectExpr("token", "side", f"struct(*) AS {role}") for role in ("query", "target")
         )
-        targets = by_group.selectExpr("token", "class", "struct(group_id, size, reach) AS target")
-        matches = crossing.join(targets, ["token", "class"]).where(_within_reach("query", "target"))
-        return _group_pairs(matches)
+        meeting = queries.drop("side").join(by_side.alias("other"), "token")
+        crossing = meeting.where(_within_reach("query", "other") & F.expr("query.side <> side"))
+        matches = crossing.select("token", "side", "query").join(targets, ["token", "side"])
+        return _group_pairs(matches.where(_within_reach("query", "target")))
 
     def _bodies(self, candidates: DataFrame) -> DataFrame:
         """Both groups of each pair. One that is in very many is handed out under many salts."""

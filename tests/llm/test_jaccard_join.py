@@ -81,6 +81,18 @@ def test_a_large_family_opens_a_linear_number_of_groups(spark, monkeypatch):
     assert sum(opened) < 5 * len(texts)
 
 
+def test_a_family_without_its_original_falls_into_many_classes(spark):
+    draw, texts = Random(1), {}
+    original = words(draw, 140)
+    for number in range(500):
+        edited = {draw.randrange(5, 60), draw.randrange(70, 130)}
+        texts[number] = " ".join(f"edit{number}" if at in edited else word for at, word in enumerate(original))
+    sets, threshold = {n: brute_force.shingles(text, 4) for n, text in texts.items()}, Fraction(85, 100)
+    expected = brute_force.components(sets, brute_force.similar_sets(sets, threshold))
+    found = similarity_classes(documents(spark, texts), 4, threshold, group_sets=16)
+    assert dict(found.drop("n_shingles").collect()) == expected and 20 < len(set(expected.values())) < 480
+
+
 def test_one_row_stays_of_each_class_whatever_the_ids(spark):
     rows = [(3, "a b"), (3, "a b"), (4, "A  B"), (None, "a b"), (5, ""), (6, ""), (7, "c"), (7, "d"), (8, "d")]
     kept = drop_near_duplicates(documents(spark, rows))
