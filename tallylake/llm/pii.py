@@ -3,8 +3,8 @@
 Patterns find the protected entities: email addresses, IP addresses, card and phone numbers. The
 corpus then tells which terms disclose one. With p(c) the share of all words that stand near entity
 c, the entity holds IC(c) = -log p(c) of information, and a term t reveals PMI(c; t) =
-log(p(c | t) / p(c)) of it. A term that reveals too large a share is replaced, wherever it occurs,
-by a broader form if that form is safe by the same measure, and is removed otherwise.
+log(p(c | t) / p(c)) of it. A term that reveals too large a share is replaced by a broader form if
+that form is safe by the same measure, and is removed otherwise.
 
 Only Spark expressions are used.
 """
@@ -21,8 +21,11 @@ from tallylake.operators.sparse_join import sparse_join
 from tallylake.operators.versions import with_group_totals
 from tallylake.runtime import materialise, scratch_scope
 
+# A word is near a mention if it is within this many words, and not beyond the next mention.
+NEAR_WORDS = 10
+
 _TERM = r"[a-zA-Z\p{L}\p{M}\p{N}]++"
-_SPANS_TYPE = "array<struct<start: int, end: int, kind: string, value: string, replacement: string>>"
+_SPANS_TYPE = "array<struct<start int, end int, kind string, value string, replacement string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -102,6 +105,11 @@ def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _row_hash() -> Column:
+    """The id only serves to spread the copies of one text over the tasks."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
@@ -121,9 +129,9 @@ def _contexts(docs: DataFrame, window: int) -> DataFrame:
         stretches = F.transform(text_between(_text(), spans), _words)
         return F.when(F.size(spans) > 0, let(stretches, lambda found: mentions(spans, found)))
 
-    found = docs.select(F.inline(let(_disjoint(_entity_spans(_text())), of_text)))
-    near = found.select("entity", *named(context="xxhash64(terms)", word="explode(terms)"))
-    return near.select("entity", "context", *named(term="lower(word)"))
+    found = docs.select(_row_hash(), F.inline(let(_disjoint(_entity_spans(_text())), of_text)))
+    near = found.select("*", *named(context="xxhash64(terms)", word="explode(terms)"))
+    return near.select("row_hash", "entity", "context", *named(term="lower(word)"))
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
@@ -143,17 +151,16 @@ def initial_of(term: Column) -> Column:
 def revealing_terms(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    window: int = 10,
+    window: int = NEAR_WORDS,
     min_contexts: int = 3,
     generalise: Callable[[Column], Column] = initial_of,
 ) -> DataFrame:
     """The lower-case `term`s that reveal more than `max_disclosure` of some entity's information.
 
-    Near means within `window` words of a mention, and not beyond the next mention. A term counts
-    against an entity only if it stands near it in `min_contexts` different surroundings, since a
-    rare word beside a rare entity, or copies of that one passage, prove nothing. `disclosure` is the
-    term's PMI / IC for the entity that it exposes most. `replacement` is `generalise(term)`, or empty if that form is null or
-    reveals too much itself.
+    `disclosure` is the term's PMI / IC for the entity that it exposes most. `replacement` is
+    `generalise(term)`, or empty if that form is null or reveals too much itself. The link is
+    `established` if the term stands near the entity in `min_contexts` different surroundings. One
+    passage, however often it is copied, says nothing about the term's other occurrences.
     """
     forms = F.array(
         F.struct(*named(broad="false", form="term")),
@@ -171,18 +178,24 @@ def revealing_terms(
         pairs = with_group_totals(pairs, ["entity", "broad"], share, spread_by=["form"])
         # A term reveals too much of an entity exactly if it occurs less often than this in all.
         safe_count = f"together / pow(p_entity, {1 - max_disclosure:.17e})"
-        closest = named(closest=f"max(struct({safe_count}, together, p_entity))")
-        supported = pairs.where(F.col("n_contexts") >= min_contexts)
-        exposures = supported.groupBy("broad", "form").agg(*closest).select("*", "closest.*")
+        exposure = named(
+            closest=f"max(struct({safe_count}, together, p_entity))",
+            proven_safe_count=f"max({safe_count}) FILTER (WHERE n_contexts >= {min_contexts:d})",
+        )
+        exposures = pairs.groupBy("broad", "form").agg(*exposure).select("*", "closest.*")
         revealed = F.expr("try_divide(ln(together / occurrences / p_entity), -ln(p_entity))")
         measured = exposures.join(totals, ["broad", "form"]).withColumn("disclosure", revealed)
         risky = materialise(measured.where(F.col("disclosure") > max_disclosure))
-        terms = risky.where("NOT broad").select(
-            *named(term="form", disclosure="least(disclosure, 1D)", form=generalise(F.col("form")))
+        verdict = named(
+            term="form",
+            disclosure="least(disclosure, 1D)",
+            established="(occurrences < proven_safe_count) IS TRUE",
+            form=generalise(F.col("form")),
         )
+        terms = risky.where("NOT broad").select(*verdict)
         judged = terms.join(risky.where("broad").select("form", "broad"), "form", "left")
         replacement = named(replacement="IF(broad OR form IS NULL, '', form)")
-        return keep(judged.select("term", "disclosure", *replacement))
+        return keep(judged.select("term", "disclosure", *replacement, "established"))
 
 
 def _sanitised(replacements: Column) -> Column:
@@ -201,7 +214,7 @@ def _sanitised(replacements: Column) -> Column:
 
     def rewritten(spans: Column) -> Column:
         stretches = text_between(_text(), spans)
-        patched = F.zip_with(stretches, spans, lambda s, span: F.concat_ws("", s, span["replacement"]))
+        patched = F.zip_with(stretches, spans["replacement"], lambda a, b: F.concat_ws("", a, b))
         return F.array_join(patched, "")
 
     def outcome(spans: Column) -> Column:
@@ -211,13 +224,29 @@ def _sanitised(replacements: Column) -> Column:
     return let(let(_entity_spans(_text()), with_terms), outcome)
 
 
-def sanitise(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+def _terms_by_row(docs: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+    """For each row that has any: a map of the revealing terms that apply to it."""
+    words = docs.select(_row_hash(), _words(_text()).alias("words"))
+    words = words.select("row_hash", F.explode("words").alias("word"))
+    anywhere = words.select("row_hash", *named(term="lower(word)"))
+    near_mention = _contexts(docs, window).select("row_hash", "term")
+    used = sparse_join(anywhere, terms.where("established"), "term").union(
+        sparse_join(near_mention, terms.where("NOT established"), "term")
+    )
+    replacements = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
+    return used.groupBy("row_hash").agg(replacements)
+
+
+def sanitise(
+    docs: DataFrame, terms: DataFrame | None = None, window: int = NEAR_WORDS
+) -> DataFrame:
     """Mask the personal data in `text`, and generalise or remove the terms that reveal it.
 
-    `terms` are `revealing_terms`, by default those of `docs` itself. Every row is returned,
-    repeated ones too, with its other columns and two that replace columns of the same name:
+    `terms` are `revealing_terms`, by default those of `docs` itself. An established one goes from
+    every text, any other only from the texts in which it stands near a mention. Every row is
+    returned, repeated ones too, with its other columns and two that replace those of the same name:
 
-    - `spans`: `start`, `end` (code points, exclusive), `kind` and `replacement`, by kind and then by
+    - `spans`: `start`, `end` (code points, exclusive), `kind` and `replacement`, by kind and then
       start. The kinds are those of KINDS, each matched leftmost without overlap and dropped if
       invalid, and then `term` for revealing terms outside them.
     - `sanitised_text`: the text with its spans replaced; overlapping ones take the first's mask.
@@ -226,14 +255,8 @@ def sanitise(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     term are shuffled.
     """
     key, found = unused_name(docs, "_row_hash"), unused_name(docs, "_replacements")
-    # The id only serves to spread the copies of one text over the tasks.
-    row_hash = F.xxhash64("doc_id", "text")
     with scratch_scope(docs.sparkSession) as keep:
-        terms = (revealing_terms(docs) if terms is None else terms).select("term", "replacement")
-        words = docs.select(row_hash.alias("row_hash"), _words(_text()).alias("words"))
-        words = words.select("row_hash", F.explode("words").alias("word"))
-        used = sparse_join(words.select("row_hash", *named(term="lower(word)")), terms, "term")
-        by_text = named(found="map_from_entries(collect_set(struct(term, replacement)))")
-        replacements = keep(used.groupBy("row_hash").agg(*by_text)).toDF(key, found)
-    joined = sparse_join(docs.withColumn(key, row_hash), replacements, key, "left")
+        terms = revealing_terms(docs, window=window) if terms is None else terms
+        replacements = keep(_terms_by_row(docs, terms, window)).toDF(key, found)
+    joined = sparse_join(docs.withColumn(key, _row_hash()), replacements, key, "left")
     return with_fields(joined, _sanitised(F.col(found))).drop(key, found)

@@ -15,7 +15,7 @@ CARD = "4111 1111 1111 1111"
 
 @pytest.fixture(scope="module")
 def no_terms(spark):
-    return frame(spark, [], "term string, replacement string")
+    return frame(spark, [], "term string, replacement string").withColumn("established", F.lit(True))
 
 
 def test_spans_equal_those_of_the_plain_patterns(spark, no_terms):
@@ -47,17 +47,17 @@ def letters():
     texts = {n: f"{prose(draw, 50, 30)} contact quite {prose(draw, 50, 30)}" for n in range(300)}
     for n in range(300, 306):
         texts[n] = f"{prose(draw, 20, 30)} contact Quillfeather Zbyszko at ann@example.org {prose(draw, 20, 30)}"
-    texts |= dict.fromkeys(range(310, 330), "A copied note by Ylvaborg: bob@example.org")
-    return texts | {400: "We met ZBYSZKO, and Quillfeather.", 401: "Write to quillfeather@example.org"}
+    texts |= dict.fromkeys(range(310, 330), "w1 w2 w3 Ylvaborg: bob@example.org")
+    return texts | {400: "We met ZBYSZKO, and Quillfeather.", 401: "contact quillfeather@example.org", 402: "Ylvaborg"}
 
 
 def test_terms_that_reveal_an_entity_go_wherever_they_stand(spark, letters):
     rows = by_id(sanitise(documents(spark, letters)))
-    assert " contact q*  a* [EMAIL] " in rows[300].sanitised_text
+    assert " contact q*   [EMAIL] " in rows[300].sanitised_text
     assert rows[400].sanitised_text == "We met , and q*."
     assert rows[400].spans == [(7, 14, "term", ""), (20, 32, "term", "q*")]
-    assert rows[401].sanitised_text == "Write to [EMAIL]" and len(rows[401].spans) == 1
-    assert rows[310].sanitised_text == "A copied note by Ylvaborg: [EMAIL]"
+    assert rows[401].sanitised_text == "contact [EMAIL]" and len(rows[401].spans) == 1
+    assert (rows[310].sanitised_text, rows[402].sanitised_text) == ("w1 w2 w3 : [EMAIL]", "Ylvaborg")
     assert all(rows[n].sanitised_text == letters[n] for n in range(300))
 
 
@@ -66,6 +66,11 @@ def test_disclosure_is_the_revealed_share_of_the_information(spark, letters):
     terms = by_id(revealing_terms(documents(spark, letters), generalise=lambda term: taxonomy[term]))
     n_words = sum(len([word for word in text.split() if "@" not in word]) for text in letters.values())
     p_entity = 6 * 20 / n_words
-    assert terms["zbyszko"][1:] == (pytest.approx(math.log(6 / 7 / p_entity) / -math.log(p_entity)), "someone")
+    assert terms["zbyszko"][1:3] == (pytest.approx(math.log(6 / 7 / p_entity) / -math.log(p_entity)), "someone")
     assert terms["quillfeather"].replacement == "" and terms["at"].disclosure == pytest.approx(1)
-    assert len(terms) == 3
+    assert {term: row.established for term, row in terms.items()} == {
+        "at": True,
+        "quillfeather": True,
+        "zbyszko": True,
+        "ylvaborg": False,
+    }
