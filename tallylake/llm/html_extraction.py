@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 
 from tallylake.llm.batches import Fields, per_text
 from tallylake.llm.expressions import with_fields
-from tallylake.llm.page_tree import CONTAINERS, TEXT_BLOCKS, PageTree
+from tallylake.llm.page_tree import CONTAINERS, PageTree
 
 # Tags, ARIA roles and words of class names or ids with which pages mark what is not their content.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer menu nav object select svg template video".split()
+    "aside audio button canvas datalist dialog footer menu nav object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
@@ -36,7 +37,8 @@ _DESCRIBING_WORDS = frozenset({"category", "has", "no", "tag", "with", "without"
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "section", "story"})
 
 # Lists, tables and quotations are parts of an article and never the whole of it.
-_REGIONS = CONTAINERS - set("blockquote dl figure hgroup ol table tbody tfoot th thead tr ul".split())
+_PARTS = frozenset("blockquote dl figure hgroup ol table tbody tfoot th thead tr ul".split())
+_REGIONS = CONTAINERS - _PARTS
 _MAX_LINK_SHARE = 0.8
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -48,12 +50,16 @@ def _declared_role(tag: str, attributes: str) -> str:
     """What the markup says of an element: `furniture`, `suspect`, `header`, `main`, or its tag."""
     if tag in _FURNITURE_TAGS:
         return "furniture"
+    if not attributes and tag != "form":
+        return tag
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in found or _INVISIBLE_STYLE.search(found.get("style", "")):
         return "furniture"
     if tag == "main" or found.get("role") == "main":
         return "main"
-    for name in " ".join(found.get(key, "") for key in ("class", "id", "role")).split():
+    # The id of a heading or an anchor repeats the words of the text, and says nothing of its role.
+    naming = ("class", "role", "id") if tag in CONTAINERS else ("class", "role")
+    for name in " ".join(found.get(key, "") for key in naming).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(words[:-1]):
             if not _FURNITURE_WORDS.isdisjoint(words):
@@ -69,10 +75,7 @@ class _Page:
     def __init__(self, html: str):
         tree = PageTree(html)
         self.elements, self.runs = tree.elements, tree.runs
-        self.roles = [
-            _declared_role(e.tag, e.attributes) if e.attributes or e.tag not in TEXT_BLOCKS else e.tag
-            for e in self.elements
-        ]
+        self.roles = [_declared_role(each.tag, each.attributes) for each in self.elements]
         own = [0] * len(self.elements)
         for number, _, text in self.runs:
             own[number] += len(text.strip())
@@ -105,12 +108,20 @@ class _Page:
         return totals
 
     def _drop_furniture(self, prose: list[int]) -> None:
-        """A suspect name is forgiven in code, and on a wrapper of the headline and most prose."""
+        """Drop furniture, page headers, and articles within articles, which are reader comments.
+
+        A suspect element is forgiven in code, and if it wraps the headline and most of the prose.
+        """
         landmarks = self._totals([role in ("h1", "main") for role in self.roles])
         in_code, in_content = self._within("code", "pre"), self._within("article", "main")
+        in_article = self._within("article")
         for number, element in enumerate(self.elements[1:], 1):
             role = self.roles[number]
-            suspect = role == "suspect" or role == "header" and not in_content[number]
+            suspect = (
+                role == "suspect"
+                or (role == "header" and not in_content[number])
+                or (role == "article" and in_article[element.parent] > 0)
+            )
             if suspect:
                 wraps_page = landmarks[number] and 2 * prose[number] > prose[0]
                 suspect = not wraps_page and not in_code[number]
@@ -139,7 +150,8 @@ class _Page:
         best = [-1] * (len(self.elements) + 1)
         for number in range(len(self.elements) - 1, -1, -1):
             element = self.elements[number]
-            if element.tag in _REGIONS and self.chars[number] and sums[number] >= sums[best[number]]:
+            is_region = element.tag in _REGIONS and self.chars[number]
+            if is_region and sums[number] >= sums[best[number]]:
                 best[number] = number
             if number:
                 if element.parent or element.tag not in _REGIONS:
@@ -169,10 +181,10 @@ class _Page:
     def _content(self) -> list[int]:
         """The subtrees that are content: the dense regions, and the thin parts that belong to them.
 
-        A headline says where the story is: in the smallest element around both it and the core, and
-        within the article or main part that holds it. A region stands for the whole of an article
-        that it lies in. Otherwise a story also has its loose blocks, and all that stands between
-        its headline and its last region.
+        A headline, unlike a site's linked name, says where the story is: in the smallest element
+        around both it and the core, and within the article or main part that holds it. A region
+        stands for the whole of an article that it lies in. Otherwise a story also has its loose
+        blocks, and all that stands between its headline and its last region.
         """
         densest, article = self._densest_regions(), self._within("article")
         headlines = [n for n, role in enumerate(self.roles) if role == "h1" and self.chars[n]]
@@ -182,7 +194,7 @@ class _Page:
             return []
         path = self._path(core)
         before_end = (n for n in reversed(headlines) if scope < n < self.elements[core].end)
-        headline = next(before_end, 0)
+        headline = next((n for n in before_end if self.link_chars[n] < self.chars[n]), 0)
         story = next((number for number in path if number < headline), declared[core])
         regions = self._dense_regions(story, min(self.densities[n] for n in path), densest)
         content = [article[region] or region for region in regions]
@@ -191,20 +203,22 @@ class _Page:
             for number in range(headline, self.elements[story].end):
                 element = self.elements[number]
                 beside_core = element.parent in around and number not in around
-                if number == headline or beside_core and (number < last or element.tag not in _REGIONS):
-                    content += [] if self._is_link_list(number) else [number]
+                belongs = beside_core and (number < last or element.tag not in _REGIONS)
+                if number == headline or belongs:
+                    content.append(number)
         return content
 
     def _is_link_list(self, number: int) -> bool:
-        several = self.elements[number].tag in CONTAINERS and self.links[number] > 1
+        tag = self.elements[number].tag
+        several = self.links[number] > 1 and tag in CONTAINERS and tag != "article"
         return several and self.link_chars[number] > _MAX_LINK_SHARE * self.chars[number]
 
     def main_text(self) -> str:
         content = set(self._content())
         shown = [0 in content] + [False] * (len(self.elements) - 1)
         for number, element in enumerate(self.elements[1:], 1):
-            inherited = shown[element.parent] and not self._is_link_list(number)
-            shown[number] = (number in content or inherited) and not self.dropped[number]
+            if number in content or shown[element.parent]:
+                shown[number] = not (self.dropped[number] or self._is_link_list(number))
         blocks = groupby((run for run in self.runs if shown[run[0]]), key=itemgetter(1))
         lines = (" ".join("".join(run[2] for run in runs).split()) for _, runs in blocks)
         return "\n".join(line for line in lines if line)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from html import unescape
 
 # Elements that hold one block of text, and those that hold other blocks.
-TEXT_BLOCKS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
+_TEXT_BLOCKS = frozenset(
+    "address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split()
+)
 CONTAINERS = frozenset(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header "
     "hgroup main menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
-_BLOCKS = TEXT_BLOCKS | CONTAINERS
+_BLOCKS = _TEXT_BLOCKS | CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset({"html", "head", "body"})
 # A start tag closes the open elements listed first, unless one listed second was opened since.
@@ -59,7 +61,7 @@ class PageTree:
         self._open = [0]
         self._open_blocks = [0]
         self._open_by_tag: dict[str, list[int]] = defaultdict(list)
-        read = int(html.startswith("﻿"))
+        read = int(html.startswith("\ufeff"))
         for markup in _MARKUP.finditer(html):
             if markup.start() > read:
                 self._text(html[read : markup.start()])

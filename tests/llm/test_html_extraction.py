@@ -31,6 +31,9 @@ LAYOUTS = {
         <div><div><a href=u>Kim</a><p>{NOISE}</p></div></div>""",
     "thin side column": f"""<main><h1>Title</h1><p>{FIRST}</p><div><h2>Part</h2><p>{SECOND}</p></div><p>{THIRD}</p>
         </main><div><h3>About</h3><p>We write.</p></div>""",
+    "linked site name": f"""<div><h1><a href="/">Site</a></h1>Our motto</div><ul>{LINKS}</ul>
+        <div><h2 id="social-search">Title</h2>{BODY}</div>""",
+    "nested replies": f"<article><h1>Title</h1>{BODY}<section><article>{NOISE}</article></section></article>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td><a href=x>Top</a> of page</table>",
     "sections": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}</p></div>
         <div><h2>Part</h2><p>{SECOND}</p><p>{THIRD}</p></div></div>""",
@@ -66,7 +69,7 @@ def test_dense_regions_beside_the_core_reach_the_threshold():
         ('<pre><span class="comment"># kept</span></pre><p class="comment">gone</p>', "# kept"),
         ("<table><tr><th>a<th>b<tr><td>1<td>2</table><blockquote>c</blockquote>", "a\nb\n1\n2\nc"),
         ('<p>cut off <a href="x', "cut off"),
-        ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "� A"),
+        ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(html, text):
