@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallylake.operators.reshape import named
 from tallylake.operators.versions import with_group_totals
@@ -46,7 +45,8 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     lowest = named(centre=f"min(least({', '.join(ranked)})).id")
     centres = materialise(links.selectExpr(f"inline({sides})").groupBy("node").agg(*lowest))
     for end in ("left", "right"):
-        links = links.join(centres.toDF(end, "centre"), end).drop(end).withColumnRenamed("centre", end)
+        moved = links.join(centres.toDF(end, "centre"), end)
+        links = moved.drop(end).withColumnRenamed("centre", end)
     ordered = named(left="least(left, right)", right="greatest(left, right)")
     return centres, materialise(links.where("left <> right").select(*ordered).distinct())
 

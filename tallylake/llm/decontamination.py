@@ -147,7 +147,7 @@ def mark_contamination(
     first, *others = _shards(benchmark, max_shard_bytes)
     scanned = docs.withColumn(found, _scan(first, width))
     for shard in others:
-        both = {name: F.concat(f"{found}.{name}", f"{more}.{name}") for name in ("item_ids", "spans")}
+        both = {n: F.concat(f"{found}.{n}", f"{more}.{n}") for n in ("item_ids", "spans")}
         scanned = materialise(scanned).withColumn(more, _scan(shard, width))
         scanned = scanned.withColumn(found, F.struct(f"{found}.n_words", *named(**both))).drop(more)
 
@@ -182,7 +182,8 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"cannot remove {remove!r}")
-    marked = mark_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
+    packed = docs.select("text", F.struct("*").alias("row"))
+    marked = mark_contamination(packed, benchmark, **options)
     if remove == "documents":
         return marked.where("NOT contaminated").select("row.*")
     spans = F.col("hit_spans")

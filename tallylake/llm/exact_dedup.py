@@ -74,7 +74,8 @@ def find_exact_duplicates(
     of a task stays that of an even spread. `digest` may be any hash, however weak.
     """
     spark = docs.sparkSession
-    hashed = with_fields(docs.select("doc_id", "text"), F.struct(digest(_content()).alias("digest")))
+    digested = F.struct(digest(_content()).alias("digest"))
+    hashed = with_fields(docs.select("doc_id", "text"), digested)
     with scratch_scope(spark) as keep:
         digests = materialise(hashed.drop("text"))
         repeated = materialise(digests.groupBy("digest").count().where("count > 1"))

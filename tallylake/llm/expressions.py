@@ -45,8 +45,10 @@ def runs_of(values: Column, starts_run: Callable[[Column, Column], Column]) -> C
         return F.transform(starts, run)
 
     def runs(whole: Column) -> Column:
-        starts = places_where(whole, lambda own, at: (at == 0) | starts_run(F.get(whole, at - 1), own))
-        return let(starts, lambda found: cut(whole, found))
+        def is_start(own: Column, at: Column) -> Column:
+            return (at == 0) | starts_run(F.get(whole, at - 1), own)
+
+        return let(places_where(whole, is_start), lambda starts: cut(whole, starts))
 
     return let(values, runs)
 

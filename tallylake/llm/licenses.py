@@ -5,7 +5,6 @@ and says what share of a template is present. Word counts first rule out every s
 could not reach the required coverage, so few alignments are run and none that matters is skipped.
 """
 
-import math
 import tomllib
 from bisect import bisect_left
 from collections import Counter
@@ -118,7 +117,7 @@ class _Scanner:
         self._wordings = [numbers[start:end].tolist() for start, end in pairwise(words.bounds)]
         self._counts = np.zeros((len(templates), self._size), np.float32)
         np.add.at(self._counts, (np.repeat(np.arange(len(templates)), words.counts), numbers), 1)
-        self._needed = np.array([max(math.ceil(round(min_coverage * n, 9)), 1) for n in words.counts])
+        self._needed = np.ceil(np.round(min_coverage * words.counts, 9)).clip(1).astype(int)
         required = Words([t.required.encode() for t in templates], ALPHANUMERIC, typography=True)
         places, entries = self._vocabulary.find(required.hashes)
         self._required = np.zeros_like(self._counts)

@@ -96,7 +96,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     outcome = named(
         text=_without(F.col(found)),
         n_lines=F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(nothing),
-        n_lines_removed=F.aggregate(ranges, nothing, lambda n, cut: n + cut["last"] - cut["first"] + 1),
+        n_lines_removed=F.aggregate(
+            ranges, nothing, lambda total, cut: total + cut["last"] - cut["first"] + 1
+        ),
         removed_lines=ranges,
     )
     return with_fields(joined, F.struct(*outcome)).drop(key, found)

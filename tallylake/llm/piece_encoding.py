@@ -60,7 +60,8 @@ class Encoder:
         widths[unknown] += np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")
         places, ids = bounds_of(widths), np.repeat(tokens.astype(np.int32), widths)
         as_bytes = characters.astype("<u4").tobytes().decode("utf-32-le").encode()
-        ids[ranges(places[unknown], widths[unknown])] = self._byte_ids[np.frombuffer(as_bytes, "u1")]
+        fallback = self._byte_ids[np.frombuffer(as_bytes, np.uint8)]
+        ids[ranges(places[unknown], widths[unknown])] = fallback
         return lists(places[np.searchsorted(ends, starts)], ids)
 
 
@@ -79,7 +80,8 @@ class Decoder:
         self._sizes = pc.binary_length(self._surfaces).to_numpy()
         self._is_control = np.array(model.kinds) == CONTROL
         self._has_dummy = [
-            model.dummy_prefix and kind == NORMAL and piece[0] == SPACE_MARK for piece, kind in entries
+            model.dummy_prefix and kind == NORMAL and piece[0] == SPACE_MARK
+            for piece, kind in entries
         ]
 
     def _text(self, spelled: bytes, ids: np.ndarray) -> str:

@@ -15,6 +15,7 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
+_USUAL_UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} ".encode()
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -60,7 +61,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
     trainer, normaliser, denormaliser = (
-        dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALISER, _DENORMALISER)
+        dict(_fields(dict(fields).get(part, b"")))
+        for part in (_TRAINER, _NORMALISER, _DENORMALISER)
     )
     pieces = [entry[_PIECE_TEXT].decode() for entry in entries]
     kinds = [entry.get(_PIECE_KIND, NORMAL) for entry in entries]
@@ -82,5 +84,5 @@ def load_piece_model(path: str | Path) -> PieceModel:
         scores=[struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0] for entry in entries],
         kinds=kinds,
         dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
-        unknown_surface=trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()).decode(),
+        unknown_surface=trainer.get(_UNKNOWN_SURFACE, _USUAL_UNKNOWN_SURFACE).decode(),
     )

@@ -55,9 +55,11 @@ class PrefixTable:
 
     def __init__(self, model: PieceModel):
         self._pieces, self._scores = model.pieces, model.scores
-        self._ids = {p: number for number, p in enumerate(model.pieces) if model.kinds[number] == NORMAL}
+        normal = (number for number, kind in enumerate(model.kinds) if kind == NORMAL)
+        self._ids = {model.pieces[number]: number for number in normal}
         # A state of the automaton is the longest end of the text so far that begins some piece.
-        self._prefixes = list({"": None} | {p[:n]: None for p in self._ids for n in range(1, len(p) + 1)})
+        beginnings = (piece[:n] for piece in self._ids for n in range(len(piece) + 1))
+        self._prefixes = list(dict.fromkeys(beginnings))
         self._states = {prefix: state for state, prefix in enumerate(self._prefixes)}
         self._longest = np.array([self._longest_ending(prefix) for prefix in self._prefixes])
         self._shorter = np.array([self._longest_ending(piece[1:]) for piece in model.pieces])
@@ -163,7 +165,8 @@ class PrefixTable:
             self._fill_position(table, lanes + depth, states, depth)
             depth += 1
         for first, size, state in zip(lanes, lane_sizes, states.tolist(), strict=True):
-            self._fill_stretch(table[first : first + size], text[first : first + size], depth, state)
+            stretch = slice(first, first + size)
+            self._fill_stretch(table[stretch], text[stretch], depth, state)
         ends = self._token_ends(table, firsts, borders[1:] - 1)
         return table[ends], ends
 

@@ -123,12 +123,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, or terms that the corpus shows to reveal some."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))")
+        return F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
 
     counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in KINDS}
     return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
-        *named(**counts, base_sha256=_sha256_of_list(listed("filter(spans, s -> s.kind <> 'term')"))),
+        *named(**counts),
+        _sha256_of_list(listed("filter(spans, s -> s.kind <> 'term')")).alias("base_sha256"),
         F.array_join(listed("spans"), ",").alias("spans"),
     )
 

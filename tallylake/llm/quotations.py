@@ -1,8 +1,8 @@
 """Turning mail- and forum-style threads into conversations by linking quotations to their sources.
 
-A line that starts with `>` signs is quoted, one level for each sign. Quoted passages are normalised,
-hashed and joined to the message that first said the same. The quotation tells which message a reply
-answers, and is then left out of the reply's text. Only Spark expressions are used.
+A line that starts with `>` signs is quoted, one level for each sign. Quoted passages are
+normalised, hashed and joined to the message that first said the same. The quotation tells which
+message a reply answers, and is then left out of the reply's text. Only Spark expressions are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,8 @@ def _passages(text: Column) -> Column:
         return F.struct(*named(depth=F.regexp_count(signs, F.lit(">")), body=body))
 
     def runs(lines: Column) -> Column:
-        fences = running_totals(F.transform(lines, lambda line: line.rlike(_CODE_FENCE).cast("int")))
+        is_fence = F.transform(lines, lambda line: line.rlike(_CODE_FENCE).cast("int"))
+        fences = running_totals(is_fence)
         return runs_of(F.zip_with(lines, fences, parsed), lambda a, b: a["depth"] != b["depth"])
 
     def passages(found: Column) -> Column:
@@ -129,7 +130,7 @@ def link_quotations(rows: DataFrame) -> DataFrame:
     message hangs on what that message quoted. Without a linked quotation, it answers the message
     before it. The result has:
 
-    - `conv_id`, `turn`, `role`, and `text` without quotations, linked or not, or their attributions;
+    - `conv_id`, `turn`, `role`, and `text` without any quotation or attribution;
     - `number` and `position`: its place, from 0, in the order of writing and in reply order, where
       replies follow what they answer;
     - `reply_to`: the number that it answers, and `quotes`: the `depth` and `turn` of each source;
@@ -148,7 +149,8 @@ def link_quotations(rows: DataFrame) -> DataFrame:
     first = named(turn="first(turn)", role="first(role)", text="first(text)", n_rows="count(*)")
     links = named(reply_to="nullif(parent, -1)", quotes="coalesce(quotes, array())")
     threaded = own.groupBy(*key).agg(*first).join(placed, key)
-    return threaded.select("thread.conv_id", "turn", "role", "text", "number", "position", *links, "n_rows")
+    places = ("number", "position", *links)
+    return threaded.select("thread.conv_id", "turn", "role", "text", *places, "n_rows")
 
 
 def format_conversations(
@@ -162,8 +164,9 @@ def format_conversations(
     message = F.struct("position", "number", "turn", "role", "text", "reply_to", "quotes", "n_rows")
     parts = linked.groupBy("conv_id", *named(part=f"position DIV {int(part_messages)}"))
     gathered = parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    formatted = F.transform(
-        "messages",
-        lambda own: F.format_string(template, F.coalesce(own["role"], F.lit("unknown")), own["text"]),
-    )
+
+    def line(own: Column) -> Column:
+        return F.format_string(template, F.coalesce(own["role"], F.lit("unknown")), own["text"])
+
+    formatted = F.transform("messages", line)
     return gathered.withColumn("text", F.array_join(formatted, ""))

@@ -8,6 +8,7 @@ from tallylake.operators.reshape import named, union_all
 from tallylake.runtime import materialise
 
 _STEP, _STEP_BEFORE = ("at", "answered"), ("from_at", "from_answered")
+_STEP_BEYOND = ("far_at", "far_answered")
 
 
 def _walk(tree: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def depth_first_positions(tree: DataFrame) -> DataFrame:
     longest = tree.agg(F.max("n_messages")).first()[0] or 0
     while covered < 2 * longest - 2:
         known = union_all([steps, *ranked]).where(f"2 * n_messages > {covered}")
-        known = known.drop("n_messages").toDF("thread", *_STEP_BEFORE, "far_at", "far_answered", "more")
+        known = known.drop("n_messages").toDF("thread", *_STEP_BEFORE, *_STEP_BEYOND, "more")
         ranked.append(steps.where("from_at IS NULL"))
         jumped = steps.where("from_at IS NOT NULL").join(known, ["thread", *_STEP_BEFORE])
         doubled = named(from_at="far_at", from_answered="far_answered", entered="entered + more")

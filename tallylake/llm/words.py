@@ -94,7 +94,8 @@ class Words:
         combined = np.zeros(len(short), np.uint64)
         for step in range(width - 1):
             going = self.counts[short] > step
-            combined[going] = combined[going] * _GOLDEN + self.hashes[self.bounds[short[going]] + step]
+            next_words = self.hashes[self.bounds[short[going]] + step]
+            combined[going] = combined[going] * _GOLDEN + next_words
         hashes[bounds[short]] = mix(combined)
         return hashes, firsts, bounds
 
@@ -124,7 +125,7 @@ class Words:
         return np.flatnonzero(np.frombuffer(self._raw, np.int8) < -64)
 
     def span(self, text: int, first: int, last: int) -> tuple[int, int]:
-        """From the start of word `first` to the end of word `last`, in code points of their text."""
+        """From the start of word `first` to the end of word `last`, in code points of the text."""
         offsets = np.array([self._text_starts[text], self._starts[first], self._ends[last]])
         origin, start, end = (offsets - self._continuation_bytes.searchsorted(offsets)).tolist()
         return start - origin, end - origin

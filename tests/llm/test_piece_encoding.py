@@ -17,7 +17,7 @@ from tests.llm.corpus import documents
 
 ODD_TEXTS = [
     *(" " * count + ending for count in range(70) for ending in ("", "a", "\n")),
-    *("<s>", "<unk> </s>", "<0x41>", "▁", "▁▁x ▁", "\0\t\r\n", "�﻿", "é é", "👩‍👩‍👧 𠜎 梦"),
+    *("<s>", "<unk> </s>", "<0x41>", "▁", "▁▁x ▁", "\0\t\r\n", "\ufffd\ufeff", "é é", "👩‍👩‍👧 𠜎 梦"),
     *("a" * 20_001, "-" * 777, "ab" * 500 + "ing", " " * 5000 + "x", "0123456789" * 30, "\U0010ffff"),
 ]
 

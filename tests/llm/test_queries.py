@@ -2,7 +2,6 @@
 
 import html
 import re
-from fractions import Fraction
 from hashlib import sha256
 from random import Random
 
