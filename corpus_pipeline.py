@@ -29,7 +29,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     untouched = F.col("n_lines_removed") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.where(untouched | F.col("text").rlike(r"\S")).select(rewritten.alias("row")).select("row.*")
+    kept = cut.where(untouched | F.col("text").rlike(r"\S"))
+    return kept.select(rewritten.alias("row")).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each result written as Parquet and read back for the next."""
+    """Apply the stages to `documents`; each result is written as Parquet and read back."""
     *cleaning, (_, encoding) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with scratch_scope(spark) as keep:
