@@ -53,10 +53,12 @@ def publish_dictionary(load: Load) -> DataFrame:
     if unknown := [str(each) for each in objects if each not in known]:
         load.report(f"tables and views that the dictionary doesn't describe: {unknown}")
     tables = [table for table in stored if table in known]
-    annotate_tables(lake, tables)
-    listing, census = run_together(
-        lake.spark, [partial(read_listing, lake, known), partial(_census, lake, tables)]
-    )
+
+    def annotate_and_list() -> DataFrame:
+        annotate_tables(lake, tables)
+        return read_listing(lake, known)
+
+    listing, census = run_together(lake.spark, [annotate_and_list, partial(_census, lake, tables)])
     if gap := listing.where("NOT documented").first():
         column = f"{gap.object_name}.{gap.field_name}"
         raise DataError(f"the comment of {column} lacks a description, domain or lineage")

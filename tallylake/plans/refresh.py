@@ -23,7 +23,7 @@ from tallylake.models.remote_work import (
 from tallylake.monitoring.results import OWN_WORKSPACE, QUALITY_STAGE
 from tallylake.monitoring.store import CHECK_STATE, define_history
 from tallylake.plans.stages import Stages, run_stages
-from tallylake.profiling.bronze_tables import count_bronze_values
+from tallylake.profiling.bronze_tables import count_bronze_values, store_bronze_profile
 from tallylake.profiling.report import store_attribute_report
 from tallylake.quality.checks import CHECKS
 from tallylake.quality.suite import run_suite
@@ -77,12 +77,18 @@ def _fit_model(load: Load) -> None:
         withdraw_model(load.lake)
 
 
+def _describe_bronze(load: Load) -> DataFrame:
+    """Profile the Bronze tables and comment their domains, from one count of their values."""
+    counts = count_bronze_values(load.lake)
+    jobs = partial(store_bronze_profile, load, counts), partial(comment_domains, load.lake, counts)
+    profile, _ = run_together(load.spark, jobs)
+    return profile
+
+
 def _profile_attributes(load: Load) -> None:
     results = _suite_results(load.lake).select("check_id", "outcome")
     outcomes = dict(collect_bounded(results, len(CHECKS), "check results"))
-    counts = count_bronze_values(load.lake)
-    jobs = partial(store_attribute_report, load, outcomes), partial(comment_domains, load.lake)
-    run_together(load.spark, [partial(job, counts) for job in jobs])
+    store_attribute_report(load, outcomes, partial(_describe_bronze, load))
 
 
 def _document(load: Load) -> None:

@@ -112,5 +112,7 @@ def attribute_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(replace_bronze, load, load.raw.landing_files),
     ]
     outcomes = {result.card.check_id: result.outcome for result in run_together(spark, jobs)[0]}
-    bronze_counts = count_bronze_values(load.lake)
-    return public_columns(report.store_attribute_report(load, outcomes, bronze_counts))
+    stored = report.store_attribute_report(
+        load, outcomes, lambda: store_bronze_profile(load, count_bronze_values(load.lake))
+    )
+    return public_columns(stored)

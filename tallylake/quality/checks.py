@@ -62,26 +62,13 @@ def _symbol_inventory(silver: Silver) -> DataFrame:
     return union_labelled("dataset", symbols)
 
 
-CHECKS = {
+# The checks that read the raw answer sheets, and those that need not wait for them.
+SHEET_CHECKS = {
     "snapshot_regression_check": Check(
         lambda s: drift.snapshot_regression(s.sheets, s.crosswalk, s.respondents),
         {"changed figures": "count_if(NOT passed)"},
         _judged(),
     ),
-    "stat_extract_audit": Check(
-        _extract_audit,
-        {
-            "extracts without labels": "count_if(NOT header_ok)",
-            "repeated cells": "sum(repeated_cells)",
-            "rejected records": "sum(rejected_records)",
-        },
-        _judged(),
-    ),
-    "arrangement_completeness": Check(
-        lambda s: respondents.completeness(s.respondents),
-        {"workers without arrangement": "sum(workers_missing)", "workers": "sum(workers)"},
-        _judged(),
-    ),
     "arrangement_option_drift": Check(
         lambda s: drift.option_drift(s.sheets, s.crosswalk, s.question_grid),
         {
@@ -111,6 +98,50 @@ CHECKS = {
         {"answers with several roles": "sum(multi_valued)", "roles dropped": "sum(discarded)"},
         _judged(),
     ),
+    "column_presence_by_vintage": Check(
+        lambda s: drift.column_presence(s.sheets, s.raw.survey_batches, s.question_grid),
+        {
+            "absent columns": "count_if(absence = 'structural')",
+            "wholly blank columns": "count_if(absence = 'total')",
+            "most wordings of a question": "max(wordings)",
+        },
+    ),
+    "currency_format_check": Check(
+        lambda s: sheets.currency_format(s.sheets),
+        {
+            "answers": "sum(filled)",
+            "with a tab": "sum(with_tab)",
+            "malformed": "sum(nonconforming)",
+        },
+    ),
+    "published_count_reconciliation": Check(
+        lambda s: sheets.published_counts(s.sheets, s.raw.survey_batches),
+        {"rows beyond the published": "sum(gap)", "vintages explained": "count_if(explained)"},
+    ),
+    "nonresponse_structure": Check(
+        lambda s: respondents.nonresponse(s.paired),
+        {
+            "workers": "sum(workers)",
+            "skipped the workplace block": "sum(block_empty)",
+            "of them went on": "sum(answered_elsewhere)",
+        },
+    ),
+}
+OTHER_CHECKS = {
+    "stat_extract_audit": Check(
+        _extract_audit,
+        {
+            "extracts without labels": "count_if(NOT header_ok)",
+            "repeated cells": "sum(repeated_cells)",
+            "rejected records": "sum(rejected_records)",
+        },
+        _judged(),
+    ),
+    "arrangement_completeness": Check(
+        lambda s: respondents.completeness(s.respondents),
+        {"workers without arrangement": "sum(workers_missing)", "workers": "sum(workers)"},
+        _judged(),
+    ),
     "national_totals_check": Check(
         lambda s: statistics.national_totals(s.telework, s.raw.published_totals),
         {"largest difference": "max(abs(difference))", "not loaded": "count_if(loaded_k IS NULL)"},
@@ -138,22 +169,6 @@ CHECKS = {
         },
         _judged(),
     ),
-    "column_presence_by_vintage": Check(
-        lambda s: drift.column_presence(s.sheets, s.raw.survey_batches, s.question_grid),
-        {
-            "absent columns": "count_if(absence = 'structural')",
-            "wholly blank columns": "count_if(absence = 'total')",
-            "most wordings of a question": "max(wordings)",
-        },
-    ),
-    "currency_format_check": Check(
-        lambda s: sheets.currency_format(s.sheets),
-        {
-            "answers": "sum(filled)",
-            "with a tab": "sum(with_tab)",
-            "malformed": "sum(nonconforming)",
-        },
-    ),
     "pay_distribution": Check(
         lambda s: describe_pay(s.respondents),
         {"values": "sum(n)", "implausible": "sum(flagged)", "largest": "max(max_pay)"},
@@ -165,18 +180,6 @@ CHECKS = {
             "smallest home sample": "min(IF(is_home, n_comparable, NULL))",
         },
     ),
-    "published_count_reconciliation": Check(
-        lambda s: sheets.published_counts(s.sheets, s.raw.survey_batches),
-        {"rows beyond the published": "sum(gap)", "vintages explained": "count_if(explained)"},
-    ),
-    "nonresponse_structure": Check(
-        lambda s: respondents.nonresponse(s.paired),
-        {
-            "workers": "sum(workers)",
-            "skipped the workplace block": "sum(block_empty)",
-            "of them went on": "sum(answered_elsewhere)",
-        },
-    ),
     "stat_symbol_inventory": Check(
         _symbol_inventory,
         {"cells": "sum(cells)", "with an unknown symbol": "sum(IF(meaning = 'unknown', cells, 0))"},
@@ -196,3 +199,4 @@ CHECKS = {
         f"'{RECORDED}'",
     ),
 }
+CHECKS = SHEET_CHECKS | OTHER_CHECKS

@@ -11,7 +11,7 @@ from tallylake.load import Load
 from tallylake.monitoring.results import QUALITY_STAGE, CheckCard, CheckResult
 from tallylake.monitoring.store import record_and_judge
 from tallylake.operators.reshape import named
-from tallylake.quality.checks import CHECKS, CheckInputs
+from tallylake.quality.checks import CHECKS, OTHER_CHECKS, SHEET_CHECKS, CheckInputs
 from tallylake.runtime import run_together, scratch_scope, small_frame
 
 ROWS_CHECKED = "rows checked"
@@ -42,9 +42,14 @@ def evaluate_checks(inputs: CheckInputs, names: Iterable[str]) -> list[CheckResu
 def run_suite(load: Load) -> DataFrame:
     """Check the stored Silver tables, store the results, and only then let a strict run stop."""
     inputs = CheckInputs(load.raw, load.lake)
-    with scratch_scope(load.spark):
+
+    def check_sheets() -> list[CheckResult]:
         inputs.share()
-        results = evaluate_checks(inputs, CHECKS)
+        return evaluate_checks(inputs, SHEET_CHECKS)
+
+    with scratch_scope(load.spark):
+        jobs = [check_sheets, partial(evaluate_checks, inputs, OTHER_CHECKS)]
+        results = [result for part in run_together(load.spark, jobs) for result in part]
     record_and_judge(load, QUALITY_STAGE, results, list(declared_checks()))
     rows = [
         (r.card.check_id, r.figures[ROWS_CHECKED], r.affected_rows, r.outcome, r.measured)

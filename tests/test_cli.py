@@ -4,6 +4,7 @@ import csv
 import re
 from pathlib import Path
 
+from tallylake import plain_sql
 from tallylake.cli import main
 from tallylake.directory import all_queries
 from tallylake.storage.lakehouse import Lakehouse
@@ -26,6 +27,11 @@ def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     assert dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", manual, re.MULTILINE)) == listed
 
 
+def test_no_job_is_without_a_test():
+    tests = "".join(file.read_text("utf-8") for file in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in all_queries().keys() - plain_sql.names() if name not in tests] == []
+
+
 def test_a_job_writes_its_result(spark, sample, tmp_path):
     output = str(tmp_path / "result")
     assert main(["run", "batch_count_guard", "--input", sample, "--output", output]) == 0

@@ -11,8 +11,10 @@ from tallylake.plans.drills import REPEAT_REPORT, require_same
 from tallylake.plans.refresh import full_refresh
 from tallylake.plans.stages import Journal, exclusive_run, run_stages
 from tallylake.runtime import materialise
+from tallylake.silver.store import store_respondents
+from tallylake.silver.tables import RESPONDENTS
 from tallylake.storage.lakehouse import Lakehouse
-from tests.support import local_path, stated_rows
+from tests.support import local_path, plain_crosswalk, sheet, stated_rows
 
 
 def starts(load) -> list[str]:
@@ -49,6 +51,13 @@ def test_every_manual_launch_is_a_new_run(load_of, run_id):
     assert len(set(run_ids)) == 2
 
 
+def test_a_second_manual_launch_loads_changed_input(lake, load_of):
+    for sheets in ([sheet(1)], [sheet(1), sheet(2)]):
+        load = load_of("manual", survey_responses=sheets, arrangement_crosswalk=plain_crosswalk())
+        run_stages(load, {"silver": store_respondents})
+        assert lake.by_name(RESPONDENTS).count() == len(sheets)
+
+
 def test_a_stop_on_the_data_is_not_retried(load_of):
     load = load_of()
     with pytest.raises(QualityStop):
