@@ -1,16 +1,13 @@
-"""Finding toxic passages as maximum-scoring segments of word log-odds.
+"""Scoring documents for toxicity from the passages that a learned lexicon finds in them.
 
-Labelled documents give each word the log-odds of standing in a toxic rather than a clean one. A
-linear scan (Ruzzo and Tompa, 1999) finds every maximal segment of those scores. The best segment of
-a clean text follows an extreme-value law (Karlin and Altschul, 1990), which turns each score into a
-p-value that allows for the text's length. The p-values add up to the evidence against a document,
-and a logistic curve maps that to a probability.
+Labelled documents give each word the log-odds of standing in a toxic rather than a clean one. The
+clean ones then give the extreme-value law by which `toxic_passages` judges a segment, and a
+logistic curve maps the evidence of a text's passages to a probability.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,50 +15,25 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.batches import Fields, lists, per_text
 from tallylake.llm.expressions import let, with_fields
-from tallylake.llm.words import ALPHANUMERIC, HashSet, Words, bounds_of, mix
+from tallylake.llm.toxic_passages import (
+    SCORE_UNIT,
+    SIGNIFICANCE,
+    ExtremeValues,
+    Lexicon,
+    scan_passages,
+    scored_words,
+)
+from tallylake.llm.words import bounds_of, mix
 from tallylake.operators.reshape import named, union_all
 from tallylake.runtime import materialise, scratch_scope
 
-# A passage is reported if a clean text of the same length has one as good less often than this,
-# and if its words are at least ten times as likely in a toxic text.
-SIGNIFICANCE, MIN_PASSAGE_LOG_ODDS = 0.01, math.log(10)
-
 # The Dirichlet prior adds this many documents to every word, shared out like the words of the two
 # classes. Before its counts are seen, a word has these odds of having to do with toxicity at all.
 _PRIOR_DOCUMENTS, _PRIOR_ODDS = 1.0, 3e-4
-# Scores are whole multiples of this log-odds, so sums don't depend on how texts are batched.
-_UNIT = 1e-4
+# Words that score less are left to the background.
 _MIN_SCORE = 0.02
 _FAMILY_HASHES, _FAMILY_SHINGLE = 8, 5
-
-_SCAN_SCHEMA = (
-    "n_words bigint, best double, evidence double, "
-    "passages array<struct<start: int, end: int, log_odds: double, p_value: double>>"
-)
-
-
-class Lexicon(NamedTuple):
-    """The scores of the words that lean toxic, by sorted word hash, and that of all others.
-
-    A word that is only `doubtful` scores once per text, since repeating it settles no doubt.
-    """
-
-    hashes: np.ndarray
-    scores: np.ndarray
-    doubtful: np.ndarray
-    background: int
-
-
-class ExtremeValues(NamedTuple):
-    """A clean text of n words has `rate` × n × exp(-`decay` × s) segments that score s or more."""
-
-    rate: float = 1.0
-    decay: float = 1.0
-
-    def surprise(self, log_odds: float, n_words: int) -> float:
-        """Minus the logarithm of the probability that a clean text has so good a segment."""
-        exponent = math.log(self.rate * n_words) - self.decay * log_odds
-        return -exponent if exponent < -30 else -math.log(-math.expm1(-math.exp(exponent)))
+_NEWTON_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -74,76 +46,9 @@ class ToxicityModel:
     slope: float
 
 
-def maximal_segments(rises: Iterable[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """All maximal-scoring segments as (first rise, last rise, score), in linear time.
-
-    A rise is the running total just before and just after a positive score.
-    """
-    held: list[tuple[int, int, int, int, int]] = []
-    for last, (low, high) in enumerate(rises):
-        first, lower = last, len(held) - 1
-        while True:
-            while lower >= 0 and held[lower][2] >= low:
-                lower = held[lower][4]
-            if lower < 0 or held[lower][3] >= high:
-                break
-            absorbed = lower
-            first, _, low, _, lower = held[absorbed]
-            del held[absorbed:]
-        held.append((first, last, low, high, lower))
-    return [(first, last, high - low) for first, last, low, high, _ in held]
-
-
-def _words(texts: list[bytes]) -> Words:
-    return Words(texts, ALPHANUMERIC, typography=True)
-
-
-class _Scanner:
-    def __init__(self, lexicon: Lexicon, extremes: ExtremeValues):
-        self._lexicon, self._extremes, self._known = lexicon, extremes, HashSet(lexicon.hashes)
-
-    def _segments(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-        """For each text that has any: the first word, last word and log-odds of its segments."""
-        places, entries = self._known.find(words.window_hashes(1))
-        counted = ~self._lexicon.doubtful[entries]
-        in_text = words.text_of(places) * len(self._lexicon.hashes) + entries
-        counted[np.unique(in_text, return_index=True)[1]] = True
-        places, entries = places[counted], entries[counted]
-        scores, background = self._lexicon.scores[entries], self._lexicon.background
-        after = np.cumsum(scores - background) + (places + 1) * background
-        rises = np.stack([after - scores, after], axis=1).tolist()
-        bounds, places = np.searchsorted(places, words.bounds).tolist(), places.tolist()
-        for text, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            if found := maximal_segments(rises[start:end]):
-                yield text, [(places[start + a], places[start + b], s * _UNIT) for a, b, s in found]
-
-    def __call__(self, texts: list[bytes]) -> Fields:
-        """The evidence is the surprise of all passages, and at least that of the best segment.
-
-        No segment counts for more than its log-odds, however rare even feeble ones are.
-        """
-        words = _words(texts)
-        best, evidence, passages = np.zeros(len(texts)), np.zeros(len(texts)), [[] for _ in texts]
-        for text, segments in self._segments(words):
-            total = strongest = 0.0
-            for first, last, log_odds in segments:
-                surprise = self._extremes.surprise(log_odds, words.counts[text])
-                p_value, weight = math.exp(-surprise), min(surprise, log_odds)
-                strongest, best[text] = max(strongest, weight), max(best[text], log_odds)
-                if p_value < SIGNIFICANCE and log_odds >= MIN_PASSAGE_LOG_ODDS:
-                    passages[text].append((*words.span(text, first, last), log_odds, p_value))
-                    total += weight
-            evidence[text] = max(total, strongest)
-        return {"n_words": words.counts, "best": best, "evidence": evidence, "passages": passages}
-
-
-def _scan(docs: DataFrame, lexicon: Lexicon, extremes: ExtremeValues) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
-    return per_text("text", _SCAN_SCHEMA, lambda: _Scanner(Lexicon(*shared.value), extremes))
-
-
 def _family_hashes(texts: list[bytes]) -> Fields:
-    hashes, _, bounds = _words(texts).windows(_FAMILY_SHINGLE)
+    """A few minimum shingle hashes of each text, most of which its near copies share."""
+    hashes, _, bounds = scored_words(texts).windows(_FAMILY_SHINGLE)
     filled = np.diff(bounds) > 0
     reordered = (mix(hashes + np.uint64(seed)) for seed in range(_FAMILY_HASHES))
     minima = np.stack([np.minimum.reduceat(own, bounds[:-1][filled]) for own in reordered], axis=1)
@@ -151,11 +56,11 @@ def _family_hashes(texts: list[bytes]) -> Fields:
 
 
 def _distinct_words(texts: list[bytes]) -> Fields:
-    hashes, bounds = _words(texts).shingle_sets(1)
+    hashes, bounds = scored_words(texts).shingle_sets(1)
     return {"hashes": lists(bounds, hashes)}
 
 
-def _each_hash(work) -> Column:
+def _each_hash(work: Callable[[list[bytes]], Fields]) -> Column:
     return F.explode_outer(per_text("text", "hashes array<bigint>", lambda: work)["hashes"])
 
 
@@ -192,8 +97,8 @@ def _lexicon(hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexi
     scores = related * log_odds
     kept = scores >= _MIN_SCORE
     others = 1 - related[kept] @ counts[kept] / (totals + 1)
-    background = min(round(math.log(others[0] / others[1]) / _UNIT), -1)
-    in_units = np.round(scores / _UNIT).astype(np.int64)
+    background = min(round(math.log(others[0] / others[1]) / SCORE_UNIT), -1)
+    in_units = np.round(scores / SCORE_UNIT).astype(np.int64)
     return Lexicon(hashes[kept], in_units[kept], related[kept] < 1 - SIGNIFICANCE, background)
 
 
@@ -235,15 +140,16 @@ def _fit_curve(evidence: list[np.ndarray], class_sizes: np.ndarray) -> tuple[flo
         return weights @ (np.logaddexp(0, logits) - targets * logits) + curve @ ridge @ curve / 2
 
     curve = np.zeros(2)
-    while True:
+    for _ in range(_NEWTON_STEPS):
         fitted = _logistic(design @ curve)
         curvature = design.T * (weights * fitted * (1 - fitted)) @ design + ridge
         step = np.linalg.solve(curvature, design.T @ (weights * (targets - fitted)) - ridge @ curve)
         while loss(curve + step) > loss(curve):
             step /= 2
         if loss(curve) - loss(curve + step) < 1e-9:
-            return float(curve[0]), float(curve[1])
+            break
         curve += step
+    return float(curve[0]), float(curve[1])
 
 
 def _word_counts(examples: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -286,7 +192,7 @@ def fit_toxicity(
         def left_out(toxic: bool, extremes: ExtremeValues, *fields: str) -> np.ndarray:
             lexicon = _lexicon(hashes, np.maximum(counts - [toxic, not toxic], 0), totals)
             side = examples.where(F.col("toxic") == toxic)
-            scans = side.select("example", _scan(side, lexicon, extremes).alias("scan"))
+            scans = side.select("example", scan_passages(side, lexicon, extremes).alias("scan"))
             figures = scans.select("example", *(f"scan.{field}" for field in fields))
             bounded = figures.orderBy("example").limit(max_examples).toArrow()
             return np.stack([bounded[field].to_numpy() for field in fields])
@@ -309,7 +215,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         logit = model.intercept + model.slope * F.log1p(scan["evidence"])
         return F.struct(*named(score=1 / (1 + F.exp(-logit)), passages=scan["passages"]))
 
-    return with_fields(docs, let(_scan(docs, model.lexicon, model.extremes), judged))
+    return with_fields(docs, let(scan_passages(docs, model.lexicon, model.extremes), judged))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

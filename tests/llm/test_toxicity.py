@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 
 from tallylake.llm import queries, toxicity
 from tallylake.llm.tables import read_table
-from tallylake.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
+from tallylake.llm.toxic_passages import maximal_segments
+from tallylake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, frame, prose, words, write_corpus
 from tests.support import data_set
