@@ -128,7 +128,7 @@ class _Scanner:
         """Align a template with overlapping stretches of one text's vocabulary words.
 
         A stretch wholly holds any occurrence that insertions lengthen by up to half, or by four
-        words; places count from the start of the text.
+        words. What lies beside a match is searched again. Places count from the start of the text.
         """
         wording, needed = self._wordings[template], self._needed[template]
         required = set(np.flatnonzero(self._required[template]).tolist())
@@ -137,9 +137,11 @@ class _Scanner:
         slack = max(len(wording) // 2, _MIN_SLACK)
         origins = np.arange(0, places[-1] + 1, slack)
         stretches = places.searchsorted(np.stack([origins, origins + len(wording) + 2 * slack], 1))
-        for start, end in stretches[stretches[:, 1] - stretches[:, 0] >= needed].tolist():
+        waiting = stretches[stretches[:, 1] - stretches[:, 0] >= needed].tolist()
+        while waiting:
+            start, end = waiting.pop()
             stretch = numbers[start:end].tolist()
-            if not required.issubset(stretch):
+            if len(stretch) < needed or not required.issubset(stretch):
                 continue
             aligned = [ours for ours, _ in patience_alignment(stretch, wording)]
             if len(aligned) >= needed and required.issubset(stretch[at] for at in aligned):
@@ -147,6 +149,7 @@ class _Scanner:
                 unaligned = len(wording) + last - first + 1 - 2 * len(aligned)
                 merit, coverage = len(aligned) - unaligned / 4, len(aligned) / len(wording)
                 yield _Match(merit, coverage, self._licenses[template], first, last)
+                waiting += [(start, start + aligned[0]), (start + aligned[-1] + 1, end)]
 
     def _of_text(self, places: np.ndarray, numbers: np.ndarray) -> list[_Match]:
         """The best matches of one text that don't overlap, in the order of the text."""

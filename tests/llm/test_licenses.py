@@ -54,6 +54,10 @@ def test_several_repeated_partial_and_absent_licences(spark):
     assert named_in(spark, texts) == expected
 
 
+def test_a_short_notice_is_found_each_time_that_it_is_repeated(spark):
+    assert named_in(spark, ["All rights reserved. " * 500]) == [["LicenseRef-All-Rights-Reserved"] * 500]
+
+
 def test_own_templates_and_coverage(spark):
     templates = [Template("Own", "share this text with any friend", required="friend")]
     texts = ["Share this with a friend!", "Share this text with any foe!"]
