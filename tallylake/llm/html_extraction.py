@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.llm.batches import Fields, per_text
 from tallylake.llm.expressions import with_fields
-from tallylake.llm.page_tree import CONTAINERS, PageTree
+from tallylake.llm.page_tree import BLOCKS, CONTAINERS, PageTree
 
 # Tags, ARIA roles and words of class names or ids with which pages mark what is not their content.
 _FURNITURE_TAGS = frozenset(
@@ -168,14 +168,21 @@ class _Page:
         return path
 
     def _dense_regions(self, scope: int, threshold: float, densest: list[int]) -> list[int]:
-        """The densest region of each element that reaches the threshold, as all around it do."""
+        """The densest region of each element that reaches the threshold, as all around it do.
+
+        A block without regions inside, such as a paragraph, stands for itself.
+        """
         regions, number = [], scope
         while number < self.elements[scope].end:
-            if self.densities[number] >= threshold and densest[number] >= 0:
+            element = self.elements[number]
+            is_dense = self.chars[number] and self.densities[number] >= threshold
+            if is_dense and densest[number] >= 0:
                 regions.append(densest[number])
                 number += 1
             else:
-                number = self.elements[number].end
+                if is_dense and element.tag in BLOCKS:
+                    regions.append(number)
+                number = element.end
         return regions
 
     def _content(self) -> list[int]:
@@ -183,8 +190,8 @@ class _Page:
 
         A headline, unlike a site's linked name, says where the story is: in the smallest element
         around both it and the core, and within the article or main part that holds it. A region
-        stands for the whole of an article that it lies in. Otherwise a story also has its loose
-        blocks, and all that stands between its headline and its last region.
+        stands for the whole of an article that it lies in. Otherwise a story also has its sections
+        and loose blocks, and all that stands between its headline and its last region.
         """
         densest, article = self._densest_regions(), self._within("article")
         headlines = [n for n, role in enumerate(self.roles) if role == "h1" and self.chars[n]]
@@ -203,8 +210,8 @@ class _Page:
             for number in range(headline, self.elements[story].end):
                 element = self.elements[number]
                 beside_core = element.parent in around and number not in around
-                belongs = beside_core and (number < last or element.tag not in _REGIONS)
-                if number == headline or belongs:
+                is_part = element.tag == "section" or element.tag not in _REGIONS
+                if number == headline or (beside_core and (is_part or number < last)):
                     content.append(number)
         return content
 

@@ -13,7 +13,7 @@ CONTAINERS = frozenset(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header "
     "hgroup main menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
-_BLOCKS = _TEXT_BLOCKS | CONTAINERS
+BLOCKS = _TEXT_BLOCKS | CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset({"html", "head", "body"})
 # A start tag closes the open elements listed first, unless one listed second was opened since.
@@ -90,11 +90,11 @@ class PageTree:
             element = self.elements[self._open.pop()]
             element.end = len(self.elements)
             self._open_by_tag[element.tag].pop()
-            if element.tag in _BLOCKS:
+            if element.tag in BLOCKS:
                 self._open_blocks.pop()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS or tag in ("br", "hr"):
+        if tag in BLOCKS or tag in ("br", "hr"):
             self._block += 1
             if tag != "br" and self._open_by_tag["p"]:
                 self._close(self._innermost("p"))
@@ -110,12 +110,12 @@ class PageTree:
         if tag not in _VOID and not self_closing:
             self._open.append(number)
             self._open_by_tag[tag].append(number)
-            if tag in _BLOCKS:
+            if tag in BLOCKS:
                 self._open_blocks.append(number)
 
     def _end_tag(self, tag: str) -> None:
         """A stray end tag is ignored, and an inline one never closes a block."""
-        self._block += tag in _BLOCKS or tag == "br"
+        self._block += tag in BLOCKS or tag == "br"
         if found := self._open_by_tag[tag]:
-            if tag in _BLOCKS or found[-1] > self._open_blocks[-1]:
+            if tag in BLOCKS or found[-1] > self._open_blocks[-1]:
                 self._close(found[-1])

@@ -34,6 +34,8 @@ LAYOUTS = {
     "linked site name": f"""<div><h1><a href="/">Site</a></h1>Our motto</div><ul>{LINKS}</ul>
         <div><h2 id="social-search">Title</h2>{BODY}</div>""",
     "nested replies": f"<article><h1>Title</h1>{BODY}<section><article>{NOISE}</article></section></article>",
+    "introduction outside": f"""<ul>{LINKS}</ul><main><h1>Title</h1><p>{FIRST}</p><section><h2>Part</h2>
+        <p>{SECOND}</p></section><section><p>{"<i></i>" * 50}{THIRD}</p></section></main>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td><a href=x>Top</a> of page</table>",
     "sections": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}</p></div>
         <div><h2>Part</h2><p>{SECOND}</p><p>{THIRD}</p></div></div>""",
