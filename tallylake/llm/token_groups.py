@@ -229,16 +229,15 @@ class TokenGroupMatrix:
         if classes is not None:
             known = self._probes.join(classes.toDF("doc_id", "component"), "doc_id", "left")
             in_group = Window.partitionBy("token", "group_id")
-            leading = F.max_by("component", F.expr("struct(isnotnull(component), n_sets, component)"))
+            leading = F.expr("max_by(component, struct(isnotnull(component), n_sets, component))")
             only_leading = F.when(F.col("component") == leading.over(in_group), F.col("component"))
             probes = _pooled(known, "group_id", "component").withColumn("component", only_leading)
         side = F.expr("struct(component, IF(component IS NULL, group_id, NULL) AS pooled_in)")
         by_group = materialise(_pooled(probes.withColumn("side", side), "group_id", "side"))
         by_side = materialise(_pooled(by_group, "side").where("slack >= 0"))
-        queries, targets = (
-            by_group.selectExpr("token", "side", f"struct(*) AS {role}") for role in ("query", "target")
-        )
-        meeting = queries.drop("side").join(by_side.alias("other"), "token")
+        queries = by_group.selectExpr("token", "struct(*) AS query")
+        targets = by_group.selectExpr("token", "side", "struct(*) AS target")
+        meeting = queries.join(by_side.alias("other"), "token")
         crossing = meeting.where(_within_reach("query", "other") & F.expr("query.side <> side"))
         matches = crossing.select("token", "side", "query").join(targets, ["token", "side"])
         return _group_pairs(matches.where(_within_reach("query", "target")))

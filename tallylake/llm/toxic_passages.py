@@ -94,7 +94,8 @@ class _Scanner:
         bounds, places = np.searchsorted(places, words.bounds).tolist(), places.tolist()
         for text, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if found := maximal_segments(rises[start:end]):
-                yield text, [(places[start + a], places[start + b], s * SCORE_UNIT) for a, b, s in found]
+                own = places[start:end]
+                yield text, [(own[a], own[b], score * SCORE_UNIT) for a, b, score in found]
 
     def __call__(self, texts: list[bytes]) -> Fields:
         """The evidence is the surprise of all passages, and at least that of the best segment.

@@ -48,7 +48,8 @@ def letters():
     for n in range(300, 306):
         texts[n] = f"{prose(draw, 20, 30)} contact Quillfeather Zbyszko at ann@example.org {prose(draw, 20, 30)}"
     texts |= dict.fromkeys(range(310, 330), "w1 w2 w3 Ylvaborg: bob@example.org")
-    return texts | {400: "We met ZBYSZKO, and Quillfeather.", 401: "contact quillfeather@example.org", 402: "Ylvaborg"}
+    texts[400] = "We met ZBYSZKO, and Quillfeather."
+    return texts | {401: "contact quillfeather@example.org", 402: "Ylvaborg"}
 
 
 def test_terms_that_reveal_an_entity_go_wherever_they_stand(spark, letters):

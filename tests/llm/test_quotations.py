@@ -17,8 +17,18 @@ THREADS = {
         "On 3 May, Kim wrote:\r\n> SHALL we meet\r\n> on monday ?\r\n\r\nMonday suits me.",
         "Lee wrote:\n> Kim wrote:\n>> Who brings the cake?\n> I do.\n\nThanks!\n\nSee you.",
     ],
-    "lost": ["An opening.", "An aside.", "> > An opening.\n> A message that was deleted.\nA reply.", "> Hearsay.\nNo."],
-    "inline": ["- red\n- green\n- blue", "Yes. Small or large?", "Hm.", "> - green\nThat.\n> Yes. Small or large?\nLarge."],
+    "lost": [
+        "An opening.",
+        "An aside.",
+        "> > An opening.\n> A message that was deleted.\nA reply.",
+        "> Hearsay.\nNo.",
+    ],
+    "inline": [
+        "- red\n- green\n- blue",
+        "Yes. Small or large?",
+        "Hm.",
+        "> - green\nThat.\n> Yes. Small or large?\nLarge.",
+    ],
     "code": ["x = 1", " Try 2 > 1:\n```\n>>> x = 1\n```\n", "> Said only later.", "Said only later."],
 }
 
