@@ -43,6 +43,7 @@ CASES = [
     ("malformed", "occupation", f'[{LABELS}, {{}}],"closed":[]}} junk', {}),
     ("malformed", "occupation", f"[{LABELS}, {{}}, {{}}, ]", {}),
     ("malformed", "results", 'a,b\n1,2,"cut', {}),
+    ("accepted", "results", "_batch\nown\n", {"vintage": 2023}),
     ("accepted", "results", 'response_id,country\n"6"7,"x""y"z"\n', {}),
     ("accepted", "telework", f'[{LABELS}, {{"V": "}},\\"{{"}}, {{}}, {{"NC": "1", "NEW": "x"}}]', {}),
     ("wrong_rows", "occupation", f"[{LABELS}, {{}}]", {"declared_rows": 1}),

@@ -112,7 +112,11 @@ def test_reports_are_written_in_reading_order(spark, awkward):
 
 def test_tied_roles_share_a_rank_and_thin_ones_have_none(spark, tmp_path):
     roles = {"Lead": (100, 80), "Data": (100, 50), "Web": (200, 100), "Games": (100, 10), "Rare": (99, 99)}
-    answers = [(role, "Remote" if n < remote else "Onsite") for role, (size, remote) in roles.items() for n in range(size)]
+    answers = [
+        (role, "Remote" if n < remote else "Onsite")
+        for role, (size, remote) in roles.items()
+        for n in range(size)
+    ]
     sheets = [sheet(n, dev_type=role, remote_work=where) for n, (role, where) in enumerate(answers)]
     data_dir = write_raw(tmp_path, survey_responses=sheets, arrangement_crosswalk=plain_crosswalk())
     ranks = dict(queries.remote_role_ranking(spark, data_dir).select("dev_role", "share_rank").collect())

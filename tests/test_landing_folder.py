@@ -1,4 +1,4 @@
-"""Real files in a folder: the manifest, checksums, and agreement with files given as a table."""
+"""Made-up files in a folder: the manifest, checksums, and agreement with files given as a table."""
 
 import subprocess
 import sys
@@ -95,7 +95,8 @@ def test_a_file_of_175_megabytes_loads_in_a_heap_of_one_gigabyte(tmp_path):
     with file.open("w") as lines:
         print(*(f"column_{n}" for n in range(114)), sep=",", file=lines)
         for row in range(92_000):
-            print(row, '"two\nlines"', *(f"an answer {row * n % 999_983:06d}" for n in range(112)), sep=",", file=lines)
+            answers = (f"an answer {row * n % 999_983:06d}" for n in range(112))
+            print(row, '"two\nlines"', *answers, sep=",", file=lines)
     assert file.stat().st_size > 175e6
     command = [sys.executable, "-c", LOAD_IN_ONE_GIGABYTE, tmp_path / "files", tmp_path / "scratch"]
     run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=600)

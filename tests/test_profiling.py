@@ -93,7 +93,8 @@ def test_a_wrong_band_or_flag_counts_as_a_violation(spark):
     rows = [(2, "0-2", None, False), (3, "0-2", 5.0, False), (None, "21+", None, True), (50, None, 1000.0, False)]
     people = small_frame(spark, rows, "years_coding int, experience_band string, pay double, pay_outlier boolean")
     constants = (f"true AS {flag}" for flag in ("working", "employee", "self_employed", "comparable"))
-    audit = audit_derived_columns({"silver_respondents": people.selectExpr("*", *constants, "'Flexible' AS arrangement")})
+    people = people.selectExpr("*", *constants, "'Flexible' AS arrangement")
+    audit = audit_derived_columns({"silver_respondents": people})
     expected = {"working": (4, 0), "comparable": (4, 4), "experience_band": (3, 2), "pay_outlier": (4, 2)}
     assert {row.column_name: (row.checked, row.violations) for row in audit.collect()} == expected
 

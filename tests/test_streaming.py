@@ -136,6 +136,9 @@ def test_the_history_is_whole_by_name_after_each_batch_and_a_strict_stream_stops
     assert arrive(1, "a", when=5) == arrive(2, "a", when=4) == {"a": 1}
     assert arrive(3, "b", when=1) == {"a": 1, "b": 3}
     assert arrive(4, "a", when=6) == {"a": 4, "b": 3}
+    restarted = Lakehouse(lake.spark, lake.folder.root, f"{lake.name}_again")
+    follow_checks(replace(load_of(), lake=restarted), read_inbox(restarted, "check_log"))
+    assert restarted.by_name(CHECK_HISTORY).count() == 2
     with pytest.raises(QualityStop, match="unresolved"):
         arrive(5, "a", when=7, run_id="{{run}}")
 
@@ -175,6 +178,7 @@ def test_every_streamed_file_is_judged_and_loaded_once(spark, tmp_path):
 def test_a_batch_of_files_is_completed_after_a_crash(lake, load_of, deliver, crash_once):
     load, files = load_of(), landing_files()
     follow_landing(load, deliver("landing_files", files[0]))
+    assert lake.by_name(Destination("results", 2024).table).count() == 2
     stream = deliver("landing_files", files[2], files[6])
     crash_once(Destination("questions").table)
     with pytest.raises(StreamingQueryException, match="the machine is gone"):
