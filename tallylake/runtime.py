@@ -19,6 +19,12 @@ from tallylake.storage.folder import hadoop_path, total_bytes
 
 MAX_CONCURRENT_JOBS = 8
 MAX_LOOKUP_FILES, MAX_LOOKUP_BYTES = 64, 2**20
+# Spark reads thousands of rows at once, but never more than one row group.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2**21,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
@@ -38,13 +44,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/tallylake-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def materialise(df: DataFrame, by: Sequence[str] = (), large_rows: bool = False) -> DataFrame:
     """Compute `df` once into shared scratch space, where it outlives any executor.
 
-    A later filter on the `by` columns reads only the files that it needs. Within a
-    `scratch_scope`, the files last as long as that scope.
+    A later filter on the `by` columns reads only the files that it needs. With `large_rows`, of
+    a megabyte or so, only a few rows are in memory at a time. Within a `scratch_scope`, the files
+    last as long as that scope.
     """
-    return _write_and_read(df, by, _scope_folders.get())
+    return _write_and_read(df, by, _scope_folders.get(), large_rows)
 
 
 @contextmanager
@@ -71,11 +78,13 @@ def materialised(df: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
         yield materialise(df, by)
 
 
-def _write_and_read(df: DataFrame, by: Sequence[str], owner: list[str] | None) -> DataFrame:
+def _write_and_read(
+    df: DataFrame, by: Sequence[str], owner: list[str] | None, large_rows: bool = False
+) -> DataFrame:
     path = scratch_folder(df.sparkSession)
     if owner is not None:
         owner.append(path)
-    df.write.partitionBy(*by).parquet(path)
+    df.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
