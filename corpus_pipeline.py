@@ -12,7 +12,7 @@ from tallylake.llm.decontamination import decontaminate
 from tallylake.llm.jaccard_join import drop_near_duplicates
 from tallylake.llm.line_dedup import remove_repeated_lines
 from tallylake.llm.piece_encoding import encode_pieces
-from tallylake.llm.queries import NEAR_COPY, corpus_piece_model, corpus_toxicity_model
+from tallylake.llm.queries import corpus_piece_model, corpus_toxicity_model
 from tallylake.llm.tables import read_table
 from tallylake.llm.toxicity import drop_toxic
 from tallylake.runtime import materialise, scratch_scope
@@ -34,8 +34,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs, **NEAR_COPY)
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Near copies have a Jaccard similarity of at least 0.8 on their five-word shingles.
+    """
+    return drop_near_duplicates(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tallylake.llm.tables import read_table
 from tallylake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallylake.operators.reshape import named
 
-# When two documents of this corpus count as near copies.
+# When `near_copy_classes` counts two documents as near copies.
 NEAR_COPY = {"width": 4, "threshold": Fraction(85, 100)}
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 

@@ -102,6 +102,17 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted):
     assert corpus_pipeline.as_token_ids(spark, docs, planted).where("lossless").count() == 203
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths_of_their_five_word_shingles(spark, tmp_path):
+    def edited(prefix: str, changed: int) -> str:
+        return " ".join(f"{prefix}{'x' * (n < changed)}{n}" for n in range(104))
+
+    # The pairs have 90/110 and 88/112 on five words, and both are under 0.85 on four.
+    texts = {1: edited("a", 0), 2: edited("a", 10), 3: edited("b", 0), 4: edited("b", 12)}
+    folder = write_corpus(tmp_path, documents=[(n, text, "en", None, len(text)) for n, text in texts.items()])
+    kept = corpus_pipeline.without_near_copies(spark, read_table(spark, folder, "documents"), folder)
+    assert set(by_id(kept)) == {1, 3, 4}
+
+
 def test_the_pipeline_ends_in_token_ids(spark, planted):
     rows = corpus_pipeline.run(spark, planted).collect()
     assert sorted(row.doc_id for row in rows) == [*range(200), 301, 304, 305]
