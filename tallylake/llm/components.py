@@ -1,6 +1,8 @@
 """Connected components of a link table of any size, by randomised contraction."""
 
 from collections.abc import Iterator
+from functools import partial
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +29,45 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
             label = shortcut
 
 
-def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        yield pa.record_batch(list(smallest_reachable(*ends)), ["node", "component"])
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """All rows of the batches, `size` at a time."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        held = rows.to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
 
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Merge each node into the one of lowest random rank among itself and its neighbours.
+def _local_stars(
+    batches: Iterator[pa.RecordBatch], factor: int, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Link each node to the one of lowest `rank` that it reaches within a portion of the links.
 
-    Gives each node's `centre` and the links between centres. The ranks make even a long chain
+    A rank is the id times the odd `factor`, in 64 bits, so the inverse factor gives the id back.
+    """
+    forth, back = np.array([factor, pow(factor, -1, 2**64)], np.uint64).view(np.int64)
+    for portion in _portions(batches, size):
+        ranks, lowest = smallest_reachable(*(end.to_numpy() * forth for end in portion.columns))
+        yield pa.record_batch([ranks * back, lowest * back, lowest], ["left", "right", "rank"])
+
+
+def _contract(links: DataFrame, seed: int, max_task_links: int) -> tuple[DataFrame, DataFrame]:
+    """Merge each node into the one of lowest rank that any task finds it connected to.
+
+    Gives each node's `centre` and the links between centres. Seed 0 ranks by id, which settles a
+    star around its smallest id at once; other seeds rank at random, which makes even a long chain
     shrink by a constant factor. A hub's links are combined before the first shuffle, and both
     joins are between stored tables, so adaptive execution splits its partition there.
     """
-    sides = "array(struct(left AS node, right AS other), struct(right AS node, left AS other))"
-    ranked = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in ("node", "other"))
-    lowest = named(centre=f"min(least({', '.join(ranked)})).id")
-    centres = materialise(links.selectExpr(f"inline({sides})").groupBy("node").agg(*lowest))
+    factor = Random(seed).getrandbits(64) | 1 if seed else 1
+    combine = partial(_local_stars, factor=factor, size=max(max_task_links, 1))
+    links = materialise(links.mapInArrow(combine, "left bigint, right bigint, rank bigint"))
+    lowest = named(centre="min_by(right, rank)")
+    centres = materialise(links.groupBy(*named(node="left")).agg(*lowest))
     for end in ("left", "right"):
         moved = links.join(centres.toDF(end, "centre"), end)
         links = moved.drop(end).withColumnRenamed("centre", end)
@@ -54,21 +78,21 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """For each `node` of two columns of non-null ids: the smallest id in its `component`.
 
-    The graph is contracted until it is counted to have at most `max_task_links` links. One task
-    labels that remainder, and the labels are handed back through the contractions.
+    The graph is contracted until no link is left, and the labels are handed back through the
+    contractions. Each task combines its own links first, `max_task_links` at a time.
     """
-    links, contractions = links.toDF("left", "right"), []
     with scratch_scope(links.sparkSession) as keep:
-        while links.count() > max_task_links:
-            centres, links = _contract(links, seed=len(contractions))
-            contractions.append(centres)
-        labels = links.repartition(1).mapInArrow(_label_in_task, "node bigint, component bigint")
+        labels, links = _contract(links.toDF("left", "right"), 0, max_task_links)
+        contractions = []
+        while not links.isEmpty():
+            contractions.append(labels)
+            labels, links = _contract(links, len(contractions), max_task_links)
+        labels = labels.toDF("node", "component")
         for centres in reversed(contractions):
-            above = materialise(labels).toDF("centre", "component")
-            handed = centres.join(above, "centre", "left")
-            labels = handed.select("node", *named(component="coalesce(component, centre)"))
+            handed = centres.join(labels.toDF("centre", "component"), "centre", "left")
+            component = named(component="coalesce(component, centre)")
+            labels = materialise(handed.select("node", *component))
         if contractions:
-            smallest = named(smallest="min(node)")
-            labels = with_group_totals(materialise(labels), ["component"], smallest, ["node"])
+            labels = with_group_totals(labels, ["component"], named(smallest="min(node)"), ["node"])
             labels = labels.select("node", *named(component="smallest"))
         return keep(labels)

@@ -106,3 +106,10 @@ def test_components_of_a_chain_a_hub_and_scattered_links(spark, max_task_links):
     links += [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(150)]
     found = connected_components(frame(spark, links, "a bigint, b bigint"), max_task_links)
     assert_same_rows(found.collect(), brute_force.components(sum(links, ()), links).items())
+
+
+def test_components_never_gather_the_links_in_one_task(spark, written_plans):
+    links = [(n, n + 1) for n in range(-50, 50)] + [(2**63 - 1, 77), (77, -(2**63)), (99, 99)]
+    found = connected_components(frame(spark, links, "a bigint, b bigint").repartition(4))
+    assert_same_rows(found.collect(), brute_force.components(sum(links, ()), links).items())
+    assert written_plans and not any("SinglePartition" in plan for plan in written_plans)
