@@ -40,6 +40,8 @@ _ARTICLE_WORDS = frozenset({"article", "entry", "post", "section", "story"})
 _PARTS = frozenset("blockquote dl figure hgroup ol table tbody tfoot th thead tr ul".split())
 _REGIONS = CONTAINERS - _PARTS
 _MAX_LINK_SHARE = 0.8
+# An article or main tag is believed if it holds this share of the page's largest density sum.
+_COMPARABLE_SHARE = 0.5
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -137,8 +139,8 @@ class _Page:
         richness = chars / max(link_chars, 1) * tags / max(self.links[number], 1)
         return chars / tags * math.log(max(richness, 1)) / math.log(math.log(linked + math.e))
 
-    def _densest_regions(self) -> list[int]:
-        """For each element, the region in its subtree with the largest density sum, or -1.
+    def _densest_regions(self) -> tuple[list[int], list[float]]:
+        """Per element: the region in its subtree with the largest density sum, or -1, and that sum.
 
         The body holds all regions of a page, so only its loose text counts for it.
         """
@@ -158,7 +160,7 @@ class _Page:
                     sums[element.parent] += self.densities[number]
                 if best[number] >= 0 and sums[best[number]] >= sums[best[element.parent]]:
                     best[element.parent] = best[number]
-        return best
+        return best, [sums[region] for region in best]
 
     def _path(self, number: int) -> list[int]:
         """An element and those around it, up to the body."""
@@ -189,22 +191,30 @@ class _Page:
         """The subtrees that are content: the dense regions, and the thin parts that belong to them.
 
         A headline, unlike a site's linked name, says where the story is: in the smallest element
-        around both it and the core, and within the article or main part that holds it. A region
-        stands for the whole of an article that it lies in. Otherwise a story also has its sections
+        around both it and the core. The core is the densest region of the whole body, unless that
+        has no headline and an article or main part with one has a comparable density sum. A region
+        stands for the whole of an article with such a sum. Otherwise a story also has its sections
         and loose blocks, and all that stands between its headline and its last region.
         """
-        densest, article = self._densest_regions(), self._within("article")
+        (densest, sums), article = self._densest_regions(), self._within("article")
         headlines = [n for n, role in enumerate(self.roles) if role == "h1" and self.chars[n]]
-        declared = self._within("article", "main")
-        scope = max((declared[n] for n in headlines), key=lambda n: n and self.chars[n], default=0)
+        titles = [n for n in headlines if self.link_chars[n] < self.chars[n]]
+        declared, comparable = self._within("article", "main"), _COMPARABLE_SHARE * sums[0]
+        is_titled = densest[0] > 0 and any(
+            densest[0] < n < self.elements[densest[0]].end and declared[n] <= densest[0]
+            for n in titles
+        )
+        needed = sums[0] if is_titled else comparable
+        believed = (declared[n] for n in headlines if declared[n] and sums[declared[n]] >= needed)
+        scope = max(believed, key=lambda n: (sums[n], self.chars[n]), default=0)
         if (core := densest[scope]) < 0:
             return []
         path = self._path(core)
-        before_end = (n for n in reversed(headlines) if scope < n < self.elements[core].end)
-        headline = next((n for n in before_end if self.link_chars[n] < self.chars[n]), 0)
+        headline = next((n for n in reversed(titles) if scope < n < self.elements[core].end), 0)
         story = next((number for number in path if number < headline), declared[core])
         regions = self._dense_regions(story, min(self.densities[n] for n in path), densest)
-        content = [article[region] or region for region in regions]
+        whole = [number if sums[number] >= comparable else 0 for number in article]
+        content = [whole[region] or region for region in regions]
         if headline:
             around, last = {n for n in path if n >= story}, max(regions)
             for number in range(headline, self.elements[story].end):

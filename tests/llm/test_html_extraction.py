@@ -50,6 +50,20 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("summary", ["<p>Read on next week.</p>", f"<p>{SECOND}</p><p>{FIRST}</p>"], ids=len)
+def test_a_tagged_teaser_does_not_displace_a_denser_story(tag, summary):
+    story, teaser = f"<div><h1>Title</h1>{BODY}</div>", f"<{tag}><h1>Next</h1>{summary}</{tag}>"
+    assert main_text(story + teaser) == main_text(teaser + story) == EXPECTED
+
+
+def test_a_thin_teaser_does_not_displace_a_story_under_a_lesser_heading():
+    page = f"<div><h2>Title</h2>{BODY}</div><article><h1>Next</h1><p>Soon.</p></article>"
+    assert main_text(f"<ul>{LINKS}</ul>{page}") == EXPECTED
+    # Without any link on the page, even short blocks reach the threshold and follow the story.
+    assert main_text(page).startswith(EXPECTED)
+
+
 def test_density_alone_finds_nearly_all_articles_of_pages_without_hints():
     pages = [page["html"] for page in raw_rows("pages", data_set("sf0.1"))]
     plain = (re.sub(r"<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", html) for html in pages)
