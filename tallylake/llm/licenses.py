@@ -25,22 +25,35 @@ _SCHEMA = "licenses array<struct<license: string, coverage: double, start: int,
 
 
 class Template(NamedTuple):
-    """One wording of a licence. The `required` words must all be aligned for it to count."""
+    """One wording of a licence. The `required` words must all be aligned for it to count.
+
+    With a `rest`, the `text` is only an opening. Where that is found, as much of the rest is
+    aligned as follows it, and coverage is the share of both together.
+    """
 
     license: str
     text: str
     required: str = ""
+    rest: str = ""
 
 
 def standard_templates() -> list[Template]:
-    """Common software and content licences, as full wordings and as short notices."""
-    listed = tomllib.loads(Path(__file__).with_suffix(".toml").read_text("utf-8"))
+    """Common software and content licences: whole wordings, their openings, and short notices.
+
+    AGPL-3.0 and the CC BY family are known by their notices only, not by their legal texts.
+    """
+    listed, bodies = (
+        tomllib.loads(Path(__file__).with_name(name).read_text("utf-8"))
+        for name in ("licenses.toml", "license_bodies.toml")
+    )
+    given = [Template(**entry) for entry in listed["template"] + bodies["template"]]
+    whole = [Template(t.license, f"{t.text}\n{t.rest}", t.required) for t in given if t.rest]
     notices = [
         Template(license_id, f"under the {name}", name.lower().replace("version", ""))
         for license_id, names in listed["names"].items()
         for name in names
     ]
-    return [Template(**entry) for entry in listed["template"]] + notices
+    return given + whole + notices
 
 
 def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -109,15 +122,19 @@ class _Scanner:
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self._licenses = [template.license for template in templates]
-        words = Words([t.text.encode() for t in templates], ALPHANUMERIC, typography=True)
-        if not words.counts.all():
+        texts = [t.text for t in templates] + [t.rest for t in templates]
+        words = Words([text.encode() for text in texts], ALPHANUMERIC, typography=True)
+        lengths = words.counts[: len(templates)]
+        if not lengths.all():
             raise ValueError("every template needs words")
         vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
         self._vocabulary, self._size = HashSet(vocabulary), len(vocabulary)
-        self._wordings = [numbers[start:end].tolist() for start, end in pairwise(words.bounds)]
+        wordings = [numbers[start:end].tolist() for start, end in pairwise(words.bounds)]
+        self._wordings, self._rests = wordings[: len(templates)], wordings[len(templates) :]
         self._counts = np.zeros((len(templates), self._size), np.float32)
-        np.add.at(self._counts, (np.repeat(np.arange(len(templates)), words.counts), numbers), 1)
-        self._needed = np.ceil(np.round(min_coverage * words.counts, 9)).clip(1).astype(int)
+        owners = np.repeat(np.arange(len(templates)), lengths)
+        np.add.at(self._counts, (owners, numbers[: len(owners)]), 1)
+        self._needed = np.ceil(np.round(min_coverage * lengths, 9)).clip(1).astype(int)
         required = Words([t.required.encode() for t in templates], ALPHANUMERIC, typography=True)
         places, entries = self._vocabulary.find(required.hashes)
         self._required = np.zeros_like(self._counts)
@@ -151,12 +168,34 @@ class _Scanner:
                 yield _Match(merit, coverage, self._licenses[template], first, last)
                 waiting += [(start, start + aligned[0]), (start + aligned[-1] + 1, end)]
 
+    def _continued(
+        self, match: _Match, template: int, places: np.ndarray, numbers: np.ndarray
+    ) -> _Match:
+        """The match of an opening, carried on through the rest to where its merit is highest."""
+        opening, rest = self._wordings[template], self._rests[template]
+        if not rest:
+            return match
+        reach = len(rest) + max(len(rest) // 2, _MIN_SLACK)
+        start, end = places.searchsorted([match.last + 1, match.last + 1 + reach])
+        ends = [(0.0, 0, match.last)]
+        for count, pair in enumerate(patience_alignment(numbers[start:end].tolist(), rest), 1):
+            last = places[start + pair[0]]
+            unaligned = last - match.last + pair[1] + 1 - 2 * count
+            ends.append((count - unaligned / 4, count, last))
+        gain, count, last = max(ends)
+        coverage = (round(match.coverage * len(opening)) + count) / (len(opening) + len(rest))
+        return match._replace(merit=match.merit + gain, coverage=coverage, last=last)
+
     def _of_text(self, places: np.ndarray, numbers: np.ndarray) -> list[_Match]:
         """The best matches of one text that don't overlap, in the order of the text."""
         present = np.unique(numbers)
         possible = self._counts[:, present].sum(axis=1) >= self._needed
         possible &= self._required[:, present].sum(axis=1) == self._n_required
-        found = [m for t in np.flatnonzero(possible) for m in self._matches(t, places, numbers)]
+        found = [
+            self._continued(match, template, places, numbers)
+            for template in np.flatnonzero(possible)
+            for match in set(self._matches(template, places, numbers))
+        ]
         taken, chosen = np.zeros(places[-1] + 1, bool), []
         for match in sorted(found, reverse=True):
             if not taken[match.first : match.last + 1].any():
@@ -183,8 +222,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `licenses`: every place in the whole `text` where a template is found, in text order.
 
-    Each has the `license`, its `coverage` (the share of the template's words that are aligned, at
-    least `min_coverage`) and `start` and `end` in code points. Case and punctuation are ignored.
+    Each has the `license`, its `coverage` (the share of the whole wording's words that are aligned)
+    and `start` and `end` in code points. `min_coverage` of a wording or of its opening must be
+    aligned, so a cut copy is reported with a low coverage. Case and punctuation are ignored.
     Where matches overlap, the one that explains most words wins, and a tie goes to the higher
     coverage and then to the later name. The default templates are `standard_templates`.
 

@@ -46,6 +46,32 @@ def test_an_edited_licence_is_located_in_a_long_text_with_its_coverage(spark):
     assert found == ("MIT", pytest.approx(1 - 5 / 163), len(before), len(before + edited) - 1)
 
 
+def test_a_title_or_first_sentence_covers_little_of_its_licence(spark):
+    texts = {
+        1: "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+        2: "Creative Commons Legal Code CC0 1.0 Universal",
+        3: "This is free and unencumbered software released into the public domain.",
+    }
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    found = [(match.license, match.coverage < 0.1) for number in texts for match in rows[number].licenses]
+    assert found == [("Apache-2.0", True), ("CC0-1.0", True), ("Unlicense", True)]
+
+
+def test_whole_cut_and_edited_wordings_are_told_apart(spark):
+    # The cuts and edits are made up for the test.
+    long, texts = [template for template in TEMPLATES if len(template.rest) > 1000], []
+    for template in long:
+        rest = template.rest.split()
+        edited = ["w1" if at % 10 == 5 else word for at, word in enumerate(rest)]
+        texts += [" ".join([template.text, *words]) for words in (rest, rest[: len(rest) // 2], edited)]
+    rows = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    assert {"Apache-2.0", "CC0-1.0", "GPL-3.0", "Unlicense"} <= {template.license for template in long}
+    for number, text in enumerate(texts):
+        coverage = [1, pytest.approx(0.5, abs=0.05), pytest.approx(0.9, abs=0.05)][number % 3]
+        assert rows[number].licenses == [(long[number // 3].license, coverage, 0, pytest.approx(len(text), abs=60))]
+
+
 def test_several_repeated_partial_and_absent_licences(spark):
     notices = "All rights reserved. Licensed under CC BY-NC 4.0, or under the terms of the MIT license."
     scattered = f" {prose(Random(1), 10)} ".join(["under the", "MIT", "License"])
