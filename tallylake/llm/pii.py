@@ -4,7 +4,8 @@ Patterns find the protected entities: email addresses, IP addresses, card and ph
 corpus then tells which terms disclose one. With p(c) the share of all words that stand near entity
 c, the entity holds IC(c) = -log p(c) of information, and a term t reveals PMI(c; t) =
 log(p(c | t) / p(c)) of it. A term that reveals too large a share is replaced by a broader form if
-that form is safe by the same measure, and is removed otherwise.
+that form is safe by the same measure, and is removed otherwise. The same is measured over whole
+documents, with p(c) the share of them that mention c, so that distance hides no link.
 
 Only Spark expressions are used.
 """
@@ -114,8 +115,8 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
-def _contexts(docs: DataFrame, window: int) -> DataFrame:
-    """A row per `entity` mention and `term` near it; equal surroundings have one `context` hash."""
+def _mentions(window: int) -> Column:
+    """Each mention's `entity` and the `terms` near it, or null for a text that has none."""
 
     def mentions(spans: Column, stretches: Column) -> Column:
         def mention(span: Column, number: Column) -> Column:
@@ -129,15 +130,23 @@ def _contexts(docs: DataFrame, window: int) -> DataFrame:
         stretches = F.transform(text_between(_text(), spans), _words)
         return F.when(F.size(spans) > 0, let(stretches, lambda found: mentions(spans, found)))
 
-    found = docs.select(_row_hash(), F.inline(let(_disjoint(_entity_spans(_text())), of_text)))
+    return let(_disjoint(_entity_spans(_text())), of_text)
+
+
+def _contexts(docs: DataFrame, window: int) -> DataFrame:
+    """A row per `entity` mention and `term` near it; equal surroundings have one `context` hash."""
+    found = docs.select(F.inline(_mentions(window)))
     near = found.select("*", *named(context="xxhash64(terms)", word="explode(terms)"))
-    return near.select("row_hash", "entity", "context", *named(term="lower(word)"))
+    return near.select("entity", "context", *named(term="lower(word)"))
+
+
+def _outside_entities() -> Column:
+    return let(_disjoint(_entity_spans(_text())), lambda spans: text_between(_text(), spans))
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
     """How often each term occurs in the whole corpus, outside the entities themselves."""
-    outside = let(_disjoint(_entity_spans(_text())), lambda spans: text_between(_text(), spans))
-    stretches = docs.select(F.explode(outside).alias("stretch"))
+    stretches = docs.select(F.explode(_outside_entities()).alias("stretch"))
     spellings = stretches.select(F.explode(_words(F.col("stretch"))).alias("word"))
     counted = spellings.groupBy("word").count()
     return counted.groupBy(*named(term="lower(word)")).agg(*named(occurrences="sum(count)"))
@@ -148,6 +157,46 @@ def initial_of(term: Column) -> Column:
     return F.concat(F.substring(term, 1, 1), F.lit("*"))
 
 
+def _document_pairs(
+    docs: DataFrame, window: int, generalise: Callable[[Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """In how many documents each form stands `together` with each entity, and in how many at all.
+
+    Documents with the same mentions are counted as one `group` first. The entities that only one
+    group has are alike in every count and are paired as one, so a long list of them stays linear.
+    """
+
+    def forms_of(terms: Column) -> Column:
+        broader = F.array_distinct(F.transform(terms, lambda term: generalise(term)))
+        return F.create_map(F.lit(False), terms, F.lit(True), broader)
+
+    def placed(mention: Column) -> Column:
+        return F.struct(*named(entity=mention["entity"], context=F.xxhash64(mention["terms"])))
+
+    mentions = F.sort_array(F.transform(_mentions(window), placed))
+    words = _words(F.array_join(_outside_entities(), " "))
+    terms = F.array_distinct(F.transform(F.array_distinct(words), lambda word: F.lower(word)))
+    group = let(mentions, lambda found: F.when(found.isNotNull(), F.xxhash64(found)))
+    rows = docs.select(*named(group=group, forms=let(terms, forms_of)))
+    rows = rows.select("group", F.explode_outer("forms").alias("broad", "forms"))
+    rows = rows.select("group", "broad", F.explode("forms").alias("form"))
+    counts = materialise(rows.groupBy("group", "broad", "form").count())
+
+    listed = docs.select(F.explode(F.array(mentions)).alias("mentions"))
+    listed = listed.select(*named(group="xxhash64(mentions)"), "mentions")
+    firsts = "filter(mentions, (m, at) -> NOT (m.entity <=> get(mentions, at - 1).entity))"
+    members = listed.selectExpr("group", f"inline({firsts})").groupBy("group", "entity", "context")
+    members = materialise(members.agg(*named(n_docs="count(*)")))
+    shares = named(p_entity=f"sum(n_docs) / {docs.count() or 1}", n_groups="count(*)")
+    members = with_group_totals(members, ["entity"], shares, spread_by=["group"])
+    merged = named(**{name: f"IF(n_groups = 1, group, {name})" for name in ("entity", "context")})
+    members = materialise(members.select("group", "p_entity", *merged).distinct())
+    together = named(together="sum(count)", n_contexts="count(DISTINCT context)")
+    pairs = counts.join(members, "group").groupBy("entity", "p_entity", "broad", "form")
+    totals = counts.groupBy("broad", "form").agg(*named(occurrences="sum(count)"))
+    return pairs.agg(*together), totals
+
+
 def revealing_terms(
     docs: DataFrame,
     max_disclosure: float = 0.9,
@@ -157,10 +206,11 @@ def revealing_terms(
 ) -> DataFrame:
     """The lower-case `term`s that reveal more than `max_disclosure` of some entity's information.
 
-    `disclosure` is the term's PMI / IC for the entity that it exposes most. `replacement` is
-    `generalise(term)`, or empty if that form is null or reveals too much itself. The link is
-    `established` if the term stands near the entity in `min_contexts` different surroundings. One
-    passage, however often it is copied, says nothing about the term's other occurrences.
+    `disclosure` is the term's PMI / IC for the entity that it exposes most, counted within `window`
+    words or by documents. `replacement` is `generalise(term)`, or empty if that form is null or
+    reveals too much itself. The link is `established` if the term comes with the entity in
+    `min_contexts` different surroundings of it. One passage, however often it is copied, says
+    nothing about the term's other occurrences.
     """
     forms = F.array(
         F.struct(*named(broad="false", form="term")),
@@ -182,14 +232,24 @@ def revealing_terms(
             closest=f"max(struct({safe_count}, together, p_entity))",
             proven_safe_count=f"max({safe_count}) FILTER (WHERE n_contexts >= {min_contexts:d})",
         )
-        exposures = pairs.groupBy("broad", "form").agg(*exposure).select("*", "closest.*")
-        revealed = F.expr("try_divide(ln(together / occurrences / p_entity), -ln(p_entity))")
-        measured = exposures.join(totals, ["broad", "form"]).withColumn("disclosure", revealed)
-        risky = materialise(measured.where(F.col("disclosure") > max_disclosure))
+        revealed = named(
+            disclosure="try_divide(ln(together / occurrences / p_entity), -ln(p_entity))",
+            established="(occurrences < proven_safe_count) IS TRUE",
+        )
+
+        def too_revealing(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+            exposures = pairs.groupBy("broad", "form").agg(*exposure).select("*", "closest.*")
+            measured = exposures.join(totals, ["broad", "form"]).select("broad", "form", *revealed)
+            return measured.where(F.col("disclosure") > max_disclosure)
+
+        by_document = too_revealing(*_document_pairs(docs, window, generalise))
+        either = too_revealing(pairs, totals).union(by_document).groupBy("broad", "form")
+        worst = named(disclosure="max(disclosure)", established="bool_or(established)")
+        risky = materialise(either.agg(*worst))
         verdict = named(
             term="form",
             disclosure="least(disclosure, 1D)",
-            established="(occurrences < proven_safe_count) IS TRUE",
+            established="established",
             form=generalise(F.col("form")),
         )
         terms = risky.where("NOT broad").select(*verdict)
@@ -224,14 +284,17 @@ def _sanitised(replacements: Column) -> Column:
     return let(let(_entity_spans(_text()), with_terms), outcome)
 
 
-def _terms_by_row(docs: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+def _terms_by_row(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """For each row that has any: a map of the revealing terms that apply to it."""
-    words = docs.select(_row_hash(), _words(_text()).alias("words"))
-    words = words.select("row_hash", F.explode("words").alias("word"))
-    anywhere = words.select("row_hash", *named(term="lower(word)"))
-    near_mention = _contexts(docs, window).select("row_hash", "term")
-    used = sparse_join(anywhere, terms.where("established"), "term").union(
-        sparse_join(near_mention, terms.where("NOT established"), "term")
+
+    def terms_in(rows: DataFrame) -> DataFrame:
+        words = rows.select(_row_hash(), _words(_text()).alias("words"))
+        words = words.select("row_hash", F.explode("words").alias("word"))
+        return words.select("row_hash", *named(term="lower(word)"))
+
+    with_mention = docs.where(F.size(_entity_spans(_text())) > 0)
+    used = sparse_join(terms_in(docs), terms.where("established"), "term").union(
+        sparse_join(terms_in(with_mention), terms.where("NOT established"), "term")
     )
     replacements = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
     return used.groupBy("row_hash").agg(replacements)
@@ -243,7 +306,7 @@ def sanitise(
     """Mask the personal data in `text`, and generalise or remove the terms that reveal it.
 
     `terms` are `revealing_terms`, by default those of `docs` itself. An established one goes from
-    every text, any other only from the texts in which it stands near a mention. Every row is
+    every text, any other only from the texts that mention a protected entity. Every row is
     returned, repeated ones too, with its other columns and two that replace those of the same name:
 
     - `spans`: `start`, `end` (code points, exclusive), `kind` and `replacement`, by kind and then
@@ -257,6 +320,6 @@ def sanitise(
     key, found = unused_name(docs, "_row_hash"), unused_name(docs, "_replacements")
     with scratch_scope(docs.sparkSession) as keep:
         terms = revealing_terms(docs, window=window) if terms is None else terms
-        replacements = keep(_terms_by_row(docs, terms, window)).toDF(key, found)
+        replacements = keep(_terms_by_row(docs, terms)).toDF(key, found)
     joined = sparse_join(docs.withColumn(key, _row_hash()), replacements, key, "left")
     return with_fields(joined, _sanitised(F.col(found))).drop(key, found)

@@ -75,3 +75,14 @@ def test_disclosure_is_the_revealed_share_of_the_information(spark, letters):
         "zbyszko": True,
         "ylvaborg": False,
     }
+
+
+def test_names_far_from_their_address_are_masked(spark):
+    draw = Random(8)
+    texts = {n: prose(draw, 100, 30) for n in range(300)}
+    texts |= {n: f"ann@example.org {prose(draw, 40, 30)}\n\nZbyszko" for n in range(300, 306)}
+    texts |= {310: f"Ylvaborg bob@example.org {prose(draw, 40, 30)}" + " Ylvaborg" * 4, 311: "w1 Zbyszko"}
+    rows = by_id(sanitise(documents(spark, texts)))
+    masked = {n: [texts[n][s.start : s.end] for s in rows[n].spans if s.kind == "term"] for n in texts}
+    expected = dict.fromkeys([*range(300, 306), 311], ["Zbyszko"]) | {310: ["Ylvaborg"] * 5}
+    assert {n: terms for n, terms in masked.items() if terms} == expected
