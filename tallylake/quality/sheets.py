@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallylake import codebook
 from tallylake.functions.formulas import percent
 from tallylake.functions.numbers import whole_number
-from tallylake.functions.text import ITEM_SEPARATOR, filled_sql, is_filled, null_if_blank
+from tallylake.functions.sqltext import literals
+from tallylake.functions.text import BLANK_MARKS, ITEM_SEPARATOR, is_filled, null_if_blank
 from tallylake.operators.order_statistics import smallest_values, value_counts
 from tallylake.operators.reshape import counts_where, named
 
@@ -35,7 +36,11 @@ CHECKED_ANSWERS = (
 
 def checked_columns(responses: DataFrame) -> DataFrame:
     """All that the checks need of the raw sheets: a few answers, and `has_<answer>` for each."""
-    flags = (f"({filled_sql(name)}) IS TRUE AS has_{name}" for name in codebook.ANSWER_COLUMNS)
+    # With a NOT IN for every answer, the generated method is too long for the JVM to compile.
+    flags = (
+        f"array_contains(array({literals(BLANK_MARKS)}), trim({name})) IS FALSE AS has_{name}"
+        for name in codebook.ANSWER_COLUMNS
+    )
     return responses.selectExpr("record_id", "vintage", "ingested_at", *CHECKED_ANSWERS, *flags)
 
 

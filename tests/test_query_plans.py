@@ -6,9 +6,13 @@ import pytest
 
 from tallylake.directory import all_queries
 from tallylake.load import Load
+from tallylake.profiling.attributes import profile_columns
+from tallylake.profiling.capture import text_counts
 from tallylake.quality.checks import CHECKS, CheckInputs
+from tallylake.quality.sheets import checked_columns
+from tallylake.runtime import small_frame
 from tallylake.silver.store import store_silver
-from tests.support import physical_plan
+from tests.support import physical_plan, sheet
 
 # The jobs that do all of their work in the frame that they return.
 LAZY_JOBS = """
@@ -95,3 +99,23 @@ def test_few_or_tied_keys_are_never_shuffled_alone(plan_of, written_plans):
 )
 def test_selections_reach_the_scan_through_the_choice_of_versions(plan_of, name, table, pushed):
     assert any(table in line and pushed in line for line in plan_of(name).splitlines())
+
+
+def test_the_answer_flags_fit_a_method_that_the_jvm_compiles(load_of, capsys):
+    answers = [None, "", " NA ", "na", " x"]
+    raw = load_of(survey_responses=[sheet(n, age=answer) for n, answer in enumerate(answers)]).raw
+    flagged = checked_columns(raw.survey_responses)
+    assert [row.has_age for row in flagged.orderBy("record_id").collect()] == [False, False, False, True, True]
+    flagged.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_profiles_count_cells_without_hashing_a_name_for_each(spark):
+    rows = small_frame(spark, [(" x", "NA"), ("x", None), ("", "y")], "a string, b string")
+    counts = text_counts(rows, rows.columns, by=())
+    assert set(counts.collect()) == {("a", "x", 2), ("a", None, 1), ("b", None, 2), ("b", "y", 1)}
+    profile = profile_columns({"t": rows}, {"t": {"a": "a = 'x'", "b": None}})
+    figures = profile.select("column_name", "row_count", "null_count", "distinct_count", "violations")
+    assert set(figures.collect()) == {("a", 3, 0, 3, 2), ("b", 3, 1, 2, None)}
+    for counted in (counts, profile):
+        assert not re.search(r"keys=\[[^]]*column_name#\d+, value#", physical_plan(counted))
