@@ -17,9 +17,9 @@ from tallylake.catalog.dictionary import describe
 from tallylake.load import Load
 from tallylake.operators.reshape import named, union_all
 from tallylake.operators.rules import Rules
-from tallylake.operators.sparse_join import sparse_join
+from tallylake.operators.sparse_join import sift, sparse_join
 from tallylake.operators.versions import latest_per_key_sql, with_group_totals
-from tallylake.runtime import materialised
+from tallylake.runtime import materialise, materialised
 from tallylake.silver.crosswalk import build_crosswalk
 from tallylake.silver.respondents import (
     OFFENDING,
@@ -52,12 +52,24 @@ LIVE_SHARES = Table("gold", "live_arrangement_shares")
 DECIDES, DISPLACED, REFUSED = "decides", "displaced", "refused"
 
 
+def _split_contested(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sheets that may share their respondent with another one, and those that surely don't.
+
+    Only the keys are shuffled to tell them apart. All sheets of a respondent are on one side.
+    """
+    respondent = F.struct(*RESPONDENT_KEY).alias("respondent")
+    versions = sheets.where("response_id IS NOT NULL").groupBy(*RESPONDENT_KEY).count()
+    repeated = materialise(versions.where("count > 1").select(respondent))
+    contested, alone = sift(sheets.select("*", respondent), repeated, "respondent")
+    return contested.drop("respondent"), alone.drop("respondent")
+
+
 def sheet_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
     """What a batch of harmonised sheets changes, given the `stored` sheets of its respondents.
 
     `change` says that a new sheet now decides, that a stored one was displaced, or that a new one
     was refused. `reason` says why a sheet isn't in Silver, and `weight` is +1 for a sheet that
-    enters Silver and -1 for one that leaves it.
+    enters Silver and -1 for one that leaves it. A sheet without a rival is judged where it is read.
     """
     sheets = incoming.withColumn("_is_new", F.lit(True))
     if stored is not None:
@@ -76,8 +88,12 @@ def sheet_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
     direction = F.expr(f"CASE change WHEN '{DECIDES}' THEN 1 WHEN '{DISPLACED}' THEN -1 ELSE 0 END")
     weight = F.when(rejection().isNull(), direction).otherwise(0)
     outcome = named(reason=rejection(superseded=is_older), weight=weight)
+    contested, alone = _split_contested(sheets)
+    compared = with_group_totals(
+        contested, RESPONDENT_KEY, totals, VERSION_ORDER, having="_versions > 1"
+    )
     return (
-        with_group_totals(sheets, RESPONDENT_KEY, totals, VERSION_ORDER, having="_versions > 1")
+        union_all([compared, alone])
         .withColumn("change", F.expr(change))
         .where("change IS NOT NULL")
         .select(*incoming.columns, "change", *outcome)
@@ -96,7 +112,7 @@ def _deciding_so_far(lake: Lakehouse, sheets: DataFrame) -> DataFrame | None:
     wanted = sheets.where("response_id IS NOT NULL").select(respondent).distinct()
     keyed = stored.select(*sheets.columns, respondent)
     found = sparse_join(keyed, wanted, "respondent", "left_semi")
-    return found.drop("respondent")
+    return materialise(found.drop("respondent"))
 
 
 def define_live_views(lake: Lakehouse) -> None:

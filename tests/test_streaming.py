@@ -1,5 +1,6 @@
 """Streams under late corrections, repeated deliveries and crashes in the middle of a batch."""
 
+import re
 from dataclasses import replace
 from itertools import count
 
@@ -115,6 +116,18 @@ def test_a_small_batch_writes_only_itself_and_a_restart_finds_everything(spark,
     assert restarted.by_name(LIVE_RESPONDENTS).count() == counts(restarted)["Remote"] == 501
 
 
+def test_only_sheets_with_a_rival_are_shuffled_with_their_answers(lake, load_of, deliver, written_plans):
+    rival = sheet(3, response_id="1", ingested_at=day(5), remote_work="Onsite")
+    stream = deliver("survey_responses", sheet(1), sheet(2), rival, sheet(4, response_id=None))
+    follow_sheets(load_of(arrangement_crosswalk=plain_crosswalk()), stream)
+    reasons = lake.read(SHEET_CHANGES).select("_record_id", "reason").collect()
+    assert_same_rows(reasons, [(1, "superseded"), (2, None), (3, None), (4, "bad_id")])
+    (plan,) = (plan for plan in written_plans if "AS change#" in plan)
+    steps = " ".join(re.findall("Exchange hash|LeftSemi|FileScan|arrived_sheets", plan))
+    assert "Exchange hash LeftSemi FileScan arrived_sheets" in steps
+    assert "Exchange hash FileScan arrived_sheets" not in steps
+
+
 def test_a_strict_stream_stops_at_an_unmapped_label_before_any_change(lake, load_of, deliver):
     strict = load_of(strict=True, arrangement_crosswalk=plain_crosswalk())
     follow_sheets(strict, deliver("survey_responses", sheet(1)))
