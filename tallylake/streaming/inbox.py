@@ -1,6 +1,8 @@
 """Folders in the landing area that are read as streams."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallylake.errors import DataError
 from tallylake.load import Load
-from tallylake.runtime import scratch_scope, small_frame
+from tallylake.runtime import run_together, scratch_scope, small_frame
 from tallylake.sources.raw import SCHEMAS
 from tallylake.storage.lakehouse import LANDING_AREA, Lakehouse
 
@@ -80,17 +82,23 @@ def drain(
 def replay(load: Load, table: str, consume: Callable[[Load, DataFrame], None]) -> None:
     """Feed a whole raw table through a streaming job, with a stop and a restart on the way.
 
-    Rows are dealt to the deliveries by a hash of their id, so versions arrive out of order.
+    Rows are dealt to the deliveries by a hash of their id, so versions arrive out of order. Each
+    delivery has a scan of its own, as a partitioned write would sort whole rows and spill them.
     """
     folder, rows = load.lake.folder, getattr(load.raw, table)
-    waiting = f"replay/{table}"
-    delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(sum(map(len, REPLAY_LAUNCHES))))
-    dealt = rows.withColumn("delivery", delivery)
-    dealt.write.partitionBy("delivery").parquet(folder.path(waiting))
+    waiting, numbers = f"replay/{table}", list(chain(*REPLAY_LAUNCHES))
+    delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(len(numbers)))
+
+    def deal(number: int) -> None:
+        own = rows.where(delivery == number)
+        if not own.isEmpty():
+            own.write.parquet(folder.path(f"{waiting}/delivery={number}"))
+
+    run_together(load.spark, [partial(deal, number) for number in numbers])
     for deliveries in REPLAY_LAUNCHES:
         files_per_batch = 1
         for name in (f"delivery={number}" for number in deliveries):
-            if files := folder.names(f"{waiting}/{name}"):
+            if files := [n for n in folder.names(f"{waiting}/{name}") if n.endswith(".parquet")]:
                 files_per_batch = max(files_per_batch, len(files))
                 folder.move(f"{waiting}/{name}", f"{inbox(table)}/{name}")
         consume(load, read_inbox(load.lake, table, files_per_batch))
