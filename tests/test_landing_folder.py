@@ -1,5 +1,6 @@
 """Made-up files in a folder: the manifest, checksums, and agreement with files given as a table."""
 
+import re
 import subprocess
 import sys
 from hashlib import sha256
@@ -89,6 +90,22 @@ def test_without_a_manifest_files_are_described_by_their_paths(spark, tmp_path):
     assert_same_rows(found.collect(), expected)
 
 
+def test_only_large_files_are_opened_by_name_and_shuffled_as_lines(spark, tmp_path, written_plans):
+    sizes = {f"results-{rows}.csv": rows for rows in range(41)}
+    bodies = {name: b"a,b\n" + b"1,2\n" * rows for name, rows in sizes.items()}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    parts = LandingFolder(spark, str(tmp_path), part_bytes=len(bodies["results-40.csv"])).parts()
+    expected = [(name, sizes[name], sha256(body).hexdigest()) for name, body in bodies.items()]
+    assert_same_rows(parts.select("file_path", "record_count", "sha256").distinct().collect(), expected)
+    assert re.findall(r"FileScan text.*?\((\d+) paths\)", "".join(written_plans)) == ["1"]
+
+
+def test_an_empty_folder_and_an_empty_choice_of_files_have_no_parts(spark, tmp_path):
+    assert LandingFolder(spark, str(tmp_path)).parts().isEmpty()
+    assert LandingFolder(spark, str(tmp_path), only=[]).parts().isEmpty()
+
+
 def test_a_file_of_175_megabytes_loads_in_a_heap_of_one_gigabyte(tmp_path):
     file = tmp_path / "files" / "2024" / "results.csv"
     file.parent.mkdir(parents=True)
