@@ -16,10 +16,15 @@ from tallylake.runtime import materialise
 PAY_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def describe_pay(respondents: DataFrame, by: Sequence[str] = ("vintage",)) -> DataFrame:
-    """Per group: the tails, extremes, mean and exact quantiles of pay."""
+def describe_pay(
+    respondents: DataFrame, by: Sequence[str] = ("vintage",), count: str = "count(*)"
+) -> DataFrame:
+    """Per group: the tails, extremes, mean and exact quantiles of pay.
+
+    If a row stands for several respondents, `count` is the aggregate that counts them.
+    """
     low, high = PLAUSIBLE_PAY
-    counts = materialise(value_counts(respondents.where("pay IS NOT NULL"), by, "pay"))
+    counts = materialise(value_counts(respondents.where("pay IS NOT NULL"), by, "pay", count))
     summary = counts.groupBy(*by).agg(
         *named(
             n="sum(frequency)",

@@ -10,6 +10,7 @@ from tallylake.answers.pay import describe_pay
 from tallylake.codebook import TELEWORK_QUARTER
 from tallylake.monitoring.results import FAILED, MEASURED, PASSED, RECORDED, REVIEW
 from tallylake.operators.reshape import union_labelled
+from tallylake.operators.tallies import merge_equal, once_each
 from tallylake.quality import drift, respondents, sheets, statistics
 from tallylake.runtime import materialise
 from tallylake.silver.cells import DATASETS
@@ -17,21 +18,37 @@ from tallylake.silver.tables import Silver
 
 
 class CheckInputs(Silver):
-    """Silver, and the two narrow tables through which checks see the raw answer sheets."""
+    """Silver, and the narrow tables and tallies through which checks see sheets and respondents.
+
+    Until they are shared they are only plans, so a single check reads just what it needs.
+    """
 
     @cached_property
     def sheets(self) -> DataFrame:
         return sheets.checked_columns(self.raw.survey_responses)
 
+    @cached_property
+    def answers(self) -> dict[str, DataFrame]:
+        return dict.fromkeys(sheets.TALLIED_ANSWERS, once_each(self.sheets))
+
+    @cached_property
+    def traits(self) -> DataFrame:
+        return respondents.checked_traits(self.respondents)
+
     @cached_property
     def paired(self) -> DataFrame:
         return respondents.pair_with_sheets(self.respondents, self.sheets)
 
     def share(self) -> None:
-        """Store both, so that any number of checks cost one scan of the sheets and one pairing."""
+        """Store what the `SHEET_CHECKS` read, from one scan of the raw sheets and one pairing."""
         self.sheets = materialise(self.sheets)
+        self.answers = sheets.tally_answers(self.sheets)
         self.paired = materialise(self.paired)
 
+    def share_traits(self) -> None:
+        """Count the respondents once for all the `OTHER_CHECKS` that need only their `traits`."""
+        self.traits = materialise(merge_equal(self.traits))
+
 
 def _judged(otherwise: str = FAILED) -> str:
     return f"IF(count_if(NOT passed) = 0, '{PASSED}', '{otherwise}')"
@@ -65,12 +82,14 @@ def _symbol_inventory(silver: Silver) -> DataFrame:
 # The checks that read the raw answer sheets, and those that need not wait for them.
 SHEET_CHECKS = {
     "snapshot_regression_check": Check(
-        lambda s: drift.snapshot_regression(s.sheets, s.crosswalk, s.respondents),
+        lambda s: drift.snapshot_regression(
+            s.sheets, s.crosswalk, s.respondents, s.answers["currency"]
+        ),
         {"changed figures": "count_if(NOT passed)"},
         _judged(),
     ),
     "arrangement_option_drift": Check(
-        lambda s: drift.option_drift(s.sheets, s.crosswalk, s.question_grid),
+        lambda s: drift.option_drift(s.answers["remote_work"], s.crosswalk, s.question_grid),
         {
             "unmapped labels": "count_if(status = 'unmapped')",
             "unused rules": "count_if(status = 'unused')",
@@ -89,12 +108,12 @@ SHEET_CHECKS = {
         _judged(),
     ),
     "years_censoring_report": Check(
-        lambda s: sheets.years_censoring(s.sheets),
+        lambda s: sheets.years_censoring(s.answers["years_code"]),
         {"censored answers": "sum(low_label + high_label + capped)", "lost answers": "sum(lost)"},
         _judged(otherwise=REVIEW),
     ),
     "role_multivalue_loss": Check(
-        lambda s: sheets.role_loss(s.sheets),
+        lambda s: sheets.role_loss(s.answers["dev_type"]),
         {"answers with several roles": "sum(multi_valued)", "roles dropped": "sum(discarded)"},
         _judged(),
     ),
@@ -107,7 +126,7 @@ SHEET_CHECKS = {
         },
     ),
     "currency_format_check": Check(
-        lambda s: sheets.currency_format(s.sheets),
+        lambda s: sheets.currency_format(s.answers["currency"]),
         {
             "answers": "sum(filled)",
             "with a tab": "sum(with_tab)",
@@ -138,7 +157,7 @@ OTHER_CHECKS = {
         _judged(),
     ),
     "arrangement_completeness": Check(
-        lambda s: respondents.completeness(s.respondents),
+        lambda s: respondents.completeness(s.traits),
         {"workers without arrangement": "sum(workers_missing)", "workers": "sum(workers)"},
         _judged(),
     ),
@@ -174,7 +193,7 @@ OTHER_CHECKS = {
         {"values": "sum(n)", "implausible": "sum(flagged)", "largest": "max(max_pay)"},
     ),
     "country_sample_sizes": Check(
-        lambda s: respondents.sample_sizes(s.respondents),
+        lambda s: respondents.sample_sizes(s.traits),
         {
             "samples large enough": "count_if(publishable)",
             "smallest home sample": "min(IF(is_home, n_comparable, NULL))",
@@ -194,7 +213,7 @@ OTHER_CHECKS = {
         {"places compared": "count(gap_k)", "largest gap in percent": "max(abs(gap_pct))"},
     ),
     "source_timeliness": Check(
-        lambda s: statistics.timeliness(s.respondents, s.telework, s.occupation),
+        lambda s: statistics.timeliness(s.traits, s.telework, s.occupation),
         {"most years behind the survey": "max(years_behind_survey)"},
         f"'{RECORDED}'",
     ),

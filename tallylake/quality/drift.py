@@ -8,7 +8,7 @@ from tallylake.answers.populations import FROM_HOME_COUNTRY, INFORMED
 from tallylake.bronze.questionnaire import header_columns
 from tallylake.codebook import ANSWER_COLUMNS, VINTAGES
 from tallylake.functions.text import null_if_blank
-from tallylake.operators.reshape import melt, named, union_all, union_labelled
+from tallylake.operators.reshape import counts_where, melt, named, union_all, union_labelled
 from tallylake.quality.sheets import currency_tabs
 from tallylake.runtime import materialise, small_frame
 from tallylake.silver.respondents import build_respondents, first_extraction
@@ -49,7 +49,7 @@ def column_presence(sheets: DataFrame, batches: DataFrame, grid: DataFrame) -> D
     )
 
 
-def option_drift(responses: DataFrame, crosswalk: DataFrame, grid: DataFrame) -> DataFrame:
+def option_drift(tally: DataFrame, crosswalk: DataFrame, grid: DataFrame) -> DataFrame:
     """Per vintage and work-arrangement label: whether it is new, unmapped or unused.
 
     Options can change while the question's text stays the same, so the wording alone is no proof
@@ -57,7 +57,7 @@ def option_drift(responses: DataFrame, crosswalk: DataFrame, grid: DataFrame) ->
     """
     key = ["vintage", "source_label"]
     label = named(source_label=null_if_blank("remote_work"))
-    counts = materialise(responses.groupBy("vintage", *label).agg(*named(answers="count(*)")))
+    counts = materialise(tally.groupBy("vintage", *label).agg(*named(answers="sum(frequency)")))
     year_before = counts.selectExpr("vintage + 1L AS vintage", "source_label", "answers AS earlier")
     surveyed_before = year_before.groupBy("vintage").agg(*named(earlier_sheets="sum(earlier)"))
     same_wording = grid.where("qname = 'remote_work'").selectExpr(f"{_WORDINGS} <= 1").scalar()
@@ -84,22 +84,28 @@ def option_drift(responses: DataFrame, crosswalk: DataFrame, grid: DataFrame) ->
 
 
 def snapshot_regression(
-    responses: DataFrame, crosswalk: DataFrame, current: DataFrame
+    responses: DataFrame, crosswalk: DataFrame, current: DataFrame, currencies: DataFrame
 ) -> DataFrame:
-    """Key figures of each vintage now and at its first extraction; a change means republication."""
+    """Key figures of each vintage now and at its first extraction; a change means republication.
+
+    `currencies` is the tally of that answer among the `responses`.
+    """
     by = ["extraction", "vintage"]
-    extractions = {"snapshot": first_extraction(responses), "current": responses}
-    first = build_respondents(extractions["snapshot"], crosswalk)
+    first = build_respondents(first_extraction(responses), crosswalk)
+    # Stored before they are counted, so that no task holds both the sort and the counts.
+    first = materialise(first.select("vintage", "pay", "arrangement", "country"))
     versions = {"snapshot": first, "current": current}
     respondents = union_labelled("extraction", versions)
-    measured = materialise(respondents.select(*by, "pay", *named(**SNAPSHOT_COUNTS)))
-    counts = measured.groupBy(*by).agg(*named(**{n: f"count_if({n})" for n in SNAPSHOT_COUNTS}))
+    per_pay = named(frequency="count(*)") + counts_where(**SNAPSHOT_COUNTS)
+    measured = materialise(respondents.groupBy(*by, "pay").agg(*per_pay))
+    counts = measured.groupBy(*by).agg(*named(**{n: f"sum({n})" for n in SNAPSHOT_COUNTS}))
+    extractions = {"snapshot": first_extraction(currencies), "current": currencies}
     tabs = union_labelled("extraction", {n: currency_tabs(rows) for n, rows in extractions.items()})
     metrics = [(v, name) for v in VINTAGES for name in (*SNAPSHOT_COUNTS, *SNAPSHOT_PAY, "pct_tab")]
     figures = [
         small_frame(responses.sparkSession, metrics, "vintage int, column_name string"),
         melt(counts, by, list(SNAPSHOT_COUNTS), "figure"),
-        melt(describe_pay(measured, by), by, SNAPSHOT_PAY, "figure"),
+        melt(describe_pay(measured, by, count="sum(frequency)"), by, SNAPSHOT_PAY, "figure"),
         melt(tabs, by, ["pct_tab"], "figure").where(F.col("vintage").isin(*VINTAGES)),
     ]
 

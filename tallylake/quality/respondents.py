@@ -9,6 +9,7 @@ from tallylake.codebook import UNSURE_BAND
 from tallylake.functions.formulas import percent
 from tallylake.functions.text import RIGHT_QUOTE, null_if_blank
 from tallylake.operators.reshape import named
+from tallylake.operators.tallies import frequencies_where, once_each
 from tallylake.silver.respondents import with_raw_answers
 
 # Workers may lack an arrangement up to 1.0 percent, read to one decimal.
@@ -30,19 +31,25 @@ LATER_QUESTIONS = (
 _MISSING = f"NOT {INFORMED}"
 
 
-def completeness(respondents: DataFrame) -> DataFrame:
+def checked_traits(respondents: DataFrame) -> DataFrame:
+    """A tally of the respondents with just the traits that the checks count them by."""
+    flags = ("comparable", "working", "employee", "self_employed", "professional")
+    return once_each(respondents.select("vintage", "country", "arrangement", *flags))
+
+
+def completeness(traits: DataFrame) -> DataFrame:
     """Per vintage: missing arrangements among workers and others.
 
     A flag that is true for nobody means that the publisher has changed the label behind it.
     """
-    counts = named(
-        respondents="count(*)",
-        missing=f"count_if({_MISSING})",
-        workers="count_if(working)",
-        workers_missing=f"count_if(working AND {_MISSING})",
-        employees="count_if(employee)",
-        self_employed="count_if(self_employed)",
-        professionals="count_if(professional)",
+    counts = frequencies_where(
+        respondents="true",
+        missing=_MISSING,
+        workers="working",
+        workers_missing=f"working AND {_MISSING}",
+        employees="employee",
+        self_employed="self_employed",
+        professionals="professional",
     )
     shares = named(
         pct_missing=percent("missing", "respondents"),
@@ -51,7 +58,7 @@ def completeness(respondents: DataFrame) -> DataFrame:
     )
     passed = f"""least(employees, self_employed, professionals) > 0
         AND (vintage = {REDESIGNED_VINTAGE} OR pct_missing_workers < {MISSING_WORKERS_LIMIT}D)"""
-    per_vintage = respondents.groupBy("vintage").agg(*counts)
+    per_vintage = traits.groupBy("vintage").agg(*counts)
     return per_vintage.select("*", *shares).withColumn("passed", F.expr(passed))
 
 
@@ -92,15 +99,12 @@ def mapping_evidence(respondents: DataFrame) -> DataFrame:
     return respondents.groupBy("vintage", *label, "arrangement").agg(*counts)
 
 
-def sample_sizes(respondents: DataFrame) -> DataFrame:
+def sample_sizes(traits: DataFrame) -> DataFrame:
     """Per vintage and country: the usable respondents, and whether they are enough to publish."""
-    counts = named(
-        is_home=FROM_HOME_COUNTRY,
-        respondents="count(*)",
-        informed=f"count_if({INFORMED})",
-        n_comparable="count_if(working AND comparable)",
+    counts = named(is_home=FROM_HOME_COUNTRY) + frequencies_where(
+        respondents="true", informed=INFORMED, n_comparable="working AND comparable"
     )
-    located = respondents.where("country IS NOT NULL")
+    located = traits.where("country IS NOT NULL")
     per_country = located.groupBy("vintage", "country").agg(*counts)
     return per_country.withColumn("publishable", F.expr(PUBLISHABLE))
 

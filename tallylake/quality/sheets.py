@@ -10,6 +10,9 @@ from tallylake.functions.sqltext import literals
 from tallylake.functions.text import BLANK_MARKS, ITEM_SEPARATOR, is_filled, null_if_blank
 from tallylake.operators.order_statistics import smallest_values, value_counts
 from tallylake.operators.reshape import counts_where, named
+from tallylake.operators.tallies import frequencies_where
+from tallylake.runtime import materialise
+from tallylake.silver.respondents import IN_FIRST_EXTRACTION
 
 # A currency answer is a three-letter code, a tab or a space, and a name on the same line.
 CURRENCY_FORMAT = r"^[A-Z]{3}[ \t][^\r\n]*+\z"
@@ -32,6 +35,8 @@ CHECKED_ANSWERS = (
     "converted_comp_yearly",
     "job_sat",
 )
+# The answers that some check judges on their own, and for which a tally is therefore enough.
+TALLIED_ANSWERS = ("remote_work", "years_code", "dev_type", "currency")
 
 
 def checked_columns(responses: DataFrame) -> DataFrame:
@@ -44,6 +49,26 @@ def checked_columns(responses: DataFrame) -> DataFrame:
     return responses.selectExpr("record_id", "vintage", "ingested_at", *CHECKED_ANSWERS, *flags)
 
 
+def tally_answers(sheets: DataFrame) -> dict[str, DataFrame]:
+    """The stored tally of each of the `TALLIED_ANSWERS` per vintage, all from one scan.
+
+    Sheets of the first extraction are counted apart from later ones, so the earliest `ingested_at`
+    behind a row tells which of the two it counts.
+    """
+    by = ["vintage", "is_early"]
+    counted = named(
+        column_name=F.coalesce(*(F.when(F.grouping(n) == 0, n) for n in TALLIED_ANSWERS)),
+        ingested_at="min(ingested_at)",
+        frequency="count(*)",
+    )
+    tallies = materialise(
+        sheets.withColumn("is_early", F.expr(IN_FIRST_EXTRACTION))
+        .groupingSets([[*by, name] for name in TALLIED_ANSWERS], *by, *TALLIED_ANSWERS)
+        .agg(*counted)
+    )
+    return {name: tallies.where(F.col("column_name") == name) for name in TALLIED_ANSWERS}
+
+
 def id_uniqueness(responses: DataFrame) -> DataFrame:
     """Per vintage: repeated ids, which are a fault, and ids shared with other vintages.
 
@@ -66,21 +91,21 @@ def id_uniqueness(responses: DataFrame) -> DataFrame:
     return per_id.groupBy("vintage").agg(*counts).selectExpr("*", passed)
 
 
-def currency_tabs(responses: DataFrame) -> DataFrame:
+def currency_tabs(tally: DataFrame) -> DataFrame:
     """Per vintage: the filled currency answers, and how many of them hold a tab."""
-    counts = counts_where(filled=is_filled("currency"), with_tab=F.col("currency").contains("\t"))
+    counts = frequencies_where(filled=is_filled("currency"), with_tab=r"contains(currency, '\t')")
     share = named(pct_tab=percent("with_tab", "filled"))
-    return responses.groupBy("vintage").agg(*counts).select("*", *share)
+    return tally.groupBy("vintage").agg(*counts).select("*", *share)
 
 
-def currency_format(responses: DataFrame) -> DataFrame:
+def currency_format(tally: DataFrame) -> DataFrame:
     """`currency_tabs`, with the number of malformed answers and the smallest few as examples."""
-    malformed = responses.where(is_filled("currency") & ~F.col("currency").rlike(CURRENCY_FORMAT))
-    counts = value_counts(malformed, ["vintage"], "currency")
+    malformed = tally.where(is_filled("currency") & ~F.col("currency").rlike(CURRENCY_FORMAT))
+    counts = value_counts(malformed, ["vintage"], "currency", count="sum(frequency)")
     total = counts.groupBy("vintage").agg(*named(nonconforming="sum(frequency)"))
     examples = smallest_values(counts, ["vintage"], CURRENCY_EXAMPLES, "examples")
     return (
-        currency_tabs(responses)
+        currency_tabs(tally)
         .join(total, "vintage", "left")
         .join(examples, "vintage", "left")
         .fillna({"nonconforming": 0})
@@ -119,7 +144,7 @@ def published_counts(sheets: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def years_censoring(responses: DataFrame) -> DataFrame:
+def years_censoring(tally: DataFrame) -> DataFrame:
     """Per vintage: experience answers censored at either end, capped, or lost in conversion."""
     kinds = {
         "low_label": f"answer = '{codebook.UNDER_ONE_YEAR}'",
@@ -130,25 +155,21 @@ def years_censoring(responses: DataFrame) -> DataFrame:
     lost = f"filled - ({' + '.join(kinds)})"
     parsed = named(answer=null_if_blank("years_code"), years=whole_number("years_code"))
     return (
-        responses.select("vintage", *parsed)
+        tally.select("vintage", "frequency", *parsed)
         .groupBy("vintage")
-        .agg(*named(filled="count(answer)"), *counts_where(**kinds))
+        .agg(*frequencies_where(filled="answer IS NOT NULL", **kinds))
         .select("*", *named(lost=lost, passed=f"{lost} = 0"))
     )
 
 
-def role_loss(responses: DataFrame) -> DataFrame:
+def role_loss(tally: DataFrame) -> DataFrame:
     """Per vintage: how many roles are dropped by keeping only each respondent's first."""
     roles = F.array_size(F.split(null_if_blank("dev_type"), ITEM_SEPARATOR))
-    counts = named(
-        informed="count(roles)",
-        multi_valued="count_if(roles > 1)",
-        discarded="coalesce(sum(roles - 1), 0)",
-        max_values="max(roles)",
-    )
+    counts = frequencies_where(informed="roles IS NOT NULL", multi_valued="roles > 1")
+    losses = named(discarded="coalesce(sum((roles - 1) * frequency), 0)", max_values="max(roles)")
     return (
-        responses.select("vintage", *named(roles=roles))
+        tally.select("vintage", "frequency", *named(roles=roles))
         .groupBy("vintage")
-        .agg(*counts)
+        .agg(*counts, *losses)
         .selectExpr("*", f"vintage = {MULTI_ROLE_VINTAGE} OR multi_valued = 0 AS passed")
     )

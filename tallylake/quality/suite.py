@@ -47,8 +47,12 @@ def run_suite(load: Load) -> DataFrame:
         inputs.share()
         return evaluate_checks(inputs, SHEET_CHECKS)
 
+    def check_others() -> list[CheckResult]:
+        inputs.share_traits()
+        return evaluate_checks(inputs, OTHER_CHECKS)
+
     with scratch_scope(load.spark):
-        jobs = [check_sheets, partial(evaluate_checks, inputs, OTHER_CHECKS)]
+        jobs = [check_sheets, check_others]
         results = [result for part in run_together(load.spark, jobs) for result in part]
     record_and_judge(load, QUALITY_STAGE, results, list(declared_checks()))
     rows = [

@@ -5,14 +5,15 @@ from pyspark.errors import SparkRuntimeException
 
 from tallylake import plain_sql
 from tallylake.quality import queries
-from tallylake.quality.checks import CHECKS
+from tallylake.quality.checks import CHECKS, CheckInputs
 from tallylake.quality.respondents import nonresponse, pair_with_sheets
 from tallylake.quality.sheets import checked_columns
 from tallylake.quality.suite import declared_checks, evaluate_check
-from tallylake.runtime import small_frame
+from tallylake.runtime import materialise, small_frame
 from tallylake.silver.tables import Silver
 from tests.support import (
     assert_same_rows,
+    day,
     first_extraction_of,
     occupation_extract,
     plain_crosswalk,
@@ -52,6 +53,33 @@ def test_the_snapshot_check_equals_measuring_twice(spark, request, data, tmp_pat
     assert_same_rows(queries.snapshot_regression_check(spark, data_dir).collect(), expected)
 
 
+def test_shared_tallies_replace_the_rows_and_give_the_same_evidence(load_of):
+    # Odd answers, made up for the test.
+    kinds = [
+        dict(currency="EUR\tEuro", years_code="7", dev_type="A;B;C", country="Valdora", converted_comp_yearly="10"),
+        dict(currency="EUR\tEuro", years_code="99", dev_type="A", ingested_at=day(200), converted_comp_yearly="50"),
+        dict(currency="euro", years_code="many", dev_type="NA", remote_work=None),
+        dict(currency=" ", remote_work="On the moon", response_id=None, vintage=2025),
+        dict(currency="USD Dollar", response_id="1", ingested_at=None),
+        dict(currency="?", vintage=None),
+    ]
+    sheets = [sheet(n, **kind) for n, kind in enumerate(kinds * 10 + kinds[:2])]
+    inputs = CheckInputs(load_of(survey_responses=sheets, arrangement_crosswalk=plain_crosswalk()).raw)
+    inputs.respondents = materialise(inputs.respondents)
+    counting = """arrangement_option_drift years_censoring_report role_multivalue_loss currency_format_check
+        arrangement_completeness country_sample_sizes source_timeliness""".split()
+    alone = {name: CHECKS[name].evidence(inputs).collect() for name in [*counting, "snapshot_regression_check"]}
+
+    inputs.share()
+    inputs.share_traits()
+    shared = {name: CHECKS[name].evidence(inputs) for name in alone}
+    for name, evidence in shared.items():
+        assert_same_rows(evidence.collect(), alone[name])
+    whole_tables = {*inputs.sheets.inputFiles(), *inputs.respondents.inputFiles()}
+    assert [name for name in counting if whole_tables & set(shared[name].inputFiles())] == []
+    assert max(tally.count() for tally in (inputs.traits, *inputs.answers.values())) <= len(kinds)
+
+
 def test_every_check_is_described():
     assert set(declared_checks()) == set(CHECKS)
 
