refresh_idempotency_check: shuffle row digests, not whole rows

Symptom: Proving that a load repeats shuffled 757 MB for 0.04 GB of input.
Evidence: More than half of that was the two-way comparison, which grouped both versions of each table by all their columns; the rows are unique, so nothing was combined before the shuffle.
Fix: Every row is still counted in both directions, but under a 128-bit digest of its values. Fingerprints are unchanged, and nested columns are still compared whole.
Effect: at 1 GB of input CPU 1604 -> 1392 s, shuffle 7.67 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7108 -> 5546 s, shuffle 49.90 -> 33.86 GB, spill 11.44 -> 0.00 GB, read 14.68 -> 14.68 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1682 -> 1348 s, shuffle 7.04 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,45 +1,69 @@
-"""Comparing two versions of a table, exactly and by fingerprint."""
+"""Comparing two versions of a table, row by row and by fingerprint."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import AtomicType
 
 from tallylake.functions.sqltext import identifier
 from tallylake.operators.reshape import named, union_labelled
 
 
-def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
+def count_copies(old: DataFrame, new: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Each distinct row with its number of copies in either version, `_in_old` and `_in_new`.
 
     Nulls are equal. One pre-aggregated shuffle serves both directions, where two `exceptAll`
-    calls would read and shuffle each side twice.
+    calls would read and shuffle each side twice. If `by` is given, its expressions stand for the
+    row, and only they are shuffled and returned.
     """
     both = union_labelled("_side", {"old": old, "new": new})
     copies = named(_in_old="count_if(_side = 'old')", _in_new="count_if(_side = 'new')")
-    return both.groupBy(*map(identifier, new.columns)).agg(*copies)
+    return both.groupBy(*(by or map(identifier, new.columns))).agg(*copies)
 
 
-def fingerprint(columns: Sequence[str], copies: str = "1") -> str:
+def _hashed_cells(columns: Sequence[str]) -> str:
+    """Spark's hash skips nulls; each column's null flag keeps ('a', null) from (null, 'a')."""
+    return ", ".join(f"isnull({name}), {name}" for name in map(identifier, columns))
+
+
+def _row_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({_hashed_cells(sorted(columns))})"
+
+
+def _row_digest(df: DataFrame) -> list[Column | str]:
+    """128 bits that stand for a row: its `_hash`, and one with another seed and column order.
+
+    Arrays and structs go along whole, since the hash overlooks the nulls and borders within them.
+    """
+    second = f"xxhash64('second', {_hashed_cells(sorted(df.columns, reverse=True))})"
+    nested = (identifier(f.name) for f in df.schema if not isinstance(f.dataType, AtomicType))
+    return [*named(_hash=_row_hash(df.columns), _second_hash=second), *nested]
+
+
+def fingerprint(columns: Sequence[str], copies: str = "1", hashed: str | None = None) -> str:
     """A SQL aggregate: a digest that depends on the values, not on row order or file layout.
 
-    Row hashes are added up exactly, so repeated rows count. Spark's hash skips nulls; hashing
-    each column's null flag as well keeps ('a', null) apart from (null, 'a').
+    Row hashes are added up exactly, so repeated rows count. `hashed` names a column that already
+    holds the row hash of the `columns`.
     """
-    cells = ", ".join(f"isnull({name}), {name}" for name in map(identifier, sorted(columns)))
-    total = f"sum(CAST(xxhash64({cells}) AS DECIMAL(19, 0)) * {copies})"
+    total = f"sum(CAST({hashed or _row_hash(columns)} AS DECIMAL(19, 0)) * {copies})"
     return f"sha2(concat(coalesce(sum({copies}), 0), ':', coalesce({total}, 0)), 256)"
 
 
 def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row: the size of each version, the rows only it has, and the new one's fingerprint."""
-    old_print, new_print = (fingerprint(new.columns, copies) for copies in ("_in_old", "_in_new"))
+    """One row: the size of each version, the rows only it has, and the new one's fingerprint.
+
+    Every row is matched in both directions, but by its 128-bit digest, so the shuffle doesn't
+    carry its values. Half of those bits are no part of the fingerprint.
+    """
+    old_print, new_print = (fingerprint(new.columns, n, "_hash") for n in ("_in_old", "_in_new"))
     counts = {
         "rows_first": "_in_old",
         "rows_second": "_in_new",
         "only_first": "greatest(_in_old - _in_new, 0)",
         "only_second": "greatest(_in_new - _in_old, 0)",
     }
-    return count_copies(old, new).agg(
+    return count_copies(old, new, by=_row_digest(new)).agg(
         *named(**{name: f"coalesce(sum({rows}), 0)" for name, rows in counts.items()}),
         *named(same_fingerprint=f"{old_print} = {new_print}", fingerprint=new_print),
     )

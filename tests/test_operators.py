@@ -1,6 +1,7 @@
 """The general operators against brute force, also when one key holds most of the rows."""
 
 import math
+import re
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.errors import DataError
-from tallylake.operators.compare import compare_versions
+from tallylake.operators.compare import compare_versions, fingerprint
 from tallylake.operators.numbering import with_running_total
 from tallylake.operators.order_statistics import (
     exact_quantiles,
@@ -130,6 +131,29 @@ def test_comparison_counts_repeats_and_sees_moved_nulls(spark, second, only_firs
     assert found.same_fingerprint == (only_first + only_second == 0)
 
 
+def test_comparison_shuffles_digests_instead_of_values(spark):
+    rows = spark.range(0, 100, numPartitions=2).selectExpr("id", "repeat('text', id) AS remark")
+    plan = physical_plan(compare_versions(rows, rows.where("id > 0")))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert re.fullmatch(r"(\w+#\d+L, ){2}\d+", keys), "expected two bigints and a partition count"
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ("('ab', 'c'), ('', NULL), (NULL, NULL), (NULL, NULL)", "('a', 'bc'), (NULL, ''), (NULL, NULL)"),
+        ("(1, 0D), (2, double('NaN')), (3, 1D), (3, 1D)", "(1, -0D), (2, double('NaN')), (3, 1.0000000000000002D)"),
+        ("(array(1, NULL), array(2)), (array(1), array(2, 3))", "(array(NULL, 1), array(2)), (array(1, 2), array(3))"),
+    ],
+    ids=["texts", "doubles", "arrays"],
+)
+def test_comparison_agrees_with_one_of_whole_rows(spark, first, second):
+    old, new = (spark.sql(f"VALUES {rows}") for rows in (first, second))
+    found = compare_versions(old, new).first()
+    assert found[:4] == tuple(df.count() for df in (old, new, old.exceptAll(new), new.exceptAll(old)))
+    assert found.fingerprint == new.selectExpr(fingerprint(new.columns)).first()[0]
+
+
 def test_a_bounded_fetch_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(DataError, match="at most 3 rows"):
